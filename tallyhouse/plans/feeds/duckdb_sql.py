@@ -8,6 +8,8 @@ from tallyhouse.schemas import COUNTERS
 _COUNTERS = ", ".join(COUNTERS)
 _REQUIRED = ", ".join(f"'{key}'" for key in ("txn_date", "update_date", *COUNTERS))
 _VALUES = f"source_id, txn_date, {_COUNTERS}, updated_dt, data_updated_dt"
+_JSON_TYPE = """CASE WHEN kind = 'VARCHAR' THEN 'string'
+    WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END"""
 _NEXT_ID = "(SELECT coalesce(max(id), 0) FROM daily_stats) + row_number() OVER (ORDER BY payload_id, pos)"
 
 # DuckDB's JSON parser also takes trailing commas, NaN and Infinity, so those are looked for outside strings.
@@ -121,9 +123,7 @@ FEED_FIELD_VIOLATIONS = f"WITH {PARSED_PAYLOADS} FROM faults"
 
 FEED_SCHEMA_DRIFT = f"""
 WITH {PARSED_PAYLOADS}
-SELECT source_id, field_name,
-       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            ELSE lower(kind) END AS json_type,
+SELECT source_id, field_name, {_JSON_TYPE} AS json_type,
        count(*) AS elements, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
        field_name IN ({_REQUIRED}) AS expected
 FROM fields GROUP BY ALL
@@ -157,3 +157,32 @@ SELECT arg_min(payload_id, place) AS first_payload_id, source_id, min(fetched_at
        max(fetched_at) AS last_failed_at, count(*) AS failures, arg_max_null(next_at, place) AS recovered_at
 FROM log WHERE http_status IS DISTINCT FROM 200 GROUP BY source_id, successes
 """
+
+FEED_BODY_SHAPES = f"WITH {PARSED_PAYLOADS} SELECT payload_id, shape FROM shaped"
+
+FEED_ELEMENT_TYPES = f"""
+WITH {PARSED_PAYLOADS}
+SELECT payload_id, pos, {_JSON_TYPE} AS json_type
+FROM (SELECT *, coalesce(json_type(element), 'NULL') AS kind FROM elements)
+"""
+
+FEED_MISSING_KEYS = f"""
+WITH {PARSED_PAYLOADS} SELECT payload_id, pos, field_name FROM faults WHERE problem = 'missing'
+"""
+
+
+def _readings(value: str, field_names: str) -> str:
+    return f"""
+WITH {PARSED_PAYLOADS}
+SELECT field_name, {value} AS value, count(*) AS fields
+FROM converted WHERE kind <> 'NULL' AND field_name {field_names} GROUP BY ALL
+"""
+
+
+FEED_COUNTER_READINGS = _readings("TRY_CAST(number AS INT)", "NOT IN ('txn_date', 'update_date')")
+FEED_DATE_READINGS = _readings("IF(is_longer, NULL, day)", "= 'txn_date'")
+FEED_TIME_READINGS = _readings("instant", "= 'update_date'")
+
+FEED_VALID_RECORDS = f"WITH {PARSED_PAYLOADS} SELECT payload_id, pos, {_VALUES} FROM records"
+FEED_FIRST_RECORDS = f"{FEED_VALID_RECORDS} WHERE pos = 0"
+FEED_RECORD_IDS = f"SELECT payload_id, pos, id FROM ({FEED_ROWS_APPENDED})"

@@ -45,7 +45,7 @@ def load_feed(
     """
     daily = open_daily(spark, daily_path)
     accepted = accept_payloads(read_payloads(spark, payload_path), rejected_path, first_only, source_tz, label)
-    append_payloads(daily, accepted, label)
+    daily.append(numbered_records(daily, accepted), label)
     return daily.read()
 
 
@@ -149,13 +149,13 @@ def accept_payloads(
     return judged.where("reason IS NULL").drop("reason")
 
 
-def append_payloads(daily: VersionedTable, accepted: DataFrame, label: str | None = None) -> None:
-    """Append the records of accepted payloads, numbered by ``payload_id`` and then by position.
+def numbered_records(daily: VersionedTable, accepted: DataFrame) -> DataFrame:
+    """The records of accepted payloads under the table's next ids, by ``payload_id`` and then position.
 
     Each payload reserves a block of ids, so payloads are sorted and not their many records.
     """
     blocks = with_serial_ids(accepted, "first_id", ["payload_id"], highest_id(daily), span=F.size("records"))
-    daily.append(record_rows(blocks, "first_id + pos AS id"), label)
+    return record_rows(blocks, "first_id + pos AS id")
 
 
 def record_rows(accepted: DataFrame, *extra: str) -> DataFrame:

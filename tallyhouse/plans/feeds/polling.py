@@ -7,7 +7,7 @@ from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.columns import by_name, no_rows
 from tallyhouse.operators.running import with_serial_ids
 from tallyhouse.plans.daily.table import open_daily
-from tallyhouse.plans.feeds.load import accept_payloads, append_payloads
+from tallyhouse.plans.feeds.load import accept_payloads, numbered_records
 from tallyhouse.schemas import BIGINT, DATE, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources import folders
 from tallyhouse.sources.http import FetchPolicy, fetch
@@ -62,7 +62,8 @@ def poll_and_load(
     land(payloads, landing_path)
 
     accepted = accept_payloads(payloads, rejected_path, source_tz=source_tz)
-    append_payloads(open_daily(spark, daily_path), accepted)
+    daily = open_daily(spark, daily_path)
+    daily.append(numbered_records(daily, accepted))
 
     loaded = accepted.selectExpr(
         "source_id", "size(records) AS rows_loaded", "array_max(records.txn_date) AS newest_txn_date"

@@ -342,3 +342,38 @@ SELECT snapshot_date, department_code, count(*) FILTER (event IN ('here', 'leave
        count(*) FILTER (event IN ('here', 'joiner', 'in')) AS closing
 FROM events GROUP BY ALL
 """
+
+HR_VIEW_COLUMNS = f"SELECT officer_code, {_ATTRIBUTES} FROM hr_source"
+
+HR_NULL_COUNTS = """
+SELECT snapshot_date, count(*) - count(COLUMNS(* EXCLUDE (row_seq, snapshot_date)))
+FROM hr_source GROUP BY snapshot_date
+"""
+
+HR_PADDED_ROWS = f"""
+SELECT row_seq, officer_code, active_flag, officer_type
+FROM (SELECT {_CONFORMED} FROM hr_source WHERE NOT {_IS_BAD})
+"""
+
+HR_REPEATED_CODES = f"""
+SELECT snapshot_date, {_PADDED} AS officer_code, count(*) AS occurrences
+FROM hr_source WHERE {_IS_PERSON} GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+HR_RECODED_CAMPUSES = f"SELECT row_seq, campus_code AS source_campus, {_RECODED} AS campus_code FROM hr_source"
+
+HR_WITHOUT_ADVISORS = f"SELECT *, NULL::VARCHAR AS advisor_id, 'A' AS record_status FROM ({HR_VIEW_COLUMNS})"
+
+PERSONNEL_STAGE_RELOAD = f"""
+WITH {_COMMON}
+SELECT officer_code, {_ATTRIBUTES}, advisor_id
+FROM (SELECT {_CONFORMED} FROM staged WHERE snapshot_date = (SELECT max(snapshot_date) FROM staged_runs))
+"""
+
+PERSONNEL_STAGE_STAMPED = f"SELECT *, {_stamps(_STAGE_CLOCK)} FROM personnel_stage"
+
+PERSONNEL_ALL_INACTIVE = f"SELECT {_marked('true', _STAGE_CLOCK)} FROM personnel_master"
+
+PERSONNEL_ADVISORS_KEPT = f"""
+WITH incoming AS ({PERSONNEL_STAGE_STAMPED}) {_merged("IF(m.is_stored, m.advisor_id, i.advisor_id)", "*")}
+"""
