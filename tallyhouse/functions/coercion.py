@@ -39,14 +39,21 @@ def to_instant(text: Column, source_tz: str = "UTC") -> Column:
 
     A bare date means midnight, and text without ``Z`` or an offset is read in ``source_tz``.
     """
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock)
-    offset = F.substring(text, 21, 2).cast("int") * 3600 + F.substring(text, 24, 2).cast("int") * 60
-    zone_mark = F.substring(text, 20, 1)
-    instant = (
-        F.when(zone_mark == "", F.to_utc_timestamp(F.timestamp_seconds(seconds), source_tz))
-        .when(zone_mark == "Z", F.timestamp_seconds(seconds))
-        .when(zone_mark == "+", F.timestamp_seconds(seconds - offset))
-        .otherwise(F.timestamp_seconds(seconds + offset))
+
+    def seconds_of_hours_and_minutes(start: int) -> Column:
+        return F.substring(text, start, 2).cast("int") * 3600 + F.substring(text, start + 3, 2).cast("int") * 60
+
+    # Plain arithmetic, because Spark's timestamp functions would apply the session's daylight saving time.
+    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * 86_400
+    time_of_day = seconds_of_hours_and_minutes(12) + F.substring(text, 18, 2).cast("int")
+    offset = F.when(text.contains("+"), 1).otherwise(-1) * seconds_of_hours_and_minutes(21)
+    length = F.length(text)
+    instant = F.timestamp_seconds(
+        midnight
+        + F.when(length > len("yyyy-MM-dd"), time_of_day).otherwise(0)
+        - F.when(length > len("yyyy-MM-ddTHH:mm:ssZ"), offset).otherwise(0)
     )
+    if source_tz != "UTC":
+        has_zone = length > len("yyyy-MM-ddTHH:mm:ss")
+        instant = F.when(has_zone, instant).otherwise(F.to_utc_timestamp(instant, source_tz))
     return F.when(_is_wholly(text, _TIMESTAMP), instant)

@@ -5,6 +5,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import let
 
+# The JSON type behind each Spark type that a parsed value can have.
+_JSON_TYPES = {
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count, where Spark would refuse the whole document.
@@ -15,25 +27,28 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_strict(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value.
+    """A document for :func:`value_of` and :func:`element_of`, or null unless the text is one JSON value.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as
     ``[text, hash of text]``: the hash arrives in second place only if nothing followed the value.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+    return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair))
+
+
+def value_of(document: Column, data_type: str) -> Column:
+    """The document's value as ``data_type``, with a null for every part that is not of its type."""
+    return F.try_variant_get(document, "$[0]", data_type)
+
+
+def element_of(document: Column, pos: Column, data_type: str) -> Column:
+    """One element of a document that is an array, or null if there is no such element."""
+    return F.try_variant_get(document, F.concat(F.lit("$[0]["), pos.cast("string"), F.lit("]")), data_type)
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant."""
-    containers_and_literals = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')"
-    )
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(containers_and_literals, spark_type), F.lit("number"))
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    names = ", ".join(f"'{spark_name}', '{json_name}'" for spark_name, json_name in _JSON_TYPES.items())
+    return F.try_element_at(F.expr(f"map({names})"), spark_type)

@@ -1,7 +1,7 @@
 """Text expressions. A space is U+0020 only, and lengths count code points."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,17 +12,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def wider_than(text: Column | str, width: int) -> Column:
+def quoted_list(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of Spark SQL identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def wider_than(column: str, width: int) -> Column:
     """Whether a fixed-width column would refuse the text; excess trailing spaces are harmless."""
-    return F.length(F.rtrim(text)) > width
+    return F.expr(f"length(rtrim({quoted(column)})) > {width}")
 
 
-def fixed_width(text: Column | str, width: int) -> Column:
+def fixed_width(column: str, width: int) -> Column:
     """The text as a fixed-width column stores it, padded with spaces.
 
     Text that is too wide only loses its trailing spaces: cutting it could merge two keys.
     """
-    return F.when(wider_than(text, width), F.rtrim(text)).otherwise(F.rpad(text, width, " "))
+    return F.expr(f"rpad({quoted(column)}, greatest({width}, length(rtrim({quoted(column)}))), ' ')")
 
 
 def fold_ascii(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import wider_than
+from tallyhouse.functions.text import quoted, wider_than
 
 
 class ConstraintViolation(ValueError):
@@ -36,7 +36,8 @@ def max_width(name: str, column: str, width: int) -> Rule:
 
 def fits_type(name: str, column: str, data_type: str) -> Rule:
     """The value must be within the range of a narrower type."""
-    return Rule(name, F.isnotnull(column) & F.isnull(F.col(column).try_cast(data_type)), column)
+    value = quoted(column)
+    return Rule(name, F.expr(f"{value} IS NOT NULL AND try_cast({value} AS {data_type}) IS NULL"), column)
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:

@@ -9,10 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quoted
+from tallyhouse.functions.text import quoted, quoted_list
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **also: Column) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], /, **also: Column
+) -> DataFrame:
     """Each key's greatest row by ``order_by``, with the aggregates in ``also`` added or put in."""
     return _one_per_key(rows, key, order_by, {"_row": F.max("_row"), **also})
 
@@ -27,7 +29,7 @@ def _one_per_key(
 ) -> DataFrame:
     kept = [name for name in rows.columns if name not in aggregates]
     values = [*order_by, *(name for name in kept if name not in (*key, *order_by))]
-    packed = rows.selectExpr("*", f"struct({', '.join(map(quoted, values))}) AS _row")
+    packed = rows.selectExpr("*", f"struct({quoted_list(values)}) AS _row")
     chosen = packed.groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     unpacked = (quoted(name) if name in key else f"_row.{quoted(name)}" for name in kept)
     return chosen.selectExpr(*unpacked, *(name for name in aggregates if name != "_row"))

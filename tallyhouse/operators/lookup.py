@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.columns import project
+from tallyhouse.session import shuffle_partitions
 
 BROADCAST_LIMIT = "spark.tallyhouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _STREAM_SALTS = 32
 
+# Rows drawn to find the hot keys. A key gets one more salt for each half partition that it would fill.
+_DRAWS_PER_PARTITION, _DRAWS_PER_SALT, _MOST_DRAWS = 16, 8, 16_384
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
@@ -22,13 +26,13 @@ def lookup_join(
     are not shuffled. Otherwise the rows of each hot key are dealt out by ``spread_by``, a column that varies
     among them, and that key's lookup rows are copied to every share.
     """
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"the key columns {list(on)} must have the same types on both sides")
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     if size_in_bytes(lookup) <= limit:
         joined = rows.join(F.broadcast(lookup), list(on), how)
-    elif rows.isStreaming:
-        joined = _join_salting_every_key(rows, lookup, on, spread_by, how)
     else:
-        joined = _join_salting_hot_keys(rows, lookup, on, spread_by, how)
+        joined = _salted_join(rows, lookup, on, spread_by, how)
     return project(joined, [*rows.columns, *(name for name in lookup.columns if name not in on)])
 
 
@@ -41,33 +45,28 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _join_salting_hot_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str
-) -> DataFrame:
-    """Give each key as many salts as it has half-partitions' worth of rows, and at least one."""
-    portions = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portion = rows.count() // portions + 1
-    key = F.struct(*on)
-    # Fewer than `portions` keys can each exceed a portion, which bounds this broadcast.
-    hot = F.broadcast(
-        rows.groupBy(*on)
-        .count()
-        .where(F.col("count") > portion)
-        .select(key.alias("_hot_key"), F.ceil(F.col("count") / portion).alias("_salts"))
-    )
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, key == F.col("_hot_key"), "left").fillna(1, "_salts").drop("_hot_key")
-
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts")).drop("_salts")
-    copied = with_salts(lookup).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt").drop("_salts")
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    # A stream's keys cannot be looked at beforehand, so all of them are treated as hot.
+    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on, spread_by)
+    # Spark judges a lookup by its compressed files, and would broadcast one that was just found too large.
+    if salts is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how)
 
 
-def _join_salting_every_key(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str
-) -> DataFrame:
-    """A stream's keys cannot be counted beforehand, so all of them are treated as hot."""
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_STREAM_SALTS)))
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
-    return dealt.join(copied.hint("merge"), [*on, "_salt"], how)
+def _salts_per_key(rows: DataFrame, on: Sequence[str], spread_by: str) -> Column | None:
+    """An expression of the key for the number of shares that its rows need; ``None`` if no key is hot.
+
+    The estimate goes into the plan as a literal, so both sides and every retried task agree on it. It affects
+    only the balance of the join, never its result.
+    """
+    draws = min(_DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_DRAWS)
+    digest, ticket = F.xxhash64(*on), F.xxhash64(*on, spread_by)
+    drawn = rows.groupBy(F.pmod(ticket, F.lit(draws))).agg(F.min_by(digest, ticket).alias("digest"))
+    hot = drawn.groupBy("digest").count().where(f"count >= {_DRAWS_PER_SALT}").collect()
+    if not hot:
+        return None
+    salts = ", ".join(f"{value}L, {count // _DRAWS_PER_SALT + 1}" for value, count in hot)
+    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), digest), F.lit(1))

@@ -1,52 +1,38 @@
 """Running aggregates over groups of any size.
 
 A plain window sends a whole group, or with no groups the whole table, through one task. Here the sort
-order is cut into slices of similar size. A window runs inside each slice, and what the other slices
-contribute is carried in from one total per slice.
+order is cut into even slices. A window runs inside each slice, and what the other slices contribute is
+carried in from one total per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted, quoted_list
+from tallyhouse.sources.workspace import materialize
+
 _SLICE = "_slice"
-_SLICES_PER_PARTITION = 16
-_MOST_SLICES = 16_384
+
+# How two partial results of each aggregate make one.
+_COMBINED = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "zeroifnull({}) + zeroifnull({})"}
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before the current one that agree with it ``within`` some
-    columns, or over the ``following`` ones. ``combine`` merges two partial results."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    value: Column
-    within: tuple[str, ...]
-    following: bool
-
-    def over(self, value: Column, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
-        """The aggregate as a window. Looking ahead is looking back in reverse, which is linear in time."""
-        direction = F.desc if self.following else F.asc
-        window = Window.partitionBy(*partition_by).orderBy(*map(direction, order_by))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def running_max(value: Column, within: Sequence[str] = (), following: bool = False) -> Running:
-    """The greatest value so far, null if there is none."""
-    return Running(F.max, F.greatest, value, tuple(within), following)
-
-
-def running_min(value: Column, within: Sequence[str] = (), following: bool = False) -> Running:
-    """The least value so far, null if there is none."""
-    return Running(F.min, F.least, value, tuple(within), following)
+    """An aggregate of the SQL expression ``value`` over the rows before the current one.
 
+    Only rows that agree with the current one in the ``within`` columns count. With ``following`` it is the
+    rows after it. Where there are none, a sum is 0 and the other aggregates are null.
+    """
 
-def running_sum(value: Column, within: Sequence[str] = (), following: bool = False) -> Running:
-    """The sum so far, 0 if there is nothing to add."""
-    return Running(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value, tuple(within), following)
+    aggregate: Literal["max", "min", "sum"]
+    value: str
+    within: Sequence[str] = ()
+    following: bool = False
 
 
 def with_running(rows: DataFrame, order_by: Sequence[str], **columns: Running) -> DataFrame:
@@ -54,56 +40,47 @@ def with_running(rows: DataFrame, order_by: Sequence[str], **columns: Running) -
 
     Start ``order_by`` with the grouping columns: only groups that a cut runs through need a carry then.
     """
-    sliced = rows.withColumn(_SLICE, slice_number(rows, order_by))
-    result = sliced.withColumns(
-        {name: spec.over(spec.value, [*spec.within, _SLICE], order_by) for name, spec in columns.items()}
-    )
+    # Spark draws the cuts anew each time that a plan runs. Stored, they are the same for rows and totals.
+    sliced = materialize(rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id()), "slices")
+    in_slice = {
+        name: F.expr(_window(spec, spec.value, [*spec.within, _SLICE], order_by))
+        for name, spec in columns.items()
+    }
+    # Each slice was written as one file and gets one task; hashing would pile several up in some tasks.
+    result = sliced.repartitionById(len(sliced.inputFiles()), _SLICE).withColumns(in_slice)
     for name, spec in columns.items():
-        place = F.struct(*spec.within, _SLICE)
-        totals = sliced.groupBy(*spec.within, _SLICE).agg(spec.aggregate(spec.value).alias("_total"))
-        carry = spec.over(F.col("_total"), spec.within, [_SLICE])
-        carries = totals.select(place.alias("_place"), carry.alias("_carry")).where("_carry IS NOT NULL")
-        if spec.within == tuple(order_by[: len(spec.within)]):
+        place = f"struct({quoted_list([*spec.within, _SLICE])})"
+        carries = (
+            sliced.groupBy(*spec.within, _SLICE)
+            .agg(F.expr(f"{spec.aggregate}({spec.value}) AS _total"))
+            .selectExpr(f"{place} AS _place", f"{_window(spec, '_total', spec.within, [_SLICE])} AS _carry")
+            .where("_carry IS NOT NULL")
+        )
+        if list(spec.within) == list(order_by[: len(spec.within)]):
             # Each cut runs through at most one such group, so there are no more carries than cuts.
             carries = F.broadcast(carries)
         result = (
-            result.join(carries, place == F.col("_place"), "left")
-            .withColumn(name, spec.combine(F.col(name), F.col("_carry")))
+            result.join(carries, F.expr(f"{place} = _place"), "left")
+            .withColumn(name, F.expr(_COMBINED[spec.aggregate].format(quoted(name), "_carry")))
             .drop("_place", "_carry")
         )
     return result.drop(_SLICE)
 
 
 def with_serial_ids(
-    rows: DataFrame, column: str, order_by: Sequence[str], after: int = 0, span: Column | None = None
+    rows: DataFrame, column: str, order_by: Sequence[str], after: int = 0, span: str = "1"
 ) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on along ``order_by``, without gaps.
 
-    With ``span``, each row reserves that many ids and gets the first of them.
+    Each row reserves as many ids as the SQL expression ``span`` says, and gets the first of them.
     """
-    taken = running_sum(F.lit(1) if span is None else span)
-    return with_running(rows, order_by, **{column: taken}).withColumn(column, F.col(column) + (after + 1))
-
+    counted = with_running(rows, order_by, **{column: Running("sum", span)})
+    return counted.withColumn(column, F.col(column) + (after + 1))
 
-def slice_number(rows: DataFrame, order_by: Sequence[str]) -> Column:
-    """An expression that never decreases along ``order_by`` and shares the rows out among its values.
 
-    The cuts are the keys of rows drawn by hash, so they follow the data however it is skewed. They are
-    fixed here as a literal, so that a recomputed task cuts in the same places. Where they fall affects
-    only the balance of the work, never a result.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
-    key, ticket = F.struct(*order_by), F.xxhash64(*order_by)
-    drawn = rows.groupBy(F.pmod(ticket, F.lit(wanted))).agg(
-        *(F.min_by(name, ticket).alias(name) for name in order_by)
-    )
-    gathered = drawn.agg(F.collect_list(key).alias("cuts"))
-    as_text = gathered.select(F.to_json("cuts")).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_text), gathered.schema["cuts"].dataType))
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(wanted.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), binary_search_step)
+def _window(spec: Running, value: str, partition_by: Sequence[str], order_by: Sequence[str]) -> str:
+    """Looking ahead is looking back in reverse order, which Spark does in linear and not quadratic time."""
+    partitioning = f"PARTITION BY {quoted_list(partition_by)}" if partition_by else ""
+    ordering = ", ".join(f"{quoted(name)} {'DESC' if spec.following else 'ASC'}" for name in order_by)
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"{spec.aggregate}({value}) OVER ({partitioning} ORDER BY {ordering} {frame})"

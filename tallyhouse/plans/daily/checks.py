@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import seconds_between
-from tallyhouse.operators.running import running_max, with_running
+from tallyhouse.operators.running import Running, with_running
 from tallyhouse.plans.daily.series import PUBLICATION_ORDER, SOURCE_AND_DAY, calendar_days, current_figures
 from tallyhouse.schemas import COUNTERS
 
@@ -36,8 +36,8 @@ def late_loads(daily: DataFrame) -> DataFrame:
     seen = with_running(
         daily.select("id", *SOURCE_AND_DAY, "updated_dt", "data_updated_dt"),
         ["source_id", "data_updated_dt", "id"],
-        newest_day=running_max(F.col("txn_date"), ["source_id"]),
-        known_version=running_max(F.col("updated_dt"), SOURCE_AND_DAY),
+        newest_day=Running("max", "txn_date", ["source_id"]),
+        known_version=Running("max", "updated_dt", SOURCE_AND_DAY),
     )
     kind = """
         CASE WHEN known_version IS NULL THEN 'backfill'

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.strict_json import json_type
-from tallyhouse.plans.feeds.records import REQUIRED_KEYS, faults, with_elements, with_records
+from tallyhouse.functions.strict_json import json_type, value_of
+from tallyhouse.plans.feeds.records import REQUIRED_KEYS, faults, judged_elements, with_document, with_records
 
 
 def payload_verdicts(payloads: DataFrame) -> DataFrame:
@@ -21,17 +21,18 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
 
 def field_violations(payloads: DataFrame) -> DataFrame:
     """Every required field that is missing, null, out of range or malformed, by payload and position."""
-    elements = with_elements(payloads).where("pos IS NOT NULL")
-    return elements.select("payload_id", "pos", F.inline(faults(F.col("element"))))
+    invalid = judged_elements(payloads).where("pos IS NOT NULL AND record IS NULL")
+    return invalid.select("payload_id", "pos", F.inline(faults(F.col("refused"))))
 
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """The keys and JSON types that each source sends, how often and between which fetches."""
-    fields = with_elements(payloads).selectExpr(
-        "source_id", "fetched_at", "explode(try_cast(element AS map<string,variant>)) AS (field_name, value)"
-    )
+    objects = F.explode(value_of(F.col("document"), "array<map<string, variant>>")).alias("object")
     return (
-        fields.groupBy("source_id", "field_name", json_type(F.col("value")).alias("json_type"))
+        with_document(payloads)
+        .select("source_id", "fetched_at", objects)
+        .selectExpr("source_id", "fetched_at", "explode(object) AS (field_name, value)")
+        .groupBy("source_id", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("elements"),
             F.min("fetched_at").alias("first_seen"),

@@ -10,7 +10,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import with_costly_column
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
 from tallyhouse.operators.running import with_serial_ids
 from tallyhouse.plans.daily.table import append_numbered, highest_id, open_daily
@@ -27,6 +26,7 @@ REJECTED_PAYLOADS = schema_of(payload_id=BIGINT, source_id=BIGINT, fetched_at=TI
 QUARANTINED_RECORDS = schema_of(REJECTED_PAYLOADS, pos=INT, text=TEXT)
 LATEST_FIGURES = schema_of(DAILY_STATS[1:], origin=TEXT)
 _REPORT = ["source_id", "txn_date", "updated_dt"]
+_ORIGIN = ["payload_id", "pos"]
 
 
 def load_feed(
@@ -58,12 +58,12 @@ def load_new_reports(
     """
     daily = open_daily(spark, daily_path)
     accepted = accept_payloads(read_payloads(spark, payload_path), rejected_path, source_tz=source_tz)
-    offered = earliest_per_key(record_rows(accepted), _REPORT, ["payload_id", "pos"])
+    offered = earliest_per_key(record_rows(accepted), _REPORT, _ORIGIN)
     # Feeds repeat only recent days. As a literal, this bound lets the scan skip the older history.
     oldest_day = accepted.selectExpr("min(array_min(records.txn_date))").first()[0]
     stored = daily.read().where(F.col("txn_date") >= F.lit(oldest_day)).select(*_REPORT).distinct()
     new = materialize(offered.join(stored, _REPORT, "anti").select(*offered.columns), "new-reports")
-    append_numbered(daily, new, order_by=["payload_id", "pos"])
+    append_numbered(daily, new, _ORIGIN)
     return new
 
 
@@ -74,24 +74,25 @@ def load_with_quarantine(
 
     Returns the ``outcome`` of every element. An unreadable body counts as one element at ``pos`` -1.
     """
-    elements = records.with_elements(read_payloads(spark, payload_path))
-    element, is_bad = F.col("element"), F.isnull("record")
-    described = F.transform(
-        records.faults(element), lambda fault: F.concat_ws(": ", fault["field_name"], fault["problem"])
-    )
-    judged = with_costly_column(elements, "record", records.typed_record(records.fields_of(element), source_tz))
-    judged = judged.select(
+    judged = records.judged_elements(read_payloads(spark, payload_path), source_tz).selectExpr(
         *PAYLOAD_COLUMNS,
-        F.coalesce("pos", F.lit(-1)).alias("pos"),
+        "coalesce(pos, -1) AS pos",
+        "IF(record IS NULL, 'quarantined', 'loaded') AS outcome",
         "record",
-        F.when(is_bad, F.coalesce(F.to_json(element), "unreadable_body")).alias("text"),
-        F.when(F.isnull("pos"), F.col("shape")).when(is_bad, F.array_join(described, "; ")).alias("reason"),
+        "shape",
+        "coalesce(to_json(refused), unreadable_body) AS text",
     )
     judged = materialize(judged, "judged-records")
 
-    VersionedTable(spark, quarantine_path, QUARANTINED_RECORDS).append(judged.where(is_bad))
-    outcomes = as_daily_rows(judged, "payload_id", "pos", "IF(reason IS NULL, 'loaded', 'quarantined') AS outcome")
-    append_numbered(open_daily(spark, daily_path), outcomes.where("outcome = 'loaded'"), ["payload_id", "pos"])
+    faults = F.transform(
+        records.faults(F.try_parse_json("text")), lambda f: F.concat_ws(": ", f["field_name"], f["problem"])
+    )
+    reason = F.when(F.col("pos") < 0, F.col("shape")).otherwise(F.array_join(faults, "; "))
+    set_aside = judged.where("outcome = 'quarantined'").withColumn("reason", reason)
+    VersionedTable(spark, quarantine_path, QUARANTINED_RECORDS).append(set_aside)
+
+    outcomes = as_daily_rows(judged, *_ORIGIN, "outcome")
+    append_numbered(open_daily(spark, daily_path), outcomes.where("outcome = 'loaded'"), _ORIGIN)
     return outcomes
 
 
@@ -154,11 +155,11 @@ def numbered_records(daily: VersionedTable, accepted: DataFrame) -> DataFrame:
 
     Each payload reserves a block of ids, so payloads are sorted and not their many records.
     """
-    blocks = with_serial_ids(accepted, "first_id", ["payload_id"], highest_id(daily), span=F.size("records"))
+    blocks = with_serial_ids(accepted, "first_id", ["payload_id"], highest_id(daily), span="size(records)")
     return record_rows(blocks, "first_id + pos AS id")
 
 
 def record_rows(accepted: DataFrame, *extra: str) -> DataFrame:
     """One row per record: ``payload_id``, ``pos``, the ``extra`` expressions and the daily table's values."""
     exploded = accepted.selectExpr("*", "posexplode(records) AS (pos, record)")
-    return as_daily_rows(exploded, "payload_id", "pos", *extra)
+    return as_daily_rows(exploded, *_ORIGIN, *extra)

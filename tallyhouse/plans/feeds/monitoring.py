@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import more_hours_apart, seconds_between
 from tallyhouse.operators.lookup import lookup_join
-from tallyhouse.operators.running import running_min, with_running
+from tallyhouse.operators.running import Running, with_running
 
 _PERCENTILES = (50, 90, 99)
 
@@ -41,21 +41,24 @@ def outages(payloads: DataFrame) -> DataFrame:
 
     The failures of one outage are those that share the same next successful fetch.
     """
-    fetch = F.struct("fetched_at", "payload_id")
     log = with_running(
-        payloads.select("source_id", "fetched_at", "payload_id", "http_status"),
+        payloads.select("source_id", "fetched_at", "payload_id", is_success().alias("is_success")),
         ["source_id", "fetched_at", "payload_id"],
-        recovery=running_min(F.when(is_success(), fetch), ["source_id"], following=True),
+        recovery=Running("min", "IF(is_success, struct(fetched_at, payload_id), NULL)", ["source_id"], following=True),
     )
     return (
-        log.where(~is_success())
+        log.where("NOT is_success")
         .groupBy("source_id", "recovery")
-        .agg(F.min(fetch).alias("start"), F.max("fetched_at").alias("end"), F.count("*").alias("failures"))
+        .agg(
+            F.expr("min(struct(fetched_at, payload_id)) AS start"),
+            F.expr("max(fetched_at) AS last_failed_at"),
+            F.expr("count(*) AS failures"),
+        )
         .selectExpr(
             "start.payload_id AS first_payload_id",
             "source_id",
             "start.fetched_at AS started_at",
-            "end AS last_failed_at",
+            "last_failed_at",
             "failures",
             "recovery.fetched_at AS recovered_at",
         )

@@ -7,18 +7,22 @@ A payload's elements are handled as an array inside its row. Accepting or reject
 therefore needs no shuffle, and nothing leaves the JVM.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import let
 from tallyhouse.functions.coercion import is_number, to_date, to_instant, to_integer
-from tallyhouse.functions.strict_json import accept_repeated_keys, json_type, parse_strict
+from tallyhouse.functions.strict_json import accept_repeated_keys, element_of, json_type, parse_strict, value_of
 from tallyhouse.operators.columns import with_costly_column
 from tallyhouse.schemas import COUNTERS
 
 REQUIRED_KEYS = ("txn_date", *COUNTERS, "update_date")
 PAYLOAD_COLUMNS = ("payload_id", "source_id", "fetched_at")
-_FIELDS = "map<string,string>"
+
+# An object's values as text, so that a number reads the same quoted or not. A JSON null reads as null.
+FIELDS = "map<string, string>"
 
 
 def with_document(payloads: DataFrame) -> DataFrame:
@@ -34,82 +38,70 @@ def with_document(payloads: DataFrame) -> DataFrame:
 
 
 def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str = "UTC") -> DataFrame:
-    """Add ``shape`` and ``records``: the typed elements of an array, with a null for each invalid one."""
+    """:func:`with_document` and ``records``: the typed elements of an array, null for each invalid one."""
+    document = F.col("document")
     if first_only:
-        elements = F.slice(F.col("document").try_cast("array<variant>"), 1, 1)
-        objects = F.transform(elements, fields_of)
+        first = F.array_compact(F.array(element_of(document, F.lit(0), "variant")))
+        objects = first.try_cast(f"array<{FIELDS}>")
     else:
-        objects = F.col("document").try_cast(f"array<{_FIELDS}>")
-    records = F.transform(objects, lambda fields: typed_record(fields, source_tz))
-    return with_costly_column(with_document(payloads), "records", records).drop("document")
-
-
-def with_elements(payloads: DataFrame) -> DataFrame:
-    """One row per ``element`` of an array, at ``pos``. Any other body gives one row with both null."""
-    exploded = with_document(payloads).selectExpr(
-        *PAYLOAD_COLUMNS,
-        "shape",
-        "IF(shape = 'array', NULL, body) AS unreadable_body",
-        "posexplode_outer(try_cast(document AS array<variant>)) AS (pos, element)",
-    )
-    return exploded.where("pos IS NOT NULL OR shape <> 'array'")
+        objects = value_of(document, f"array<{FIELDS}>")
+    records = F.transform(objects, lambda fields: _typed_record(fields, source_tz))
+    return with_costly_column(with_document(payloads), "records", records)
 
 
-def fields_of(element: Column) -> Column:
-    """An object's values as text by key, with JSON null as null. Null for anything but an object."""
-    return element.try_cast(_FIELDS)
+def judged_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
+    """One row per array element at ``pos``: its typed ``record``, or else the ``refused`` element itself.
 
-
-def typed_record(fields: Column, source_tz: str = "UTC") -> Column:
-    """A struct of ``txn_date``, ``counters`` and ``updated_dt``, or null if the element is not valid."""
-    names = F.lit(list(COUNTERS))
-    texts = F.transform(names, lambda name: fields[name])
-    converted = F.struct(
-        to_date(fields["txn_date"]).alias("txn_date"),
-        F.transform(texts, lambda text: to_integer(text)).alias("counters"),
-        let(fields["update_date"], lambda text: to_instant(text, source_tz)).alias("updated_dt"),
+    A body that is no array gives one row in which all three are null, with its text as ``unreadable_body``.
+    """
+    refused = F.transform(
+        "records", lambda record, pos: F.when(record.isNull(), element_of(F.col("document"), pos, "variant"))
+    )
+    return (
+        with_records(payloads, source_tz=source_tz)
+        .withColumns({"refused": refused, "unreadable_body": F.expr("IF(shape = 'array', NULL, body)")})
+        .selectExpr(
+            *PAYLOAD_COLUMNS,
+            "shape",
+            "unreadable_body",
+            "posexplode_outer(arrays_zip(records, refused)) AS (pos, judged)",
+        )
+        .where("pos IS NOT NULL OR shape <> 'array'")
+        .selectExpr("* EXCEPT (judged)", "judged.records AS record", "judged.refused")
     )
 
-    def is_refused(name: Column, counter: Column) -> Column:
-        return counter.isNull() & (fields[name].isNotNull() | ~F.map_contains_key(fields, name))
-
-    def if_valid(record: Column) -> Column:
-        any_refused = F.array_contains(F.zip_with(names, record["counters"], is_refused), True)
-        return F.when(record["txn_date"].isNotNull() & record["updated_dt"].isNotNull() & ~any_refused, record)
 
-    return let(converted, if_valid)
+def raw_elements(payloads: DataFrame) -> DataFrame:
+    """One row per ``element`` of the bodies that are arrays, untyped, with its ``pos``."""
+    elements = F.posexplode(value_of(F.col("document"), "array<variant>")).alias("pos", "element")
+    return with_document(payloads).select(*PAYLOAD_COLUMNS, elements)
 
 
 def faults(element: Column) -> Column:
     """Why an element is not valid: an array of ``field_name`` and ``problem``, empty for a valid one."""
 
-    def problem(fields: Column, name: Column) -> Column:
-        text, is_counter = fields[name], name.isin(*COUNTERS)
-        converts = (
-            F.when(is_counter, to_integer(text).isNotNull())
-            .when(name == "txn_date", to_date(text).isNotNull())
-            .otherwise(to_instant(text).isNotNull())
-        )
-        # A bare number beyond the range of a double reads as "Infinity", but is a number all the same.
-        is_bare_number = json_type(element.try_cast("map<string,variant>")[name]) == "number"
-        return (
-            F.when(converts, None)
-            .when(~F.map_contains_key(fields, name), "missing")
-            .when(text.isNull(), F.when(~is_counter, "null"))
-            .when(is_counter & (is_number(text) | is_bare_number), "out_of_range")
-            .otherwise("malformed")
+    def problem(name: Column, value: Column) -> Column:
+        text, is_counter = value.cast("string"), name.isin(*COUNTERS)
+        is_refused = (
+            F.when(is_counter, to_integer(text).isNull())
+            .when(name == "txn_date", to_date(text).isNull())
+            .otherwise(to_instant(text).isNull())
         )
-
-    def of_fields(fields: Column) -> Column:
-        checked = F.transform(
-            F.lit(list(REQUIRED_KEYS)),
-            lambda name: F.struct(name.alias("field_name"), problem(fields, name).alias("problem")),
+        return F.when(
+            is_refused,
+            F.when(value.isNull(), "missing")
+            .when(F.is_variant_null(value), F.when(~is_counter, "null"))
+            .when(is_counter & (is_number(text) | (json_type(value) == "number")), "out_of_range")
+            .otherwise("malformed"),
         )
-        not_object = F.expr("array(struct('*' AS field_name, 'not_object' AS problem))")
-        at_fault = F.filter(checked, lambda fault: fault["problem"].isNotNull())
-        return F.when(fields.isNull(), not_object).otherwise(at_fault)
 
-    return let(fields_of(element), of_fields)
+    fields = element.try_cast("map<string, variant>")
+    checked = F.transform(
+        F.lit(list(REQUIRED_KEYS)),
+        lambda name: F.struct(name.alias("field_name"), let(fields[name], partial(problem, name)).alias("problem")),
+    )
+    not_object = F.expr("array(struct('*' AS field_name, 'not_object' AS problem))")
+    return F.when(fields.isNull(), not_object).otherwise(F.filter(checked, lambda f: f["problem"].isNotNull()))
 
 
 def as_daily_rows(rows: DataFrame, *leading: str) -> DataFrame:
@@ -122,3 +114,23 @@ def as_daily_rows(rows: DataFrame, *leading: str) -> DataFrame:
         "record.updated_dt",
         "fetched_at AS data_updated_dt",
     )
+
+
+def _typed_record(fields: Column, source_tz: str) -> Column:
+    """A struct of ``txn_date``, ``counters`` and ``updated_dt``, or null if the element is not valid."""
+    texts = F.array(*(fields[name] for name in COUNTERS))
+    converted = F.struct(
+        to_date(fields["txn_date"]).alias("txn_date"),
+        F.transform(texts, lambda text: to_integer(text)).alias("counters"),
+        let(fields["update_date"], lambda text: to_instant(text, source_tz)).alias("updated_dt"),
+    )
+
+    def is_refused(name: Column, counter: Column) -> Column:
+        return counter.isNull() & (fields[name].isNotNull() | ~F.map_contains_key(fields, name))
+
+    def if_valid(record: Column) -> Column:
+        refusals = F.zip_with(F.lit(list(COUNTERS)), record["counters"], is_refused)
+        has_times = record["txn_date"].isNotNull() & record["updated_dt"].isNotNull()
+        return F.when(has_times & ~F.array_contains(refusals, True), record)
+
+    return let(converted, if_valid)

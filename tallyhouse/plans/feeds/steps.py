@@ -27,7 +27,7 @@ def feed_element_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required keys that each object lacks. A key with a JSON null is not missing."""
-    missing = F.array_except(F.lit(list(records.REQUIRED_KEYS)), F.map_keys(records.fields_of(F.col("element"))))
+    missing = F.array_except(F.lit(list(records.REQUIRED_KEYS)), F.map_keys(_texts_by_key()))
     return _elements(spark, data_dir).select("payload_id", "pos", F.explode(missing).alias("field_name"))
 
 
@@ -69,10 +69,14 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.with_elements(_payloads(spark, data_dir)).where("pos IS NOT NULL")
+    return records.raw_elements(_payloads(spark, data_dir))
+
+
+def _texts_by_key() -> Column:
+    return F.col("element").try_cast(records.FIELDS)
 
 
 def _readings(elements: DataFrame, keys: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
-    fields = elements.select(F.explode(records.fields_of(F.col("element"))).alias("field_name", "text"))
+    fields = elements.select(F.explode(_texts_by_key()).alias("field_name", "text"))
     given = fields.where(F.col("field_name").isin(*keys) & F.isnotnull("text"))
     return given.groupBy("field_name", convert(F.col("text")).alias("value")).agg(F.count("*").alias("fields"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_ascii
 from tallyhouse.operators.lookup import lookup_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
 # Texts of this length or more are filed under their SHA-256 in hexadecimal, which no shorter text equals.
@@ -37,8 +38,7 @@ def similar_names(master: DataFrame) -> DataFrame:
 
 def distinct_names(people: DataFrame) -> DataFrame:
     """Per ``name``, its number of ``bearers`` and their two smallest codes."""
-    shares = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("officer_code"), F.lit(shares))
+    share = F.pmod(F.xxhash64("officer_code"), F.lit(shuffle_partitions(people.sparkSession)))
     # A common name is counted in shares, and only the two smallest codes of each share go on.
     in_share = Window.partitionBy("name", share)
     ranked = people.withColumns(

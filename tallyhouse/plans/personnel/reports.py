@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import remap
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.merge import ACTIVE, align, is_active
-from tallyhouse.operators.running import running_sum, with_running
+from tallyhouse.operators.running import Running, with_running
 from tallyhouse.plans.personnel import staging
 from tallyhouse.plans.personnel.history import appearances
 from tallyhouse.plans.personnel.runs import Calendar
@@ -83,13 +83,12 @@ def seniority(master: DataFrame) -> DataFrame:
         "created_dt",
         F.date_diff(utc_date("updated_dt"), utc_date("created_dt")).alias("days_known"),
     )
-    one = F.lit(1)
     counted = with_running(
         staff,
         ["department_code", "created_dt", "officer_code"],
-        ahead=running_sum(one, ["department_code"]),
-        tied_ahead=running_sum(one, ["department_code", "created_dt"]),
-        behind=running_sum(one, ["department_code"], following=True),
+        ahead=Running("sum", "1", ["department_code"]),
+        tied_ahead=Running("sum", "1", ["department_code", "created_dt"]),
+        behind=Running("sum", "1", ["department_code"], following=True),
     )
     return counted.selectExpr(
         "officer_code",

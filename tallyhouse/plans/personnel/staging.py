@@ -72,18 +72,11 @@ def with_every_advisor(people: DataFrame, advisors: DataFrame) -> DataFrame:
     return lookup_join(people, project(advisors, ADVISOR_SOURCE.names), DAY_AND_CODE, spread_by="row_seq")
 
 
-def advisors_per_code(advisors: DataFrame) -> DataFrame:
-    """Per date and raw code, the number of ``advisor_rows`` and their greatest ``advisor_id``."""
-    return (
-        advisors.where("officer_code IS NOT NULL")
-        .groupBy(*DAY_AND_CODE)
-        .agg(F.count("*").alias("advisor_rows"), F.max("advisor_id").alias("advisor_id"))
-    )
-
-
 def with_one_advisor(people: DataFrame, advisors: DataFrame) -> DataFrame:
     """Add the greatest ``advisor_id`` to rows that are unique by ``snapshot_date`` and ``raw_code``."""
-    lookup = advisors_per_code(advisors).selectExpr("snapshot_date", "officer_code AS raw_code", "advisor_id")
+    lookup = advisors.groupBy("snapshot_date", F.col("officer_code").alias("raw_code")).agg(
+        F.max("advisor_id").alias("advisor_id")
+    )
     return people.join(lookup, ["snapshot_date", "raw_code"], "left")
 
 
@@ -95,17 +88,23 @@ def keep_raw_code(people: DataFrame) -> DataFrame:
 def code_counts(people: DataFrame, advisors: DataFrame) -> DataFrame:
     """Per date and padded code: ``source_rows``, ``bad_rows`` and the ``staged_rows`` that they would become.
 
-    Both sides are counted before they meet, so a code that is repeated in both is never multiplied out.
+    Both sides are counted and not joined, so a code that is repeated in both is never multiplied out.
     """
-    raw_codes = people.groupBy(*DAY_AND_CODE).agg(
-        F.count("*").alias("source_rows"), F.count_if(breaks_any(row_rules())).alias("bad_rows")
+    mentions = people.select(*DAY_AND_CODE, breaks_any(row_rules()).alias("is_bad")).unionByName(
+        advisors.selectExpr(*DAY_AND_CODE, "officer_code IS NOT NULL AS is_advisor"), allowMissingColumns=True
     )
     return (
-        raw_codes.join(advisors_per_code(advisors), list(DAY_AND_CODE), "left")
+        mentions.groupBy(*DAY_AND_CODE)
+        .agg(
+            F.expr("count(is_bad) AS source_rows"),
+            F.expr("count_if(is_bad) AS bad_rows"),
+            F.expr("count_if(is_advisor) AS advisor_rows"),
+        )
+        .where("source_rows > 0")
         .groupBy("snapshot_date", padded_code().alias("officer_code"))
         .agg(
             F.expr("sum(source_rows) AS source_rows"),
-            F.expr("sum(source_rows * coalesce(advisor_rows, 1)) AS staged_rows"),
+            F.expr("sum(source_rows * greatest(advisor_rows, 1)) AS staged_rows"),
             F.expr("sum(bad_rows) AS bad_rows"),
         )
     )

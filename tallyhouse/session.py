@@ -17,3 +17,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 from tallyhouse.operators.constraints import breaks_any
 from tallyhouse.plans.personnel import staging
 from tallyhouse.schemas import ADVISOR_SOURCE, ATTRIBUTES, DATE, HR_SOURCE, TEXT, schema_of
-from tallyhouse.sources.parquet import read_parquet
+from tallyhouse.sources.parquet import on_all_cores, read_parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Inbox
 
@@ -27,7 +27,7 @@ def stage_rows(spark: SparkSession, inbox: Inbox, advisor_path: str, stage_path:
         first_day, last_day = batch.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
         in_batch = F.col("snapshot_date").between(F.lit(first_day), F.lit(last_day))
         advisors = read_parquet(spark, ADVISOR_SOURCE, advisor_path).where(in_batch)
-        enriched = staging.recode_campus(staging.with_every_advisor(batch, advisors))
+        enriched = staging.recode_campus(staging.with_every_advisor(on_all_cores(batch, "row_seq"), advisors))
         stage.append(enriched.withColumn("fits", ~breaks_any(staging.row_rules())), label)
 
     inbox.drain(inbox.stream(spark, HR_SOURCE), store)
