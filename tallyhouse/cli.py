@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from tallyhouse.plans.identity import queries as identity_queries
 from tallyhouse.plans.personnel import database_sync, extract, sync
 from tallyhouse.plans.personnel import queries as personnel_queries
 from tallyhouse.plans.personnel import steps as personnel_steps
-from tallyhouse.schemas import DAILY_STATS, FEED_SOURCES, TABLES
+from tallyhouse.schemas import FEED_SOURCES, TABLES
 from tallyhouse.session import build_session
 from tallyhouse.sources.http import FetchPolicy
 from tallyhouse.sources.jdbc import Database
@@ -80,14 +80,10 @@ def poll(
     polling.poll_and_load(sources, landing_path, daily_path, rejected_path, policy, source_tz)
 
 
-def append_to_database(spark: SparkSession, rows_path: str, target: Database, table: str = "daily_stats") -> None:
-    """Append daily rows, ids included, to a database table that is created if absent."""
-    daily_table.append_to_database(read_parquet(spark, DAILY_STATS, rows_path), target, table)
-
-
 COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "adopt": adopt,
+    "land-snapshot": extract.land_snapshot,
     "sync-staged": sync.sync_staged,
     "sync-resume": sync.resume_sync,
     "sync-direct": sync.sync_direct,
@@ -96,6 +92,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "rebuild-master": sync.rebuild_master,
     "upsert-stage": sync.upsert_stage,
     "upsert-backlog": sync.upsert_backlog,
+    "publish-master": database_sync.publish_master,
     "load-extract-files": extract.load_extract_files,
     "poll": poll,
     "load-feed": load.load_feed,
@@ -103,7 +100,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-quarantine": load.load_with_quarantine,
     "merge-latest": load.merge_latest,
     "compact-daily": daily_table.compact,
-    "append-to-database": append_to_database,
+    "publish-daily": daily_table.publish_to_database,
     "stream-ingest": feed_streams.ingest,
     "stream-distinct-bodies": feed_streams.distinct_bodies,
     "stream-fetch-health": feed_streams.fetch_health,
@@ -142,6 +139,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     reading = {
+        date: {"type": date.fromisoformat, "metavar": "ISO_DATE"},
         datetime: {"type": _instant, "metavar": "ISO_TIME"},
         Database: {"type": Database.from_file, "metavar": "CONNECTION_FILE"},
         Inbox: {"nargs": 2, "metavar": ("LANDING_PATH", "CHECKPOINT_PATH")},

@@ -1,7 +1,7 @@
 """Date and time expressions that give the same result in every session time zone."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def instant_of(unix_micros: int) -> datetime:
+    """The instant that ``unix_micros`` gave. A timestamp collected directly would arrive in naive local time."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=unix_micros)
+
+
 def floor_div(dividend: Column, divisor: int) -> Column:
     """Whole-number division that goes towards minus infinity and never through a double."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))

@@ -33,14 +33,18 @@ def curve_shapes(daily: DataFrame) -> DataFrame:
     )
 
 
-def curve_clusters(daily: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Each source's k-means ``cluster_id``, and its Euclidean ``distance`` from that cluster's mean shape."""
+def curve_clusters(daily: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Each source's k-means ``cluster_id``, and its Euclidean ``distance`` from that cluster's mean shape.
+
+    A single start often leaves two waves in one cluster, so the tightest result of several ``starts`` is kept.
+    """
     shapes = materialize(curve_shapes(daily), "curve-shapes")
     if shapes.isEmpty():
         return shapes.selectExpr("* EXCEPT (shape)", "0 AS cluster_id", "0D AS distance")
 
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    labelled = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors).transform(vectors)
+    models = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors) for seed in range(starts))
+    labelled = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     # The model's centres stem from the step before its last assignment, so the means are taken afresh.
     mean_shape = vector_to_array(Summarizer.mean(F.col("features")))
     centres = labelled.groupBy("cluster_id").agg(mean_shape.alias("centre"))

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.strict_json import json_type, value_of
-from tallyhouse.plans.feeds.records import REQUIRED_KEYS, faults, judged_elements, with_document, with_records
+from tallyhouse.plans.feeds.records import (
+    REQUIRED_KEYS,
+    faults,
+    judged_elements,
+    record_rows,
+    with_document,
+    with_records,
+)
+from tallyhouse.schemas import COUNTERS
 
 
 def payload_verdicts(payloads: DataFrame) -> DataFrame:
@@ -25,6 +33,27 @@ def field_violations(payloads: DataFrame) -> DataFrame:
     return invalid.select("payload_id", "pos", F.inline(faults(F.col("refused"))))
 
 
+def report_conflicts(payloads: DataFrame, daily: DataFrame) -> DataFrame:
+    """The reports that the feed gives with other counters than before, under an unchanged publication time.
+
+    Loading only new reports would drop these silent corrections. Every valid record counts, whatever the rest of
+    its payload is like.
+    """
+    report = ["source_id", "txn_date", "updated_dt"]
+    offered = record_rows(with_records(payloads)).where("txn_date IS NOT NULL")
+    variants = (
+        offered.unionByName(daily, allowMissingColumns=True)
+        .groupBy(*report, *COUNTERS)
+        .agg(F.max("payload_id").alias("payload_id"), F.max("id").alias("id"))
+    )
+    reports = variants.groupBy(*report).agg(
+        F.count("*").alias("variants"),
+        F.count("id").alias("stored_variants"),
+        F.max("payload_id").alias("last_payload_id"),
+    )
+    return reports.where("variants > greatest(stored_variants, 1)")
+
+
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """The keys and JSON types that each source sends, how often and between which fetches."""
     objects = F.explode(value_of(F.col("document"), "array<map<string, variant>>")).alias("object")

@@ -121,6 +121,14 @@ LEFT JOIN (SELECT payload_id, count(*) AS sound, min(pos) AS first_sound FROM va
 
 FEED_FIELD_VIOLATIONS = f"WITH {PARSED_PAYLOADS} FROM faults"
 
+FEED_REPORT_CONFLICTS = f"""
+WITH {PARSED_PAYLOADS}
+SELECT source_id, txn_date, updated_dt, count(DISTINCT figures) AS variants,
+       count(DISTINCT figures) FILTER (id IS NOT NULL) AS stored_variants, max(payload_id) AS last_payload_id
+FROM (SELECT *, ({_COUNTERS}) AS figures FROM (FROM daily_stats UNION ALL BY NAME FROM records))
+GROUP BY 1, 2, 3 HAVING variants > 1 AND variants > stored_variants
+"""
+
 FEED_SCHEMA_DRIFT = f"""
 WITH {PARSED_PAYLOADS}
 SELECT source_id, field_name, {_JSON_TYPE} AS json_type,

@@ -14,8 +14,8 @@ from tallyhouse.operators.latest import earliest_per_key, latest_per_key
 from tallyhouse.operators.running import with_serial_ids
 from tallyhouse.plans.daily.table import append_numbered, highest_id, open_daily
 from tallyhouse.plans.feeds import records
-from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows
-from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of
+from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows, record_rows
+from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of, without
 from tallyhouse.sources.parquet import on_all_cores, read_parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.workspace import materialize
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 REJECTED_PAYLOADS = schema_of(payload_id=BIGINT, source_id=BIGINT, fetched_at=TIMESTAMP, reason=TEXT)
 QUARANTINED_RECORDS = schema_of(REJECTED_PAYLOADS, pos=INT, text=TEXT)
-LATEST_FIGURES = schema_of(DAILY_STATS[1:], origin=TEXT)
+LATEST_FIGURES = schema_of(without(DAILY_STATS, "id"), origin=TEXT)
 _REPORT = ["source_id", "txn_date", "updated_dt"]
 _ORIGIN = ["payload_id", "pos"]
 
@@ -157,9 +157,3 @@ def numbered_records(daily: VersionedTable, accepted: DataFrame) -> DataFrame:
     """
     blocks = with_serial_ids(accepted, "first_id", ["payload_id"], highest_id(daily), span="size(records)")
     return record_rows(blocks, "first_id + pos AS id")
-
-
-def record_rows(accepted: DataFrame, *extra: str) -> DataFrame:
-    """One row per record: ``payload_id``, ``pos``, the ``extra`` expressions and the daily table's values."""
-    exploded = accepted.selectExpr("*", "posexplode(records) AS (pos, record)")
-    return as_daily_rows(exploded, *_ORIGIN, *extra)

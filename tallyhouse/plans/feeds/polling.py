@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.columns import by_name, no_rows
+from tallyhouse.operators.columns import by_name
 from tallyhouse.operators.running import with_serial_ids
 from tallyhouse.plans.daily.table import open_daily
 from tallyhouse.plans.feeds.load import accept_payloads, numbered_records
 from tallyhouse.schemas import BIGINT, DATE, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of
-from tallyhouse.sources import folders
 from tallyhouse.sources.http import FetchPolicy, fetch
-from tallyhouse.sources.parquet import read_parquet
+from tallyhouse.sources.parquet import read_if_present
 from tallyhouse.sources.workspace import materialize
 
 LANDED_PAYLOADS = schema_of(
@@ -33,9 +32,7 @@ def land(payloads: DataFrame, landing_path: str) -> None:
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     """Everything landed so far. A filter on ``fetch_date`` reads only the folders of those days."""
-    if not folders.matching(spark, landing_path):
-        return no_rows(spark, LANDED_PAYLOADS)
-    return read_parquet(spark, LANDED_PAYLOADS, landing_path)
+    return read_if_present(spark, LANDED_PAYLOADS, landing_path)
 
 
 def poll(sources: DataFrame, policy: FetchPolicy | None = None) -> DataFrame:
@@ -53,7 +50,8 @@ def poll_and_load(
 ) -> DataFrame:
     """Fetch every source once, land the responses and append the records of the valid ones.
 
-    Returns each source's ``outcome``: 'unreachable', 'rejected' or 'loaded'.
+    Returns each source's ``outcome``: 'unreachable', 'rejected' or 'loaded'. If the job stops after landing, the
+    responses can still be loaded from the landing folder.
     """
     spark = sources.sparkSession
     last_landed = read_landing(spark, landing_path).selectExpr("coalesce(max(payload_id), 0)").first()[0]

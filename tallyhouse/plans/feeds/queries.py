@@ -44,7 +44,7 @@ def feed_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_http_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and unparsed body, or the error, of a GET of every listed address."""
     sources = read_table(spark, data_dir, "feed_sources")
-    return sources.select("source_id", "url").join(polling.poll(sources), "source_id")
+    return sources.select("source_id", "url").join(polling.poll(sources).drop("fetched_at"), "source_id")
 
 
 def feed_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,12 @@ def feed_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.field_violations(load.read_payloads(spark, _payload_path(data_dir)))
 
 
+def feed_report_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that sources changed without changing their publication time."""
+    payloads = load.read_payloads(spark, _payload_path(data_dir))
+    return diagnostics.report_conflicts(payloads, read_table(spark, data_dir, "daily_stats"))
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each source really sends, and since when."""
     return diagnostics.schema_drift(load.read_payloads(spark, _payload_path(data_dir)))

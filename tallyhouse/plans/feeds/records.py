@@ -104,6 +104,12 @@ def faults(element: Column) -> Column:
     return F.when(fields.isNull(), not_object).otherwise(F.filter(checked, lambda f: f["problem"].isNotNull()))
 
 
+def record_rows(parsed: DataFrame, *extra: str) -> DataFrame:
+    """One row per record: ``payload_id``, ``pos``, the ``extra`` expressions and the daily table's values."""
+    exploded = parsed.selectExpr("*", "posexplode(records) AS (pos, record)")
+    return as_daily_rows(exploded, "payload_id", "pos", *extra)
+
+
 def as_daily_rows(rows: DataFrame, *leading: str) -> DataFrame:
     """Lay out each row's ``record`` under the daily table's column names, after the ``leading`` ones."""
     return rows.selectExpr(

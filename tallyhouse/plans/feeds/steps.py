@@ -48,13 +48,13 @@ def feed_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid element, typed and under the daily table's column names."""
-    return load.record_rows(records.with_records(_payloads(spark, data_dir))).where("txn_date IS NOT NULL")
+    return records.record_rows(records.with_records(_payloads(spark, data_dir))).where("txn_date IS NOT NULL")
 
 
 def feed_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first element of each payload where it is valid, whatever follows it."""
     first = records.with_records(_payloads(spark, data_dir), first_only=True)
-    return load.record_rows(first).where("txn_date IS NOT NULL")
+    return records.record_rows(first).where("txn_date IS NOT NULL")
 
 
 def feed_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:

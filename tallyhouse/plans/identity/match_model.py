@@ -66,7 +66,7 @@ def match_candidates(master: DataFrame) -> DataFrame:
 def profiles(master: DataFrame) -> DataFrame:
     """The compared columns. Names lose case, spaces, punctuation, invisible characters and loose accents."""
     names = (
-        F.expr(rf"nullif(regexp_replace(lower({name}), r'[\s\p{{P}}\p{{Cf}}̀-ͯ]', ''), '') AS {name}")
+        F.expr(rf"nullif(regexp_replace(lower({name}), r'[\s\p{{P}}\p{{Cf}}\u0300-\u036f]', ''), '') AS {name}")
         for name in ("first_name_en", "last_name_en", "first_name_th", "last_name_th")
     )
     keys = (value.alias(name) for name, value in identifiers().items())

@@ -6,6 +6,8 @@ meets the other undeleted. Counts and best matches are then sums and minima with
 whose size depends on the alphabet and not on the number of people.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,37 +56,55 @@ def distinct_names(people: DataFrame) -> DataFrame:
 
 def with_near_names(names: DataFrame) -> DataFrame:
     """Add to :func:`distinct_names` the ``near_bearers`` of names one edit away, and their least ``near_code``."""
-    shortened = "IF(at = 0, name, concat(substr(name, 1, at - 1), substr(name, at + 1)))"
-    filed = (
-        names.selectExpr("*", "explode(sequence(0, length(name))) AS at")
+    is_whole, starts_run, own_code = F.col("deleted") == 0, F.col("starts_run"), F.col("first_code")
+    meeting = Window.partitionBy("text")
+    same_position = (
+        Window.partitionBy("text", "deleted")
+        .orderBy(own_code)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+
+    def of_other_length(aggregate: Callable[[Column], Column], value: Column) -> Column:
+        """For a whole name, over the longer names that it meets; for those, over the whole name."""
+        longer, whole = (aggregate(F.when(side, value)).over(meeting) for side in (starts_run, is_whole))
+        return F.when(is_whole, longer).when(starts_run, whole)
+
+    met = _filed(names).withColumns(
+        {
+            "company": F.count("*").over(meeting),
+            "near_bearers": F.zeroifnull(of_other_length(F.sum, F.col("bearers"))),
+            "near_code": of_other_length(F.min, own_code),
+        }
+    )
+    substituted_bearers = F.sum("bearers").over(same_position) - F.col("bearers")
+    least, second_least = (F.nth_value(own_code, place).over(same_position) for place in (1, 2))
+    neighbours = met.where((F.col("company") > 1) | is_whole).withColumns(
+        {
+            "near_bearers": F.col("near_bearers") + substituted_bearers,
+            "near_code": F.least("near_code", F.when(least == own_code, second_least).otherwise(least)),
+        }
+    )
+    return neighbours.groupBy("first_code").agg(
+        *(F.max(name).alias(name) for name in ("name", "bearers", "second_code")),
+        F.sum("near_bearers").alias("near_bearers"),
+        F.min("near_code").alias("near_code"),
+    )
+
+
+def _filed(names: DataFrame) -> DataFrame:
+    """Each name once per ``text`` that it is filed under, with the ``deleted`` position, or 0 for the whole name."""
+    shortened = "IF(deleted = 0, name, concat(substr(name, 1, deleted - 1), substr(name, deleted + 1)))"
+    return (
+        names.selectExpr("*", "explode(sequence(0, length(name))) AS deleted")
         .selectExpr("*", f"{shortened} AS text")
         .selectExpr(
-            "* EXCEPT (text)",
             f"IF(length(text) < {_DIGEST_LENGTH}, text, sha2(text, 256)) AS text",
+            "deleted",
             # Deleting any letter of a run of equal letters leaves the same text, which must count once.
-            "at = 1 OR (at > 1 AND substr(name, at, 1) <> substr(name, at - 1, 1)) AS starts_run",
+            "deleted = 1 OR (deleted > 1 AND substr(name, deleted, 1) <> substr(name, deleted - 1, 1)) AS starts_run",
+            "first_code",
+            "bearers",
+            "IF(deleted = 0, name, NULL) AS name",
+            "IF(deleted = 0, second_code, NULL) AS second_code",
         )
     )
-    same_text = "OVER (PARTITION BY text)"
-    same_place = (
-        "OVER (PARTITION BY text, at ORDER BY first_code ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    )
-    other_length = filed.selectExpr(
-        "*",
-        f"count(*) {same_text} AS company",
-        *(
-            f"IF(at = 0, {total}(IF(starts_run, {column}, NULL)) {same_text}, "
-            f"IF(starts_run, {total}(IF(at = 0, {column}, NULL)) {same_text}, NULL)) AS other_{column}"
-            for total, column in (("sum", "bearers"), ("min", "first_code"))
-        ),
-    ).where("company > 1 OR at = 0")
-    neighbours = other_length.selectExpr(
-        *names.columns,
-        f"sum(bearers) {same_place} - bearers + zeroifnull(other_bearers) AS near_bearers",
-        f"""least(other_first_code, coalesce(
-            nullif(first(first_code) {same_place}, first_code), nth_value(first_code, 2) {same_place}
-        )) AS near_code""",
-    )
-    return neighbours.groupBy(*names.columns).agg(
-        F.sum("near_bearers").alias("near_bearers"), F.min("near_code").alias("near_code")
-    )

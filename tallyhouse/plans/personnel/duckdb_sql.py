@@ -320,6 +320,14 @@ SELECT officer_code, (row_number() OVER (PARTITION BY officer_code ORDER BY min(
 FROM islands GROUP BY officer_code, island, {_PLACEMENT}
 """
 
+PERSONNEL_ABSENCES = f"""
+WITH {_COMMON}
+SELECT was.officer_code, was.next_date AS deactivated_on, min(now.snapshot_date) AS reactivated_on,
+       min(now.run_number - was.run_number - 1)::INT AS runs_missed
+FROM present was JOIN present now ON now.officer_code = was.officer_code AND now.run_number > was.run_number
+GROUP BY 1, 2 HAVING runs_missed > 0
+"""
+
 PERSONNEL_DEPARTMENT_FLOWS = f"""
 WITH {_COMMON},
 events AS (

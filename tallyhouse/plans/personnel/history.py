@@ -89,6 +89,24 @@ def write_history(people: DataFrame, runs: Calendar, history_path: str) -> DataF
     return table.read()
 
 
+def absences(people: DataFrame, runs: Calendar) -> DataFrame:
+    """Each time that a person was missing from one or more runs and then came back.
+
+    A sync deactivates and later reactivates such a person, and the master keeps no trace of it.
+    """
+    return (
+        appearances(people, runs, [])
+        .withColumn("last_seen", F.lag("snapshot_date").over(_timeline()))
+        .select(
+            "officer_code",
+            runs.next_day("last_seen").alias("deactivated_on"),
+            F.col("snapshot_date").alias("reactivated_on"),
+            (runs.index("snapshot_date") - runs.index("last_seen") - 1).alias("runs_missed"),
+        )
+        .where("runs_missed > 0")
+    )
+
+
 def department_flows(people: DataFrame, runs: Calendar) -> DataFrame:
     """Each department's headcount from run to run, explained by joiners, leavers and transfers."""
     return _unit_flows(people, runs, "department_code")

@@ -154,6 +154,11 @@ def personnel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.write_history(_people(spark, data_dir), _complete_runs(spark, data_dir), path)
 
 
+def personnel_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom a sync deactivated only to reactivate them, which points at gaps in the source."""
+    return history.absences(_people(spark, data_dir), _complete_runs(spark, data_dir))
+
+
 def personnel_department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joiners, leavers and transfers of each department from snapshot to snapshot."""
     return history.department_flows(_people(spark, data_dir), _complete_runs(spark, data_dir))

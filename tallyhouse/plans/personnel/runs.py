@@ -2,16 +2,15 @@
 
 from collections.abc import Container
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import days_array, is_one_of_days
+from tallyhouse.functions.times import days_array, instant_of, is_one_of_days
 
 COMPLETE = "complete"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True, order=True)
@@ -37,7 +36,7 @@ class Calendar:
     def of(cls, extracts: DataFrame) -> Self:
         """All attempts in the extract log."""
         log = extracts.selectExpr("snapshot_date", "unix_micros(run_ts)", "extract_status").collect()
-        runs = (Run(day, _EPOCH + timedelta(microseconds=micros), status) for day, micros, status in log)
+        runs = (Run(day, instant_of(micros), status) for day, micros, status in log)
         return cls(tuple(sorted(runs)))
 
     def __bool__(self) -> bool:
@@ -75,16 +74,17 @@ class Calendar:
 
     def previous_day(self, day: str) -> Column:
         """The day of the run before the one on ``day``, null for the first."""
-        return F.get(days_array(self.days), self._index(day) - 1)
+        return F.get(days_array(self.days), self.index(day) - 1)
 
     def next_day(self, day: str) -> Column:
         """The day of the run after the one on ``day``, null for the last."""
-        return F.get(days_array(self.days), self._index(day) + 1)
+        return F.get(days_array(self.days), self.index(day) + 1)
 
     def clock(self, day: str) -> Column:
         """The clock of the run on ``day``."""
         clocks = ", ".join(f"TIMESTAMP_LTZ '{run.clock.isoformat()}'" for run in self.runs)
-        return F.get(F.expr(f"CAST(array({clocks}) AS array<timestamp_ltz>)"), self._index(day))
+        return F.get(F.expr(f"CAST(array({clocks}) AS array<timestamp_ltz>)"), self.index(day))
 
-    def _index(self, day: str) -> Column:
+    def index(self, day: str) -> Column:
+        """The number of runs before the one on ``day``."""
         return F.array_position(days_array(self.days), F.col(day)).cast("int") - 1

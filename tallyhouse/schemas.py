@@ -63,6 +63,11 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """A schema less the named columns."""
+    return StructType([field for field in schema if field.name not in names])
+
+
 def _attributes(officer_type: DataType) -> dict[str, DataType]:
     return dict.fromkeys(ATTRIBUTES, TEXT) | {"officer_type": officer_type}
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import INT, TEXT, TIMESTAMP, schema_of
 
-_ADDRESSES_PER_CHUNK = 256
+_ADDRESSES_PER_CHUNK = 128
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,9 @@ A *data folder* holds the warehouse's input tables as ``<name>.parquet``, each a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.columns import by_name
+from tallyhouse.operators.columns import by_name, no_rows
 from tallyhouse.schemas import TABLES
+from tallyhouse.sources import folders
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return by_name(spark.read.schema(schema).parquet(*paths), schema)
 
 
+def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Scan a folder that its first write may not have created yet."""
+    return read_parquet(spark, schema, path) if folders.matching(spark, path) else no_rows(spark, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder."""
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))

@@ -1,7 +1,8 @@
 """Reading a landing folder as a stream, and running it until everything landed is processed."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tallyhouse.operators.columns import by_name
 from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,6 +32,7 @@ class Inbox:
             parent, separator, name = path.rpartition("/")
             path = f"{parent}{separator}{{{name}}}"
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest, as a restored or moved one may be.
         return by_name(reader.option("maxFileAge", "36500d").parquet(path), schema)
 
     def drain(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> None:
@@ -53,7 +58,7 @@ class Inbox:
             query.stop()
 
     def drain_aggregate(self, aggregate: DataFrame, table: VersionedTable, mode: str) -> None:
-        """Store a stateful aggregate: its changed rows in 'update' mode, or all of it in 'complete' mode."""
+        """Store a stateful aggregate: a large one's changed rows in 'update' mode, a small one in 'complete' mode."""
         write = {"update": table.append, "complete": table.replace}[mode]
 
         def store(batch: DataFrame, label: str) -> None:
@@ -63,4 +68,18 @@ class Inbox:
             else:
                 write(batch, label)
 
-        self.drain(aggregate, store, mode)
+        with _state_on_disk(aggregate.sparkSession) if mode == "update" else nullcontext():
+            self.drain(aggregate, store, mode)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep state in RocksDB unless the session chose a store: the default one must fit in the executors' heaps."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

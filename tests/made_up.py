@@ -17,8 +17,8 @@ INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
 AWKWARD_TEXTS = (
     *(None, "", " ", "  padded  ", "007", "null", "\\N", '""', '"', "it's", "a,b", "#note"),
-    *("back\\slash\\", '\\"', "tab\there", "two\nlines", "dos\r\nlines", "return\r", "﻿mark"),
-    *("ภาควิชา", "é", "é", "zero​width", "\U0001f600", "￮", "long" * 12_000),
+    *("back\\slash\\", '\\"', "tab\there", "two\nlines", "dos\r\nlines", "return\r", "\ufeffmark"),
+    *("ภาควิชา", "e\u0301", "é", "zero\u200bwidth", "\U0001f600", "\uffee", "long" * 12_000),
 )
 
 
@@ -98,13 +98,14 @@ def _arrow(schema: StructType, rows: list[dict | tuple]) -> pa.Table:
 
 
 def _odd_attributes(draw: random.Random) -> dict:
+    card, account = f"{draw.randrange(70):012}", draw.randrange(30)
     choices = {
         "officer_type": (None, 1, 2, 3, 4, 5, 6, 32767, -32768),
         "active_flag": (None, "Y", "N", "N  ", "", " "),
         "first_name_en": (None, " ", "An", " an ", "ANN", "Anna", "Aan", "Än", "än", "A\U0001f600", "An n"),
         "last_name_en": (None, "Lee", "Le", "n Lee", "Lée", "l" * 60, "l" * 61, "l" * 60 + "x"),
-        "idcard": (None, "-", "0" * 13, "๑" * 13, "1" * 13 + "\n", f"9-{draw.randrange(70):012} ", f"9{draw.randrange(70):012}"),
-        "login_account": (None, "", " ", f" U{draw.randrange(30)} ", f"u{draw.randrange(30)}", f"9{draw.randrange(70):012}"),
+        "idcard": (None, "-", "0" * 13, "๑" * 13, "1" * 13 + "\n", f"9-{card} ", f"9{card}"),
+        "login_account": (None, "", " ", f" U{account} ", f"u{account}", f"9{card}"),
         "campus_code": (None, "Z", "S", "C", "B", "Z ", "z"),
         "faculty_code": (None, "F1", "F1", "F2", "f2"),
         "department_code": (None, "D1", "D1", "D2", "D2 "),
@@ -124,7 +125,8 @@ def _odd_personnel(draw: random.Random) -> dict[str, list[dict]]:
             changed = draw.choice(ATTRIBUTES)
             staff[code] = staff[code] | {changed: _odd_attributes(draw)[changed]}
             people.append(person(number, code + draw.choice(("", "", "  ")), **staff[code]))
-            advisors.append(person(number, code + draw.choice(("", " ", "  ")), advisor_id=draw.choice((None, "x", "y"))))
+            padding = draw.choice(("", " ", "  "))
+            advisors.append(person(number, code + padding, advisor_id=draw.choice((None, "x", "y"))))
         advisors += [person(number, code, advisor_id="z") for code in (None, None, "nobody", "nobody")]
     for number in (8, 10):
         advisors += [person(number, code, advisor_id=draw.choice("xY")) for code in draw.choices(codes, k=30)]
@@ -190,7 +192,7 @@ def _odd_feeds(draw: random.Random) -> dict[str, list[dict]]:
     unusual = [
         *(None, "", " ", "null", "7", '"[]"', "{}", record(), "<html>[1]</html>", "[]", f" \n{good}\r\n\t"),
         *(good[:-1], good + good, good + "]", good + ",1", good + " x", good.replace('"', "'"), good[:-1] + ",]"),
-        *(array(record(new_case="NaN")), array(record(new_case="01")), "﻿" + good, "/* c */" + good),
+        *(array(record(new_case="NaN")), array(record(new_case="01")), "\ufeff" + good, "/* c */" + good),
     ]
     bodies = 2 * unusual + [array(*(_odd_element(draw) for _ in range(draw.randint(1, 4)))) for _ in range(400)]
     payloads = [

@@ -60,5 +60,5 @@ def test_a_query_to_a_folder(spark, run, odd_dir, tmp_path):
 
 def test_connections_come_from_a_file(tmp_path):
     (tmp_path / "db.json").write_text(json.dumps({"url": "jdbc:derby:memory:none", "connections": 2}))
-    options = cli.build_parser().parse_args(f"append-to-database --rows-path x --target {tmp_path}/db.json".split())
+    options = cli.build_parser().parse_args(f"publish-daily --daily-path x --target {tmp_path}/db.json".split())
     assert (options.target.url, options.target.connections) == ("jdbc:derby:memory:none", 2)

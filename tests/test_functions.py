@@ -70,7 +70,7 @@ def test_only_one_strict_json_value_parses(spark):
     accept_repeated_keys(spark)
     accepted = {" [1]\r\n": "array", '{"a":1,"a":2}': "object", "null": "null", "-1e400": "number", '"1"': "string"}
     trailing = ["[1] [2]", "[1]]", "[1],2", "[1],2]", "[1] x", "[1]\x0b", "1 2"]
-    lenient = ["", " ", "]", "[1", "[1,]", "['a']", "{a:1}", "[NaN]", "[01]", "/**/[]", '["\t"]', "﻿[]"]
+    lenient = ["", " ", "]", "[1", "[1,]", "['a']", "{a:1}", "[NaN]", "[01]", "/**/[]", '["\t"]', "\ufeff[]"]
     cases = accepted | {"true": "boolean"} | dict.fromkeys([*trailing, *lenient, None])
     check(spark, lambda x: json_type(value_of(parse_strict(x), "variant")), cases)
 

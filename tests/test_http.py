@@ -79,7 +79,8 @@ def test_only_passing_failures_are_retried(spark, network):
 
 
 def test_an_oversized_body_is_an_error_and_not_cut_short(spark, network):
-    (response,) = poll(sources(spark, "good"), FetchPolicy(max_body_bytes=9, build_opener=network.build_opener)).collect()
+    policy = FetchPolicy(max_body_bytes=9, build_opener=network.build_opener)
+    (response,) = poll(sources(spark, "good"), policy).collect()
     assert response.body is None and "exceeds" in response.error
 
 

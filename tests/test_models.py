@@ -4,6 +4,7 @@ import math
 import random
 import string
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -33,14 +34,15 @@ def current_cases(data_dir):
 
 
 def test_leaver_risk_equals_a_regression_on_the_single_examples(spark, data_dir):
-    days = [d for (d,) in tuples(run_sql(data_dir, "SELECT snapshot_date FROM hr_extracts WHERE extract_status = 'complete'"))]
+    complete = run_sql(data_dir, "SELECT snapshot_date FROM hr_extracts WHERE extract_status = 'complete'")
+    days = [day for (day,) in tuples(complete)]
     columns = "row_seq, snapshot_date, officer_code, officer_type, active_flag, project_code"
     present = {day: {} for day in days}
     for _, day, code, kind, flag, project in tuples(run_sql(data_dir, f"SELECT {columns} FROM hr_source")):
         if day in present and code is not None and len(code.rstrip(" ")) <= 8:
             features = [1, *(kind == number for number in range(1, 7)), flag == "N", project is not None]
             present[day][code.rstrip(" ").ljust(8)] = features
-    examples = [(*x, code not in present[b]) for a, b in zip(days, days[1:], strict=False) for code, x in present[a].items()]
+    examples = [(*x, code not in present[b]) for a, b in pairwise(days) for code, x in present[a].items()]
     x, y = np.array(examples, float)[:, :-1], np.array(examples, float)[:, -1]
 
     ridge, weights = np.diag([0] + [0.0001] * 8), np.zeros(9)
@@ -69,7 +71,10 @@ def test_forecasts_cover_the_last_week_of_every_known_source(spark, data_dir):
 
 def test_forecasts_beat_repeating_last_week(spark, sample_dir):
     cases = current_cases(sample_dir)
-    trios = [(f, cases.get((s, d - timedelta(7))), actual) for s, d, f, actual in tuples(case_forecast(spark, sample_dir))]
+    trios = [
+        (forecast, cases.get((source, date - timedelta(7))), actual)
+        for source, date, forecast, actual in tuples(case_forecast(spark, sample_dir))
+    ]
     forecast, last_week, actual = np.log1p(np.maximum([trio for trio in trios if None not in trio], 0)).T
     assert len(actual) >= 500
     assert np.abs(forecast - actual).mean() <= 0.8 * np.abs(last_week - actual).mean()
@@ -142,7 +147,7 @@ def staff_with_rehires(draw):
     for number in range(120):
         again = staff[number] | dict(draw.sample(sorted(own_details().items()), 2)) | {"officer_code": f"B{number}"}
         column = draw.choice(["first_name_en", "last_name_en", "last_name_th"])
-        staff.append(again | {column: draw.choice([None, again[column][1:], f" {again[column].upper()}​"])})
+        staff.append(again | {column: draw.choice([None, again[column][1:], f" {again[column].upper()}\u200b"])})
     for number in range(200, 220):
         staff[number]["idcard"] = staff[number + 100]["idcard"]
     return staff, {(f"B{number}", f"A{number}") for number in range(120)}

@@ -53,7 +53,8 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, name):
     job, landing, at_rest, kept = STREAMS[name]
     kept_tables = [str(tmp_path / f"table-{number}") for number in range(kept)]
     paths = [*(table_path(odd_dir, table) for table in at_rest), *kept_tables]
-    result = run_with_stops(lambda inbox: job(spark, inbox, *paths), table_path(odd_dir, landing), tmp_path, kept_tables)
+    table_file = table_path(odd_dir, landing)
+    result = run_with_stops(lambda inbox: job(spark, inbox, *paths), table_file, tmp_path, kept_tables)
     assert_same(result, run_sql(odd_dir, getattr(duckdb_sql, name)))
 
 
