@@ -67,17 +67,6 @@ def with_running(rows: DataFrame, order_by: Sequence[str], **columns: Running) -
     return result.drop(_SLICE)
 
 
-def with_serial_ids(
-    rows: DataFrame, column: str, order_by: Sequence[str], after: int = 0, span: str = "1"
-) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on along ``order_by``, without gaps.
-
-    Each row reserves as many ids as the SQL expression ``span`` says, and gets the first of them.
-    """
-    counted = with_running(rows, order_by, **{column: Running("sum", span)})
-    return counted.withColumn(column, F.col(column) + (after + 1))
-
-
 def _window(spec: Running, value: str, partition_by: Sequence[str], order_by: Sequence[str]) -> str:
     """Looking ahead is looking back in reverse order, which Spark does in linear and not quadratic time."""
     partitioning = f"PARTITION BY {quoted_list(partition_by)}" if partition_by else ""

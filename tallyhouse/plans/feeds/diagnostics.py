@@ -8,7 +8,7 @@ from tallyhouse.plans.feeds.records import (
     REQUIRED_KEYS,
     faults,
     judged_elements,
-    record_rows,
+    valid_records,
     with_document,
     with_records,
 )
@@ -36,13 +36,12 @@ def field_violations(payloads: DataFrame) -> DataFrame:
 def report_conflicts(payloads: DataFrame, daily: DataFrame) -> DataFrame:
     """The reports that the feed gives with other counters than before, under an unchanged publication time.
 
-    Loading only new reports would drop these silent corrections. Every valid record counts, whatever the rest of
-    its payload is like.
+    Loading only new reports would drop these silent corrections.
     """
     report = ["source_id", "txn_date", "updated_dt"]
-    offered = record_rows(with_records(payloads)).where("txn_date IS NOT NULL")
     variants = (
-        offered.unionByName(daily, allowMissingColumns=True)
+        valid_records(payloads)
+        .unionByName(daily, allowMissingColumns=True)
         .groupBy(*report, *COUNTERS)
         .agg(F.max("payload_id").alias("payload_id"), F.max("id").alias("id"))
     )

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
-from tallyhouse.operators.running import with_serial_ids
+from tallyhouse.operators.serial import places_as_ids, with_places
 from tallyhouse.plans.daily.table import append_numbered, highest_id, open_daily
 from tallyhouse.plans.feeds import records
-from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows, record_rows
+from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows
 from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of, without
-from tallyhouse.sources.parquet import on_all_cores, read_parquet
+from tallyhouse.sources.parquet import in_key_ranges, on_all_cores, read_parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.workspace import materialize
 
@@ -43,9 +43,9 @@ def load_feed(
     With ``first_only`` just the first record of a payload is examined and loaded. Loading a payload again
     appends it again, unless both runs give the same ``label``.
     """
-    daily = open_daily(spark, daily_path)
-    accepted = accept_payloads(read_payloads(spark, payload_path), rejected_path, first_only, source_tz, label)
-    daily.append(numbered_records(daily, accepted), label)
+    daily, payloads = open_daily(spark, daily_path), read_parquet(spark, FEED_PAYLOADS, payload_path)
+    if not daily.has(label):
+        append_payloads(daily, payloads, rejected_path, first_only, source_tz, label)
     return daily.read()
 
 
@@ -57,10 +57,10 @@ def load_new_reports(
     A report is a source, a day and a publication time, so a second run appends nothing.
     """
     daily = open_daily(spark, daily_path)
-    accepted = accept_payloads(read_payloads(spark, payload_path), rejected_path, source_tz=source_tz)
-    offered = earliest_per_key(record_rows(accepted), _REPORT, _ORIGIN)
+    accepted = _store_and_report(_judged(read_payloads(spark, payload_path), source_tz), rejected_path)
+    offered = earliest_per_key(accepted, _REPORT, _ORIGIN)
     # Feeds repeat only recent days. As a literal, this bound lets the scan skip the older history.
-    oldest_day = accepted.selectExpr("min(array_min(records.txn_date))").first()[0]
+    oldest_day = accepted.selectExpr("min(txn_date)").first()[0]
     stored = daily.read().where(F.col("txn_date") >= F.lit(oldest_day)).select(*_REPORT).distinct()
     new = materialize(offered.join(stored, _REPORT, "anti").select(*offered.columns), "new-reports")
     append_numbered(daily, new, _ORIGIN)
@@ -115,8 +115,8 @@ def merge_latest(
     else:
         stored = open_daily(spark, daily_path).read().selectExpr("*", "'stored' AS origin")
         stored = stored.withColumnRenamed("id", "arrival")
-    accepted = accept_payloads(read_payloads(spark, payload_path), rejected_path, source_tz=source_tz)
-    offered = record_rows(accepted).withColumnRenamed("payload_id", "arrival")
+    accepted = _store_and_report(_judged(read_payloads(spark, payload_path), source_tz), rejected_path)
+    offered = accepted.withColumnRenamed("payload_id", "arrival")
     candidates = stored.selectExpr("*", "false AS is_offered", "0 AS pos").unionByName(
         offered.selectExpr("*", "true AS is_offered", "'feed' AS origin")
     )
@@ -130,30 +130,44 @@ def read_payloads(spark: SparkSession, payload_path: str) -> DataFrame:
     return on_all_cores(read_parquet(spark, FEED_PAYLOADS, payload_path), "payload_id")
 
 
-def accept_payloads(
+def append_payloads(
+    daily: VersionedTable,
     payloads: DataFrame,
     rejected_path: str,
     first_only: bool = False,
     source_tz: str = "UTC",
     label: str | None = None,
 ) -> DataFrame:
-    """Parse each payload once, report the rejected ones, and return the others with their ``records``."""
+    """Append the records of the valid ones among scanned payloads, numbered by ``payload_id`` and position.
+
+    Returns the appended rows with their origin. Payloads are put in order before they are parsed, so that the whole
+    load is one shuffle and one parse.
+    """
+    judged = _judged(in_key_ranges(payloads, "payload_id"), source_tz, first_only)
+    accepted = _store_and_report(with_places(judged, [F.isnull("pos"), *_ORIGIN]), rejected_path, label)
+    numbered = places_as_ids(accepted, "id", after=highest_id(daily))
+    daily.append(numbered, label)
+    return numbered
+
+
+def _judged(payloads: DataFrame, source_tz: str, first_only: bool = False) -> DataFrame:
+    """One row per record of an accepted payload, and one with a ``reason`` per rejected payload."""
     reason = f"""
         CASE WHEN shape <> 'array' THEN shape
              WHEN exists(records, record -> record IS NULL) THEN 'invalid_record'
              WHEN {first_only} AND size(records) = 0 THEN 'no_record' END"""
-    judged = records.with_records(payloads, first_only, source_tz)
-    judged = materialize(judged.selectExpr(*PAYLOAD_COLUMNS, "records", f"{reason} AS reason"), "payloads")
-    rejected = VersionedTable(payloads.sparkSession, rejected_path, REJECTED_PAYLOADS)
-    rejected.append(judged.where("reason IS NOT NULL"), label)
-    log.info("rejected payloads are listed in %s", rejected_path)
-    return judged.where("reason IS NULL").drop("reason")
-
+    rows = (
+        records.with_records(payloads, first_only, source_tz)
+        .selectExpr(*PAYLOAD_COLUMNS, "records", f"{reason} AS reason")
+        .selectExpr("*", "posexplode_outer(IF(reason IS NULL, records, NULL)) AS (pos, record)")
+    )
+    return as_daily_rows(rows, *_ORIGIN, "reason")
 
-def numbered_records(daily: VersionedTable, accepted: DataFrame) -> DataFrame:
-    """The records of accepted payloads under the table's next ids, by ``payload_id`` and then position.
 
-    Each payload reserves a block of ids, so payloads are sorted and not their many records.
-    """
-    blocks = with_serial_ids(accepted, "first_id", ["payload_id"], highest_id(daily), span="size(records)")
-    return record_rows(blocks, "first_id + pos AS id")
+def _store_and_report(judged: DataFrame, rejected_path: str, label: str | None = None) -> DataFrame:
+    """Run the parse once, list the rejected payloads in their table, and return the accepted records."""
+    judged = materialize(judged, "judged-payloads")
+    rejected = judged.where("reason IS NOT NULL").withColumnRenamed("data_updated_dt", "fetched_at")
+    VersionedTable(judged.sparkSession, rejected_path, REJECTED_PAYLOADS).append(rejected, label)
+    log.info("rejected payloads are listed in %s", rejected_path)
+    return judged.where("pos IS NOT NULL").drop("reason")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.columns import by_name
-from tallyhouse.operators.running import with_serial_ids
+from tallyhouse.operators.serial import with_serial_ids
 from tallyhouse.plans.daily.table import open_daily
-from tallyhouse.plans.feeds.load import accept_payloads, numbered_records
-from tallyhouse.schemas import BIGINT, DATE, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of
+from tallyhouse.plans.feeds.load import REJECTED_PAYLOADS, append_payloads
+from tallyhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.http import FetchPolicy, fetch
 from tallyhouse.sources.parquet import read_if_present
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.workspace import materialize
 
 LANDED_PAYLOADS = schema_of(
@@ -55,24 +56,22 @@ def poll_and_load(
     """
     spark = sources.sparkSession
     last_landed = read_landing(spark, landing_path).selectExpr("coalesce(max(payload_id), 0)").first()[0]
-    numbered = with_serial_ids(poll(sources, policy), "payload_id", ["source_id"], after=last_landed)
-    payloads = materialize(by_name(numbered, FEED_PAYLOADS), "polled")
+    payloads = with_serial_ids(poll(sources, policy), "payload_id", ["source_id"], after=last_landed)
     land(payloads, landing_path)
+    appended = append_payloads(open_daily(spark, daily_path), payloads, rejected_path, source_tz=source_tz)
 
-    accepted = accept_payloads(payloads, rejected_path, source_tz=source_tz)
-    daily = open_daily(spark, daily_path)
-    daily.append(numbered_records(daily, accepted))
-
-    loaded = accepted.selectExpr(
-        "source_id", "size(records) AS rows_loaded", "array_max(records.txn_date) AS newest_txn_date"
+    loaded = appended.groupBy("payload_id").agg(
+        F.count("*").alias("rows_loaded"), F.max("txn_date").alias("newest_txn_date")
     )
+    rejected = VersionedTable(spark, rejected_path, REJECTED_PAYLOADS).last_written().select("payload_id", "reason")
     outcome = """
         CASE WHEN body_bytes IS NULL THEN 'unreachable'
-             WHEN rows_loaded IS NULL THEN 'rejected'
+             WHEN reason IS NOT NULL THEN 'rejected'
              ELSE 'loaded' END"""
     return (
-        payloads.selectExpr("source_id", "CAST(octet_length(body) AS bigint) AS body_bytes")
-        .join(loaded, "source_id", "left")
+        payloads.selectExpr("payload_id", "source_id", "CAST(octet_length(body) AS bigint) AS body_bytes")
+        .join(loaded, "payload_id", "left")
+        .join(rejected, "payload_id", "left")
         .selectExpr(
             "source_id",
             f"{outcome} AS outcome",

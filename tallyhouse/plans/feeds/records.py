@@ -104,10 +104,10 @@ def faults(element: Column) -> Column:
     return F.when(fields.isNull(), not_object).otherwise(F.filter(checked, lambda f: f["problem"].isNotNull()))
 
 
-def record_rows(parsed: DataFrame, *extra: str) -> DataFrame:
-    """One row per record: ``payload_id``, ``pos``, the ``extra`` expressions and the daily table's values."""
-    exploded = parsed.selectExpr("*", "posexplode(records) AS (pos, record)")
-    return as_daily_rows(exploded, "payload_id", "pos", *extra)
+def valid_records(payloads: DataFrame, first_only: bool = False) -> DataFrame:
+    """Every valid element, whatever the rest of its payload is like, with its ``payload_id`` and ``pos``."""
+    exploded = with_records(payloads, first_only).selectExpr("*", "posexplode(records) AS (pos, record)")
+    return as_daily_rows(exploded.where("record IS NOT NULL"), "payload_id", "pos")
 
 
 def as_daily_rows(rows: DataFrame, *leading: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.strict_json import json_type
 from tallyhouse.plans.daily.table import open_daily
 from tallyhouse.plans.feeds import load, records
 from tallyhouse.schemas import COUNTERS
-from tallyhouse.sources.parquet import table_path
+from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.sources.versioned import working_copy
 from tallyhouse.sources.workspace import scratch_path
 
@@ -48,20 +48,19 @@ def feed_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid element, typed and under the daily table's column names."""
-    return records.record_rows(records.with_records(_payloads(spark, data_dir))).where("txn_date IS NOT NULL")
+    return records.valid_records(_payloads(spark, data_dir))
 
 
 def feed_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first element of each payload where it is valid, whatever follows it."""
-    first = records.with_records(_payloads(spark, data_dir), first_only=True)
-    return records.record_rows(first).where("txn_date IS NOT NULL")
+    return records.valid_records(_payloads(spark, data_dir), first_only=True)
 
 
 def feed_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that a load would give to each record, which ties a stored row to its payload."""
-    accepted = load.accept_payloads(_payloads(spark, data_dir), scratch_path(spark, "rejected"))
     daily = open_daily(spark, working_copy(spark, data_dir, "daily_stats"))
-    return load.numbered_records(daily, accepted).select("payload_id", "pos", "id")
+    payloads, rejected = read_table(spark, data_dir, "feed_payloads"), scratch_path(spark, "rejected")
+    return load.append_payloads(daily, payloads, rejected).select("payload_id", "pos", "id")
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,9 @@ class Calendar:
         """The runs whose extract landed in full. A partial one would deactivate the people that it missed."""
         return type(self)(tuple(run for run in self.runs if run.status == COMPLETE))
 
-    def newest(self) -> Self:
-        """Only the newest run, if there is any."""
-        return type(self)(self.runs[-1:])
+    def newest(self, count: int = 1) -> Self:
+        """Only the newest run or runs, as far as there are any."""
+        return type(self)(self.runs[-count:])
 
     def after(self, day: date | None) -> Self:
         """The runs later than ``day``; all of them for ``None``."""

@@ -36,5 +36,14 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     A large input has splits enough and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    splits, cores = _splits_and_cores(scan)
+    return scan.repartition(cores, key) if splits < cores else scan
+
+
+def in_key_ranges(scan: DataFrame, key: str) -> DataFrame:
+    """Partition a scan by ranges of a key, ahead of costly row work: one range per split, and at least per core."""
+    return scan.repartitionByRange(max(_splits_and_cores(scan)), key)
+
+
+def _splits_and_cores(scan: DataFrame) -> tuple[int, int]:
+    return scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism

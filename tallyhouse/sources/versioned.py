@@ -81,6 +81,10 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return read_parquet(self.spark, self.schema, *map(self._data_path, versions))
 
+    def last_written(self) -> DataFrame:
+        """The rows that the newest write brought."""
+        return self.rows_of(*self.versions()[-1:])
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by name."""
         if not self.has(label):

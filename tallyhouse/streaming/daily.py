@@ -36,7 +36,7 @@ def region_totals(
 
     def store(batch: DataFrame, label: str) -> None:
         reports.append(current_rows(batch).sortWithinPartitions("txn_date"), label)
-        days = reports.rows_of(reports.versions()[-1]).agg(F.collect_set("txn_date")).first()[0]
+        days = reports.last_written().agg(F.collect_set("txn_date")).first()[0]
         is_touched = is_one_of_days("txn_date", days)
         current = current_rows(reports.read().where(is_touched))
         fresh = (

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import lookup_join
-from tallyhouse.plans.feeds.load import accept_payloads, numbered_records
+from tallyhouse.plans.feeds.load import append_payloads
 from tallyhouse.plans.feeds.monitoring import is_success
 from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, FEED_SOURCES, INT, schema_of
-from tallyhouse.sources.parquet import on_all_cores, read_parquet
+from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Inbox
 
@@ -30,9 +30,7 @@ def ingest(
 
     def store(batch: DataFrame, label: str) -> None:
         if not daily.has(label):
-            payloads = on_all_cores(batch, "payload_id")
-            accepted = accept_payloads(payloads, rejected_path, source_tz=source_tz, label=label)
-            daily.append(numbered_records(daily, accepted), label)
+            append_payloads(daily, batch, rejected_path, source_tz=source_tz, label=label)
 
     inbox.drain(inbox.stream(spark, FEED_PAYLOADS), store)
     return daily.read().where("payload_id IS NOT NULL").selectExpr("payload_id", "pos", *DAILY_STATS.names)

@@ -55,7 +55,8 @@ def test_leaver_risk_equals_a_regression_on_the_single_examples(spark, data_dir)
 
 
 def test_there_is_no_risk_to_learn_if_nobody_ever_left(spark, tmp_path):
-    folder = write_data_folder(tmp_path, hr_extracts=[extract(1), extract(2)], hr_source=[person(1, "A"), person(2, "A")])
+    stayer = [person(1, "A"), person(2, "A")]
+    folder = write_data_folder(tmp_path, hr_extracts=[extract(1), extract(2)], hr_source=stayer)
     assert tuples(personnel_leaver_risk(spark, folder)) == [("A       ", None)]
 
 

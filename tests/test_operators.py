@@ -20,7 +20,8 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
 from tallyhouse.operators.lookup import lookup_join
 from tallyhouse.operators.merge import upsert
-from tallyhouse.operators.running import Running, with_running, with_serial_ids
+from tallyhouse.operators.running import Running, with_running
+from tallyhouse.operators.serial import with_serial_ids
 from tests.comparing import assert_same, tuples
 from tests.made_up import frame
 
@@ -127,7 +128,6 @@ def test_serial_ids_have_no_gaps_however_the_keys_are_spread(spark):
     keys = sorted([*range(500), -(2**63), 2**63 - 1, *(2**power for power in range(10, 62))])
     rows = frame(spark, "key bigint", [(key,) for key in keys]).repartition(5)
     assert tuples(with_serial_ids(rows, "id", ["key"], after=40)) == [(k, 41 + at) for at, k in enumerate(keys)]
-    assert tuples(with_serial_ids(rows, "id", ["key"], span="3")) == [(k, 1 + 3 * at) for at, k in enumerate(keys)]
 
 
 @pytest.mark.usefixtures("as_if_large")
