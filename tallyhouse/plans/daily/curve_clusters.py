@@ -1,5 +1,8 @@
 """Grouping sources by the shape of their case curve, whatever their size."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -43,8 +46,11 @@ def curve_clusters(daily: DataFrame, clusters: int = 4, starts: int = 3) -> Data
         return shapes.selectExpr("* EXCEPT (shape)", "0 AS cluster_id", "0D AS distance")
 
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    models = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors) for seed in range(starts))
-    labelled = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    settings = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+    fit = inheritable_thread_target(daily.sparkSession)(lambda k_means: k_means.fit(vectors))
+    with ThreadPoolExecutor(starts) as pool:
+        labelled = min(pool.map(fit, settings), key=lambda model: model.summary.trainingCost).transform(vectors)
+
     # The model's centres stem from the step before its last assignment, so the means are taken afresh.
     mean_shape = vector_to_array(Summarizer.mean(F.col("features")))
     centres = labelled.groupBy("cluster_id").agg(mean_shape.alias("centre"))

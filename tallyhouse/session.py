@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles about as many classes as the default cache holds, so each micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,7 @@ from tallyhouse.operators.lookup import lookup_join
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.running import Running, with_running
 from tallyhouse.operators.serial import with_serial_ids
+from tallyhouse.sources.workspace import materialize
 from tests.comparing import assert_same, tuples
 from tests.made_up import frame
 
@@ -130,6 +132,22 @@ def test_serial_ids_have_no_gaps_however_the_keys_are_spread(spark):
     assert tuples(with_serial_ids(rows, "id", ["key"], after=40)) == [(k, 41 + at) for at, k in enumerate(keys)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_serial_ids_survive_tasks_that_fail_halfway(spark, skewed):
+    def fail_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("this attempt is failed by the test")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    numbered = with_serial_ids(unreliable(skewed.select("id").coalesce(2)), "serial", ["id"])
+    stored = materialize(unreliable(numbered.coalesce(2)), "numbered")
+    assert tuples(stored) == [(number, number + 1) for number in range(20_000)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(3).sample(range(10_000), 700)

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.daily.table import open_daily
+from tallyhouse.plans.feeds.polling import land
+from tallyhouse.schemas import FEED_PAYLOADS
 from tallyhouse.sources.parquet import table_path
 from tallyhouse.sources.versioned import working_copy
 from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel
 from tallyhouse.streaming.runner import Inbox
 from tests.comparing import assert_same, run_sql, tuples
+from tests.made_up import array, at, frame, payload, record, write_file
 from tests.stopping import stop_while_writing
 
 # For each stream: its job, the table that lands, the tables at rest, and the number of tables that it keeps.
@@ -72,3 +75,20 @@ def test_ingestion_loads_each_payload_once_under_gapless_ids(spark, odd_dir, tmp
     blocks = appended.selectExpr("payload_id", "id - pos").distinct()
     assert blocks.count() == blocks.select("payload_id").distinct().count()
     assert open_daily(spark, target).read().count() == stored + expected.num_rows
+
+
+def test_a_landing_folder_divided_by_day_is_ingested_as_it_grows(spark, tmp_path):
+    inbox = Inbox(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    for payload_id, number in ((7, 2), (3, 1)):
+        response = payload(payload_id, array(record()), fetched_at=at(number))
+        land(frame(spark, FEED_PAYLOADS, [response]), inbox.landing_path)
+        appended = feeds.ingest(spark, inbox, str(tmp_path / "daily"), str(tmp_path / "rejected"))
+    assert tuples(appended.select("id", "payload_id")) == [(1, 7), (2, 3)]
+
+
+def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
+    landing = write_file(tmp_path / "landing.parquet", FEED_PAYLOADS, [payload(1, array(record()))])
+    for checkpoint in ("first", "second"):
+        inbox = Inbox(landing, str(tmp_path / checkpoint))
+        appended = feeds.ingest(spark, inbox, str(tmp_path / "daily"), str(tmp_path / "rejected"))
+    assert tuples(appended.select("id")) == [(1,), (2,)]
