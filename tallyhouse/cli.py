@@ -15,7 +15,7 @@ from tallyhouse.plans.feeds import load, polling
 from tallyhouse.plans.feeds import queries as feed_queries
 from tallyhouse.plans.feeds import steps as feed_steps
 from tallyhouse.plans.identity import queries as identity_queries
-from tallyhouse.plans.personnel import database_sync, extract, sync
+from tallyhouse.plans.personnel import backfill, database_sync, extract, sync
 from tallyhouse.plans.personnel import queries as personnel_queries
 from tallyhouse.plans.personnel import steps as personnel_steps
 from tallyhouse.schemas import FEED_SOURCES, TABLES
@@ -89,9 +89,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "sync-direct": sync.sync_direct,
     "sync-quarantine": sync.sync_with_quarantine,
     "sync-database": database_sync.sync_database,
-    "rebuild-master": sync.rebuild_master,
-    "upsert-stage": sync.upsert_stage,
-    "upsert-backlog": sync.upsert_backlog,
+    "rebuild-master": backfill.rebuild_master,
+    "upsert-stage": backfill.upsert_stage,
+    "upsert-backlog": backfill.upsert_backlog,
     "publish-master": database_sync.publish_master,
     "load-extract-files": extract.load_extract_files,
     "poll": poll,

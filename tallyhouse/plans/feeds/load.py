@@ -59,7 +59,7 @@ def load_new_reports(
     daily = open_daily(spark, daily_path)
     accepted = _store_and_report(_judged(read_payloads(spark, payload_path), source_tz), rejected_path)
     offered = earliest_per_key(accepted, _REPORT, _ORIGIN)
-    # Feeds repeat only recent days. As a literal, this bound lets the scan skip the older history.
+    # Feeds mostly repeat recent days. As a literal, this bound lets the scan skip the older history.
     oldest_day = accepted.selectExpr("min(txn_date)").first()[0]
     stored = daily.read().where(F.col("txn_date") >= F.lit(oldest_day)).select(*_REPORT).distinct()
     new = materialize(offered.join(stored, _REPORT, "anti").select(*offered.columns), "new-reports")

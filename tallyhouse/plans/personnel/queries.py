@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.personnel import history, profiling, quality, reports, sync
+from tallyhouse.plans.personnel import backfill, history, profiling, quality, reports, sync
 from tallyhouse.plans.personnel.leaver_risk import leaver_risk
 from tallyhouse.plans.personnel.runs import Calendar
 from tallyhouse.sources.parquet import on_all_cores, read_table
@@ -54,13 +54,13 @@ def personnel_sync_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def personnel_master_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A master built from the landed snapshots alone."""
     master, skipped = scratch_path(spark, "personnel_master"), scratch_path(spark, "skipped_rows")
-    return sync.rebuild_master(spark, data_dir, master, skipped)
+    return backfill.rebuild_master(spark, data_dir, master, skipped)
 
 
 def personnel_upsert_set(spark: SparkSession, data_dir: str, clock: datetime = STAGE_CLOCK) -> DataFrame:
     """The master after upserting the staging table, with nobody deactivated."""
     stage = working_copy(spark, data_dir, "personnel_stage")
-    return sync.upsert_stage(spark, stage, working_copy(spark, data_dir, "personnel_master"), clock)
+    return backfill.upsert_stage(spark, stage, working_copy(spark, data_dir, "personnel_master"), clock)
 
 
 def personnel_upsert_last_wins(
@@ -68,7 +68,7 @@ def personnel_upsert_last_wins(
 ) -> DataFrame:
     """The master after upserting each code's last landed row."""
     master = working_copy(spark, data_dir, "personnel_master")
-    return sync.upsert_backlog(spark, data_dir, master, scratch_path(spark, "skipped_rows"), clock)
+    return backfill.upsert_backlog(spark, data_dir, master, scratch_path(spark, "skipped_rows"), clock)
 
 
 def personnel_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

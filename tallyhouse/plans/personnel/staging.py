@@ -132,13 +132,18 @@ def last_rows(people: DataFrame, **also: Column) -> DataFrame:
     return latest_per_key(people, KEY, ["snapshot_date", "row_seq"], **also)
 
 
-def fold_runs(people: DataFrame, runs: Calendar) -> DataFrame:
+def fold_runs(people: DataFrame, runs: Calendar, codes_repeat: bool) -> DataFrame:
     """What syncing valid rows run by run into an empty master would leave, computed in one pass.
 
     A code ends up with its last row, the clocks of the first and last run that saw it, and is active if the
     newest run saw it. A backlog of any length thus costs one merge and one write of the master.
+    A single run needs no shuffle, unless its ``codes_repeat``.
     """
-    folded = last_rows(conform(runs.select(people)), first_day=F.min("snapshot_date"))
+    rows = conform(runs.select(people))
+    if codes_repeat or len(runs.days) > 1:
+        folded = last_rows(rows, first_day=F.min("snapshot_date"))
+    else:
+        folded = rows.selectExpr("*", "snapshot_date AS first_day")
     is_newest = runs.next_day("snapshot_date").isNull()
     return folded.withColumns(
         {
@@ -150,6 +155,7 @@ def fold_runs(people: DataFrame, runs: Calendar) -> DataFrame:
     )
 
 
-def fold_staged_runs(people: DataFrame, advisors: DataFrame, runs: Calendar) -> DataFrame:
+def fold_staged_runs(people: DataFrame, advisors: DataFrame, runs: Calendar, codes_repeat: bool = False) -> DataFrame:
     """:func:`fold_runs` with advisors and recoded campuses, which only the surviving rows need."""
-    return recode_campus(with_one_advisor(fold_runs(keep_raw_code(people), runs), runs.select(advisors)))
+    folded = fold_runs(keep_raw_code(people), runs, codes_repeat)
+    return recode_campus(with_one_advisor(folded, runs.select(advisors)))

@@ -10,6 +10,7 @@ from tallyhouse.operators.constraints import breaks_any, not_null, repeated_keys
 from tallyhouse.operators.merge import ACTIVE, mark_inactive, stamp_seen, upsert
 from tallyhouse.plans.personnel import staging, sync
 from tallyhouse.plans.personnel.queries import STAGE_CLOCK
+from tallyhouse.plans.personnel.tables import open_stage
 from tallyhouse.schemas import ATTRIBUTES, PERSONNEL_STAGE
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.versioned import working_copy
@@ -59,7 +60,7 @@ def personnel_stage_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after emptying it and staging the newest usable snapshot, ready to be merged."""
     stage = working_copy(spark, data_dir, "personnel_stage")
     sync.stage_snapshots(spark, data_dir, stage, scratch_path(spark, "run_report"), latest_only=True)
-    return project(sync.open_stage(spark, stage).read(), PERSONNEL_STAGE.names)
+    return project(open_stage(spark, stage).read(), PERSONNEL_STAGE.names)
 
 
 def personnel_stage_stamped(spark: SparkSession, data_dir: str, clock: datetime = STAGE_CLOCK) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import by_name, no_rows
 from tallyhouse.schemas import TABLES
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import folders
 
 
@@ -41,8 +42,9 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
 
 def in_key_ranges(scan: DataFrame, key: str) -> DataFrame:
-    """Partition a scan by ranges of a key, ahead of costly row work: one range per split, and at least per core."""
-    return scan.repartitionByRange(max(_splits_and_cores(scan)), key)
+    """Partition a scan by ranges of a key, ahead of costly row work: however small it is, every core gets one."""
+    splits, cores = _splits_and_cores(scan)
+    return scan.repartitionByRange(max(cores, min(splits, shuffle_partitions(scan.sparkSession))), key)
 
 
 def _splits_and_cores(scan: DataFrame) -> tuple[int, int]:

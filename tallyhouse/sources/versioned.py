@@ -137,7 +137,10 @@ class VersionedTable:
         writer.parquet(self._next_folder(f"{kind}-{label}" if label else kind))
 
     def _next_folder(self, suffix: str) -> str:
-        taken = [int(name[1]) for folder in self._matching("*") if (name := _parse(folder))]
+        entries = {entry: _parse(entry) for entry in self._matching("[!._]*")}
+        if strays := [entry for entry, name in entries.items() if not name]:
+            raise ValueError(f"{self.path} is no versioned table, as it holds {strays[0]}; adopt it into a new one")
+        taken = [int(name[1]) for name in entries.values()]
         return f"{self.path}/{max(taken, default=-1) + 1:08d}-{suffix}"
 
     def _matching(self, pattern: str) -> list[str]:

@@ -85,6 +85,12 @@ def test_adopted_files_are_read_in_place_and_never_changed(table, rows, tmp_path
     assert sorted((tmp_path / "old").rglob("*")) == before
 
 
+def test_plain_parquet_is_not_mistaken_for_an_absent_table(table, rows):
+    rows(1).write.parquet(table.path)
+    with pytest.raises(ValueError, match="adopt"):
+        table.create_if_absent()
+
+
 def test_adopting_needs_something_to_adopt(table, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.create_if_absent(adopt=str(tmp_path / "missing"))
