@@ -48,7 +48,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str) -> DataFrame:
     # A stream's keys cannot be looked at beforehand, so all of them are treated as hot.
     salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on, spread_by)
-    # Spark judges a lookup by its compressed files, and would broadcast one that was just found too large.
+    # Spark sizes a lookup by its compressed files, and would broadcast one that was just found too large.
     if salts is None:
         return rows.join(lookup.hint("merge"), list(on), how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.strict_json import json_type, value_of
 from tallyhouse.plans.feeds.records import (
     REQUIRED_KEYS,
+    examined_elements,
     faults,
-    judged_elements,
     valid_records,
     with_document,
     with_records,
@@ -29,7 +29,7 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
 
 def field_violations(payloads: DataFrame) -> DataFrame:
     """Every required field that is missing, null, out of range or malformed, by payload and position."""
-    invalid = judged_elements(payloads).where("pos IS NOT NULL AND record IS NULL")
+    invalid = examined_elements(payloads).where("pos IS NOT NULL AND record IS NULL")
     return invalid.select("payload_id", "pos", F.inline(faults(F.col("refused"))))
 
 

@@ -57,7 +57,7 @@ def load_new_reports(
     A report is a source, a day and a publication time, so a second run appends nothing.
     """
     daily = open_daily(spark, daily_path)
-    accepted = _store_and_report(_judged(read_payloads(spark, payload_path), source_tz), rejected_path)
+    accepted = _store_and_report(_examined(read_payloads(spark, payload_path), source_tz), rejected_path)
     offered = earliest_per_key(accepted, _REPORT, _ORIGIN)
     # Feeds mostly repeat recent days. As a literal, this bound lets the scan skip the older history.
     oldest_day = accepted.selectExpr("min(txn_date)").first()[0]
@@ -74,7 +74,7 @@ def load_with_quarantine(
 
     Returns the ``outcome`` of every element. An unreadable body counts as one element at ``pos`` -1.
     """
-    judged = records.judged_elements(read_payloads(spark, payload_path), source_tz).selectExpr(
+    examined = records.examined_elements(read_payloads(spark, payload_path), source_tz).selectExpr(
         *PAYLOAD_COLUMNS,
         "coalesce(pos, -1) AS pos",
         "IF(record IS NULL, 'quarantined', 'loaded') AS outcome",
@@ -82,16 +82,16 @@ def load_with_quarantine(
         "shape",
         "coalesce(to_json(refused), unreadable_body) AS text",
     )
-    judged = materialize(judged, "judged-records")
+    examined = materialize(examined, "examined-records")
 
     faults = F.transform(
         records.faults(F.try_parse_json("text")), lambda f: F.concat_ws(": ", f["field_name"], f["problem"])
     )
     reason = F.when(F.col("pos") < 0, F.col("shape")).otherwise(F.array_join(faults, "; "))
-    set_aside = judged.where("outcome = 'quarantined'").withColumn("reason", reason)
+    set_aside = examined.where("outcome = 'quarantined'").withColumn("reason", reason)
     VersionedTable(spark, quarantine_path, QUARANTINED_RECORDS).append(set_aside)
 
-    outcomes = as_daily_rows(judged, *_ORIGIN, "outcome")
+    outcomes = as_daily_rows(examined, *_ORIGIN, "outcome")
     append_numbered(open_daily(spark, daily_path), outcomes.where("outcome = 'loaded'"), _ORIGIN)
     return outcomes
 
@@ -115,7 +115,7 @@ def merge_latest(
     else:
         stored = open_daily(spark, daily_path).read().selectExpr("*", "'stored' AS origin")
         stored = stored.withColumnRenamed("id", "arrival")
-    accepted = _store_and_report(_judged(read_payloads(spark, payload_path), source_tz), rejected_path)
+    accepted = _store_and_report(_examined(read_payloads(spark, payload_path), source_tz), rejected_path)
     offered = accepted.withColumnRenamed("payload_id", "arrival")
     candidates = stored.selectExpr("*", "false AS is_offered", "0 AS pos").unionByName(
         offered.selectExpr("*", "true AS is_offered", "'feed' AS origin")
@@ -143,14 +143,14 @@ def append_payloads(
     Returns the appended rows with their origin. Payloads are put in order before they are parsed, so that the whole
     load is one shuffle and one parse.
     """
-    judged = _judged(in_key_ranges(payloads, "payload_id"), source_tz, first_only)
-    accepted = _store_and_report(with_places(judged, [F.isnull("pos"), *_ORIGIN]), rejected_path, label)
+    examined = _examined(in_key_ranges(payloads, "payload_id"), source_tz, first_only)
+    accepted = _store_and_report(with_places(examined, [F.isnull("pos"), *_ORIGIN]), rejected_path, label)
     numbered = places_as_ids(accepted, "id", after=highest_id(daily))
     daily.append(numbered, label)
     return numbered
 
 
-def _judged(payloads: DataFrame, source_tz: str, first_only: bool = False) -> DataFrame:
+def _examined(payloads: DataFrame, source_tz: str, first_only: bool = False) -> DataFrame:
     """One row per record of an accepted payload, and one with a ``reason`` per rejected payload."""
     reason = f"""
         CASE WHEN shape <> 'array' THEN shape
@@ -164,10 +164,10 @@ def _judged(payloads: DataFrame, source_tz: str, first_only: bool = False) -> Da
     return as_daily_rows(rows, *_ORIGIN, "reason")
 
 
-def _store_and_report(judged: DataFrame, rejected_path: str, label: str | None = None) -> DataFrame:
+def _store_and_report(examined: DataFrame, rejected_path: str, label: str | None = None) -> DataFrame:
     """Run the parse once, list the rejected payloads in their table, and return the accepted records."""
-    judged = materialize(judged, "judged-payloads")
-    rejected = judged.where("reason IS NOT NULL").withColumnRenamed("data_updated_dt", "fetched_at")
-    VersionedTable(judged.sparkSession, rejected_path, REJECTED_PAYLOADS).append(rejected, label)
+    examined = materialize(examined, "examined-payloads")
+    rejected = examined.where("reason IS NOT NULL").withColumnRenamed("data_updated_dt", "fetched_at")
+    VersionedTable(examined.sparkSession, rejected_path, REJECTED_PAYLOADS).append(rejected, label)
     log.info("rejected payloads are listed in %s", rejected_path)
-    return judged.where("pos IS NOT NULL").drop("reason")
+    return examined.where("pos IS NOT NULL").drop("reason")

@@ -49,7 +49,7 @@ def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str =
     return with_costly_column(with_document(payloads), "records", records)
 
 
-def judged_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
+def examined_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """One row per array element at ``pos``: its typed ``record``, or else the ``refused`` element itself.
 
     A body that is no array gives one row in which all three are null, with its text as ``unreadable_body``.
@@ -64,10 +64,10 @@ def judged_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
             *PAYLOAD_COLUMNS,
             "shape",
             "unreadable_body",
-            "posexplode_outer(arrays_zip(records, refused)) AS (pos, judged)",
+            "posexplode_outer(arrays_zip(records, refused)) AS (pos, examined)",
         )
         .where("pos IS NOT NULL OR shape <> 'array'")
-        .selectExpr("* EXCEPT (judged)", "judged.records AS record", "judged.refused")
+        .selectExpr("* EXCEPT (examined)", "examined.records AS record", "examined.refused")
     )
 
 

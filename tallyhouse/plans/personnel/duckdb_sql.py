@@ -95,12 +95,12 @@ _NOT_HELD = "EXISTS (FROM runs) AND officer_code NOT IN (FROM held)"
 PERSONNEL_SYNC_QUARANTINE = f"""
 WITH {_COMMON},
 runs AS (FROM complete {_NEWEST}),
-judged AS (
+examined AS (
     SELECT *, {_IS_BAD} OR count(*) OVER (PARTITION BY rtrim(officer_code, ' ')) > 1 AS is_held
     FROM staged SEMI JOIN runs USING (snapshot_date)
 ),
-held AS (SELECT {_PADDED} FROM judged WHERE is_held AND {_IS_PERSON}),
-incoming AS ({_folded("(FROM judged WHERE NOT is_held)")})
+held AS (SELECT {_PADDED} FROM examined WHERE is_held AND {_IS_PERSON}),
+incoming AS ({_folded("(FROM examined WHERE NOT is_held)")})
 {_merged("i.advisor_id", _marked(_NOT_HELD, "(SELECT run_ts FROM runs)"))}
 """
 

@@ -72,8 +72,8 @@ def advisor_link_audit(people: DataFrame, advisors: DataFrame) -> DataFrame:
         .when(~F.col("has_person"), "padding_mismatch")
         .when(F.col("advisor_rows") > 1, "multiple")
     )
-    judged = codes.select(*DAY_AND_CODE, verdict.alias("verdict"), "advisor_rows", "advisor_ids")
-    return judged.where("advisor_rows > 0 AND verdict IS NOT NULL")
+    examined = codes.select(*DAY_AND_CODE, verdict.alias("verdict"), "advisor_rows", "advisor_ids")
+    return examined.where("advisor_rows > 0 AND verdict IS NOT NULL")
 
 
 def master_audit(master: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class FetchPolicy:
     timeout_seconds: float = 30.0
     retries: int = 0
     first_pause_seconds: float = 1.0
-    connections_per_task: int = 8
+    connections_per_task: int = 16
     max_body_bytes: int = 128 * 1024 * 1024
     schemes: tuple[str, ...] = ("http", "https")
     build_opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener

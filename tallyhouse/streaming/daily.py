@@ -12,7 +12,7 @@ from tallyhouse.plans.daily.series import PUBLICATION_ORDER, SOURCE_AND_DAY, cur
 from tallyhouse.schemas import BIGINT, DAILY_STATS, DATE, FEED_SOURCES, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Inbox
+from tallyhouse.streaming.runner import Inbox, fold_log
 
 REGION_TOTALS = schema_of(region_code=TEXT, txn_date=DATE, sources=BIGINT, cases=BIGINT, deaths=BIGINT)
 ACTIVE_PERIODS = schema_of(source_id=BIGINT, first_load=TIMESTAMP, last_load=TIMESTAMP)
@@ -45,6 +45,7 @@ def region_totals(
             .agg(F.count("*").alias("sources"), F.sum("new_case").alias("cases"), F.sum("new_death").alias("deaths"))
         )
         totals.replace(totals.read().where(~is_touched).unionByName(fresh), label)
+        fold_log(reports, current_rows)
 
     inbox.drain(rows, store)
     return totals.read()

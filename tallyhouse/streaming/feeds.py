@@ -13,7 +13,7 @@ from tallyhouse.plans.feeds.monitoring import is_success
 from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, FEED_SOURCES, INT, schema_of
 from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Inbox
+from tallyhouse.streaming.runner import Inbox, fold_log
 
 # The daily table with the origin of each streamed row. Batch jobs read and extend it without these columns.
 TRACED_DAILY_STATS = schema_of(DAILY_STATS, payload_id=BIGINT, pos=INT)
@@ -57,7 +57,12 @@ def distinct_bodies(spark: SparkSession, inbox: Inbox, bodies_path: str) -> Data
     )
     bodies = VersionedTable(spark, bodies_path, seen.schema)
     inbox.drain_aggregate(seen, bodies, "update")
-    return latest_per_key(bodies.read(), key, ["fetches"])
+
+    def current(changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, key, ["fetches"])
+
+    fold_log(bodies, current)
+    return current(bodies.read())
 
 
 def fetch_health(spark: SparkSession, inbox: Inbox, sources_path: str, health_path: str) -> DataFrame:

@@ -38,6 +38,7 @@ def upsert_people(spark: SparkSession, inbox: Inbox, people_path: str) -> DataFr
     """Keep a table of each person's latest raw values, with the first and last date that they were seen.
 
     The table remembers the date and place of each winning row, so a late row never overwrites a newer one.
+    It is rewritten for each batch, since a day's snapshot moves nearly everyone's ``last_seen``.
     """
     people = VersionedTable(spark, people_path, LATEST_ROWS)
 

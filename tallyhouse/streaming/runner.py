@@ -12,6 +12,8 @@ from tallyhouse.operators.columns import by_name
 from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VersionedTable
 
+MOST_BATCHES_IN_A_LOG = 100
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -72,6 +74,12 @@ class Inbox:
             self.drain(aggregate, store, mode)
 
 
+def fold_log(log: VersionedTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table of per-batch changes with their net effect, once reading it has become a burden."""
+    if len(log.current_versions()) > MOST_BATCHES_IN_A_LOG:
+        log.replace(reduce(log.read()))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB unless the session chose a store: the default one must fit in the executors' heaps."""

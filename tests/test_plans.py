@@ -32,7 +32,7 @@ def test_a_backlog_is_merged_with_one_join_and_one_shuffle_per_side(spark, sampl
 
 
 @pytest.mark.parametrize("name", ["feed_payload_verdicts", "feed_field_violations", "feed_valid_records"])
-def test_a_body_is_parsed_once_in_the_jvm_and_judged_without_a_shuffle(plan_of, name):
+def test_a_body_is_parsed_once_in_the_jvm_and_examined_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson(concat(") == 1
     assert not re.search("ENSURE_REQUIREMENTS|Python|Arrow", plan)

@@ -10,7 +10,7 @@ from tallyhouse.plans.feeds.polling import land
 from tallyhouse.schemas import FEED_PAYLOADS
 from tallyhouse.sources.parquet import table_path
 from tallyhouse.sources.versioned import working_copy
-from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel
+from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel, runner
 from tallyhouse.streaming.runner import Inbox
 from tests.comparing import assert_same, run_sql, tuples
 from tests.made_up import array, at, frame, payload, record, write_file
@@ -52,7 +52,8 @@ def run_with_stops(job, table_file, tmp_path, kept_tables):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, name):
+def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(runner, "MOST_BATCHES_IN_A_LOG", 2)
     job, landing, at_rest, kept = STREAMS[name]
     kept_tables = [str(tmp_path / f"table-{number}") for number in range(kept)]
     paths = [*(table_path(odd_dir, table) for table in at_rest), *kept_tables]
