@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import quoted, quoted_list
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], /, **also: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], /, **also: Column) -> DataFrame:
     """Each key's greatest row by ``order_by``, with the aggregates in ``also`` added or put in."""
     return _one_per_key(rows, key, order_by, {"_row": F.max("_row"), **also})
 

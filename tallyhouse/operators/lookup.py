@@ -17,9 +17,7 @@ _STREAM_SALTS = 32
 _DRAWS_PER_PARTITION, _DRAWS_PER_SALT, _MOST_DRAWS = 16, 8, 16_384
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Add the lookup's other columns to the rows, with ``how`` being ``left`` or ``inner``.
 
     The lookup is measured first, so pass a stored or cheap one. If it is small it is broadcast and the rows

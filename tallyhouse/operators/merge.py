@@ -48,9 +48,7 @@ def align(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFra
     return left.join(right, list(key), "full")
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], insert_only: Collection[str] = ()
-) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], insert_only: Collection[str] = ()) -> DataFrame:
     """Insert new keys and overwrite known ones, nulls included; other stored rows stay as they are.
 
     The ``insert_only`` columns of a known key keep their stored value, even a null. Keys must be unique

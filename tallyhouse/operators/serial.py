@@ -28,6 +28,7 @@ def with_places(ranges: DataFrame, order_by: Sequence[Column | str]) -> DataFram
 
 def places_as_ids(stored: DataFrame, column: str, after: int = 0) -> DataFrame:
     """The second half. Rows that were sorted to the start or the end of each task may have been filtered out."""
+    # One row per task of the first half, however many rows there are.
     tasks = stored.groupBy(_TASK).agg(F.min(_PLACE), F.count("*")).collect()
     shifts, next_id = {}, after + 1
     for task, first_place, count in sorted(tasks):

@@ -79,9 +79,7 @@ def total_check(daily: DataFrame) -> DataFrame:
         current_figures(daily, COUNTERS)
         .selectExpr("*", f"{previous('txn_date')} AS previous_day", *expected)
         .where("date_diff(txn_date, previous_day) = 1")
-        .selectExpr(
-            *SOURCE_AND_DAY, f"stack({len(MEASURES)}, {stacked}) AS (measure, expected_total, reported_total)"
-        )
+        .selectExpr(*SOURCE_AND_DAY, f"stack({len(MEASURES)}, {stacked}) AS (measure, expected_total, reported_total)")
         .where("reported_total <> expected_total")
         .selectExpr("*", "reported_total - expected_total AS difference")
     )

@@ -126,8 +126,8 @@ def merge_latest(
 
 
 def read_payloads(spark: SparkSession, payload_path: str) -> DataFrame:
-    """Raw responses, spread out for parsing."""
-    return on_all_cores(read_parquet(spark, FEED_PAYLOADS, payload_path), "payload_id")
+    """Raw responses, spread out for parsing, which costs so much more than a shuffle that uneven splits matter."""
+    return on_all_cores(read_parquet(spark, FEED_PAYLOADS, payload_path), "payload_id", splits_per_core=2)
 
 
 def append_payloads(

@@ -63,9 +63,7 @@ def personnel_upsert_set(spark: SparkSession, data_dir: str, clock: datetime = S
     return backfill.upsert_stage(spark, stage, working_copy(spark, data_dir, "personnel_master"), clock)
 
 
-def personnel_upsert_last_wins(
-    spark: SparkSession, data_dir: str, clock: datetime = BACKLOG_CLOCK
-) -> DataFrame:
+def personnel_upsert_last_wins(spark: SparkSession, data_dir: str, clock: datetime = BACKLOG_CLOCK) -> DataFrame:
     """The master after upserting each code's last landed row."""
     master = working_copy(spark, data_dir, "personnel_master")
     return backfill.upsert_backlog(spark, data_dir, master, scratch_path(spark, "skipped_rows"), clock)

@@ -80,9 +80,7 @@ PERSONNEL_MASTER = schema_of(
     PERSONNEL_STAGE, created_dt=TIMESTAMP, updated_dt=TIMESTAMP, data_updated_dt=TIMESTAMP, record_status=TEXT
 )
 FEED_SOURCES = schema_of(source_id=BIGINT, url=TEXT, region_code=TEXT)
-FEED_PAYLOADS = schema_of(
-    payload_id=BIGINT, source_id=BIGINT, fetched_at=TIMESTAMP, http_status=INT, body=TEXT
-)
+FEED_PAYLOADS = schema_of(payload_id=BIGINT, source_id=BIGINT, fetched_at=TIMESTAMP, http_status=INT, body=TEXT)
 DAILY_STATS = schema_of(
     id=BIGINT,
     source_id=BIGINT,

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http import HTTPStatus
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,9 +44,7 @@ def fetch(addresses: DataFrame, key: str, policy: FetchPolicy | None = None) ->
     An error status keeps its body. Where no whole response arrived, status and body are null and ``error``
     says why; one address never fails the job. Every action on the result fetches again.
     """
-    schema = schema_of(
-        addresses.select(key).schema, fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT
-    )
+    schema = schema_of(addresses.select(key).schema, fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT)
     # The work is waiting for answers, so the small size of the table says nothing about the tasks it needs.
     tasks = addresses.sparkSession.sparkContext.defaultParallelism
     work = partial(_fetch_batches, key, to_arrow_schema(schema), policy or FetchPolicy())
@@ -90,17 +88,25 @@ def _get(opener: urllib.request.OpenerDirector, url: str, policy: FetchPolicy) -
     except urllib.error.HTTPError as error_response:
         response = error_response
     with response:
-        content = bytearray()
-        while block := response.read(1 << 16):
-            content += block
-            if len(content) > policy.max_body_bytes:
-                raise ValueError(f"the body exceeds {policy.max_body_bytes} bytes")
-        announced = response.headers.get("Content-Length", "")
-        if announced.isdigit() and len(content) < int(announced):
-            raise ValueError(f"the body broke off after {len(content)} of {announced} bytes")
+        content = _read_body(response, policy)
         return response.status or HTTPStatus.OK.value, _decode(content, response.headers.get_content_charset())
 
 
+def _read_body(response: HTTPResponse, policy: FetchPolicy) -> bytearray:
+    """The whole body or an error. An endless or trickling one must not hold up the task."""
+    content, deadline = bytearray(), time.monotonic() + policy.timeout_seconds
+    while block := response.read1(1 << 16):
+        content += block
+        if len(content) > policy.max_body_bytes:
+            raise ValueError(f"the body exceeds {policy.max_body_bytes} bytes")
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"the body exceeds {policy.timeout_seconds} seconds")
+    announced = response.headers.get("Content-Length", "")
+    if announced.isdigit() and len(content) < int(announced):
+        raise ValueError(f"the body broke off after {len(content)} of {announced} bytes")
+    return content
+
+
 def _decode(content: bytearray, charset: str | None) -> str:
     try:
         return content.decode(charset or "utf-8", errors="replace")

@@ -32,13 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by a unique key if it has fewer splits than there are cores, ahead of costly row work.
+def on_all_cores(scan: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
+    """Spread a scan by a unique key if it has too few splits to keep all cores busy, ahead of costly row work.
 
     A large input has splits enough and is not shuffled.
     """
     splits, cores = _splits_and_cores(scan)
-    return scan.repartition(cores, key) if splits < cores else scan
+    return scan.repartition(cores, key) if splits < splits_per_core * cores else scan
 
 
 def in_key_ranges(scan: DataFrame, key: str) -> DataFrame:

@@ -19,9 +19,7 @@ from tallyhouse.streaming.runner import Inbox, fold_log
 TRACED_DAILY_STATS = schema_of(DAILY_STATS, payload_id=BIGINT, pos=INT)
 
 
-def ingest(
-    spark: SparkSession, inbox: Inbox, daily_path: str, rejected_path: str, source_tz: str = "UTC"
-) -> DataFrame:
+def ingest(spark: SparkSession, inbox: Inbox, daily_path: str, rejected_path: str, source_tz: str = "UTC") -> DataFrame:
     """Append the records of newly landed payloads to the daily table, exactly once across restarts.
 
     Returns all rows that streaming has appended, with the ``payload_id`` and ``pos`` that they came from.

@@ -78,8 +78,9 @@ def test_only_passing_failures_are_retried(spark, network):
     assert network.calls() == [*["busy"] * 3, "gone", "good", *["silent"] * 3]
 
 
-def test_an_oversized_body_is_an_error_and_not_cut_short(spark, network):
-    policy = FetchPolicy(max_body_bytes=9, build_opener=network.build_opener)
+@pytest.mark.parametrize("limit", [{"max_body_bytes": 9}, {"timeout_seconds": 0}])
+def test_a_body_beyond_a_limit_is_an_error_and_not_cut_short(spark, network, limit):
+    policy = FetchPolicy(**limit, build_opener=network.build_opener)
     (response,) = poll(sources(spark, "good"), policy).collect()
     assert response.body is None and "exceeds" in response.error
 
