@@ -27,7 +27,7 @@ def rebuild_master(spark: SparkSession, source_dir: str, master_path: str, skipp
         people = runs.select(read_table(spark, source_dir, "hr_source"))
         sound = set_aside(people, staging.row_rules(), skipped_path)
         advisors = read_table(spark, source_dir, "advisor_source")
-        rebuilt = staging.fold_staged_runs(sound, advisors, runs, codes_repeat=True)
+        rebuilt = staging.fold_staged_runs(sound, advisors, runs)
         master.replace(rebuilt, snapshot_label(runs.last.day), once=False)
     return master.read()
 

@@ -73,11 +73,17 @@ def with_every_advisor(people: DataFrame, advisors: DataFrame) -> DataFrame:
 
 
 def with_one_advisor(people: DataFrame, advisors: DataFrame) -> DataFrame:
-    """Add the greatest ``advisor_id`` to rows that are unique by ``snapshot_date`` and ``raw_code``."""
-    lookup = advisors.groupBy("snapshot_date", F.col("officer_code").alias("raw_code")).agg(
-        F.max("advisor_id").alias("advisor_id")
+    """Add the greatest ``advisor_id`` of its ``snapshot_date`` and ``raw_code`` to each padded code's only row."""
+    lookup = (
+        advisors.groupBy(*DAY_AND_CODE)
+        .agg(F.max("advisor_id").alias("advisor_id"))
+        .select(padded_code().alias("advisor"), F.struct(*DAY_AND_CODE).alias("listed_as"), "advisor_id")
     )
-    return people.join(lookup, ["snapshot_date", "raw_code"], "left")
+    # The rows are already partitioned by padded code. As a second equality, date and raw code would become join
+    # keys and have them shuffled again.
+    own = F.struct("snapshot_date", F.col("raw_code").alias("officer_code"))
+    matches = (F.col("officer_code") == F.col("advisor")) & F.array_contains(F.array("listed_as"), own)
+    return people.join(lookup, matches, "left").drop("advisor", "listed_as")
 
 
 def keep_raw_code(people: DataFrame) -> DataFrame:
@@ -132,18 +138,13 @@ def last_rows(people: DataFrame, **also: Column) -> DataFrame:
     return latest_per_key(people, KEY, ["snapshot_date", "row_seq"], **also)
 
 
-def fold_runs(people: DataFrame, runs: Calendar, codes_repeat: bool) -> DataFrame:
+def fold_runs(people: DataFrame, runs: Calendar) -> DataFrame:
     """What syncing valid rows run by run into an empty master would leave, computed in one pass.
 
     A code ends up with its last row, the clocks of the first and last run that saw it, and is active if the
     newest run saw it. A backlog of any length thus costs one merge and one write of the master.
-    A single run needs no shuffle, unless its ``codes_repeat``.
     """
-    rows = conform(runs.select(people))
-    if codes_repeat or len(runs.days) > 1:
-        folded = last_rows(rows, first_day=F.min("snapshot_date"))
-    else:
-        folded = rows.selectExpr("*", "snapshot_date AS first_day")
+    folded = last_rows(conform(runs.select(people)), first_day=F.min("snapshot_date"))
     is_newest = runs.next_day("snapshot_date").isNull()
     return folded.withColumns(
         {
@@ -155,7 +156,7 @@ def fold_runs(people: DataFrame, runs: Calendar, codes_repeat: bool) -> DataFram
     )
 
 
-def fold_staged_runs(people: DataFrame, advisors: DataFrame, runs: Calendar, codes_repeat: bool = False) -> DataFrame:
+def fold_staged_runs(people: DataFrame, advisors: DataFrame, runs: Calendar) -> DataFrame:
     """:func:`fold_runs` with advisors and recoded campuses, which only the surviving rows need."""
-    folded = fold_runs(keep_raw_code(people), runs, codes_repeat)
+    folded = fold_runs(keep_raw_code(people), runs)
     return recode_campus(with_one_advisor(folded, runs.select(advisors)))

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.cli import QUERIES
 from tallyhouse.plans.personnel.runs import Calendar
+from tallyhouse.plans.personnel.staging import fold_staged_runs
 from tallyhouse.plans.personnel.sync import merge_direct
 from tallyhouse.sources.parquet import read_table
 
@@ -31,6 +32,15 @@ def test_a_backlog_is_merged_with_one_join_and_one_shuffle_per_side(spark, sampl
     assert "PushedFilters: [In(snapshot_date" in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_advisors_are_joined_without_shuffling_the_people_again(spark, sample_dir, plan_of):
+    names = ("hr_source", "advisor_source", "hr_extracts")
+    people, advisors, extracts = (read_table(spark, sample_dir, name) for name in names)
+    plan = plan_of(fold_staged_runs(people, advisors, Calendar.of(extracts).complete()))
+    down_to_people = plan.partition("FileScan")[0]
+    assert (down_to_people.count("SortMergeJoin"), down_to_people.count("Exchange")) == (1, 1)
+
+
 @pytest.mark.parametrize("name", ["feed_payload_verdicts", "feed_field_violations", "feed_valid_records"])
 def test_a_body_is_parsed_once_in_the_jvm_and_examined_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
