@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.strict_json import json_type, value_of
+from tallyhouse.plans.daily.checks import gaps
 from tallyhouse.plans.feeds.records import (
     REQUIRED_KEYS,
     examined_elements,
@@ -53,6 +54,20 @@ def report_conflicts(payloads: DataFrame, daily: DataFrame) -> DataFrame:
     return reports.where("variants > greatest(stored_variants, 1)")
 
 
+def gap_coverage(payloads: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each gap in the daily table, how many of its days the valid records of the payloads would fill.
+
+    The other days have to be asked of the source. Both sides have at most one row per source and day.
+    """
+    missing = gaps(daily).drop("still_open")
+    offered = valid_records(payloads).selectExpr("source_id AS offered_by", "txn_date").distinct()
+    return (
+        missing.join(offered, F.expr("source_id = offered_by AND txn_date BETWEEN gap_start AND gap_end"), "left")
+        .groupBy(*missing.columns)
+        .agg(F.count("txn_date").cast("int").alias("days_offered"))
+    )
+
+
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """The keys and JSON types that each source sends, how often and between which fetches."""
     objects = F.explode(value_of(F.col("document"), "array<map<string, variant>>")).alias("object")

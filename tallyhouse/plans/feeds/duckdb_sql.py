@@ -3,6 +3,7 @@
 Each constant is named after its query and reads the tables of a data folder as views.
 """
 
+from tallyhouse.plans.daily.duckdb_sql import DAILY_STATS_GAPS
 from tallyhouse.schemas import COUNTERS
 
 _COUNTERS = ", ".join(COUNTERS)
@@ -129,6 +130,14 @@ FROM (SELECT *, ({_COUNTERS}) AS figures FROM (FROM daily_stats UNION ALL BY NAM
 GROUP BY 1, 2, 3 HAVING variants > 1 AND variants > stored_variants
 """
 
+FEED_GAP_COVERAGE = f"""
+WITH {PARSED_PAYLOADS}
+SELECT * EXCLUDE (still_open),
+       (SELECT count(DISTINCT txn_date) FROM records
+        WHERE source_id = gap.source_id AND txn_date BETWEEN gap_start AND gap_end)::INT AS days_offered
+FROM ({DAILY_STATS_GAPS}) gap
+"""
+
 FEED_SCHEMA_DRIFT = f"""
 WITH {PARSED_PAYLOADS}
 SELECT source_id, field_name, {_JSON_TYPE} AS json_type,

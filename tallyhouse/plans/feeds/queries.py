@@ -70,6 +70,12 @@ def feed_report_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.report_conflicts(payloads, read_table(spark, data_dir, "daily_stats"))
 
 
+def feed_gap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gaps in the daily table a load of the landed payloads would close."""
+    payloads = load.read_payloads(spark, _payload_path(data_dir))
+    return diagnostics.gap_coverage(payloads, read_table(spark, data_dir, "daily_stats"))
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each source really sends, and since when."""
     return diagnostics.schema_drift(load.read_payloads(spark, _payload_path(data_dir)))

@@ -14,6 +14,7 @@ from http.client import HTTPException, HTTPResponse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import INT, TEXT, TIMESTAMP, schema_of
@@ -26,13 +27,15 @@ class FetchPolicy:
     """How to fetch.
 
     Addresses are data, so only the listed ``schemes`` are opened: ``file:`` would let a table read the
-    executors' disks. ``build_opener`` is the place for proxies and authentication.
+    executors' disks. ``tasks_per_host`` spares a host with many addresses from the whole cluster's connections.
+    ``build_opener`` is the place for proxies and authentication.
     """
 
     timeout_seconds: float = 30.0
     retries: int = 0
     first_pause_seconds: float = 1.0
     connections_per_task: int = 16
+    tasks_per_host: int | None = None
     max_body_bytes: int = 128 * 1024 * 1024
     schemes: tuple[str, ...] = ("http", "https")
     build_opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener
@@ -45,10 +48,13 @@ def fetch(addresses: DataFrame, key: str, policy: FetchPolicy | None = None) ->
     says why; one address never fails the job. Every action on the result fetches again.
     """
     schema = schema_of(addresses.select(key).schema, fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT)
+    policy, share = policy or FetchPolicy(), [F.col(key)]
+    if policy.tasks_per_host:
+        share = [F.try_parse_url("url", F.lit("HOST")), F.pmod(F.hash(key), F.lit(policy.tasks_per_host))]
     # The work is waiting for answers, so the small size of the table says nothing about the tasks it needs.
     tasks = addresses.sparkSession.sparkContext.defaultParallelism
-    work = partial(_fetch_batches, key, to_arrow_schema(schema), policy or FetchPolicy())
-    return addresses.select(key, "url").repartition(tasks, key).mapInArrow(work, schema)
+    work = partial(_fetch_batches, key, to_arrow_schema(schema), policy)
+    return addresses.select(key, "url").repartition(tasks, *share).mapInArrow(work, schema)
 
 
 def _fetch_batches(

@@ -7,11 +7,12 @@ import urllib.request
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.daily.table import open_daily
 from tallyhouse.plans.feeds.polling import poll, poll_and_load, read_landing
 from tallyhouse.plans.feeds.queries import feed_http_fetch
-from tallyhouse.sources.http import FetchPolicy
+from tallyhouse.sources.http import FetchPolicy, fetch
 from tests.comparing import tuples
 from tests.made_up import array, day, frame, record, write_data_folder
 
@@ -85,6 +86,12 @@ def test_a_body_beyond_a_limit_is_an_error_and_not_cut_short(spark, network, lim
     assert response.body is None and "exceeds" in response.error
 
 
+def test_a_host_can_be_kept_to_few_tasks(spark, network):
+    policy = FetchPolicy(tasks_per_host=1, build_opener=network.build_opener)
+    responses = fetch(sources(spark, *["gone"] * 40), "source_id", policy)
+    assert [count for _, count in tuples(responses.groupBy(F.spark_partition_id()).count())] == [40]
+
+
 def test_a_listed_address_cannot_read_local_files(spark, tmp_path):
     (tmp_path / "private").write_text("private")
     data_dir = write_data_folder(tmp_path, feed_sources=[{"source_id": 1, "url": (tmp_path / "private").as_uri()}])
