@@ -51,7 +51,7 @@ def curve_clusters(daily: DataFrame, clusters: int = 4, starts: int = 3) -> Data
     with ThreadPoolExecutor(starts) as pool:
         labelled = min(pool.map(fit, settings), key=lambda model: model.summary.trainingCost).transform(vectors)
 
-    # The model's centres stem from the step before its last assignment, so the means are taken afresh.
+    # The model's centres stem from the step before its last assignment, so the few means are taken afresh.
     mean_shape = vector_to_array(Summarizer.mean(F.col("features")))
     centres = labelled.groupBy("cluster_id").agg(mean_shape.alias("centre"))
     squares = "zip_with(shape, centre, (own, mean) -> (own - mean) * (own - mean))"

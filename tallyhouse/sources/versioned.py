@@ -124,6 +124,11 @@ class VersionedTable:
         """The writes whose rows the table holds now. The data files of earlier ones can be discarded."""
         return _from_last(self.versions(), {"empty", "adopted", "full"})
 
+    def locations_of_all_writes(self) -> list[str]:
+        """Paths and patterns that cover every row the table ever had or will get, for a stream to watch."""
+        adopted = [self._data_path(version) for version in self.versions() if version.kind == "adopted"]
+        return [*adopted, f"{self.path}/[0-9]*"]
+
     def _data_path(self, version: Version) -> str:
         if version.kind == "adopted":
             return folders.read_note(self.spark, f"{version.folder}/{_ADOPTED_FROM}")

@@ -1,4 +1,4 @@
-"""Streams over rows arriving in the daily table.
+"""Streams over rows arriving in the daily table, be it the versioned one or a plain folder.
 
 A late row can take back an earlier result here, which Spark's streaming aggregates cannot pass on. Each
 micro-batch is therefore reduced to a summary and merged into stored tables, in whatever order rows arrive.
@@ -30,7 +30,7 @@ def region_totals(
     ``reports_path`` collects each batch's best report per source and day. Only the days that a batch touches
     are added up again.
     """
-    rows = inbox.stream(spark, DAILY_STATS).select(*SOURCE_AND_DAY, *PUBLICATION_ORDER, "new_case", "new_death")
+    rows = _daily_rows(spark, inbox).select(*SOURCE_AND_DAY, *PUBLICATION_ORDER, "new_case", "new_death")
     reports = VersionedTable(spark, reports_path, rows.schema)
     totals = VersionedTable(spark, totals_path, REGION_TOTALS)
 
@@ -66,10 +66,14 @@ def source_silences(spark: SparkSession, inbox: Inbox, periods_path: str, alerts
         periods.replace(_joined_up(days.select(*ACTIVE_PERIODS.names).union(periods.read())), label)
         alerts.replace(_silences(periods.read()), label)
 
-    inbox.drain(inbox.stream(spark, DAILY_STATS).select("source_id", "data_updated_dt"), store)
+    inbox.drain(_daily_rows(spark, inbox).select("source_id", "data_updated_dt"), store)
     return alerts.read()
 
 
+def _daily_rows(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    return inbox.stream(spark, DAILY_STATS, repeats_are_harmless=True)
+
+
 def _joined_up(periods: DataFrame) -> DataFrame:
     """Merge a source's periods wherever no silence lies between them."""
     in_order = Window.partitionBy("source_id").orderBy("first_load", "last_load")

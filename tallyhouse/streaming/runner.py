@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,16 +27,19 @@ class Inbox:
     checkpoint_path: str
     files_per_batch: int = 10_000
 
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The landed rows as a stream with a fixed schema."""
-        path = self.landing_path
-        if folders.is_file(spark, path):
-            # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
-            parent, separator, name = path.rpartition("/")
-            path = f"{parent}{separator}{{{name}}}"
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest, as a restored or moved one may be.
-        return by_name(reader.option("maxFileAge", "36500d").parquet(path), schema)
+    def stream(self, spark: SparkSession, schema: StructType, repeats_are_harmless: bool = False) -> DataFrame:
+        """The landed rows as a stream with a fixed schema.
+
+        If ``repeats_are_harmless`` to the job, the folder may also be a versioned table. A compaction or a retried
+        write of such a table delivers rows again.
+        """
+        table = VersionedTable(spark, self.landing_path, schema)
+        if not table.versions():
+            return self._files(spark, schema, self.landing_path)
+        if not repeats_are_harmless:
+            raise ValueError(f"{self.landing_path} is a versioned table, but this stream needs each row only once")
+        streams = (self._files(spark, schema, path) for path in table.locations_of_all_writes())
+        return reduce(lambda left, right: left.union(right), streams)
 
     def drain(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Call ``store(batch, label)`` for each micro-batch of what is new, then stop.
@@ -73,6 +77,15 @@ class Inbox:
         with _state_on_disk(aggregate.sparkSession) if mode == "update" else nullcontext():
             self.drain(aggregate, store, mode)
 
+    def _files(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+        if folders.is_file(spark, path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
+            parent, separator, name = path.rpartition("/")
+            path = f"{parent}{separator}{{{name}}}"
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest, as a restored or moved one may be.
+        return by_name(reader.option("maxFileAge", "36500d").parquet(path), schema)
+
 
 def fold_log(log: VersionedTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Replace a table of per-batch changes with their net effect, once reading it has become a burden."""

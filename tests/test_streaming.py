@@ -5,7 +5,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.daily.table import open_daily
+from tallyhouse.plans.daily.table import compact, open_daily
+from tallyhouse.plans.feeds.load import load_feed
 from tallyhouse.plans.feeds.polling import land
 from tallyhouse.schemas import FEED_PAYLOADS
 from tallyhouse.sources.parquet import table_path
@@ -13,7 +14,7 @@ from tallyhouse.sources.versioned import working_copy
 from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel, runner
 from tallyhouse.streaming.runner import Inbox
 from tests.comparing import assert_same, run_sql, tuples
-from tests.made_up import array, at, frame, payload, record, write_file
+from tests.made_up import array, at, frame, payload, record, write_data_folder, write_file
 from tests.stopping import stop_while_writing
 
 # For each stream: its job, the table that lands, the tables at rest, and the number of tables that it keeps.
@@ -93,3 +94,19 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
         inbox = Inbox(landing, str(tmp_path / checkpoint))
         appended = feeds.ingest(spark, inbox, str(tmp_path / "daily"), str(tmp_path / "rejected"))
     assert tuples(appended.select("id")) == [(1,), (2,)]
+
+
+def test_a_daily_stream_follows_the_versioned_table_through_loads_and_compaction(spark, odd_dir, tmp_path):
+    target = working_copy(spark, odd_dir, "daily_stats")
+    inbox = Inbox(target, str(tmp_path / "checkpoint"))
+
+    def silences():
+        return daily.source_silences(spark, inbox, str(tmp_path / "periods"), str(tmp_path / "alerts"))
+
+    assert_same(silences(), run_sql(odd_dir, duckdb_sql.STREAM_SOURCE_SILENCES))
+    loaded = load_feed(spark, table_path(odd_dir, "feed_payloads"), target, str(tmp_path / "rejected"))
+    compact(spark, target)
+    after_load = write_data_folder(tmp_path / "loaded", daily_stats=loaded.toArrow().to_pylist())
+    assert_same(silences(), run_sql(after_load, duckdb_sql.STREAM_SOURCE_SILENCES))
+    with pytest.raises(ValueError, match="only once"):
+        inbox.stream(spark, loaded.schema)
