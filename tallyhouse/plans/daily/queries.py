@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.daily import checks, series, table, trends
 from tallyhouse.plans.daily.curve_clusters import curve_clusters
 from tallyhouse.plans.daily.forecast import forecast_last_week
-from tallyhouse.sources.parquet import read_table
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import read_table, working_copy
 
 
 def daily_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ The data folder is never changed: jobs write to new tables in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.feeds import diagnostics, load, monitoring, polling
-from tallyhouse.sources.parquet import read_table, table_path
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import read_table, table_path, working_copy
 from tallyhouse.sources.workspace import scratch_path
 
 

@@ -10,8 +10,7 @@ from tallyhouse.functions.strict_json import json_type
 from tallyhouse.plans.daily.table import open_daily
 from tallyhouse.plans.feeds import load, records
 from tallyhouse.schemas import COUNTERS
-from tallyhouse.sources.parquet import read_table, table_path
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import read_table, table_path, working_copy
 from tallyhouse.sources.workspace import scratch_path
 
 

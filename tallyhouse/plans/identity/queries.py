@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.identity.clusters import identity_clusters
 from tallyhouse.plans.identity.match_model import match_candidates
 from tallyhouse.plans.identity.similar_names import similar_names
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.data_folder import read_table
 
 
 def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

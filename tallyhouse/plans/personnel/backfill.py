@@ -15,7 +15,7 @@ from tallyhouse.plans.personnel.runs import Calendar
 from tallyhouse.plans.personnel.staging import KEY
 from tallyhouse.plans.personnel.tables import open_master, set_aside, snapshot_label
 from tallyhouse.schemas import PERSONNEL_STAGE
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.data_folder import read_table
 from tallyhouse.sources.versioned import VersionedTable
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.personnel import backfill, history, profiling, quality, reports, sync
 from tallyhouse.plans.personnel.leaver_risk import leaver_risk
 from tallyhouse.plans.personnel.runs import Calendar
-from tallyhouse.sources.parquet import on_all_cores, read_table
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import read_table, working_copy
+from tallyhouse.sources.parquet import on_all_cores
 from tallyhouse.sources.workspace import scratch_path
 
 # Clocks for the jobs that have no extract to take one from.

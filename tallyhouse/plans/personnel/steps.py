@@ -12,8 +12,7 @@ from tallyhouse.plans.personnel import staging, sync
 from tallyhouse.plans.personnel.queries import STAGE_CLOCK
 from tallyhouse.plans.personnel.tables import open_stage
 from tallyhouse.schemas import ATTRIBUTES, PERSONNEL_STAGE
-from tallyhouse.sources.parquet import read_table
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import read_table, working_copy
 from tallyhouse.sources.workspace import scratch_path
 
 

@@ -1,22 +1,13 @@
-"""Reading plain Parquet with fixed schemas.
-
-A *data folder* holds the warehouse's input tables as ``<name>.parquet``, each a file or a folder of files.
-"""
+"""Reading plain Parquet with fixed schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import by_name, no_rows
-from tallyhouse.schemas import TABLES
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import folders
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Scan files as ``schema``, in its column order even if some columns are partition folders."""
     return by_name(spark.read.schema(schema).parquet(*paths), schema)
@@ -27,11 +18,6 @@ def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataF
     return read_parquet(spark, schema, path) if folders.matching(spark, path) else no_rows(spark, schema)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder."""
-    return read_parquet(spark, TABLES[name], table_path(data_dir, name))
-
-
 def on_all_cores(scan: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
     """Spread a scan by a unique key if it has too few splits to keep all cores busy, ahead of costly row work.
 

@@ -11,6 +11,7 @@ read. A table may have any number of readers, but one writer at a time.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import by_name, no_rows
-from tallyhouse.schemas import TABLES
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import read_parquet, table_path
-from tallyhouse.sources.workspace import scratch_path
+from tallyhouse.sources.parquet import read_parquet
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(rf"(\d{{8}})-(empty|adopted|full|append)(?:-({_LABEL.pattern}))?")
@@ -51,7 +50,7 @@ class VersionedTable:
     schema: StructType
 
     def create_if_absent(self, adopt: str | None = None) -> Self:
-        """Create the table unless it exists: empty, or holding the Parquet data at ``adopt``.
+        """Create the table unless it exists: empty, or holding the Parquet data or table at ``adopt``.
 
         Adopted files are neither copied nor ever changed.
         """
@@ -60,8 +59,9 @@ class VersionedTable:
         if adopt is None:
             self._write(no_rows(self.spark, self.schema), "empty")
         elif folders.matching(self.spark, adopt):
-            folder = self._next_folder("adopted")
-            folders.write_note(self.spark, f"{folder}/{_ADOPTED_FROM}", folders.absolute(self.spark, adopt))
+            folder, other = self._next_folder("adopted"), VersionedTable(self.spark, adopt, self.schema)
+            paths = self._data_paths(other.current_versions()) or [folders.absolute(self.spark, adopt)]
+            folders.write_note(self.spark, f"{folder}/{_ADOPTED_FROM}", "\n".join(paths))
             folders.write_note(self.spark, f"{folder}/{_FINISHED}", "")
         else:
             raise FileNotFoundError(adopt)
@@ -69,17 +69,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned frame."""
-        versions = self.current_versions()
-        if len(versions) > 1 and versions[0].kind == "adopted":
-            # Adopted data may be laid out in partition folders, so it needs a scan of its own.
-            return self.rows_of(versions[0]).unionByName(self.rows_of(*versions[1:]))
-        return self.rows_of(*versions)
+        return self.rows_of(*self.current_versions())
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that the given writes brought."""
         if not versions:
             return no_rows(self.spark, self.schema)
-        return read_parquet(self.spark, self.schema, *map(self._data_path, versions))
+        # The oldest data may be adopted and laid out in partition folders, so it needs a scan of its own.
+        oldest, *later = self._data_paths(versions)
+        rows = read_parquet(self.spark, self.schema, oldest)
+        return rows.union(read_parquet(self.spark, self.schema, *later)) if later else rows
 
     def last_written(self) -> DataFrame:
         """The rows that the newest write brought."""
@@ -117,7 +116,7 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        finished = [path.rpartition("/")[0] for path in self._matching(f"*/{_FINISHED}")]
+        finished = [path.rpartition("/")[0] for path in self._matching(f"[0-9]*/{_FINISHED}")]
         return [Version(folder, name[2], name[3]) for folder in finished if (name := _parse(folder))]
 
     def current_versions(self) -> list[Version]:
@@ -126,13 +125,17 @@ class VersionedTable:
 
     def locations_of_all_writes(self) -> list[str]:
         """Paths and patterns that cover every row the table ever had or will get, for a stream to watch."""
-        adopted = [self._data_path(version) for version in self.versions() if version.kind == "adopted"]
+        adopted = self._data_paths([version for version in self.versions() if version.kind == "adopted"])
         return [*adopted, f"{self.path}/[0-9]*"]
 
-    def _data_path(self, version: Version) -> str:
-        if version.kind == "adopted":
-            return folders.read_note(self.spark, f"{version.folder}/{_ADOPTED_FROM}")
-        return version.folder
+    def _data_paths(self, versions: Sequence[Version]) -> list[str]:
+        paths = []
+        for version in versions:
+            if version.kind == "adopted":
+                paths += folders.read_note(self.spark, f"{version.folder}/{_ADOPTED_FROM}").splitlines()
+            else:
+                paths.append(version.folder)
+        return paths
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
         if label is not None and not _LABEL.fullmatch(label):
@@ -152,12 +155,6 @@ class VersionedTable:
         return folders.matching(self.spark, f"{self.path}/{pattern}")
 
 
-def working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path of a new table in the shared folder that starts out as table ``name`` of ``data_dir``."""
-    table = VersionedTable(spark, scratch_path(spark, name), TABLES[name])
-    return table.create_if_absent(adopt=table_path(data_dir, name)).path
-
-
 def _parse(folder: str) -> re.Match[str] | None:
     return _FOLDER.fullmatch(folder.rpartition("/")[2])
 

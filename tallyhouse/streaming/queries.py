@@ -5,8 +5,7 @@ The data folder is never changed: checkpoints and results go to new places in th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.parquet import table_path
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import table_path, working_copy
 from tallyhouse.sources.workspace import scratch_path
 from tallyhouse.streaming import daily, feeds, personnel
 from tallyhouse.streaming.runner import Inbox

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.schemas import TABLES
-from tallyhouse.sources.parquet import table_path
+from tallyhouse.sources.data_folder import table_path
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

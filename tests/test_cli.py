@@ -8,7 +8,7 @@ from tallyhouse import cli
 from tallyhouse.plans.daily.duckdb_sql import DAILY_STATS_GAPS
 from tallyhouse.plans.personnel.duckdb_sql import PERSONNEL_SYNC_LATEST, PERSONNEL_UPSERT_SET
 from tallyhouse.plans.personnel.tables import open_master
-from tallyhouse.sources.parquet import table_path
+from tallyhouse.sources.data_folder import table_path
 from tests.comparing import assert_same, run_sql
 
 

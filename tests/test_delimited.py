@@ -7,8 +7,8 @@ import pytest
 from tallyhouse.operators.columns import ColumnMismatch
 from tallyhouse.plans.personnel.extract import load_extract_files
 from tallyhouse.schemas import INT, TEXT, schema_of
+from tallyhouse.sources.data_folder import read_table
 from tallyhouse.sources.delimited import load_delimited, write_delimited
-from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.versioned import VersionedTable
 from tests.comparing import assert_same, tuples
 from tests.made_up import AWKWARD_TEXTS, frame

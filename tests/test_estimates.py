@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.plans.feeds.monitoring import delay_quantiles
 from tallyhouse.plans.personnel.profiling import IDENTIFYING_COLUMNS, distinct_estimates, frequent_values
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.data_folder import read_table
 from tests.comparing import run_sql, tuples
 
 

@@ -18,7 +18,7 @@ from tallyhouse.plans.daily.trends import smoothed_cases
 from tallyhouse.plans.identity.match_model import match_candidates
 from tallyhouse.plans.personnel.queries import personnel_leaver_risk
 from tallyhouse.schemas import DAILY_STATS, PERSONNEL_MASTER
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.data_folder import read_table
 from tests.comparing import assert_same, run_sql, tuples
 from tests.made_up import extract, frame, person, report, write_data_folder
 

@@ -8,7 +8,7 @@ from tallyhouse.cli import QUERIES
 from tallyhouse.plans.personnel.runs import Calendar
 from tallyhouse.plans.personnel.staging import fold_staged_runs
 from tallyhouse.plans.personnel.sync import merge_direct
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.data_folder import read_table
 
 
 @pytest.fixture

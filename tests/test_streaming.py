@@ -9,8 +9,7 @@ from tallyhouse.plans.daily.table import compact, open_daily
 from tallyhouse.plans.feeds.load import load_feed
 from tallyhouse.plans.feeds.polling import land
 from tallyhouse.schemas import FEED_PAYLOADS
-from tallyhouse.sources.parquet import table_path
-from tallyhouse.sources.versioned import working_copy
+from tallyhouse.sources.data_folder import table_path, working_copy
 from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel, runner
 from tallyhouse.streaming.runner import Inbox
 from tests.comparing import assert_same, run_sql, tuples

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.schemas import INT, TEXT, schema_of
+from tallyhouse.schemas import DAILY_STATS, INT, TEXT, schema_of
 from tallyhouse.sources import workspace
+from tallyhouse.sources.data_folder import read_table, table_path, working_copy
 from tallyhouse.sources.versioned import VersionedTable
 from tests.comparing import tuples
-from tests.made_up import frame
+from tests.made_up import frame, report
 from tests.stopping import stop_while_writing
 
 SCHEMA = schema_of(id=INT, name=TEXT)
@@ -85,6 +86,16 @@ def test_adopted_files_are_read_in_place_and_never_changed(table, rows, tmp_path
     assert sorted((tmp_path / "old").rglob("*")) == before
 
 
+def test_a_versioned_table_can_be_part_of_a_data_folder(spark, tmp_path):
+    daily = VersionedTable(spark, table_path(str(tmp_path), "daily_stats"), DAILY_STATS)
+    for row_id, write in enumerate([daily.append, daily.replace, daily.append]):
+        write(frame(spark, DAILY_STATS, [report(row_id, 1, 1)]))
+    copy = VersionedTable(spark, working_copy(spark, str(tmp_path), "daily_stats"), DAILY_STATS)
+    copy.append(frame(spark, DAILY_STATS, [report(3, 1, 1)]))
+    assert ids(copy) == [1, 2, 3]
+    assert tuples(read_table(spark, str(tmp_path), "daily_stats").select("id")) == [(1,), (2,)]
+
+
 def test_plain_parquet_is_not_mistaken_for_an_absent_table(table, rows):
     rows(1).write.parquet(table.path)
     with pytest.raises(ValueError, match="adopt"):
