@@ -81,7 +81,9 @@ def _insert(vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, found: np
     chosen = _diverse(vectors, nodes, np.hstack([found, companions]), degree)
     layer[nodes, : chosen.shape[1]] = chosen
 
-    sources, targets = np.broadcast_to(nodes[:, None], chosen.shape)[chosen >= 0], chosen[chosen >= 0]
+    # Two new nodes may have chosen each other, and a node listed twice would be found twice.
+    one_way = (chosen >= 0) & (layer[chosen] != nodes[:, None, None]).all(axis=2)
+    sources, targets = np.broadcast_to(nodes[:, None], chosen.shape)[one_way], chosen[one_way]
     order = np.lexsort((-np.einsum("ij,ij->i", vectors[sources], vectors[targets]), targets))
     targets, firsts, rows = np.unique(targets[order], return_index=True, return_inverse=True)
     columns, width = np.arange(len(order)) - firsts[rows], layer.shape[1]
