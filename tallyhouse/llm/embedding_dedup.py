@@ -34,14 +34,14 @@ class Index:
     """How graphs are built and searched.
 
     A shard holds about ``shard_rows`` distinct vectors. Each task compares ``audit_queries`` of its searches with
-    brute force, and doubles the beam until they find ``recall`` of their links and of their nearest neighbours.
+    brute force, and doubles the beam until they find ``recall`` of their links.
     """
 
     shard_rows: int = 16_384
     degree: int = 12
-    beam: int = 32
+    beam: int = 48
     audit_queries: int = 256
-    recall: float = 0.97
+    recall: float = 0.99
 
 
 def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Index = Index()) -> DataFrame:
@@ -78,11 +78,11 @@ def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Ind
 
 def _build_graphs(work: DataFrame, index: Index) -> DataFrame:
     """One stored row per distinct vector, with its ``shard`` and its ``neighbours`` on each layer that it is in."""
-    distinct = work.where("content IS NOT NULL").groupBy("space", "content")
-    distinct = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("own").alias("first"))
+    equal = work.where("content IS NOT NULL").groupBy("space", "content")
+    distinct = equal.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("own").alias("first"))
     distinct = materialize(distinct, "distinct-vectors")
-    shards = materialize(distinct.groupBy("space").agg(F.ceil(F.count("*") / index.shard_rows).alias("shards")), "spaces")
-    dealt = lookup_join(distinct, shards, ["space"], spread_by="content")
+    shards = distinct.groupBy("space").agg(F.ceil(F.count("*") / index.shard_rows).alias("shards"))
+    dealt = lookup_join(distinct, materialize(shards, "spaces"), ["space"], spread_by="content")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("content"), "shards"))
 
     def build(shard: pa.Table) -> pa.Table:
@@ -96,10 +96,10 @@ def _build_graphs(work: DataFrame, index: Index) -> DataFrame:
 
 
 def _query_graphs(graphs: DataFrame, threshold: float, index: Index) -> DataFrame:
-    """Per meeting of two shards and vector: its ``n_links``, an ``other`` that it is connected to, and the ``recall``."""
-    columns = ["space", "content", "vector", "copies"]
-    indexed = graphs.selectExpr(*columns, "neighbours", "shard AS host", "explode(sequence(shard, shards - 1)) AS guest")
-    asking = graphs.selectExpr(*columns, "explode(sequence(0L, shard)) AS host", "shard AS guest")
+    """Per meeting of two shards and vector: its ``n_links``, an ``other`` connected to it, and the ``recall``."""
+    node = ["space", "content", "vector", "copies"]
+    indexed = graphs.selectExpr(*node, "neighbours", "shard AS host", "explode(sequence(shard, shards - 1)) AS guest")
+    asking = graphs.selectExpr(*node, "explode(sequence(0L, shard)) AS host", "shard AS guest")
     meetings = _grouped(indexed, "space", "host", "guest").cogroup(_grouped(asking, "space", "host", "guest"))
     found = meetings.applyInArrow(
         lambda host, guests: _meet(host.sort_by("content"), guests.sort_by("content"), threshold, index),
@@ -146,45 +146,58 @@ class _Searcher:
         self.graph = hnsw.Graph(self.vectors.astype(np.float32), layers)
 
     def links(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Queries and nodes, in blocks. A beam that is full of links may have missed some: that query scans the shard."""
-        nodes, cosines, overflowing = self._candidates(queries, beam)
-        askers, columns = np.nonzero((cosines >= self.threshold - _ROUNDING) & ~overflowing[:, None])
+        """Queries and the nodes that they link with, in blocks. A query whose beam is in doubt scans the shard."""
+        nodes, cosines, in_doubt = self._candidates(queries, beam)
+        askers, columns = np.nonzero((cosines >= self.threshold - _ROUNDING) & ~in_doubt[:, None])
         nodes = nodes[askers, columns]
         verified = np.einsum("ij,ij->i", queries[askers], self.vectors[nodes]) >= self.threshold
         yield askers[verified], nodes[verified]
-        for askers in np.array_split(np.flatnonzero(overflowing), 8):
+        for askers in np.array_split(np.flatnonzero(in_doubt), 8):
             rows, nodes = np.nonzero(queries[askers] @ self.vectors.T >= self.threshold)
             yield askers[rows], nodes
 
     def audit(self, queries: np.ndarray, are_first_nodes: bool, index: Index) -> tuple[int, float]:
-        """The first beam that reaches the recall on these queries, and the recall that it reaches.
+        """The first beam that reaches the recall against brute force, and the recall that it reaches.
 
-        Links may be too rare for a sample to have any, so nearest neighbours are audited as well.
+        Links may be too rare for the sampled queries to have any, so probes with borderline links are audited too.
         """
-        exact, rows = queries @ self.vectors.T, np.arange(len(queries))
+        probes, random = self.vectors[: index.audit_queries], np.random.default_rng(0)
+        offsets = random.normal(size=probes.shape)
+        probes = _normalised(probes + _normalised(offsets) * np.sqrt(1 - self.threshold**2))
+        audited = [(asked, asked @ self.vectors.T >= self.threshold) for asked in (queries, probes)]
         if are_first_nodes:
-            exact[rows, rows] = -np.inf
-        linked, nearest, beam = exact >= self.threshold, exact.argmax(axis=1), index.beam
-        has_links = linked.any(axis=1)
-        while True:
-            nodes, _, overflowing = self._candidates(queries, beam)
-            reached = np.zeros((len(queries), len(self.vectors) + 1), bool)
-            reached[rows[:, None], nodes] = reached[overflowing] = True
-            shares = (reached[:, :-1] & linked)[has_links].sum(axis=1) / linked[has_links].sum(axis=1)
-            recall = min(reached[rows, nearest].mean(), shares.mean() if len(shares) else 1.0)
-            if recall >= min(index.recall, 1):
-                return beam, float(recall)
+            np.fill_diagonal(audited[0][1], False)
+        beam = index.beam
+        while (recall := min(self._recall(*audit, beam) for audit in audited)) < min(index.recall, 1):
             beam *= 2
+        return beam, recall
+
+    def _recall(self, queries: np.ndarray, linked: np.ndarray, beam: int) -> float:
+        """The mean share of their links that the queries with any links find."""
+        queries, linked = queries[linked.any(axis=1)], linked[linked.any(axis=1)]
+        if not len(queries):
+            return 1.0
+        nodes, _, in_doubt = self._candidates(queries, beam)
+        found = np.take_along_axis(linked, nodes, axis=1).sum(axis=1)
+        return float(np.where(in_doubt, 1, found / linked.sum(axis=1)).mean())
 
     def _candidates(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The beams, and which of them cannot be trusted: full of links, or cut off from a part of the graph."""
+        """The beams, and which of them are in doubt.
+
+        A cloud with as many members as a node has chosen neighbours may outgrow the beam, or have lost members to
+        pruning. A beam that does not fill up was cut off from a part of the graph.
+        """
         nodes, cosines = hnsw.search(self.graph, queries.astype(np.float32), min(beam, len(self.vectors)))
-        return nodes, cosines, (cosines[:, -1] >= self.threshold - _ROUNDING) | (nodes[:, -1] < 0)
+        crowd = min(self.graph.layers[0].shape[1] // 2, nodes.shape[1])
+        return nodes, cosines, (cosines[:, crowd - 1] >= self.threshold - _ROUNDING) | (nodes[:, -1] < 0)
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return _normalised(vectors / np.abs(vectors).max(axis=1, keepdims=True))
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
