@@ -61,7 +61,7 @@ def with_decoded_text(rows: DataFrame, codec: "Codec") -> DataFrame:
 
 
 def digest_columns() -> list[Column]:
-    """``n_tokens``, and SHA-256 digests of the space-separated ids and the decoded text, for comparing two encodings."""
+    """``n_tokens``, and SHA-256 digests of the space-separated ids and the decoded text, to compare encodings."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -106,7 +106,9 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. A tokenizer without a decoder gives its tokens with spaces between."""
-        tokens = self._spellings.take(np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self._spellings) - 1))
+        # The last spelling is null and stands for every unknown id.
+        unsigned = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        tokens = self._spellings.take(np.minimum(unsigned, len(self._spellings) - 1))
         offsets = offsets_of(ids.value_lengths().to_numpy())
         if tokens.null_count:
             tokens, offsets = tokens.drop_null(), offsets_of(np.asarray(tokens.is_valid()))[offsets]
@@ -121,9 +123,11 @@ class Codec:
         symbols = self._inner[data]
         symbols[offsets[1:] - 1] = self._final[data[offsets[1:] - 1]]
         placement = self.merges.encode(symbols, offsets)
-        encoded = pa.ListArray.from_arrays(offsets_of(placement >= 0)[offsets], placement[placement >= 0].astype(np.int32))
+        starts = placement >= 0
+        encoded = pa.ListArray.from_arrays(offsets_of(starts)[offsets], placement[starts].astype(np.int32))
         ordinary = pa.array(np.arange(len(words), dtype=np.int32) + len(self._added_ids))
-        return pa.concat_arrays([self._added_ids, encoded]).take(pc.coalesce(pc.index_in(words, self._added_words), ordinary))
+        added = pc.index_in(words, self._added_words)
+        return pa.concat_arrays([self._added_ids, encoded]).take(pc.coalesce(added, ordinary))
 
 
 class _Splitter:
@@ -207,7 +211,8 @@ def _via_distinct(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.ListArra
     """Per list, the ids of its pieces one after the other, with each distinct piece encoded once."""
     distinct = pieces.flatten().dictionary_encode()
     gathered = encode(distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(gathered.offsets.take(offsets_of(pieces.value_lengths().to_numpy())), gathered.values)
+    first_pieces = offsets_of(pieces.value_lengths().to_numpy())
+    return pa.ListArray.from_arrays(gathered.offsets.take(first_pieces), gathered.values)
 
 
 def _round_trip(codec: Codec, texts: pa.Array) -> pa.Array:

@@ -15,9 +15,11 @@ def carrying(rows: DataFrame, **inputs: Column) -> tuple[DataFrame, Callable[...
     hidden = {f"_carried{at}": name for at, name in enumerate(rows.columns)}
 
     def finish(work: DataFrame, *names: str, **expressions: Column) -> DataFrame:
-        results = {name: F.col(name) for name in names} | {name: value.alias(name) for name, value in expressions.items()}
+        results = {name: F.col(name) for name in names}
+        results |= {name: value.alias(name) for name, value in expressions.items()}
         columns = {
-            name.lower() if name.lower() in results else alias: F.col(alias).alias(name) for alias, name in hidden.items()
+            name.lower() if name.lower() in results else alias: F.col(alias).alias(name)
+            for alias, name in hidden.items()
         }
         return work.select(*(columns | results).values())
 

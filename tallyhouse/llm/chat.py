@@ -3,7 +3,7 @@
 An event has a ``conv_id``, the ``turn`` and ``message_id`` of its message, a ``seq`` that orders the message's events,
 a ``kind``, a ``role`` and a ``text``:
 
-- ``message``, ``edit`` and ``regenerate`` start the message's text anew with theirs, and name its role if they have one;
+- ``message``, ``edit`` and ``regenerate`` start the message's text anew with theirs, and may name its role;
 - ``delta`` adds its text to the end;
 - ``delete`` withdraws the message, until an event of the first three kinds brings it back.
 """

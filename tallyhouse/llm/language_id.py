@@ -127,5 +127,6 @@ def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
 def _windows(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts as padded rows of ``width``, and the text that each row comes from."""
     counts = [-(-len(text) // width) for text in texts]
-    padded = b"".join(text.ljust(count * width, bytes([gru.PADDING])) for text, count in zip(texts, counts, strict=True))
+    padding = bytes([gru.PADDING])
+    padded = b"".join(text.ljust(count * width, padding) for text, count in zip(texts, counts, strict=True))
     return np.frombuffer(padded, np.uint8).reshape(-1, width), np.repeat(np.arange(len(texts)), counts)

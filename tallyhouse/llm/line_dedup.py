@@ -124,8 +124,8 @@ def _units_of(text: str, units: Units) -> np.ndarray:
     offsets = [*np.flatnonzero(is_space[:-1] & ~is_space[1:]).tolist(), len(text)]
 
     stretches = list(_stretches(normal, words, units))
-    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[first:last]), is_line) for first, last, is_line in stretches)
-    found = np.array([(0, 0, offsets[first], offsets[last], is_line) for first, last, is_line in stretches], _OCCURRENCE)
+    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[first:end]), kind) for first, end, kind in stretches)
+    found = np.array([(0, 0, offsets[first], offsets[end], kind) for first, end, kind in stretches], _OCCURRENCE)
     found["high"], found["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     return found
 

@@ -35,7 +35,8 @@ class Merges:
         """The placement of the exact encoding of the words that ``offsets`` delimit."""
         lengths = np.diff(offsets)
         word_at = np.repeat(np.arange(len(lengths)), lengths)
-        placement = self.propose(symbols, np.flatnonzero((np.arange(len(symbols)) - offsets[word_at]) % _LONG_WORD == 0))
+        stretches = np.flatnonzero((np.arange(len(symbols)) - offsets[word_at]) % _LONG_WORD == 0)
+        placement = self.propose(symbols, stretches)
 
         starts = np.flatnonzero(placement >= 0)
         inside = word_at[starts[:-1]] == word_at[starts[1:]]
@@ -83,7 +84,8 @@ class Merges:
             rows, left, right, left_at, right_at = (values[going] for values in (rows, left, right, left_at, right_at))
             undo_left = left_at > right_at
             until = np.where(undo_left, left_at, right_at + 1)
-            left, right = np.where(undo_left, self._right[left_at], left), np.where(undo_left, right, self._left[right_at])
+            left = np.where(undo_left, self._right[left_at], left)
+            right = np.where(undo_left, right, self._left[right_at])
         return result
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ class Merges:
         return np.where(ranks < 0, self._never, ranks)
 
     def _build_trie(self) -> tuple[pd.Index, np.ndarray]:
-        """Over the tokens that encode as themselves: edge ``n`` leads to node ``n + 1``, and each node's token or -1."""
+        """Over the tokens that encode as themselves: edge ``n``, to node ``n + 1``, and each node's token or -1."""
         spellings = {token: (token,) for token in np.flatnonzero(self._made_at < 0).tolist()}
         edges = {token: node for node, token in enumerate(spellings, 1)}
         node_of = dict(edges)

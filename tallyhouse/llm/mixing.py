@@ -54,9 +54,9 @@ def with_mix(docs: DataFrame, sources: Column, size: Column, recipe: Recipe) ->
     """Add each document's number of ``copies`` in the mix, and its ``shares``.
 
     ``sources`` is an array of source names and ``size`` counts tokens. There is one share per source of the document,
-    with that ``source``, its ``source_size`` and ``target``, and the ``copies`` taken for it. Documents are taken whole,
-    so what a pattern supplies to a source is off by at most its largest document, or half of that if it has one source.
-    Sources that overlap too much to all be served get as much as possible in total.
+    with that ``source``, its ``source_size`` and ``target``, and the ``copies`` taken for it. Documents are taken
+    whole, so what a pattern supplies to a source is off by at most its largest document, or half of that if it has one
+    source. Sources that overlap too much to all be served get as much as possible in total.
 
     Null is a source like any other. A document with a null array, or a size that is null or 0, is not taken. Rows with
     the same ``doc_id`` (or none), size and sources hold one ticket, and are taken or left together. Results do not

@@ -87,7 +87,7 @@ def calibrate(
     tallies = materialize(_tally(counted, labels, stratum, rules), "cutoff-tallies")
     bound = partial(binomial_upper_bound, error=(1 - confidence) / max(tallies.count(), 1))
     certified = (
-        tallies.where((F.col("good_rejected") < F.col("bad_rejected")) & (F.col("good_rejected") < risk * F.col("good")))
+        tallies.where(F.col("good_rejected") < F.least("bad_rejected", risk * F.col("good")))
         .groupBy("stratum", "rule", "good", "good_rejected", "bad_rejected")
         .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cutoff) AS cutoff"))
         .withColumn("bound", F.pandas_udf(lambda k, n: k.combine(n, bound), "double")("good_rejected", "good"))

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, embedding_dedup, language_id, line_dedup, mixing, quality, secret_scan, sharding, simhash
+from tallyhouse.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from tallyhouse.llm.tables import corpus_codec, read_corpus_table
 from tallyhouse.llm.texts import word_count
 from tallyhouse.sources.parquet import on_all_cores

@@ -74,8 +74,9 @@ class _Network:
             if open_sources := [source for source in reached if self.wanted[source]]:
                 return paths[open_sources[0]]
             for source in reached:
-                movable = [other for other in self.suppliers[source] if self.flow[other][source] and other not in queued]
-                queued.update(movable)
-                queue.extend((other, paths[source]) for other in movable)
+                for other in self.suppliers[source]:
+                    if self.flow[other][source] and other not in queued:
+                        queued.add(other)
+                        queue.append((other, paths[source]))
         self.dead_ends.update(paths)
         return []

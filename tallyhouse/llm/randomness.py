@@ -46,8 +46,8 @@ def infer_encoding(token: str) -> Encoding:
 
 def p_values(token: str, encoding: Encoding) -> tuple[float, float, float]:
     """How likely a random token is to look as orderly: in its frequencies, its runs and its serial correlation."""
-    alphabet = "".join(encoding.classes)
-    values = np.frombuffer(token.encode().translate(bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))), "u1")
+    alphabet = "".join(encoding.classes).encode()
+    values = np.frombuffer(token.encode().translate(bytes.maketrans(alphabet, bytes(range(len(alphabet))))), np.uint8)
     classes = np.repeat(np.arange(len(encoding.classes)), [len(members) for members in encoding.classes])[values]
     return _uniformity(token, encoding), _runs(classes), _serial_correlation(values)
 

@@ -17,6 +17,8 @@ from tallyhouse.llm.carrying import carrying
 from tallyhouse.operators.serial import with_serial_ids
 from tallyhouse.sources.workspace import materialize
 
+_LEVEL = "array<array<struct<path: string, weight: double, number: int>>>"
+
 
 @dataclass(frozen=True)
 class Node:
@@ -55,7 +57,7 @@ def shard_of(key: Column, tree: Sequence[Node]) -> Column:
 
     reached = F.lit(0)
     for level in _levels(tree):
-        children = F.from_json(F.lit(json.dumps(level)), "array<array<struct<path: string, weight: double, number: int>>>")
+        children = F.from_json(F.lit(json.dumps(level)), _LEVEL)
         reached = F.array_max(F.transform(F.get(children, reached), draw))["number"]
     return reached
 

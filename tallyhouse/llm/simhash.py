@@ -43,7 +43,7 @@ def with_components(fingerprinted: DataFrame, max_distance: int = 2, crowded_abo
 
     Exactly one row of each component is kept, one with that smallest id, even among repeated rows. Null ids come last,
     so only a component without any id has a null one. A null fingerprint counts as 0. ``crowded_above`` is the number
-    of fingerprints beyond which a key is crowded; it changes no result. Other columns are stored once and carried along.
+    of fingerprints beyond which a key is crowded; it changes no result. Other columns are carried along.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {_LARGEST_DISTANCE}")
