@@ -1,5 +1,6 @@
 """Grouping sources by the shape of their case curve, whatever their size."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ from tallyhouse.functions.times import week_start
 from tallyhouse.plans.daily.series import current_figures
 from tallyhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+_MOST_STEPS = 1000
+
 
 def curve_shapes(daily: DataFrame) -> DataFrame:
     """Per source with positive counts: its ``cases``, ``peak_week`` and each week's share as ``shape``.
@@ -46,10 +51,13 @@ def curve_clusters(daily: DataFrame, clusters: int = 4, starts: int = 3) -> Data
         return shapes.selectExpr("* EXCEPT (shape)", "0 AS cluster_id", "0D AS distance")
 
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    settings = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+    settings = [KMeans(k=clusters, seed=seed, maxIter=_MOST_STEPS, predictionCol="cluster_id") for seed in range(starts)]
     fit = inheritable_thread_target(daily.sparkSession)(lambda k_means: k_means.fit(vectors))
     with ThreadPoolExecutor(starts) as pool:
-        labelled = min(pool.map(fit, settings), key=lambda model: model.summary.trainingCost).transform(vectors)
+        tightest = min(pool.map(fit, settings), key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= _MOST_STEPS:
+        log.warning("the curve clusters have not converged after %d steps", _MOST_STEPS)
+    labelled = tightest.transform(vectors)
 
     # The model's centres stem from the step before its last assignment, so the few means are taken afresh.
     mean_shape = vector_to_array(Summarizer.mean(F.col("features")))

@@ -17,7 +17,6 @@ from tallyhouse.sources.workspace import materialize
 WEEK = 7
 FEATURES = ("growth", "growth_by_day", "earlier_growth", "late_drift", "skew", "weekday_effect")
 _WEEKS_OF_WEEKDAY_EFFECT = 8
-_LEAST_EXAMPLES = 50
 
 # Backlogs reported at once lie far off the level; beyond this many log units they teach nothing more.
 _OUTLIER = 1.0
@@ -82,10 +81,8 @@ def _examples(current: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The predicted change as an expression of the features; no change if there is too little to learn from."""
-    count, spread, mean = examples.selectExpr("count(*)", "max(change) - min(change)", "avg(change)").first()
-    if count < _LEAST_EXAMPLES:
-        return F.lit(0.0)
+    """The predicted change as an expression of the features; no change if there is no example at all."""
+    spread, mean = examples.selectExpr("max(change) - min(change)", "coalesce(avg(change), 0D)").first()
     if not spread:
         return F.lit(mean)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)

@@ -5,6 +5,7 @@ agreement on each of five fields. How often strangers reach each level is counte
 often one person's rows do, and how many such pairs exist, is learned by expectation-maximisation.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Mapping
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup_join
-from tallyhouse.plans.identity.clusters import identifiers, links_to_first
-from tallyhouse.plans.identity.similar_names import distinct_names, with_near_names
+from tallyhouse.plans.identity.candidates import candidate_links
+from tallyhouse.plans.identity.clusters import identifiers
 from tallyhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # For each field, its levels of agreement and a first guess at their shares among one person's rows.
 FIRST_GUESS = {
     "first_name": {"same": 0.7, "close": 0.27, "different": 0.03},
@@ -27,7 +30,7 @@ FIRST_GUESS = {
     "unit": {"same": 0.3, "close": 0.2, "different": 0.5},
 }
 _GUESS_WEIGHT = 5.0
-_STEPS = 50
+_TOLERANCE, _MOST_STEPS = 1e-9, 10_000
 
 Pattern = tuple[str | None, ...]
 
@@ -54,13 +57,26 @@ class MatchModel:
 
 
 def match_candidates(master: DataFrame) -> DataFrame:
-    """Pairs of codes worth a look, with their ``match_probability`` and their agreement field by field."""
+    """Pairs of codes worth a look, with their ``match_probability`` and their agreement field by field.
+
+    Every row is listed with its likeliest partner, the smallest code in a tie, and with the first holder of each key
+    that it shares. Even the commonest name so adds only a pair or two per bearer.
+    """
     people = materialize(profiles(master), "profiles")
-    pairs = materialize(agreement(candidate_pairs(people)), "candidate-pairs")
+    pairs = materialize(agreement(candidate_pairs(people), "leads"), "candidate-pairs")
+    probability = learn(people, pairs).probability().alias("match_probability")
+    scored = pairs.select(F.struct("officer_code", "other_code", probability, *FIRST_GUESS).alias("pair"), "leads")
+    both_ends = "stack(2, pair.officer_code, pair.other_code, pair.other_code, pair.officer_code) AS (code, partner)"
+    likeliest = F.expr("min_by(pair, (-pair.match_probability, partner)) AS pair")
+    best = scored.selectExpr("pair", both_ends).groupBy("code").agg(likeliest)
+    return best.select("pair.*").union(scored.where("leads").select("pair.*")).distinct()
+
+
+def learn(people: DataFrame, pairs: DataFrame) -> MatchModel:
+    """The model for these profiles, from the :func:`agreement` of their candidate pairs."""
     headcount = people.count()
     strangers = agreement(_arbitrary_pairs(people, headcount))
-    model = fit(_pattern_counts(pairs), _pattern_counts(strangers), math.comb(headcount, 2))
-    return pairs.select("officer_code", "other_code", model.probability().alias("match_probability"), *FIRST_GUESS)
+    return fit(_pattern_counts(pairs), _pattern_counts(strangers), math.comb(headcount, 2))
 
 
 def profiles(master: DataFrame) -> DataFrame:
@@ -74,34 +90,15 @@ def profiles(master: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
-    """Profiles ``a`` and ``b`` that share an identifier or a full name, or whose Latin names nearly agree.
-
-    Everyone who shares a key is paired with that key's first holder, so even the commonest name adds only one
-    pair per bearer.
-    """
-    full_names = {
-        f"name_{first}_{last}": F.expr(f"first_name_{first} || ' ' || last_name_{last}")
-        for first in ("en", "th")
-        for last in ("en", "th")
-    }
-    keys = {
-        **{name: F.col(name) for name in ("idcard", "login_account")},
-        **full_names,
-        "name_in_unit": F.expr("first_name_th || ' ' || last_name_th || ' ' || department_code"),
-    }
-    latin = people.select("officer_code", full_names["name_en_en"].alias("name")).where("name IS NOT NULL")
-    near = (
-        with_near_names(distinct_names(latin))
-        .where("near_code IS NOT NULL")
-        .selectExpr("greatest(first_code, near_code)", "least(first_code, near_code)")
-    )
-    links = materialize(links_to_first(people, keys).union(near).distinct(), "candidate-links")
-    own = links.join(people.selectExpr("officer_code", "struct(*) AS a"), "officer_code")
-    others = people.selectExpr("officer_code AS first_code", "struct(*) AS b")
-    return lookup_join(own, others, ["first_code"], spread_by="officer_code").select("a", "b")
+    """The profiles ``a`` and ``b`` of every candidate pair, and whether ``b`` ``leads`` a key that they share."""
+    links = materialize(candidate_links(people), "candidate-links")
+    for code, side, partner in (("officer_code", "a", "other_code"), ("other_code", "b", "officer_code")):
+        profile = people.selectExpr(f"officer_code AS {code}", f"struct(*) AS {side}")
+        links = lookup_join(links, profile, [code], spread_by=partner)
+    return links.select("a", "b", "leads")
 
 
-def agreement(pairs: DataFrame) -> DataFrame:
+def agreement(pairs: DataFrame, *carried: str) -> DataFrame:
     """The codes of ``a`` and ``b``, and each field's level of agreement; null where it cannot be compared.
 
     A name in one script is largely a transcription of the other, so both scripts make one field.
@@ -120,6 +117,7 @@ def agreement(pairs: DataFrame) -> DataFrame:
         _level("idcard", same="a.idcard = b.idcard", close="levenshtein(a.idcard, b.idcard, 2) >= 0"),
         _level("login_account", same="a.login_account = b.login_account", close="false"),
         _level("unit", same="a.department_code = b.department_code", close="a.faculty_code = b.faculty_code"),
+        *carried,
     )
 
 
@@ -128,7 +126,7 @@ def fit(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], all
     by_chance = _level_shares(strangers, weight_of_guess=1.0)
     matches = {pattern: count / 2 for pattern, count in candidates.items()}
     in_matches = FIRST_GUESS
-    for _ in range(_STEPS):
+    for _ in range(_MOST_STEPS):
         expected = sum(matches.values())
         model = MatchModel(
             prior=math.log((expected + 0.5) / (all_pairs - expected + 0.5)),
@@ -137,8 +135,13 @@ def fit(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], all
                 for name, shares in in_matches.items()
             },
         )
+        before = matches
         matches = {pattern: count * model.probability_of(pattern) for pattern, count in candidates.items()}
+        if all(abs(matches[pattern] - before[pattern]) <= _TOLERANCE * count for pattern, count in candidates.items()):
+            break
         in_matches = _level_shares(matches, _GUESS_WEIGHT)
+    else:
+        log.warning("the match model has not converged after %d steps", _MOST_STEPS)
     return model
 
 

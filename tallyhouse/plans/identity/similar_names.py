@@ -6,8 +6,11 @@ meets the other undeleted. Counts and best matches are then sums and minima with
 whose size depends on the alphabet and not on the number of people.
 """
 
+import secrets
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from tallyhouse.operators.lookup import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
-# Texts of this length or more are filed under their SHA-256 in hexadecimal, which no shorter text equals.
-_DIGEST_LENGTH = 64
+# Texts of this length or more are filed under a rolling hash in hexadecimal, which no shorter text equals.
+_DIGEST_LENGTH, _MODULUS = 64, 2**255 - 19
 
 
 def latin_name() -> Column:
@@ -69,7 +72,7 @@ def with_near_names(names: DataFrame) -> DataFrame:
         longer, whole = (aggregate(F.when(side, value)).over(meeting) for side in (starts_run, is_whole))
         return F.when(is_whole, longer).when(starts_run, whole)
 
-    met = _filed(names).withColumns(
+    met = filed(names).withColumns(
         {
             "company": F.count("*").over(meeting),
             "near_bearers": F.zeroifnull(of_other_length(F.sum, F.col("bearers"))),
@@ -91,20 +94,41 @@ def with_near_names(names: DataFrame) -> DataFrame:
     )
 
 
-def _filed(names: DataFrame) -> DataFrame:
-    """Each name once per ``text`` that it is filed under, with the ``deleted`` position, or 0 for the whole name."""
-    shortened = "IF(deleted = 0, name, concat(substr(name, 1, deleted - 1), substr(name, deleted + 1)))"
+def filed(names: DataFrame) -> DataFrame:
+    """Each name once per ``text`` that it is filed under, with the ``deleted`` position, or 0 for the whole name.
+
+    Deleting any letter of a run of equal letters leaves the same text, which counts only where it ``starts_run``.
+    """
+    base = secrets.randbelow(_MODULUS)
+
+    @F.arrow_udf("array<struct<text: string, starts_run: boolean>>")
+    def of_long_names(batch: pa.Array) -> pa.Array:
+        entries = [name and _long_name_entries(name, base) for name in batch.to_pylist()]
+        return pa.array(entries, pa.list_(pa.struct({"text": pa.string(), "starts_run": pa.bool_()})))
+
+    of_short_names = """transform(sequence(0, length(name)), at -> struct(
+        IF(at = 0, name, concat(substr(name, 1, at - 1), substr(name, at + 1))) AS text,
+        at = 1 OR (at > 1 AND substr(name, at, 1) <> substr(name, at - 1, 1)) AS starts_run))"""
+    long_name = F.when(F.length("name") >= _DIGEST_LENGTH, F.col("name"))
+    # Only the first entry carries the name, which would otherwise be copied once per character.
+    named = "transform(entries, (e, at) -> struct(e.text, e.starts_run, IF(at = 0, name, NULL) AS name))"
     return (
-        names.selectExpr("*", "explode(sequence(0, length(name))) AS deleted")
-        .selectExpr("*", f"{shortened} AS text")
-        .selectExpr(
-            f"IF(length(text) < {_DIGEST_LENGTH}, text, sha2(text, 256)) AS text",
-            "deleted",
-            # Deleting any letter of a run of equal letters leaves the same text, which must count once.
-            "deleted = 1 OR (deleted > 1 AND substr(name, deleted, 1) <> substr(name, deleted - 1, 1)) AS starts_run",
-            "first_code",
-            "bearers",
-            "IF(deleted = 0, name, NULL) AS name",
-            "IF(deleted = 0, second_code, NULL) AS second_code",
-        )
+        names.withColumn("entries", F.coalesce(of_long_names(long_name), F.expr(of_short_names)))
+        .selectExpr("first_code", "bearers", "second_code", f"posexplode({named}) AS (deleted, entry)")
+        .selectExpr("entry.*", "deleted", "first_code", "bearers", "IF(deleted = 0, second_code, NULL) AS second_code")
     )
+
+
+def _long_name_entries(name: str, base: int) -> list[tuple[str, bool]]:
+    """In time linear in the name: each text's hash follows from that of the text before, which differs in one letter.
+
+    With a random base, two different texts of n characters get one hash with a probability below n / 2 ** 254.
+    """
+    points = [ord(character) + 1 for character in name]
+    powers = list(accumulate(points[1:], lambda power, _: power * base % _MODULUS, initial=1))
+    whole, without_first = (sum(map(int.__mul__, rest, powers)) for rest in (points, points[1:]))
+    changes = ((points[at] - points[at + 1]) * powers[at] for at in range(len(name) - 1))
+    texts = [f"{value % _MODULUS:064x}" for value in (whole, *accumulate(changes, initial=without_first))]
+    if len(name) == _DIGEST_LENGTH:
+        texts[1:] = (name[:at] + name[at + 1 :] for at in range(len(name)))
+    return list(zip(texts, [False, True, *map(str.__ne__, name, name[1:])], strict=True))

@@ -1,5 +1,7 @@
 """Who tends to vanish from the next snapshot: a logistic regression on post, flag and funding."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.personnel.history import appearances, is_there_next
 from tallyhouse.plans.personnel.runs import Calendar
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = ("officer_type", "active_flag", "project_code")
 FEATURES = (
     *(f"officer_type <=> {kind}" for kind in range(1, 7)),
     "active_flag <=> 'N'",
     "project_code IS NOT NULL",
 )
-_MOST_STEPS = 200
+_TOLERANCE, _MOST_STEPS = 1e-10, 10_000
 
 
 def leaver_risk(people: DataFrame, runs: Calendar, penalty: float = 0.00005) -> DataFrame:
@@ -63,6 +67,8 @@ def fit_logistic(features: np.ndarray, trials: np.ndarray, events: np.ndarray, p
         step = np.linalg.solve(hessian, gradient)
         # The loss is nearly quadratic, and so falls, as long as no log odds move by more than 1.
         weights -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-10:
+        if np.abs(step).max() < _TOLERANCE:
             break
+    else:
+        log.warning("the leaver model has not converged after %d steps", _MOST_STEPS)
     return weights

@@ -5,6 +5,7 @@ import random
 import string
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,10 +16,13 @@ from tallyhouse.plans.daily.duckdb_sql import DAILY_STATS_CURRENT
 from tallyhouse.plans.daily.forecast import forecast_last_week
 from tallyhouse.plans.daily.queries import case_curve_clusters, case_forecast
 from tallyhouse.plans.daily.trends import smoothed_cases
+from tallyhouse.plans.identity import match_model
 from tallyhouse.plans.identity.match_model import match_candidates
+from tallyhouse.plans.identity.similar_names import similar_names
 from tallyhouse.plans.personnel.queries import personnel_leaver_risk
 from tallyhouse.schemas import DAILY_STATS, PERSONNEL_MASTER
 from tallyhouse.sources.data_folder import read_table
+from tallyhouse.sources.workspace import materialize
 from tests.comparing import assert_same, run_sql, tuples
 from tests.made_up import extract, frame, person, report, write_data_folder
 
@@ -94,6 +98,12 @@ def test_a_flat_series_is_forecast_flat(spark, days):
     assert [row.forecast for row in forecast_last_week(daily).collect()] == pytest.approx([5] * 7)
 
 
+def test_a_lone_growing_series_gets_a_rising_forecast(spark):
+    daily = frame(spark, DAILY_STATS, [report(n, 1, n, new_case=round(10 * 1.1**n)) for n in range(35)])
+    forecasts = [forecast for _, _, forecast, _ in tuples(forecast_last_week(daily))]
+    assert all(before < after for before, after in pairwise([10 * 1.1**26, *forecasts]))
+
+
 def test_clusters_are_tight_and_distances_exact(spark, data_dir):
     cases = {key: count for key, count in current_cases(data_dir).items() if count and count > 0}
     sources = sorted({source for source, _ in cases})
@@ -168,3 +178,47 @@ def test_a_crowd_of_namesakes_adds_one_pair_each(spark):
     pairs = match_candidates(frame(spark, PERSONNEL_MASTER, crowd)).collect()
     assert len(pairs) == 299
     assert all(0 <= pair.match_probability <= 1 for pair in pairs)
+
+
+@pytest.mark.parametrize("namesakes", [1, 200])
+def test_two_namesakes_of_others_are_compared_with_each_other(spark, namesakes):
+    draw = random.Random(6)
+    staff, _ = staff_with_rehires(draw)
+    name = {"first_name_en": "An", "last_name_en": "Lee"}
+    staff += [name | {"officer_code": f"C{n}", "idcard": str(draw.randrange(10**12, 10**13))} for n in range(namesakes)]
+    staff += [name | {"officer_code": f"D{digit}", "idcard": f"123456{digit}890123"} for digit in (7, 8)]
+    pairs = match_candidates(frame(spark, PERSONNEL_MASTER, staff)).where("officer_code = 'D8'")
+    assert max(pairs.collect(), key=lambda pair: pair.match_probability).other_code == "D7"
+
+
+def test_each_rows_best_score_is_that_of_comparing_all_who_share_a_key(spark, sample_dir, monkeypatch):
+    master, models = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "personnel_master"), []
+    fit = match_model.fit
+    monkeypatch.setattr(match_model, "fit", lambda *counts: models.append(fit(*counts)) or models[0])
+
+    def best_scores(pairs):
+        ends = pairs.selectExpr("explode(array(officer_code, other_code)) AS code", "match_probability")
+        return dict(tuples(ends.groupBy("code").max()))
+
+    found = best_scores(match_candidates(master))
+    names = ", ".join(f"first_name_{first} || ' ' || last_name_{last}" for first in ("en", "th") for last in ("en", "th"))
+    people = materialize(match_model.profiles(master), "profiles")
+    keyed = people.selectExpr("struct(*) AS a", f"posexplode(array(idcard, login_account, {names}))")
+    sharing = keyed.join(keyed.withColumnRenamed("a", "b"), ["pos", "col"]).where("a.officer_code > b.officer_code")
+    expected = best_scores(match_model.agreement(sharing).withColumn("match_probability", models[0].probability()))
+    assert len(expected) > 500
+    assert [code for code, score in expected.items() if found[code] < score] == []
+
+
+def test_a_model_that_does_not_converge_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(match_model, "_MOST_STEPS", 1)
+    match_model.fit({("same",) * 5: 10}, {("different",) * 5: 100}, 1000)
+    assert "not converged" in caplog.text
+
+
+def test_very_long_names_one_typo_apart_are_found(spark):
+    name = "".join(random.Random(8).choices("abc", k=40_000))
+    last_names = {"A": name, "B": name[:20_000] + name[20_001:], "C": name[:-1] + "x", "D": "xx" + name[2:]}
+    staff = [{"officer_code": code, "first_name_en": "An", "last_name_en": last} for code, last in last_names.items()]
+    found = similar_names(frame(spark, PERSONNEL_MASTER, staff))
+    assert tuples(found) == [("A", 0, 2, "B"), ("B", 0, 1, "A"), ("C", 0, 1, "A")]
