@@ -21,11 +21,24 @@ def is_number(text: Column) -> Column:
     return _is_wholly(text, _NUMBER)
 
 
+def abridged(number: Column, digits: int) -> Column:
+    """A JSON number of any length or exponent as a short one, cut towards zero after so many significant ``digits``.
+
+    Both round to the same integer, if that has fewer digits.
+    """
+    whole, fraction, exponent = (F.regexp_extract(number, r"(\d+)\.?(\d*)[eE]?(.*)", part) for part in (1, 2, 3))
+    significant = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
+    magnitude = F.length(significant) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    # Beyond these bounds a number rounds to 0 or fits no integer type.
+    bounded = F.least(F.greatest(magnitude, F.lit(-1)), F.lit(25)).cast("int")
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.format_string("%s0.%s0e%d", sign, F.substring(significant, 1, digits), bounded)
+
+
 def to_integer(text: Column, data_type: str = "int") -> Column:
     """A JSON number as the nearest integer, halves away from zero; null if it does not fit ``data_type``."""
     plain = text.try_cast(data_type)
-    # Read as JSON, an exponent of any size costs no time; a cast from text to decimal would expand it.
-    nearest = F.try_parse_json(text).try_cast("decimal(20,0)").try_cast(data_type)
+    nearest = abridged(text, 25).try_cast("decimal(20,0)").try_cast(data_type)
     return F.when(plain.cast("string") == text, plain).when(is_number(text), nearest)
 
 

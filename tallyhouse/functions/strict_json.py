@@ -1,9 +1,21 @@
 """RFC 8259 JSON on top of Spark's variant type."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import let
+from tallyhouse.functions.coercion import abridged, is_number
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# Tokens that add up to any text. A broken string takes all the rest with it.
+_TOKEN = rf'{_STRING}|"(?s:.*)|[-0-9][-+.0-9eE]*|[\[\]{{}}]|[^-0-9"\[\]{{}}]+'
+
+# What Spark's parser can take: digits that survive a double, characters of a key, levels, and bytes for certain.
+_EXACT_DIGITS, _LONGEST_KEY, _DEEPEST, _SAFE_BYTES = 15, 50_000, 1000, 16 << 20
+_LEVELS_KEPT = 100
 
 # The JSON type behind each Spark type that a parsed value can have.
 _JSON_TYPES = {
@@ -29,12 +41,32 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse_strict(text: Column) -> Column:
     """A document for :func:`value_of` and :func:`element_of`, or null unless the text is one JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as
-    ``[text, hash of text]``: the hash arrives in second place only if nothing followed the value.
+    Spark's parser rounds long numbers, and refuses very long tokens and very deep nesting. The rare text with any of
+    these is abridged first, in ways that change neither its validity nor any integer, date or time in it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair))
+
+    def attempt(document: Column, number: Column) -> Column:
+        is_inexact = text.rlike(f"[0-9.]{{{_EXACT_DIGITS + 1}}}")
+        as_sent = F.when(~is_inexact, text)
+        within_limits = F.when(is_inexact | (F.octet_length(text) > _DEEPEST), _within_limits(text))
+        return F.coalesce(document, let(F.when(number == 1, as_sent).otherwise(within_limits), _parse_sealed))
+
+    return F.aggregate(F.lit([1, 2]), F.lit(None).cast("variant"), attempt)
+
+
+def may_be_too_large(text: Column) -> Column:
+    """Whether a text that gave no document is JSON all the same: a parsed value has to fit in 128 MiB."""
+    return (F.octet_length(text) > _SAFE_BYTES) & _is_well_formed(text, levels=2**31 - 1)
+
+
+def element_texts(array: Column) -> Column:
+    """The elements of a valid JSON array exactly as they are written. This runs in Python, so keep it to few rows."""
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([_split_array(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return split(array)
 
 
 def value_of(document: Column, data_type: str) -> Column:
@@ -52,3 +84,64 @@ def json_type(value: Column) -> Column:
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
     names = ", ".join(f"'{spark_name}', '{json_name}'" for spark_name, json_name in _JSON_TYPES.items())
     return F.try_element_at(F.expr(f"map({names})"), spark_type)
+
+
+def _parse_sealed(text: Column) -> Column:
+    """Spark's parser stops after the first value and ignores the rest.
+
+    The text is therefore parsed as ``[text, hash of text]``: the hash arrives second only if nothing followed.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair))
+
+
+def _is_well_formed(text: Column, levels: int) -> Column:
+    """Whether Spark's streaming reader, which builds no value, can skip over the text within so many levels."""
+    options = {"maxNestingDepth": str(levels), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}'))
+    return F.from_json(wrapped, "reached boolean", options)["reached"].isNotNull()
+
+
+def _within_limits(text: Column) -> Column:
+    def joined(tokens: Column) -> Column:
+        whole = F.array_join(tokens, "")
+        is_too_deep = ~_is_well_formed(whole, _DEEPEST) & _is_well_formed(whole, levels=2**31 - 1)
+        return F.when(is_too_deep, _upper_levels(tokens)).otherwise(whole)
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _shortened), joined)
+
+
+def _shortened(token: Column) -> Column:
+    """A long number as one that rounds alike, and a very long string as such a number or else as its digest."""
+
+    def stand_in(inside: Column) -> Column:
+        short = F.when(is_number(inside), abridged(inside, _EXACT_DIGITS))
+        is_long_string = (F.octet_length(inside) > _LONGEST_KEY) & token.rlike(rf"\A{_STRING}\z")
+        quoted = F.format_string('"%s"', F.coalesce(short, F.sha2(inside, 256)))
+        return F.when(is_long_string, quoted).when(inside == token, short)
+
+    inside = F.regexp_replace(token, r'\A"|"\z', "")
+    return F.coalesce(F.when(F.octet_length(token) > _EXACT_DIGITS, let(inside, stand_in)), token)
+
+
+def _upper_levels(tokens: Column) -> Column:
+    """The text without the contents of deeply nested arrays and objects."""
+
+    def step(state: Column, token: Column) -> Column:
+        around = state["depth"] - token.isin("]", "}").cast("int")
+        kept = F.when(around <= _LEVELS_KEPT, F.concat(state["text"], token)).otherwise(state["text"])
+        return F.struct((around + token.isin("[", "{").cast("int")).alias("depth"), kept.alias("text"))
+
+    return F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+
+
+def _split_array(text: str) -> list[str]:
+    elements, depth, start = [], 0, 0
+    for token in re.finditer(rf"{_STRING}|[][{{}},]", text):
+        depth += token[0] in ("[", "{")
+        if depth == 1 and token[0] in ("[", ",", "]"):
+            elements.append(text[start : token.start()].strip(" \t\r\n"))
+            start = token.end()
+        depth -= token[0] in ("]", "}")
+    return [element for element in elements if element]

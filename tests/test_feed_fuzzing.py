@@ -63,3 +63,19 @@ def test_damaged_bodies(spark):
     assert 0.2 < sum(shape == "array" for _, shape, _ in found) / len(bodies) < 0.8
     for body, (_, shape, records) in zip(bodies, found, strict=True):
         assert (shape, records) == read_body(body), body
+
+
+def test_bodies_beyond_the_limits_of_sparks_parser(spark):
+    def deep(levels: int, inside: str = "") -> str:
+        return "[" * levels + inside + "]" * levels
+
+    extras = [deep(997), deep(998), deep(1001), deep(1001, '{"a": "]"}'), "9" * 1001, f'{{"{"k" * 50_001}": 1}}']
+    extras += [deep(1001, "1,"), deep(1001, "NaN"), deep(1001)[:-1], "0" + "9" * 1001, f'"{"k" * 50_001}\t"']
+    numbers = ["0.49999999999999999999e0", "2147483647.4999999999e0", "-2147483648.5000000000000e0", "1" + "0" * 30]
+    numbers += ["0." + "4" + "9" * 1500, "25" + "0" * 60_000 + "e-60001", "-0.00000000000000000015e19", "0e" + "0" * 20]
+    bodies = [array(record(extra=extra), record(new_case="7")) for extra in extras]
+    bodies += [array(record(new_case=text)) for number in numbers for text in (number, f'"{number}"')]
+    bodies += [f'{bodies[2]}, "a": 1', f"{bodies[4]} x", deep(1001)]
+    parsed = with_records(frame(spark, FEED_PAYLOADS, [payload(*item) for item in enumerate(bodies)]))
+    found = tuples(parsed.select("payload_id", "shape", "records"))
+    assert found == [(number, *read_body(body)) for number, body in enumerate(bodies)]
