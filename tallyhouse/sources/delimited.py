@@ -1,17 +1,20 @@
 """Delimited UTF-8 text without a header, in which a field's position names its column.
 
-Quoting follows RFC 4180. An empty field is null and ``""`` is empty text; nothing is trimmed.
+Quoting follows RFC 4180. A record ends in LF or CRLF, and line breaks inside quotes are kept as they are. An empty
+field is null and ``""`` is empty text; nothing is trimmed.
 """
 
-import uuid
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.columns import ColumnMismatch
+from tallyhouse.functions.binding import let
+from tallyhouse.operators.columns import ColumnMismatch, by_position, with_costly_column
+from tallyhouse.operators.lookup import lookup_join
 from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.workspace import materialize
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -24,6 +27,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_MISFIT = "a record does not fit the columns"
 
 
 def write_delimited(rows: DataFrame, path: str, delimiter: str = ",") -> None:
@@ -32,23 +36,74 @@ def write_delimited(rows: DataFrame, path: str, delimiter: str = ",") -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:
-    """Read files as ``schema``. A value may hold line breaks, so each file is read by one task."""
-    # By default Spark reads "" as null too. With a null marker that no value equals, only empty fields are.
-    options = {"nullValue": uuid.uuid4().hex, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **options, sep=delimiter).csv(path)
+    """Read files as ``schema``, a large one in many tasks.
+
+    Spark's own reader would give each file to one task, and cannot tell a CR that ends a record from one in a value.
+    """
+    separator = rf"\Q{delimiter}\E"
+    field = rf'\G("(?:[^"]++|"")*+"|[^"]*?){separator}'
+
+    def checked(fields: Column) -> Column:
+        is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, delimiter) == F.col("record"))
+        return F.when(is_whole, F.transform(fields, _unquoted)).otherwise(F.raise_error(_MISFIT))
+
+    def typed(at: int) -> Column:
+        text = F.col("texts")[at]
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(schema[at].dataType), F.raise_error(_MISFIT)))
+
+    fields = F.regexp_extract_all(F.concat("record", F.lit(delimiter)), F.lit(field), 1)
+    split = with_costly_column(_records(spark, path), "texts", let(fields, checked))
+    return by_position(split.select(*map(typed, range(len(schema)))), schema)
 
 
 def load_delimited(files_path: str, table: VersionedTable, delimiter: str = ",") -> DataFrame:
     """Create the table if absent, empty it and load the files by position; return it as written.
 
-    Emptying and loading are one step. A line with too many or too few fields, or a field of the wrong type,
-    raises :class:`ColumnMismatch` and leaves the table as it was.
+    Emptying and loading are one step. A record with too many or too few fields, a stray quote or a field of the wrong
+    type raises :class:`ColumnMismatch` and leaves the table as it was.
     """
     table.create_if_absent()
     try:
         table.replace(read_delimited(table.spark, files_path, table.schema, delimiter))
     except (Py4JJavaError, PySparkException) as error:
-        if "MALFORMED_RECORD_IN_PARSING" not in str(error):
+        if _MISFIT not in str(error):
             raise
         raise ColumnMismatch(f"{files_path} does not hold the table's {len(table.schema)} columns") from error
     return table.read()
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each ``record``, without its ending.
+
+    A record of several lines runs from one line with an odd number of quotes to the next. Those lines are counted per
+    split, so each split knows where it starts, and no window is larger than a split.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
+        "value AS line",
+    )
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
+    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("split")) - F.col("odd")
+    carried = materialize(splits.select("file", "split", earlier.alias("odd_in_earlier_splits")), "splits")
+
+    in_split = Window.partitionBy("file", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lookup_join(lines, carried, ["file", "split"], spread_by="place").withColumn(
+        "odd_before", F.col("odd_in_earlier_splits") + F.zeroifnull(F.sum("odd").over(in_split))
+    )
+    stands_alone = F.expr("odd = 0 AND odd_before % 2 = 0")
+    joined_up = (
+        counted.where(~stands_alone)
+        .groupBy("file", F.expr("odd_before DIV 2"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n') AS line"))
+    )
+    ended = counted.where(stands_alone).select("line").union(joined_up.select("line"))
+    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    return ended.selectExpr(record).where("record <> ''")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)

@@ -36,10 +36,32 @@ def test_loading_twice_gives_the_same_rows(spark, odd_dir, tmp_path):
         assert_same(load_extract_files(spark, str(tmp_path / "files"), str(tmp_path / "table")), people)
 
 
-@pytest.mark.parametrize("line", ["2,b", "2,b,c,d", "two,b,c"])
+@pytest.mark.parametrize("line", ["2,b", "2,b,c,d", "two,b,c", '2,"open,c', '2,b,"c"d'])
 def test_a_line_that_does_not_fit_refuses_the_load(spark, table, tmp_path, line):
     table.append(frame(spark, SCHEMA, [(0, "old", "row")]))
     (tmp_path / "file.csv").write_text(f"1,a,b\n{line}\n")
     with pytest.raises(ColumnMismatch):
         load_delimited(str(tmp_path / "file.csv"), table)
     assert tuples(table.read()) == [(0, "old", "row")]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_both_line_endings_give_the_same_rows(table, tmp_path, ending):
+    records = ["1,a,x", "2,b,", '3,"two\r\nlines","ends in\r"', "", '4,"\n\n",""', "5, padded ,\uffff "]
+    (tmp_path / "file.csv").write_bytes((ending.join(records) + ending).encode())
+    assert tuples(load_delimited(str(tmp_path / "file.csv"), table)) == [
+        (1, "a", "x"),
+        (2, "b", None),
+        (3, "two\r\nlines", "ends in\r"),
+        (4, "\n\n", ""),
+        (5, " padded ", "\uffff "),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_file_is_read_in_many_splits_even_through_quoted_line_breaks(spark, table, tmp_path, configure):
+    rows = frame(spark, SCHEMA, [(number, 'a "line",\n' * (number % 40), "x") for number in range(100)])
+    write_delimited(rows.coalesce(1), str(tmp_path / "file"))
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    assert spark.read.text(str(tmp_path / "file")).rdd.getNumPartitions() > 50
+    assert_same(load_delimited(str(tmp_path / "file"), table), rows)
