@@ -5,27 +5,34 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException, HTTPResponse
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from tallyhouse.schemas import INT, TEXT, TIMESTAMP, schema_of
 
-_ADDRESSES_PER_CHUNK = 128
+_RESPONSE = schema_of(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, raw_body=BinaryType(), error=TEXT)
+_BATCH_ROWS, _BATCH_BYTES = 1000, 16 << 20
+_FAILURES = (OSError, ValueError, HTTPException)
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How to fetch.
 
+    ``timeout_seconds`` is the longest silence of a connection. A body of any size and duration is read, unless
+    ``max_body_bytes`` or ``max_body_seconds`` is set.
+
     Addresses are data, so only the listed ``schemes`` are opened: ``file:`` would let a table read the
     executors' disks. ``tasks_per_host`` spares a host with many addresses from the whole cluster's connections.
     ``build_opener`` is the place for proxies and authentication.
@@ -36,18 +43,20 @@ class FetchPolicy:
     first_pause_seconds: float = 1.0
     connections_per_task: int = 16
     tasks_per_host: int | None = None
-    max_body_bytes: int = 128 * 1024 * 1024
+    max_body_bytes: int | None = None
+    max_body_seconds: float | None = None
     schemes: tuple[str, ...] = ("http", "https")
     build_opener: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener
 
 
 def fetch(addresses: DataFrame, key: str, policy: FetchPolicy | None = None) -> DataFrame:
-    """GET every ``url``, giving ``key``, ``fetched_at``, ``http_status``, ``body`` and ``error``.
+    """GET every ``url``, giving ``key``, ``fetched_at``, ``http_status``, ``body``, ``raw_body`` and ``error``.
 
-    An error status keeps its body. Where no whole response arrived, status and body are null and ``error``
-    says why; one address never fails the job. Every action on the result fetches again.
+    The status is null only if nothing answered, and an error status keeps its body. A body that broke off, or is not
+    text in its charset, is null: ``raw_body`` then has the bytes that arrived, and ``error`` says why. One address
+    never fails the job. Every action on the result fetches again.
     """
-    schema = schema_of(addresses.select(key).schema, fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT)
+    schema = StructType([*addresses.select(key).schema, *_RESPONSE])
     policy, share = policy or FetchPolicy(), [F.col(key)]
     if policy.tasks_per_host:
         share = [F.try_parse_url("url", F.lit("HOST")), F.pmod(F.hash(key), F.lit(policy.tasks_per_host))]
@@ -60,61 +69,87 @@ def fetch(addresses: DataFrame, key: str, policy: FetchPolicy | None = None) ->
 def _fetch_batches(
     key: str, schema: pa.Schema, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for response in _responses(key, policy, (address for batch in batches for address in batch.to_pylist())):
+        held.append(response)
+        size += len(response.get("body") or response.get("raw_body") or "")
+        if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _responses(key: str, policy: FetchPolicy, addresses: Iterator[dict]) -> Iterator[dict]:
+    """Responses as they arrive. A request starts only when an earlier one has been handed on, which bounds memory."""
     opener = policy.build_opener()
 
     def answer(address: dict) -> dict:
         return {key: address[key], **_get_with_retries(opener, address["url"], policy)}
 
     with ThreadPoolExecutor(policy.connections_per_task) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ADDRESSES_PER_CHUNK):
-                chunk = batch.slice(start, _ADDRESSES_PER_CHUNK).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(pool.map(answer, chunk)), schema)
+        running = {pool.submit(answer, address) for address in islice(addresses, policy.connections_per_task)}
+        while running:
+            done, running = wait(running, return_when=FIRST_COMPLETED)
+            yield from (future.result() for future in done)
+            running |= {pool.submit(answer, address) for address in islice(addresses, len(done))}
 
 
 def _get_with_retries(opener: urllib.request.OpenerDirector, url: str, policy: FetchPolicy) -> dict:
+    """The last answer, or the last failure if there never was one."""
+    kept = {}
     for attempt in range(policy.retries + 1):
         if attempt:
             time.sleep(policy.first_pause_seconds * 2 ** (attempt - 1))
-        status = body = error = None
-        try:
-            status, body = _get(opener, url, policy)
-        except (OSError, ValueError, HTTPException) as failure:
-            error = f"{type(failure).__name__}: {failure}"
-        if status and status < HTTPStatus.INTERNAL_SERVER_ERROR and status != HTTPStatus.TOO_MANY_REQUESTS:
+        response, is_whole = _get(opener, url, policy)
+        status = response.get("http_status")
+        if status or "http_status" not in kept:
+            kept = response | {"fetched_at": datetime.now(UTC)}
+        if is_whole and status < HTTPStatus.INTERNAL_SERVER_ERROR and status != HTTPStatus.TOO_MANY_REQUESTS:
             break
-    return {"fetched_at": datetime.now(UTC), "http_status": status, "body": body, "error": error}
+    return kept
 
 
-def _get(opener: urllib.request.OpenerDirector, url: str, policy: FetchPolicy) -> tuple[int, str]:
-    if urllib.parse.urlsplit(url).scheme not in policy.schemes:
-        raise ValueError(f"the scheme is not one of {', '.join(policy.schemes)}")
+def _get(opener: urllib.request.OpenerDirector, url: str, policy: FetchPolicy) -> tuple[dict, bool]:
+    """The columns of one response, and whether all of it arrived."""
     try:
+        if urllib.parse.urlsplit(url).scheme not in policy.schemes:
+            raise ValueError(f"the scheme is not one of {', '.join(policy.schemes)}")
         response = opener.open(url, timeout=policy.timeout_seconds)
     except urllib.error.HTTPError as error_response:
         response = error_response
-    with response:
-        content = _read_body(response, policy)
-        return response.status or HTTPStatus.OK.value, _decode(content, response.headers.get_content_charset())
+    except _FAILURES as failure:
+        return {"error": _described(failure)}, False
+
+    status, content, is_whole = response.status or HTTPStatus.OK.value, bytearray(), False
+    try:
+        with response:
+            _read_into(content, response, policy)
+        is_whole = True
+        return {"http_status": status, "body": _decode(content, response.headers.get_content_charset())}, is_whole
+    except _FAILURES as failure:
+        return {"http_status": status, "raw_body": content, "error": _described(failure)}, is_whole
 
 
-def _read_body(response: HTTPResponse, policy: FetchPolicy) -> bytearray:
-    """The whole body or an error. An endless or trickling one must not hold up the task."""
-    content, deadline = bytearray(), time.monotonic() + policy.timeout_seconds
+def _read_into(content: bytearray, response: HTTPResponse, policy: FetchPolicy) -> None:
+    began = time.monotonic()
     while block := response.read1(1 << 16):
         content += block
-        if len(content) > policy.max_body_bytes:
+        if policy.max_body_bytes is not None and len(content) > policy.max_body_bytes:
             raise ValueError(f"the body exceeds {policy.max_body_bytes} bytes")
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"the body exceeds {policy.timeout_seconds} seconds")
+        if policy.max_body_seconds is not None and time.monotonic() - began > policy.max_body_seconds:
+            raise TimeoutError(f"the body exceeds {policy.max_body_seconds} seconds")
     announced = response.headers.get("Content-Length", "")
     if announced.isdigit() and len(content) < int(announced):
         raise ValueError(f"the body broke off after {len(content)} of {announced} bytes")
-    return content
 
 
 def _decode(content: bytearray, charset: str | None) -> str:
     try:
-        return content.decode(charset or "utf-8", errors="replace")
+        return content.decode(charset or "utf-8")
     except LookupError:
-        return content.decode("utf-8", errors="replace")
+        return content.decode("utf-8")
+
+
+def _described(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {failure}"
