@@ -22,8 +22,7 @@ from tallyhouse.schemas import FEED_SOURCES, TABLES
 from tallyhouse.session import build_session
 from tallyhouse.sources.http import FetchPolicy
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.parquet import read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.streaming import daily as daily_streams
 from tallyhouse.streaming import feeds as feed_streams
 from tallyhouse.streaming import personnel as personnel_streams
@@ -73,10 +72,12 @@ def poll(
     timeout_seconds: float = FetchPolicy.timeout_seconds,
     retries: int = FetchPolicy.retries,
     source_tz: str = "UTC",
+    max_body_bytes: int | None = None,
+    max_body_seconds: float | None = None,
 ) -> None:
     """Fetch every listed source, land the responses and append the records of the valid ones."""
-    sources = read_parquet(spark, FEED_SOURCES, sources_path)
-    policy = FetchPolicy(timeout_seconds, retries)
+    sources = read_rows(spark, FEED_SOURCES, sources_path)
+    policy = FetchPolicy(timeout_seconds, retries, max_body_bytes=max_body_bytes, max_body_seconds=max_body_seconds)
     polling.poll_and_load(sources, landing_path, daily_path, rejected_path, policy, source_tz)
 
 
@@ -89,6 +90,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "sync-direct": sync.sync_direct,
     "sync-quarantine": sync.sync_with_quarantine,
     "sync-database": database_sync.sync_database,
+    "sync-live": database_sync.sync_live,
     "rebuild-master": backfill.rebuild_master,
     "upsert-stage": backfill.upsert_stage,
     "upsert-backlog": backfill.upsert_backlog,
@@ -135,17 +137,23 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    kind, *alternatives = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
         return {"action": "store_true"}
     reading = {
         date: {"type": date.fromisoformat, "metavar": "ISO_DATE"},
         datetime: {"type": _instant, "metavar": "ISO_TIME"},
         Database: {"type": Database.from_file, "metavar": "CONNECTION_FILE"},
+        extract.ColumnNames: {"type": _column_names, "metavar": "OURS=THEIRS,..."},
         Inbox: {"nargs": 2, "metavar": ("LANDING_PATH", "CHECKPOINT_PATH")},
     }.get(kind, {"type": kind})
-    is_required = parameter.default is parameter.empty
-    return reading | ({"required": True} if is_required else {"default": parameter.default})
+    if parameter.default is parameter.empty:
+        return reading | {"required": type(None) not in alternatives}
+    return reading | {"default": parameter.default}
+
+
+def _column_names(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
 
 
 def _instant(text: str) -> datetime:

@@ -30,7 +30,7 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
 
 def field_violations(payloads: DataFrame) -> DataFrame:
     """Every required field that is missing, null, out of range or malformed, by payload and position."""
-    invalid = examined_elements(payloads).where("pos IS NOT NULL AND record IS NULL")
+    invalid = examined_elements(payloads).where("record IS NULL")
     return invalid.select("payload_id", "pos", F.inline(faults(F.col("refused"))))
 
 

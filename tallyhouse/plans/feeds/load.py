@@ -1,23 +1,25 @@
 """The jobs that load feed payloads into the daily table.
 
-``payload_path`` holds raw responses as Parquet, such as a landing folder; every other path names a versioned
+``payload_path`` holds raw responses in any layout, such as a landing folder; every other path names a versioned
 table. A load is a single atomic write, so no payload is ever half loaded. Timestamps that carry no offset are
 read in ``source_tz``.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.strict_json import element_texts
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
-from tallyhouse.operators.serial import places_as_ids, with_places
+from tallyhouse.operators.serial import places_as_ids, with_places, with_serial_ids
 from tallyhouse.plans.daily.table import append_numbered, highest_id, open_daily
 from tallyhouse.plans.feeds import records
 from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows
 from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, INT, TEXT, TIMESTAMP, schema_of, without
-from tallyhouse.sources.parquet import in_key_ranges, on_all_cores, read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.parquet import cores_of, leaves_cores_idle, on_all_cores
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,7 @@ QUARANTINED_RECORDS = schema_of(REJECTED_PAYLOADS, pos=INT, text=TEXT)
 LATEST_FIGURES = schema_of(without(DAILY_STATS, "id"), origin=TEXT)
 _REPORT = ["source_id", "txn_date", "updated_dt"]
 _ORIGIN = ["payload_id", "pos"]
+_SPLITS_PER_CORE = 2
 
 
 def load_feed(
@@ -43,7 +46,7 @@ def load_feed(
     With ``first_only`` just the first record of a payload is examined and loaded. Loading a payload again
     appends it again, unless both runs give the same ``label``.
     """
-    daily, payloads = open_daily(spark, daily_path), read_parquet(spark, FEED_PAYLOADS, payload_path)
+    daily, payloads = open_daily(spark, daily_path).pinned(), read_rows(spark, FEED_PAYLOADS, payload_path)
     if not daily.has(label):
         append_payloads(daily, payloads, rejected_path, first_only, source_tz, label)
     return daily.read()
@@ -56,8 +59,8 @@ def load_new_reports(
 
     A report is a source, a day and a publication time, so a second run appends nothing.
     """
-    daily = open_daily(spark, daily_path)
-    accepted = _store_and_report(_examined(read_payloads(spark, payload_path), source_tz), rejected_path)
+    daily, payloads = open_daily(spark, daily_path).pinned(), read_payloads(spark, payload_path)
+    accepted = _store_and_report(_examined(payloads, source_tz), rejected_path, _attempt_label(daily, payloads))
     offered = earliest_per_key(accepted, _REPORT, _ORIGIN)
     # Feeds mostly repeat recent days. As a literal, this bound lets the scan skip the older history.
     oldest_day = accepted.selectExpr("min(txn_date)").first()[0]
@@ -68,31 +71,44 @@ def load_new_reports(
 
 
 def load_with_quarantine(
-    spark: SparkSession, payload_path: str, daily_path: str, quarantine_path: str, source_tz: str = "UTC"
+    spark: SparkSession,
+    payload_path: str,
+    daily_path: str,
+    quarantine_path: str,
+    source_tz: str = "UTC",
+    label: str | None = None,
 ) -> DataFrame:
-    """Append the valid records of every payload; set aside only bad records and unreadable bodies.
+    """Append the valid records of every payload; set aside only bad records and unreadable bodies, as they were sent.
 
-    Returns the ``outcome`` of every element. An unreadable body counts as one element at ``pos`` -1.
+    Returns the ``outcome`` of every element. An unreadable body counts as one element at ``pos`` -1. Loading a payload
+    again appends it again, unless both runs give the same ``label``.
     """
-    examined = records.examined_elements(read_payloads(spark, payload_path), source_tz).selectExpr(
+    daily, payloads = open_daily(spark, daily_path).pinned(), read_payloads(spark, payload_path)
+    examined = records.with_reasons(payloads, source_tz).selectExpr(
         *PAYLOAD_COLUMNS,
-        "coalesce(pos, -1) AS pos",
-        "IF(record IS NULL, 'quarantined', 'loaded') AS outcome",
-        "record",
-        "shape",
-        "coalesce(to_json(refused), unreadable_body) AS text",
+        "shape = 'array' AS is_array",
+        "coalesce(records, array(NULL)) AS records",
+        "coalesce(reasons, array(shape)) AS reasons",
+        "IF(shape <> 'array' OR exists(records, record -> record IS NULL), body, NULL) AS body",
     )
     examined = materialize(examined, "examined-records")
-
-    faults = F.transform(
-        records.faults(F.try_parse_json("text")), lambda f: F.concat_ws(": ", f["field_name"], f["problem"])
+    pos = F.expr("IF(is_array, pos, -1)")
+
+    texts = F.when(F.col("is_array"), element_texts(F.expr("IF(is_array, body, NULL)"))).otherwise(F.array("body"))
+    set_aside = (
+        examined.where("exists(reasons, reason -> reason IS NOT NULL)")
+        .withColumn("texts", texts)
+        .selectExpr("*", "posexplode(arrays_zip(reasons, texts)) AS (pos, element)")
+        .where("element.reasons IS NOT NULL")
+        .withColumns({"pos": pos, "reason": F.col("element.reasons"), "text": F.col("element.texts")})
     )
-    reason = F.when(F.col("pos") < 0, F.col("shape")).otherwise(F.array_join(faults, "; "))
-    set_aside = examined.where("outcome = 'quarantined'").withColumn("reason", reason)
-    VersionedTable(spark, quarantine_path, QUARANTINED_RECORDS).append(set_aside)
+    quarantine = VersionedTable(spark, quarantine_path, QUARANTINED_RECORDS)
+    quarantine.append(set_aside, label or _attempt_label(daily, payloads))
 
-    outcomes = as_daily_rows(examined, *_ORIGIN, "outcome")
-    append_numbered(open_daily(spark, daily_path), outcomes.where("outcome = 'loaded'"), _ORIGIN)
+    outcome = F.expr("IF(record IS NULL, 'quarantined', 'loaded')")
+    elements = examined.selectExpr("*", "posexplode(records) AS (pos, record)")
+    outcomes = as_daily_rows(elements.withColumns({"pos": pos, "outcome": outcome}), *_ORIGIN, "outcome")
+    append_numbered(daily, outcomes.where("outcome = 'loaded'"), _ORIGIN, label)
     return outcomes
 
 
@@ -109,13 +125,14 @@ def merge_latest(
     The latest publication wins, so revisions replace figures and stale reports do not. On a tie the feed
     beats what is stored. The first run starts from the daily table, and later ones from their own result.
     """
-    latest = VersionedTable(spark, latest_path, LATEST_FIGURES)
+    latest = VersionedTable(spark, latest_path, LATEST_FIGURES).pinned()
     if latest.is_loaded():
         stored = latest.read().selectExpr("*", "0L AS arrival")
     else:
         stored = open_daily(spark, daily_path).read().selectExpr("*", "'stored' AS origin")
         stored = stored.withColumnRenamed("id", "arrival")
-    accepted = _store_and_report(_examined(read_payloads(spark, payload_path), source_tz), rejected_path)
+    payloads = read_payloads(spark, payload_path)
+    accepted = _store_and_report(_examined(payloads, source_tz), rejected_path, _attempt_label(latest, payloads))
     offered = accepted.withColumnRenamed("payload_id", "arrival")
     candidates = stored.selectExpr("*", "false AS is_offered", "0 AS pos").unionByName(
         offered.selectExpr("*", "true AS is_offered", "'feed' AS origin")
@@ -127,7 +144,7 @@ def merge_latest(
 
 def read_payloads(spark: SparkSession, payload_path: str) -> DataFrame:
     """Raw responses, spread out for parsing, which costs so much more than a shuffle that uneven splits matter."""
-    return on_all_cores(read_parquet(spark, FEED_PAYLOADS, payload_path), "payload_id", splits_per_core=2)
+    return on_all_cores(read_rows(spark, FEED_PAYLOADS, payload_path), "payload_id", _SPLITS_PER_CORE)
 
 
 def append_payloads(
@@ -140,16 +157,29 @@ def append_payloads(
 ) -> DataFrame:
     """Append the records of the valid ones among scanned payloads, numbered by ``payload_id`` and position.
 
-    Returns the appended rows with their origin. Payloads are put in order before they are parsed, so that the whole
-    load is one shuffle and one parse.
+    Returns the appended rows with their origin. Bodies are parsed once, where they are scanned, and only the typed
+    records are put in order.
     """
-    examined = _examined(in_key_ranges(payloads, "payload_id"), source_tz, first_only)
-    accepted = _store_and_report(with_places(examined, [F.isnull("pos"), *_ORIGIN]), rejected_path, label)
-    numbered = places_as_ids(accepted, "id", after=highest_id(daily))
+    daily = daily.pinned()
+    report_label = label or _attempt_label(daily, payloads, first_only)
+    if leaves_cores_idle(payloads, _SPLITS_PER_CORE):
+        # So few payloads have to be spread out for parsing anyway, and that shuffle can put them in order too.
+        examined = _examined(payloads.repartitionByRange(cores_of(payloads), "payload_id"), source_tz, first_only)
+        accepted = _store_and_report(with_places(examined, [F.isnull("pos"), *_ORIGIN]), rejected_path, report_label)
+        numbered = places_as_ids(accepted, "id", after=highest_id(daily))
+    else:
+        accepted = _store_and_report(_examined(payloads, source_tz, first_only), rejected_path, report_label)
+        numbered = with_serial_ids(accepted, "id", _ORIGIN, after=highest_id(daily))
     daily.append(numbered, label)
     return numbered
 
 
+def _attempt_label(target: VersionedTable, payloads: DataFrame, first_only: bool = False) -> str:
+    """A label that is the same for a load and its retry, so that what it sets aside before it commits is listed once."""
+    attempt = target.path, len(target.versions()), sorted(payloads.inputFiles()), first_only
+    return f"attempt-{hashlib.sha256(repr(attempt).encode()).hexdigest()[:20]}"
+
+
 def _examined(payloads: DataFrame, source_tz: str, first_only: bool = False) -> DataFrame:
     """One row per record of an accepted payload, and one with a ``reason`` per rejected payload."""
     reason = f"""
@@ -164,7 +194,7 @@ def _examined(payloads: DataFrame, source_tz: str, first_only: bool = False) ->
     return as_daily_rows(rows, *_ORIGIN, "reason")
 
 
-def _store_and_report(examined: DataFrame, rejected_path: str, label: str | None = None) -> DataFrame:
+def _store_and_report(examined: DataFrame, rejected_path: str, label: str) -> DataFrame:
     """Run the parse once, list the rejected payloads in their table, and return the accepted records."""
     examined = materialize(examined, "examined-payloads")
     rejected = examined.where("reason IS NOT NULL").withColumnRenamed("data_updated_dt", "fetched_at")

@@ -1,17 +1,20 @@
 """From endpoint to table: fetching every source, keeping the raw responses and loading the valid ones."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.columns import by_name
+from tallyhouse.functions.times import is_one_of_days, utc_date
+from tallyhouse.operators.columns import by_name, no_rows, with_defaults
 from tallyhouse.operators.serial import with_serial_ids
 from tallyhouse.plans.daily.table import open_daily
 from tallyhouse.plans.feeds.load import REJECTED_PAYLOADS, append_payloads
-from tallyhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, schema_of
+from tallyhouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, schema_of, without
+from tallyhouse.sources import folders
 from tallyhouse.sources.http import FetchPolicy, fetch
-from tallyhouse.sources.parquet import read_if_present
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.sources.workspace import materialize
 
 LANDED_PAYLOADS = schema_of(
@@ -22,18 +25,26 @@ LANDED_PAYLOADS = schema_of(
     http_status=INT,
     body=TEXT,
     body_bytes=BIGINT,
+    raw_body=BinaryType(),
+    error=TEXT,
 )
+_BODY_BYTES = "CAST(coalesce(octet_length(body), octet_length(raw_body)) AS bigint)"
 
 
 def land(payloads: DataFrame, landing_path: str) -> None:
     """Add responses, unparsed, to a folder divided by UTC ``fetch_date``. Earlier files are not touched."""
-    described = payloads.withColumns({"fetch_date": utc_date("fetched_at"), "body_bytes": F.octet_length("body")})
+    if VersionedTable(payloads.sparkSession, landing_path, LANDED_PAYLOADS).is_versioned():
+        raise ValueError(f"{landing_path} is a versioned table and no landing folder")
+    complete = with_defaults(payloads, {"raw_body": F.lit(None).cast("binary"), "error": F.lit(None)})
+    described = complete.withColumns({"fetch_date": utc_date("fetched_at"), "body_bytes": F.expr(_BODY_BYTES)})
     by_name(described, LANDED_PAYLOADS).write.mode("append").partitionBy("fetch_date").parquet(landing_path)
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     """Everything landed so far. A filter on ``fetch_date`` reads only the folders of those days."""
-    return read_if_present(spark, LANDED_PAYLOADS, landing_path)
+    if not folders.matching(spark, landing_path):
+        return no_rows(spark, LANDED_PAYLOADS)
+    return read_rows(spark, LANDED_PAYLOADS, landing_path)
 
 
 def poll(sources: DataFrame, policy: FetchPolicy | None = None) -> DataFrame:
@@ -51,32 +62,58 @@ def poll_and_load(
 ) -> DataFrame:
     """Fetch every source once, land the responses and append the records of the valid ones.
 
-    Returns each source's ``outcome``: 'unreachable', 'rejected' or 'loaded'. If the job stops after landing, the
-    responses can still be loaded from the landing folder.
+    Returns each source's ``outcome``: 'unreachable' if nothing answered, else 'rejected' or 'loaded'. The responses of
+    a poll are stored under a label first. If the job stops after that, the next call finishes that poll instead of
+    fetching. Polls number their payloads on from each other, so nothing else may land in the folder between them.
     """
     spark = sources.sparkSession
-    last_landed = read_landing(spark, landing_path).selectExpr("coalesce(max(payload_id), 0)").first()[0]
-    payloads = with_serial_ids(poll(sources, policy), "payload_id", ["source_id"], after=last_landed)
-    land(payloads, landing_path)
-    appended = append_payloads(open_daily(spark, daily_path), payloads, rejected_path, source_tz=source_tz)
+    polls = VersionedTable(spark, f"{landing_path}/_polls", without(LANDED_PAYLOADS, "fetch_date", "body_bytes"))
+    polls = polls.pinned()
+    label = polls.labels()[-1] if polls.labels() else None
+    if label and not folders.is_file(spark, f"{polls.path}/_done/{label}"):
+        land(_not_landed(polls.read(), landing_path), landing_path)
+    else:
+        label = _store_poll(polls, poll(sources, policy), _last_payload_id(spark, label, landing_path))
+        land(polls.read(), landing_path)
 
-    loaded = appended.groupBy("payload_id").agg(
-        F.count("*").alias("rows_loaded"), F.max("txn_date").alias("newest_txn_date")
-    )
-    rejected = VersionedTable(spark, rejected_path, REJECTED_PAYLOADS).last_written().select("payload_id", "reason")
+    daily = open_daily(spark, daily_path).pinned()
+    if not daily.has(label):
+        append_payloads(daily, polls.read(), rejected_path, source_tz=source_tz, label=label)
+    folders.write_note(spark, f"{polls.path}/_done/{label}", "")
+    rejected = VersionedTable(spark, rejected_path, REJECTED_PAYLOADS)
+    return _outcomes(polls.read(), daily.written_as(label), rejected.written_as(label))
+
+
+def _store_poll(polls: VersionedTable, responses: DataFrame, last_id: int) -> str:
+    """The label holds the last id, so that the next poll need not scan all that has landed."""
+    label = f"poll-{last_id + responses.count()}-{uuid.uuid4().hex[:12]}"
+    polls.replace(with_serial_ids(responses, "payload_id", ["source_id"], after=last_id), label)
+    return label
+
+
+def _last_payload_id(spark: SparkSession, last_label: str | None, landing_path: str) -> int:
+    if last_label:
+        return int(last_label.split("-")[1])
+    return read_landing(spark, landing_path).selectExpr("greatest(max(payload_id), 0)").first()[0]
+
+
+def _not_landed(payloads: DataFrame, landing_path: str) -> DataFrame:
+    days = payloads.agg(F.collect_set(utc_date("fetched_at"))).first()[0]
+    landed = read_landing(payloads.sparkSession, landing_path).where(is_one_of_days("fetch_date", days))
+    return payloads.join(landed, "payload_id", "anti")
+
+
+def _outcomes(payloads: DataFrame, appended: DataFrame, rejected: DataFrame) -> DataFrame:
+    loaded = appended.groupBy("source_id").agg(F.count("*").alias("rows"), F.max("txn_date").alias("newest_txn_date"))
     outcome = """
-        CASE WHEN body_bytes IS NULL THEN 'unreachable'
+        CASE WHEN http_status IS NULL THEN 'unreachable'
              WHEN reason IS NOT NULL THEN 'rejected'
              ELSE 'loaded' END"""
     return (
-        payloads.selectExpr("payload_id", "source_id", "CAST(octet_length(body) AS bigint) AS body_bytes")
-        .join(loaded, "payload_id", "left")
-        .join(rejected, "payload_id", "left")
+        payloads.selectExpr("source_id", "http_status", f"{_BODY_BYTES} AS body_bytes")
+        .join(loaded, "source_id", "left")
+        .join(rejected.select("source_id", "reason"), "source_id", "left")
         .selectExpr(
-            "source_id",
-            f"{outcome} AS outcome",
-            "body_bytes",
-            "coalesce(rows_loaded, 0L) AS rows_loaded",
-            "newest_txn_date",
+            "source_id", f"{outcome} AS outcome", "body_bytes", "coalesce(rows, 0L) AS rows_loaded", "newest_txn_date"
         )
     )

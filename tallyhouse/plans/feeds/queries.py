@@ -50,7 +50,7 @@ def feed_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw response, as read back from a landing folder divided by fetch day."""
     landing = scratch_path(spark, "landing")
     polling.land(read_table(spark, data_dir, "feed_payloads"), landing)
-    return polling.read_landing(spark, landing)
+    return polling.read_landing(spark, landing).drop("raw_body", "error")
 
 
 def feed_payload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import let
 from tallyhouse.functions.coercion import is_number, to_date, to_instant, to_integer
-from tallyhouse.functions.strict_json import accept_repeated_keys, element_of, json_type, parse_strict, value_of
+from tallyhouse.functions.strict_json import (
+    accept_repeated_keys,
+    element_of,
+    json_type,
+    may_be_too_large,
+    parse_strict,
+    value_of,
+)
 from tallyhouse.operators.columns import with_costly_column
 from tallyhouse.schemas import COUNTERS
 
@@ -26,15 +33,16 @@ FIELDS = "map<string, string>"
 
 
 def with_document(payloads: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and its ``shape``: 'no_body', 'not_json', 'not_array' or 'array'."""
+    """Add the parsed ``document`` and its ``shape``: 'no_body', 'not_json', 'too_large', 'not_array' or 'array'."""
     accept_repeated_keys(payloads.sparkSession)
-    shape = r"""
-        CASE WHEN body IS NULL THEN 'no_body'
-             WHEN document IS NULL THEN 'not_json'
-             WHEN body RLIKE r'\A\s*\[' THEN 'array'
-             ELSE 'not_array' END"""
-    parsed = with_costly_column(payloads, "document", parse_strict(F.col("body")))
-    return parsed.selectExpr("*", f"{shape} AS shape")
+    body = F.col("body")
+    shape = (
+        F.when(body.isNull(), "no_body")
+        .when(F.isnull("document"), F.when(may_be_too_large(body), "too_large").otherwise("not_json"))
+        .when(body.rlike(r"\A\s*\["), "array")
+        .otherwise("not_array")
+    )
+    return with_costly_column(payloads, "document", parse_strict(body)).withColumn("shape", shape)
 
 
 def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str = "UTC") -> DataFrame:
@@ -49,24 +57,26 @@ def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str =
     return with_costly_column(with_document(payloads), "records", records)
 
 
-def examined_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
-    """One row per array element at ``pos``: its typed ``record``, or else the ``refused`` element itself.
+def with_reasons(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
+    """:func:`with_records` and ``reasons``: the :func:`faults` of each invalid element as text, null for the others."""
+
+    def reason(record: Column, pos: Column) -> Column:
+        found = let(element_of(F.col("document"), pos, "variant"), faults)
+        listed = F.transform(found, lambda fault: F.concat_ws(": ", fault["field_name"], fault["problem"]))
+        return F.when(record.isNull(), F.array_join(listed, "; "))
+
+    return with_records(payloads, source_tz=source_tz).withColumn("reasons", F.transform("records", reason))
 
-    A body that is no array gives one row in which all three are null, with its text as ``unreadable_body``.
-    """
+
+def examined_elements(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
+    """One row per array element at ``pos``: its typed ``record``, or else the ``refused`` element itself."""
     refused = F.transform(
         "records", lambda record, pos: F.when(record.isNull(), element_of(F.col("document"), pos, "variant"))
     )
     return (
         with_records(payloads, source_tz=source_tz)
-        .withColumns({"refused": refused, "unreadable_body": F.expr("IF(shape = 'array', NULL, body)")})
-        .selectExpr(
-            *PAYLOAD_COLUMNS,
-            "shape",
-            "unreadable_body",
-            "posexplode_outer(arrays_zip(records, refused)) AS (pos, examined)",
-        )
-        .where("pos IS NOT NULL OR shape <> 'array'")
+        .withColumn("refused", refused)
+        .selectExpr(*PAYLOAD_COLUMNS, "posexplode(arrays_zip(records, refused)) AS (pos, examined)")
         .selectExpr("* EXCEPT (examined)", "examined.records AS record", "examined.refused")
     )
 

@@ -6,8 +6,7 @@ Each may be a Parquet file, a folder of such files or a versioned table.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLES
-from tallyhouse.sources.parquet import read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.sources.workspace import scratch_path
 
 
@@ -18,8 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder with its fixed schema."""
-    table = VersionedTable(spark, table_path(data_dir, name), TABLES[name])
-    return table.read() if table.versions() else read_parquet(spark, table.schema, table.path)
+    return read_rows(spark, TABLES[name], table_path(data_dir, name))
 
 
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> str:

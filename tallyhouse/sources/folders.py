@@ -10,6 +10,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _create(file_system, location, text: str) -> None:
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -32,11 +40,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, and its folder. The file appears complete or not at all."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _create(file_system, draft, text)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -49,3 +53,21 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, path: str, name: str | None = None) -> bool:
+    """Claim a path for good, under a name that no rival uses. Of any number who try at once, exactly one succeeds.
+
+    A file can be renamed over another on some file systems, but a folder never replaces one that holds a file.
+    """
+    file_system, location = _locate(spark, path)
+    draft, name = location.suffix(f".{uuid.uuid4().hex}.draft"), name or uuid.uuid4().hex
+    _create(file_system, draft.suffix("/claimant"), name)
+    file_system.rename(draft, location)
+    return read_note(spark, f"{path}/claimant") == name
+
+
+def claimant(spark: SparkSession, path: str) -> str | None:
+    """The name under which a path was claimed, if it was."""
+    note = f"{path}/claimant"
+    return read_note(spark, note) if is_file(spark, note) else None

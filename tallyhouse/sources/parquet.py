@@ -1,37 +1,18 @@
-"""Reading plain Parquet with fixed schemas."""
+"""Keeping all cores busy on a scan of few splits."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from tallyhouse.operators.columns import by_name, no_rows
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources import folders
 
-
-def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-    """Scan files as ``schema``, in its column order even if some columns are partition folders."""
-    return by_name(spark.read.schema(schema).parquet(*paths), schema)
-
-
-def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Scan a folder that its first write may not have created yet."""
-    return read_parquet(spark, schema, path) if folders.matching(spark, path) else no_rows(spark, schema)
+def leaves_cores_idle(scan: DataFrame, splits_per_core: int = 1) -> bool:
+    """Whether a scan has too few splits for costly row work. A large input has enough."""
+    return scan.rdd.getNumPartitions() < splits_per_core * cores_of(scan)
 
 
 def on_all_cores(scan: DataFrame, key: str, splits_per_core: int = 1) -> DataFrame:
-    """Spread a scan by a unique key if it has too few splits to keep all cores busy, ahead of costly row work.
-
-    A large input has splits enough and is not shuffled.
-    """
-    splits, cores = _splits_and_cores(scan)
-    return scan.repartition(cores, key) if splits < splits_per_core * cores else scan
-
-
-def in_key_ranges(scan: DataFrame, key: str) -> DataFrame:
-    """Partition a scan by ranges of a key, ahead of costly row work: however small it is, every core gets one."""
-    splits, cores = _splits_and_cores(scan)
-    return scan.repartitionByRange(max(cores, min(splits, shuffle_partitions(scan.sparkSession))), key)
+    """Spread a scan by a unique key if it :func:`leaves_cores_idle`; otherwise it is not shuffled."""
+    return scan.repartition(cores_of(scan), key) if leaves_cores_idle(scan, splits_per_core) else scan
 
 
-def _splits_and_cores(scan: DataFrame) -> tuple[int, int]:
-    return scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+def cores_of(scan: DataFrame) -> int:
+    """The number of tasks that the scan's cluster runs at once."""
+    return scan.sparkSession.sparkContext.defaultParallelism

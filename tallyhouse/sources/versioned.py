@@ -6,13 +6,14 @@
     master/00000001-full-snapshot-2024-03-01/    replaces everything before it
     master/00000002-append/                      adds to what is before it
 
-A folder counts once Spark has put its ``_SUCCESS`` marker in it, so a write that stops halfway is never
-read. A table may have any number of readers, but one writer at a time.
+A folder counts once it has its ``_SUCCESS`` marker, so a write that stops halfway is never read. Before setting the
+marker, a writer claims to succeed the version that it started from. Of two overlapping writers only one can.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import by_name, no_rows
 from tallyhouse.sources import folders
-from tallyhouse.sources.parquet import read_parquet
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(rf"(\d{{8}})-(empty|adopted|full|append)(?:-({_LABEL.pattern}))?")
+_FOLDER_GLOB = "[0-9]*-{empty,adopted,full,append}*"
 _FINISHED = "_SUCCESS"
 _ADOPTED_FROM = "_ADOPTED_FROM"
 
 
+class OverlappingWrite(RuntimeError):
+    """Another job changed the table first. Nothing of this write is visible, and the job can be run again."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished write."""
@@ -37,6 +42,12 @@ class Version:
     label: str | None
 
 
+def read_rows(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Scan any input: a Parquet file, a folder of such files, or a versioned table. A mix of layouts is an error."""
+    table = VersionedTable(spark, path, schema)
+    return table.read() if table.is_versioned() else _scan(spark, schema, path)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A typed table stored under ``path``.
@@ -48,21 +59,42 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    _pinned_versions: list[Version] | None = field(default=None, repr=False, compare=False)
+
+    def pinned(self) -> Self:
+        """The table as it is now, for a job that computes what it writes from what it reads.
+
+        It sees only its own writes from here on, and these raise :class:`OverlappingWrite` if there was another.
+        """
+        if self._pinned_versions is not None:
+            return self
+        versions = self.versions()
+        # A writer that stopped between its claim and its marker has won all the same.
+        while successor := folders.claimant(self.spark, self._succession(versions)):
+            versions.append(self._finish(successor))
+        return replace(self, _pinned_versions=versions)
+
+    def is_versioned(self) -> bool:
+        """Whether the path holds version folders, rather than plain files or nothing. It may not hold both."""
+        return bool(self._matching(_FOLDER_GLOB)) and bool(self._numbers_taken())
 
     def create_if_absent(self, adopt: str | None = None) -> Self:
         """Create the table unless it exists: empty, or holding the Parquet data or table at ``adopt``.
 
         Adopted files are neither copied nor ever changed.
         """
-        if self.versions():
+        table = self.pinned()
+        if self._numbers_taken() and table.versions():
             return self
         if adopt is None:
-            self._write(no_rows(self.spark, self.schema), "empty")
+            table._write(no_rows(self.spark, self.schema), "empty")
         elif folders.matching(self.spark, adopt):
-            folder, other = self._next_folder("adopted"), VersionedTable(self.spark, adopt, self.schema)
-            paths = self._data_paths(other.current_versions()) or [folders.absolute(self.spark, adopt)]
-            folders.write_note(self.spark, f"{folder}/{_ADOPTED_FROM}", "\n".join(paths))
-            folders.write_note(self.spark, f"{folder}/{_FINISHED}", "")
+            name, other = self._next_name("adopted"), VersionedTable(self.spark, adopt, self.schema)
+            paths = [folders.absolute(self.spark, adopt)]
+            if other.is_versioned():
+                paths = self._data_paths(other.current_versions())
+            folders.write_note(self.spark, f"{self.path}/{name}/{_ADOPTED_FROM}", "\n".join(paths))
+            table._commit(name)
         else:
             raise FileNotFoundError(adopt)
         return self
@@ -73,39 +105,43 @@ class VersionedTable:
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that the given writes brought."""
-        if not versions:
+        if not (paths := self._data_paths(versions)):
             return no_rows(self.spark, self.schema)
         # The oldest data may be adopted and laid out in partition folders, so it needs a scan of its own.
-        oldest, *later = self._data_paths(versions)
-        rows = read_parquet(self.spark, self.schema, oldest)
-        return rows.union(read_parquet(self.spark, self.schema, *later)) if later else rows
+        oldest, *later = paths
+        rows = _scan(self.spark, self.schema, oldest)
+        return rows.union(_scan(self.spark, self.schema, *later)) if later else rows
 
     def last_written(self) -> DataFrame:
         """The rows that the newest write brought."""
         return self.rows_of(*self.versions()[-1:])
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, matching columns by name."""
-        if not self.has(label):
-            self._write(rows, "append", label)
+    def written_as(self, label: str) -> DataFrame:
+        """The rows that the load of this label brought."""
+        return self.rows_of(*[version for version in self.versions() if version.label == label][-1:])
 
-    def replace(self, rows: DataFrame, label: str | None = None, once: bool = True) -> None:
-        """Empty the table and load ``rows`` as one step. They may be computed from the table itself.
+    def append(self, rows: DataFrame, label: str | None = None, once: bool = True) -> None:
+        """Add rows, matching columns by name. Without ``once`` the write happens even if its label is known."""
+        self.pinned()._write(rows, "append", label, once)
 
-        Without ``once`` the write happens even if its label is known.
-        """
-        if not (once and self.has(label)):
-            self._write(rows, "full", label)
+    def replace(self, rows: DataFrame, label: str | None = None, once: bool = True) -> None:
+        """Like :meth:`append`, but empty the table in the same step. The rows may be computed from the table."""
+        self.pinned()._write(rows, "full", label, once)
 
     def truncate(self) -> None:
         """Empty the table, keeping its schema and forgetting its labels."""
-        if self.is_loaded():
-            self._write(no_rows(self.spark, self.schema), "empty")
+        if (table := self.pinned()).is_loaded():
+            table._write(no_rows(self.spark, self.schema), "empty")
 
     def is_loaded(self) -> bool:
         """Whether a load has finished since the table was created or truncated, even one without rows."""
         return any(version.kind != "empty" for version in self.current_versions())
 
+    def only_grew(self) -> bool:
+        """Whether no load was ever replaced or truncated."""
+        versions = self.versions()
+        return all(version.kind == "empty" for version in versions[: len(versions) - len(_current(versions))])
+
     def has(self, label: str | None) -> bool:
         """Whether the load of this label has been written."""
         return label is not None and label in self.labels()
@@ -116,17 +152,24 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
+        if self._pinned_versions is not None:
+            return list(self._pinned_versions)
         finished = [path.rpartition("/")[0] for path in self._matching(f"[0-9]*/{_FINISHED}")]
         return [Version(folder, name[2], name[3]) for folder in finished if (name := _parse(folder))]
 
     def current_versions(self) -> list[Version]:
         """The writes whose rows the table holds now. The data files of earlier ones can be discarded."""
-        return _from_last(self.versions(), {"empty", "adopted", "full"})
+        return _current(self.versions())
+
+    def locations_of_finished_writes(self) -> list[str]:
+        """The adopted paths and one pattern for all later writes, for a stream to read.
 
-    def locations_of_all_writes(self) -> list[str]:
-        """Paths and patterns that cover every row the table ever had or will get, for a stream to watch."""
-        adopted = self._data_paths([version for version in self.versions() if version.kind == "adopted"])
-        return [*adopted, f"{self.path}/[0-9]*"]
+        The pattern names each folder that is finished by now, so one that finishes later is offered to the next run.
+        """
+        versions = self.versions()
+        names = ",".join(_parse(version.folder)[0] for version in _current(versions))
+        adopted = self._data_paths([version for version in versions if version.kind == "adopted"])
+        return [*adopted, f"{self.path}/{{{names or 'none'}}}"]
 
     def _data_paths(self, versions: Sequence[Version]) -> list[str]:
         paths = []
@@ -137,28 +180,60 @@ class VersionedTable:
                 paths.append(version.folder)
         return paths
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None, once: bool = True) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        writer = by_name(rows, self.schema).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._next_folder(f"{kind}-{label}" if label else kind))
+        if once and self.has(label):
+            return
+        name = self._next_name(f"{kind}-{label}" if label else kind)
+        writer = by_name(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(f"{self.path}/{name}")
+        self._commit(name)
+
+    def _commit(self, name: str) -> None:
+        if not folders.claim(self.spark, self._succession(self._pinned_versions), name):
+            raise OverlappingWrite(f"{self.path} has changed since this job read it")
+        self._pinned_versions.append(self._finish(name))
+
+    def _finish(self, name: str) -> Version:
+        folder = folders.absolute(self.spark, f"{self.path}/{name}")
+        with suppress(FileExistsError):
+            folders.write_note(self.spark, f"{folder}/{_FINISHED}", "")
+        return Version(folder, *_parse(name).group(2, 3))
+
+    def _succession(self, versions: Sequence[Version]) -> str:
+        return f"{self.path}/_claims/after-{_parse(versions[-1].folder)[1] if versions else 'nothing'}"
 
-    def _next_folder(self, suffix: str) -> str:
+    def _next_name(self, suffix: str) -> str:
+        """A folder name whose number no other writer has, not even one that starts at the same moment."""
+        number = max(self._numbers_taken(), default=-1) + 1
+        while not folders.claim(self.spark, f"{self.path}/_claims/number-{number:08d}"):
+            number += 1
+        return f"{number:08d}-{suffix}"
+
+    def _numbers_taken(self) -> list[int]:
         entries = {entry: _parse(entry) for entry in self._matching("[!._]*")}
         if strays := [entry for entry, name in entries.items() if not name]:
             raise ValueError(f"{self.path} is no versioned table, as it holds {strays[0]}; adopt it into a new one")
-        taken = [int(name[1]) for name in entries.values()]
-        return f"{self.path}/{max(taken, default=-1) + 1:08d}-{suffix}"
+        return [int(name[1]) for name in entries.values()]
 
     def _matching(self, pattern: str) -> list[str]:
         return folders.matching(self.spark, f"{self.path}/{pattern}")
 
 
+def _scan(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Plain files as ``schema``, in its column order even if some columns are partition folders."""
+    return by_name(spark.read.schema(schema).parquet(*paths), schema)
+
+
 def _parse(folder: str) -> re.Match[str] | None:
     return _FOLDER.fullmatch(folder.rpartition("/")[2])
 
 
+def _current(versions: list[Version]) -> list[Version]:
+    return _from_last(versions, {"empty", "adopted", "full"})
+
+
 def _from_last(versions: list[Version], kinds: set[str]) -> list[Version]:
     start = max((at for at, version in enumerate(versions) if version.kind in kinds), default=0)
     return versions[start:]

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import is_one_of_days, more_hours_apart, utc_date
 from tallyhouse.plans.daily.series import PUBLICATION_ORDER, SOURCE_AND_DAY, current_rows, with_region
 from tallyhouse.schemas import BIGINT, DAILY_STATS, DATE, FEED_SOURCES, TEXT, TIMESTAMP, schema_of
-from tallyhouse.sources.parquet import read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.streaming.runner import Inbox, fold_log
 
 REGION_TOTALS = schema_of(region_code=TEXT, txn_date=DATE, sources=BIGINT, cases=BIGINT, deaths=BIGINT)
@@ -31,8 +30,8 @@ def region_totals(
     are added up again.
     """
     rows = _daily_rows(spark, inbox).select(*SOURCE_AND_DAY, *PUBLICATION_ORDER, "new_case", "new_death")
-    reports = VersionedTable(spark, reports_path, rows.schema)
-    totals = VersionedTable(spark, totals_path, REGION_TOTALS)
+    reports = VersionedTable(spark, reports_path, rows.schema).pinned()
+    totals = VersionedTable(spark, totals_path, REGION_TOTALS).pinned()
 
     def store(batch: DataFrame, label: str) -> None:
         reports.append(current_rows(batch).sortWithinPartitions("txn_date"), label)
@@ -40,7 +39,7 @@ def region_totals(
         is_touched = is_one_of_days("txn_date", days)
         current = current_rows(reports.read().where(is_touched))
         fresh = (
-            with_region(current, read_parquet(spark, FEED_SOURCES, sources_path))
+            with_region(current, read_rows(spark, FEED_SOURCES, sources_path))
             .groupBy("region_code", "txn_date")
             .agg(F.count("*").alias("sources"), F.sum("new_case").alias("cases"), F.sum("new_death").alias("deaths"))
         )
@@ -56,7 +55,7 @@ def source_silences(spark: SparkSession, inbox: Inbox, periods_path: str, alerts
 
     ``periods_path`` keeps the stretches between the silences, which is all that a late row can affect.
     """
-    periods = VersionedTable(spark, periods_path, ACTIVE_PERIODS)
+    periods = VersionedTable(spark, periods_path, ACTIVE_PERIODS).pinned()
     alerts = VersionedTable(spark, alerts_path, SILENCES)
 
     def store(batch: DataFrame, label: str) -> None:

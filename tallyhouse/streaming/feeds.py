@@ -11,8 +11,7 @@ from tallyhouse.operators.lookup import lookup_join
 from tallyhouse.plans.feeds.load import append_payloads
 from tallyhouse.plans.feeds.monitoring import is_success
 from tallyhouse.schemas import BIGINT, DAILY_STATS, FEED_PAYLOADS, FEED_SOURCES, INT, schema_of
-from tallyhouse.sources.parquet import read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.streaming.runner import Inbox, fold_log
 
 # The daily table with the origin of each streamed row. Batch jobs read and extend it without these columns.
@@ -65,7 +64,7 @@ def distinct_bodies(spark: SparkSession, inbox: Inbox, bodies_path: str) -> Data
 
 def fetch_health(spark: SparkSession, inbox: Inbox, sources_path: str, health_path: str) -> DataFrame:
     """Fetches, failures and bytes per region, over windows of 24 hours that start every 6 hours."""
-    regions = read_parquet(spark, FEED_SOURCES, sources_path).select("source_id", "region_code")
+    regions = read_rows(spark, FEED_SOURCES, sources_path).select("source_id", "region_code")
     fetches = inbox.stream(spark, FEED_PAYLOADS).selectExpr("* EXCEPT (body)", "octet_length(body) AS bytes")
     health = (
         lookup_join(fetches, regions, ["source_id"], spread_by="payload_id")

@@ -10,8 +10,8 @@ from pyspark.sql.types import BooleanType
 from tallyhouse.operators.constraints import breaks_any
 from tallyhouse.plans.personnel import staging
 from tallyhouse.schemas import ADVISOR_SOURCE, ATTRIBUTES, DATE, HR_SOURCE, TEXT, schema_of
-from tallyhouse.sources.parquet import on_all_cores, read_parquet
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.parquet import on_all_cores
+from tallyhouse.sources.versioned import VersionedTable, read_rows
 from tallyhouse.streaming.runner import Inbox
 
 CHECKED_ROWS = schema_of(HR_SOURCE, advisor_id=TEXT, fits=BooleanType())
@@ -26,7 +26,7 @@ def stage_rows(spark: SparkSession, inbox: Inbox, advisor_path: str, stage_path:
         # A join with the whole lookup would read the advisors of every date again for each batch.
         first_day, last_day = batch.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
         in_batch = F.col("snapshot_date").between(F.lit(first_day), F.lit(last_day))
-        advisors = read_parquet(spark, ADVISOR_SOURCE, advisor_path).where(in_batch)
+        advisors = read_rows(spark, ADVISOR_SOURCE, advisor_path).where(in_batch)
         enriched = staging.recode_campus(staging.with_every_advisor(on_all_cores(batch, "row_seq"), advisors))
         stage.append(enriched.withColumn("fits", ~breaks_any(staging.row_rules())), label)
 
@@ -40,7 +40,7 @@ def upsert_people(spark: SparkSession, inbox: Inbox, people_path: str) -> DataFr
     The table remembers the date and place of each winning row, so a late row never overwrites a newer one.
     It is rewritten for each batch, since a day's snapshot moves nearly everyone's ``last_seen``.
     """
-    people = VersionedTable(spark, people_path, LATEST_ROWS)
+    people = VersionedTable(spark, people_path, LATEST_ROWS).pinned()
 
     def store(batch: DataFrame, label: str) -> None:
         candidates = batch.selectExpr("*", "snapshot_date AS first_seen").unionByName(people.read())

@@ -30,15 +30,15 @@ class Inbox:
     def stream(self, spark: SparkSession, schema: StructType, repeats_are_harmless: bool = False) -> DataFrame:
         """The landed rows as a stream with a fixed schema.
 
-        If ``repeats_are_harmless`` to the job, the folder may also be a versioned table. A compaction or a retried
-        write of such a table delivers rows again.
+        The folder may also be a versioned table, of which only finished writes are read. A rewrite of such a table,
+        as by a compaction, delivers rows again, and is refused unless ``repeats_are_harmless`` to the job.
         """
         table = VersionedTable(spark, self.landing_path, schema)
-        if not table.versions():
+        if not table.is_versioned():
             return self._files(spark, schema, self.landing_path)
-        if not repeats_are_harmless:
-            raise ValueError(f"{self.landing_path} is a versioned table, but this stream needs each row only once")
-        streams = (self._files(spark, schema, path) for path in table.locations_of_all_writes())
+        if not (repeats_are_harmless or table.only_grew()):
+            raise ValueError(f"{self.landing_path} was rewritten, but this stream needs each row only once")
+        streams = (self._files(spark, schema, path) for path in table.locations_of_finished_writes())
         return reduce(lambda left, right: left.union(right), streams)
 
     def drain(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> None:
@@ -89,6 +89,7 @@ class Inbox:
 
 def fold_log(log: VersionedTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Replace a table of per-batch changes with their net effect, once reading it has become a burden."""
+    log = log.pinned()
     if len(log.current_versions()) > MOST_BATCHES_IN_A_LOG:
         log.replace(reduce(log.read()))
 

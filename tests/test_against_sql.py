@@ -2,11 +2,13 @@
 
 import pytest
 
-from tallyhouse.cli import QUERIES
+from tallyhouse.cli import QUERIES, adopt
 from tallyhouse.plans.daily import duckdb_sql as daily_sql
 from tallyhouse.plans.feeds import duckdb_sql as feeds_sql
 from tallyhouse.plans.identity import duckdb_sql as identity_sql
 from tallyhouse.plans.personnel import duckdb_sql as personnel_sql
+from tallyhouse.schemas import TABLES
+from tallyhouse.sources.data_folder import table_path
 from tallyhouse.streaming import duckdb_sql as streams_sql
 from tests.comparing import assert_same, run_sql
 
@@ -55,3 +57,19 @@ def test_empty_tables(spark, empty_dir, name):
         assert_same(result, run_sql(empty_dir, STATEMENTS[name]))
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def adopted_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("adopted"))
+    for name in TABLES:
+        adopt(spark, name, table_path(odd_dir, name), table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["feed_load_all", "feed_payload_verdicts", "personnel_sync_staged", *(n for n in QUERIES if n.startswith("stream"))],
+)
+def test_jobs_that_take_paths_read_versioned_tables_like_plain_ones(spark, odd_dir, adopted_dir, name):
+    assert_same(QUERIES[name](spark, adopted_dir), run_sql(odd_dir, STATEMENTS[name]))

@@ -7,9 +7,9 @@ import pytest
 from tallyhouse.operators.columns import ColumnMismatch
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.daily.table import append_with_defaults, compact, open_daily
-from tallyhouse.plans.feeds import load, polling
+from tallyhouse.plans.feeds import diagnostics, load, polling
 from tallyhouse.schemas import DAILY_STATS, FEED_PAYLOADS
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import OverlappingWrite, VersionedTable
 from tests.comparing import assert_same, tuples
 from tests.made_up import AWKWARD_TEXTS, array, at, day, frame, payload, record, report, write_file
 from tests.stopping import stop_while_writing
@@ -95,8 +95,63 @@ def test_quarantine_keeps_text_and_reason_and_loads_the_rest(spark, site):
         (8, 0, "txn_date: null; new_case: out_of_range"),
     ]
     texts = [text for *_, text in tuples(aside.select("payload_id", "pos", "text"))]
-    assert texts[:3] == [record(), "<html>", None]
-    assert texts[4] == "5" and '"new_case":3000000000' in texts[5]
+    assert texts == [record(), "<html>", None, record(without="new_case"), "5", BODIES[8][1:-1]]
+
+
+def test_quarantined_elements_are_as_they_were_sent_and_reasons_match_the_violations(spark, site, tmp_path):
+    elements = ['{"z": 1.50, "a": 1e2}', '{"a": 1,\n "a": [2, "],\\""]}', record(new_case="1e400"), "null", "[]"]
+    rows = [payload(1, f" [\n{' , '.join(elements)}\t] ")]
+    load.load_with_quarantine(spark, write_file(tmp_path / "odd", FEED_PAYLOADS, rows), *site.paths[1:])
+    aside = VersionedTable(spark, site.aside, load.QUARANTINED_RECORDS).read()
+    assert tuples(aside.select("pos", "text")) == list(enumerate(elements))
+    violations = diagnostics.field_violations(frame(spark, FEED_PAYLOADS, rows))
+    listed = violations.selectExpr("pos", "field_name || ': ' || problem")
+    assert tuples(aside.selectExpr("pos", "explode(split(reason, '; '))")) == tuples(listed)
+
+
+@pytest.mark.parametrize(("job", "set_aside", "loaded"), [(load.load_with_quarantine, 6, 6), (load.load_feed, 5, 5)])
+@pytest.mark.parametrize("label", [None, "monday"])
+def test_stops_at_each_write_set_nothing_aside_twice(spark, site, job, set_aside, loaded, label):
+    for path, finished in [(site.aside, False), (site.aside, True), (site.daily.path, label is not None)]:
+        with stop_while_writing(path, finished):
+            job(spark, *site.paths, label=label)
+    job(spark, *site.paths, label=label)
+    assert VersionedTable(spark, site.aside, load.REJECTED_PAYLOADS).read().count() == set_aside
+    assert [row_id for row_id, _ in new_cases(site.daily.read())] == list(range(41, 41 + loaded))
+
+
+def test_the_second_of_two_overlapping_loads_fails_and_hands_out_no_id(spark, site, monkeypatch):
+    def highest_id_and_another_load(daily):
+        monkeypatch.undo()
+        highest = load.highest_id(daily)
+        load.load_feed(spark, *site.paths)
+        return highest
+
+    monkeypatch.setattr(load, "highest_id", highest_id_and_another_load)
+    with pytest.raises(OverlappingWrite):
+        load.load_feed(spark, *site.paths)
+    assert [row_id for row_id, _ in new_cases(site.daily.read())] == list(range(41, 46))
+
+
+def test_payloads_in_enough_splits_are_parsed_where_they_are_scanned(spark, site, tmp_path, monkeypatch, capsys):
+    def explain_and_store(rows, name):
+        rows.explain()
+        return materialize(rows, name)
+
+    materialize = load.materialize
+    monkeypatch.setattr(load, "materialize", explain_and_store)
+    monkeypatch.setattr(load, "leaves_cores_idle", lambda *_: False)
+    for payload_id, body in BODIES.items():
+        write_file(tmp_path / "many" / f"{9 - payload_id}.parquet", FEED_PAYLOADS, [payload(payload_id, body)])
+    daily = load.load_feed(spark, str(tmp_path / "many"), *site.paths[1:])
+    assert new_cases(daily) == [(41, 1), (42, 1), (43, 12), (44, 3), (45, None)]
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
+def test_a_versioned_table_is_no_landing_folder(spark, site):
+    with pytest.raises(ValueError, match="no landing folder"):
+        polling.land(frame(spark, FEED_PAYLOADS, [payload(1, "[]")]), site.daily.path)
 
 
 def test_merging_again_changes_nothing_and_later_merges_build_on_it(spark, site, tmp_path):

@@ -6,15 +6,20 @@ import urllib.parse
 import urllib.request
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.daily.table import open_daily
+from tallyhouse.plans.feeds.load import REJECTED_PAYLOADS
 from tallyhouse.plans.feeds.polling import poll, poll_and_load, read_landing
 from tallyhouse.plans.feeds.queries import feed_http_fetch
+from tallyhouse.sources import http as fetching
 from tallyhouse.sources.http import FetchPolicy, fetch
+from tallyhouse.sources.versioned import read_rows
 from tests.comparing import tuples
 from tests.made_up import array, day, frame, record, write_data_folder
+from tests.stopping import stop_while_writing
 
 
 def answer(status: int, body: bytes, *headers: str) -> bytes:
@@ -24,6 +29,7 @@ def answer(status: int, body: bytes, *headers: str) -> bytes:
 ANSWERS = {
     "good": answer(200, array(record(), record(txn_date='"2024-03-02"')).encode()),
     "thai": answer(200, "ปิด\r\n".encode("tis-620"), "Content-Type: text/html; charset=tis-620"),
+    "unmarked": answer(200, "ปิด".encode("tis-620")),
     "gone": answer(404, b"not here"),
     "busy": answer(503, b""),
     "moved": answer(302, b"", "Location: http://gone/"),
@@ -67,7 +73,7 @@ def test_every_address_gets_a_row_whatever_happens(spark, network):
         (0, 200, "ปิด\r\n", None),
         (1, 404, "not here", None),
         (2, 404, "not here", None),
-        (3, None, None, "ValueError"),
+        (3, 200, None, "ValueError"),
         (4, None, None, "BadStatusLine"),
         (5, None, None, "URLError"),
     ]
@@ -79,11 +85,11 @@ def test_only_passing_failures_are_retried(spark, network):
     assert network.calls() == [*["busy"] * 3, "gone", "good", *["silent"] * 3]
 
 
-@pytest.mark.parametrize("limit", [{"max_body_bytes": 9}, {"timeout_seconds": 0}])
+@pytest.mark.parametrize("limit", [{"max_body_bytes": 9}, {"max_body_seconds": 0}])
 def test_a_body_beyond_a_limit_is_an_error_and_not_cut_short(spark, network, limit):
     policy = FetchPolicy(**limit, build_opener=network.build_opener)
     (response,) = poll(sources(spark, "good"), policy).collect()
-    assert response.body is None and "exceeds" in response.error
+    assert (response.http_status, response.body) == (200, None) and "exceeds" in response.error
 
 
 def test_a_host_can_be_kept_to_few_tasks(spark, network):
@@ -109,3 +115,36 @@ def test_polling_fetches_once_lands_everything_and_loads_what_is_valid(spark, ne
     landed = read_landing(spark, landing).select("payload_id", "http_status")
     assert tuples(landed) == list(enumerate([200, 404, None] * 2, 1))
     assert tuples(open_daily(spark, daily).read().select("id", "txn_date")) == list(enumerate([day(1), day(2)] * 2, 1))
+
+
+def test_an_answer_that_is_not_whole_text_lands_as_bytes_and_is_not_unreachable(spark, network, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "daily", "rejected")]
+    outcomes = poll_and_load(sources(spark, "unmarked", "cut"), *paths, FetchPolicy(build_opener=network.build_opener))
+    assert tuples(outcomes.select("source_id", "outcome", "body_bytes")) == [(0, "rejected", 3), (1, "rejected", 2)]
+    landed = read_landing(spark, paths[0]).selectExpr("source_id", "http_status", "raw_body", "split(error, ':')[0]")
+    assert tuples(landed) == [(0, 200, "ปิด".encode("tis-620"), "UnicodeDecodeError"), (1, 200, b"[{", "ValueError")]
+
+
+def test_bodies_have_no_default_limit_and_batches_are_cut_by_their_size(network, monkeypatch):
+    policy = FetchPolicy(build_opener=network.build_opener)
+    assert policy.max_body_bytes is policy.max_body_seconds is None
+    monkeypatch.setattr(fetching, "_BATCH_BYTES", 2 * len("not here"))
+    addresses = pa.record_batch({"id": range(5), "url": ["http://gone/"] * 5})
+    batches = fetching._fetch_batches("id", pa.schema({"body": pa.string()}), policy, iter([addresses]))
+    assert list(map(len, batches)) == [2, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("table", "finished"), [("landing/_polls", True), ("rejected", False), ("daily", False), ("daily", True)]
+)
+def test_a_stopped_poll_is_finished_without_fetching_again(spark, network, tmp_path, table, finished):
+    landing, daily, rejected = (str(tmp_path / name) for name in ("landing", "daily", "rejected"))
+    listed, policy = sources(spark, "good", "gone"), FetchPolicy(build_opener=network.build_opener)
+    with stop_while_writing(str(tmp_path / table), finished):
+        poll_and_load(listed, landing, daily, rejected, policy)
+    outcomes = poll_and_load(listed, landing, daily, rejected, policy).drop("body_bytes")
+    assert tuples(outcomes) == [(0, "loaded", 2, day(2)), (1, "rejected", 0, None)]
+    assert network.calls() == ["gone", "good"]
+    assert tuples(read_landing(spark, landing).select("payload_id")) == [(1,), (2,)]
+    assert tuples(open_daily(spark, daily).read().select("id")) == [(1,), (2,)]
+    assert read_rows(spark, REJECTED_PAYLOADS, rejected).count() == 1

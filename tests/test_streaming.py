@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, the batch boundaries and the stops."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +9,12 @@ import pytest
 from tallyhouse.plans.daily.table import compact, open_daily
 from tallyhouse.plans.feeds.load import load_feed
 from tallyhouse.plans.feeds.polling import land
-from tallyhouse.schemas import FEED_PAYLOADS
+from tallyhouse.schemas import DAILY_STATS, FEED_PAYLOADS
 from tallyhouse.sources.data_folder import table_path, working_copy
 from tallyhouse.streaming import daily, duckdb_sql, feeds, personnel, runner
 from tallyhouse.streaming.runner import Inbox
 from tests.comparing import assert_same, run_sql, tuples
-from tests.made_up import array, at, frame, payload, record, write_data_folder, write_file
+from tests.made_up import array, at, frame, payload, record, report, write_data_folder, write_file
 from tests.stopping import stop_while_writing
 
 # For each stream: its job, the table that lands, the tables at rest, and the number of tables that it keeps.
@@ -109,3 +110,18 @@ def test_a_daily_stream_follows_the_versioned_table_through_loads_and_compaction
     assert_same(silences(), run_sql(after_load, duckdb_sql.STREAM_SOURCE_SILENCES))
     with pytest.raises(ValueError, match="only once"):
         inbox.stream(spark, loaded.schema)
+
+
+def test_a_stream_ignores_an_unfinished_write_until_it_is_finished(spark, empty_dir, tmp_path):
+    table = open_daily(spark, str(tmp_path / "daily"))
+    inbox, sources = Inbox(table.path, str(tmp_path / "checkpoint")), table_path(empty_dir, "feed_sources")
+
+    def cases():
+        return daily.region_totals(spark, inbox, sources, f"{tmp_path}/reports", f"{tmp_path}/totals").first().cases
+
+    table.append(frame(spark, DAILY_STATS, [report(1, 1, 1, new_case=5)]))
+    with stop_while_writing(table.path):
+        table.append(frame(spark, DAILY_STATS, [report(2, 2, 1, new_case=1000)]))
+    assert cases() == 5
+    (max(Path(table.path).glob("0*")) / "_SUCCESS").touch()
+    assert cases() == 1005

@@ -1,13 +1,14 @@
 """Atomic, repeatable writes to Parquet tables, and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.schemas import DAILY_STATS, INT, TEXT, schema_of
-from tallyhouse.sources import workspace
+from tallyhouse.sources import folders, workspace
 from tallyhouse.sources.data_folder import read_table, table_path, working_copy
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import OverlappingWrite, VersionedTable, read_rows
 from tests.comparing import tuples
 from tests.made_up import frame, report
 from tests.stopping import stop_while_writing
@@ -102,6 +103,36 @@ def test_plain_parquet_is_not_mistaken_for_an_absent_table(table, rows):
         table.create_if_absent()
 
 
+def test_a_mix_of_layouts_is_an_error_for_readers_and_writers(spark, table, rows):
+    table.append(rows(1))
+    rows(2).drop("id").write.parquet(f"{table.path}/id=2")
+    for use in (lambda: read_rows(spark, SCHEMA, table.path), table.create_if_absent, lambda: table.append(rows(3))):
+        with pytest.raises(ValueError, match="id=2"):
+            use()
+
+
+def test_of_two_writers_that_read_the_same_version_only_the_first_commits(table, rows):
+    table.append(rows(1))
+    first, second = table.pinned(), table.pinned()
+    first.append(rows(2))
+    first.append(rows(3))
+    with pytest.raises(OverlappingWrite):
+        second.replace(rows(4))
+    assert (ids(table), ids(first), ids(second)) == ([1, 2, 3], [1, 2, 3], [1])
+
+
+def test_exactly_one_of_many_simultaneous_claims_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        assert sum(pool.map(lambda _: folders.claim(spark, str(tmp_path / "claim")), range(8))) == 1
+
+
+def test_a_write_that_stopped_after_its_claim_is_finished_by_the_next_writer(table, rows):
+    table.append(rows(1), "load-1")
+    Path(table.versions()[-1].folder.removeprefix("file:"), "_SUCCESS").unlink()
+    table.append(rows(1), "load-1")
+    assert ids(table) == [1]
+
+
 def test_adopting_needs_something_to_adopt(table, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.create_if_absent(adopt=str(tmp_path / "missing"))
