@@ -136,3 +136,24 @@ SELECT source_id, date_trunc('month', txn_date)::DATE AS month_start, count(*)::
        exp(regr_intercept(ln(new_case), day(txn_date) - 1)) AS start_level
 FROM current_rows WHERE new_case > 0 GROUP BY 1, 2 HAVING count(*) >= 7
 """
+
+
+def _filled(name: str) -> str:
+    amount = f"(later.total_{name}::BIGINT - later.new_{name} - earlier.total_{name})"
+    return f"""(floor({amount} * k / n) - floor({amount} * (k - 1) / n))::BIGINT,
+        earlier.total_{name} + floor({amount} * k / n)::BIGINT"""
+
+
+DAILY_STATS_REPAIR_SERIES = f"""
+WITH {_CURRENT},
+gaps AS (
+    SELECT earlier, later, later.txn_date - earlier.txn_date - 1 AS n
+    FROM current_rows earlier ASOF JOIN current_rows later
+      ON earlier.source_id = later.source_id AND earlier.txn_date < later.txn_date
+)
+SELECT source_id, txn_date, {_COUNTERS}, false AS filled FROM current_rows
+UNION ALL
+SELECT earlier.source_id, earlier.txn_date + k::INT,
+       {", ".join(_filled(name.removeprefix("new_")) for name in COUNTERS[::2])}, true
+FROM (SELECT *, unnest(generate_series(1, n)) AS k FROM gaps)
+"""

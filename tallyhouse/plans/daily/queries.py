@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.daily import checks, series, table, trends
+from tallyhouse.plans.daily import checks, repair, series, table, trends
 from tallyhouse.plans.daily.curve_clusters import curve_clusters
 from tallyhouse.plans.daily.forecast import forecast_last_week
-from tallyhouse.sources.data_folder import read_table, working_copy
+from tallyhouse.sources.data_folder import read_table, table_path, working_copy
+from tallyhouse.sources.workspace import scratch_path
 
 
 def daily_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,11 @@ def daily_stats_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.compact(spark, working_copy(spark, data_dir, "daily_stats"))
 
 
+def daily_stats_repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's series without gaps, as written to the shared folder; estimated days are marked ``filled``."""
+    return repair.repair_series(spark, table_path(data_dir, "daily_stats"), scratch_path(spark, "repaired_series"))
+
+
 def daily_stats_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day sums, means and week-on-week change for every source and day."""
     return series.rolling_week(_daily(spark, data_dir))

@@ -385,3 +385,16 @@ PERSONNEL_ALL_INACTIVE = f"SELECT {_marked('true', _STAGE_CLOCK)} FROM personnel
 PERSONNEL_ADVISORS_KEPT = f"""
 WITH incoming AS ({PERSONNEL_STAGE_STAMPED}) {_merged("IF(m.is_stored, m.advisor_id, i.advisor_id)", "*")}
 """
+
+PERSONNEL_RETENTION_CURVES = """
+WITH stays AS (
+    SELECT officer_type, (updated_dt::DATE - created_dt::DATE)::INT AS days_known, record_status,
+           count(*) OVER (PARTITION BY officer_type ORDER BY days_known DESC) AS at_risk
+    FROM personnel_master WHERE record_status IN ('A', 'I') AND created_dt <= updated_dt
+), lengths AS (
+    SELECT officer_type, days_known, at_risk, count(*) FILTER (record_status = 'I') AS ended,
+           count(*) FILTER (record_status = 'A') AS ongoing
+    FROM stays GROUP BY ALL
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY officer_type ORDER BY days_known) AS retained FROM lengths
+"""

@@ -131,6 +131,11 @@ def personnel_headcount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.headcount_rollup(_master(spark, data_dir))
 
 
+def personnel_retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long people stay in each kind of post, allowing for those who have not left yet."""
+    return reports.retention_curves(_master(spark, data_dir))
+
+
 def personnel_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active staff ranked within their department by how long the master has known them."""
     return reports.seniority(_master(spark, data_dir))

@@ -1,11 +1,11 @@
 """Reports on the master, and previews of what a sync would do to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import remap
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.merge import ACTIVE, align, is_active
+from tallyhouse.operators.merge import ACTIVE, INACTIVE, align, is_active
 from tallyhouse.operators.running import Running, with_running
 from tallyhouse.plans.personnel import staging
 from tallyhouse.plans.personnel.history import appearances
@@ -97,3 +97,21 @@ def seniority(master: DataFrame) -> DataFrame:
         "ahead + behind + 1 AS department_size",
         "days_known",
     )
+
+
+def retention_curves(master: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of each kind of post that is ``retained`` after so many ``days_known``.
+
+    Active people count as at risk for as long as they have been known, without having left. The windows hold one row
+    per length of stay, however large the staff.
+    """
+    lengths = (
+        master.where(F.col("record_status").isin(ACTIVE, INACTIVE) & (F.col("created_dt") <= F.col("updated_dt")))
+        .groupBy("officer_type", F.date_diff(utc_date("updated_dt"), utc_date("created_dt")).alias("days_known"))
+        .agg(F.count_if(~is_active()).alias("ended"), F.count_if(is_active()).alias("ongoing"))
+    )
+    of_type = Window.partitionBy("officer_type")
+    at_risk = F.sum(F.col("ended") + F.col("ongoing")).over(of_type.orderBy(F.desc("days_known")))
+    retained = F.product(1 - F.col("ended") / F.col("at_risk")).over(of_type.orderBy("days_known"))
+    counted = lengths.select("officer_type", "days_known", at_risk.alias("at_risk"), "ended", "ongoing")
+    return counted.withColumn("retained", retained)
