@@ -82,10 +82,12 @@ def _later_occurrences(work: DataFrame, units: Units) -> DataFrame:
     """All occurrences but each digest's first.
 
     One that is beaten within its own slice of documents does not meet the others of its digest. However common a
-    unit is, its group so has one narrow row per slice, and the window streams through them.
+    unit is, its group so has one narrow row per slice, and the window streams through them. Sorting gives a retried
+    task the same slices, so that it sends every occurrence where the lost one did.
     """
     found = by_slice(partial(_occurrences, units=units), _OCCURRENCES, F.col("text"), F.col("rank"), F.col("owner"))
-    occurrences = work.select("rank", "owner", found.alias("found")).select("rank", "owner", F.inline("found"))
+    ordered = work.select("rank", "owner", "text").sortWithinPartitions("rank", "owner")
+    occurrences = ordered.select("rank", "owner", found.alias("found")).select("rank", "owner", F.inline("found"))
     place = F.rank().over(Window.partitionBy("high", "low", "beaten").orderBy("rank", "owner", "start"))
     return occurrences.withColumn("place", place).where("beaten OR place > 1")
 
