@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.llm.carrying import carrying
 from tallyhouse.llm.queries import MAX_BIT_DISTANCE, RECIPE, SHINGLE_WORDS
 from tallyhouse.llm.tables import corpus_codec, read_corpus_table
 from tallyhouse.llm.texts import word_count
+from tallyhouse.session import build_session
 from tallyhouse.sources.parquet import on_all_cores
 from tallyhouse.sources.workspace import materialize
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_path", help="a new folder for the encoded corpus")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
