@@ -39,7 +39,8 @@ def test_the_query_equals_the_tokenizers_library(spark, any_corpus):
 def test_odd_and_random_texts_equal_the_tokenizers_library(both):
     codec, library = both
     draw = random.Random(4)
-    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "''t", " ", "\n", "aaa", "7", "é"]
+    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    pieces += ["'s", "'LL", "''t", " ", "\n", "aaa", "7", "é"]
     points = [*range(0x500), *range(0x2000, 0x2200), *range(0x3000, 0x3100), *draw.sample(range(0xE000, 0x20000), 3000)]
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 2000).replace(" ", ""), "ab" * 999, "!" * 333]
     texts += [f"{chr(point)} A{chr(point)}b 1{chr(point) * 2}. '{chr(point)}" for point in points]

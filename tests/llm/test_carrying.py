@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, embedding_dedup, language_id, line_dedup, mixing, quality, secret_scan, sharding, simhash
+from tallyhouse.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from tallyhouse.llm.batches import by_slice
 from tallyhouse.llm.carrying import carrying
 from tallyhouse.llm.tables import corpus_codec

@@ -48,7 +48,8 @@ def test_paragraphs_and_a_rank_of_the_caller(spark):
 
 def test_a_passage_pasted_into_a_line_is_found_and_nothing_around_it_goes(spark):
     passages = [prose(-n, 47 + n, "east") for n in range(30)]
-    texts = [f"{prose(n, n % 40)} {passages[n % 30]} {prose(1000 + n, n % 17)}" for n in range(120)] + [prose(5000, 900)]
+    texts = [f"{prose(n, n % 40)} {passages[n % 30]} {prose(1000 + n, n % 17)}" for n in range(120)]
+    texts.append(prose(5000, 900))
     cleaned = by_id(without_repeats(documents(spark, texts)), "deduped_text")
     assert all(cleaned[n] == texts[n] for n in [*range(30), 120])
     for n in range(30, 120):
