@@ -9,6 +9,7 @@ with each token's id at the position where it starts and -1 elsewhere.
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -88,6 +89,10 @@ class Merges:
             right = np.where(undo_left, right, self._left[right_at])
         return result
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self._tokens + right)
         return np.where(ranks < 0, self._never, ranks)
@@ -140,8 +145,7 @@ class Merges:
         def rank_at(at: int) -> int:
             if at < 0 or ids[at] < 0 or after[at] == len(ids):
                 return self._never
-            pair = ids[at] * self._tokens + ids[after[at]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else self._never
+            return self._rank_of_pair.get(ids[at] * self._tokens + ids[after[at]], self._never)
 
         heap = sorted(zip(self._ranks(symbols[:-1], symbols[1:]).tolist(), range(len(ids) - 1), strict=True))
         while heap and heap[0][0] < self._never:
