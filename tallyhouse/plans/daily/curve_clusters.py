@@ -51,7 +51,9 @@ def curve_clusters(daily: DataFrame, clusters: int = 4, starts: int = 3) -> Data
         return shapes.selectExpr("* EXCEPT (shape)", "0 AS cluster_id", "0D AS distance")
 
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    settings = [KMeans(k=clusters, seed=seed, maxIter=_MOST_STEPS, predictionCol="cluster_id") for seed in range(starts)]
+    settings = [
+        KMeans(k=clusters, seed=seed, maxIter=_MOST_STEPS, predictionCol="cluster_id") for seed in range(starts)
+    ]
     fit = inheritable_thread_target(daily.sparkSession)(lambda k_means: k_means.fit(vectors))
     with ThreadPoolExecutor(starts) as pool:
         tightest = min(pool.map(fit, settings), key=lambda model: model.summary.trainingCost)

@@ -175,7 +175,7 @@ def append_payloads(
 
 
 def _attempt_label(target: VersionedTable, payloads: DataFrame, first_only: bool = False) -> str:
-    """A label that is the same for a load and its retry, so that what it sets aside before it commits is listed once."""
+    """One label for a load and its retries, so that what it sets aside before it commits is listed once."""
     attempt = target.path, len(target.versions()), sorted(payloads.inputFiles()), first_only
     return f"attempt-{hashlib.sha256(repr(attempt).encode()).hexdigest()[:20]}"
 

@@ -19,6 +19,8 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+
 TESTED_BY_OTHER_MEANS = {
     "case_curve_clusters",
     "case_forecast",
@@ -67,9 +69,6 @@ def adopted_dir(spark, odd_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["feed_load_all", "feed_payload_verdicts", "personnel_sync_staged", *(n for n in QUERIES if n.startswith("stream"))],
-)
+@pytest.mark.parametrize("name", ["feed_load_all", "feed_payload_verdicts", "personnel_sync_staged", *STREAMS])
 def test_jobs_that_take_paths_read_versioned_tables_like_plain_ones(spark, odd_dir, adopted_dir, name):
     assert_same(QUERIES[name](spark, adopted_dir), run_sql(odd_dir, STATEMENTS[name]))
