@@ -6,25 +6,33 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_SLICE_SIZE = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICE_SIZE = 4 << 20
 
 
 def by_slice(function: Callable[..., pa.Array], returns: str, *columns: Column, size: int = _SLICE_SIZE) -> Column:
     """A column of type ``returns`` that ``function`` computes from Arrow arrays of ``columns``.
 
-    One call gets about ``size`` bytes or elements of the first column, or a single value that is larger.
+    One call gets about ``size`` bytes or elements of the first column, or a single value that is larger. Unless the
+    session sets its own limit, Arrow batches are made as small: Spark's default of 64 MiB costs a task several times
+    that outside the heap.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, str(_SLICE_SIZE))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
             for start, stop in _slices(arrays[0], size):
                 yield function(*(array[start:stop] for array in arrays))
+        # The worker lives on, and would hold this task's peak for good.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"argument{at}") for at, column in enumerate(columns)))
     # Otherwise the optimizer would copy the call into every filter on its result.

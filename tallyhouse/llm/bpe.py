@@ -24,9 +24,6 @@ from tallyhouse.llm.carrying import carrying
 from tallyhouse.llm.merges import Merges
 from tallyhouse.llm.texts import whole_text
 
-# The larger a slice, the smaller its share of distinct words; it takes about 25 times its size in memory.
-_SLICE_BYTES = 6 << 20
-
 # Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
@@ -46,10 +43,10 @@ def with_token_ids(docs: DataFrame, codec: "Codec", decoded: bool = False) -> Da
     are encoded one by one, repeated ones alike, without a shuffle, and other columns are carried along.
     """
     if not decoded:
-        work, finish = carrying(docs, token_ids=by_slice(codec.encode, "array<int>", whole_text(), size=_SLICE_BYTES))
+        work, finish = carrying(docs, token_ids=by_slice(codec.encode, "array<int>", whole_text()))
         return finish(work, "token_ids")
     returns = "token_ids array<int>, decoded_text string"
-    work, finish = carrying(docs, both=by_slice(partial(_round_trip, codec), returns, whole_text(), size=_SLICE_BYTES))
+    work, finish = carrying(docs, both=by_slice(partial(_round_trip, codec), returns, whole_text()))
     return finish(work.select("*", "both.*"), "token_ids", "decoded_text")
 
 
