@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.daily import queries as daily_queries
 from tallyhouse.plans.daily import table as daily_table
+from tallyhouse.plans.daily.repair import repair_series
 from tallyhouse.plans.feeds import load, polling
 from tallyhouse.plans.feeds import queries as feed_queries
 from tallyhouse.plans.feeds import steps as feed_steps
@@ -102,6 +103,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-quarantine": load.load_with_quarantine,
     "merge-latest": load.merge_latest,
     "compact-daily": daily_table.compact,
+    "repair-series": repair_series,
     "publish-daily": daily_table.publish_to_database,
     "stream-ingest": feed_streams.ingest,
     "stream-distinct-bodies": feed_streams.distinct_bodies,
