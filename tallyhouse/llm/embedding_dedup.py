@@ -24,6 +24,8 @@ from tallyhouse.sources.workspace import materialize
 _QUERIES_AT_ONCE = 256
 # More than single precision can be off. Candidates this far below the threshold are still verified in double.
 _ROUNDING = 1e-4
+# The radius of a cloud, as a share of the angle within which vectors link.
+_CLOUD_ANGLE = 0.5
 
 _LINKABLE = """space.label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -34,12 +36,14 @@ class Index:
     """How graphs are built and searched.
 
     A shard holds about ``shard_rows`` distinct vectors. Each task compares ``audit_queries`` of its searches with
-    brute force, and doubles the beam until they find ``recall`` of their links.
+    brute force, and doubles the beam until they find ``recall`` of their links. Beyond ``widest_beam`` that would
+    cost more than scanning the shard, which the task then does.
     """
 
     shard_rows: int = 16_384
     degree: int = 12
     beam: int = 48
+    widest_beam: int = 384
     audit_queries: int = 256
     recall: float = 0.99
 
@@ -62,7 +66,7 @@ def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Ind
     digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "space", "vector")) for half in range(2)))
     work = materialize(work.withColumn("content", F.when(F.expr(_LINKABLE), digest)), "vectors")
 
-    graphs = _build_graphs(work, index)
+    graphs = _build_graphs(work, threshold, index)
     found = _query_graphs(graphs, threshold, index)
     totals = found.groupBy("content").agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("audited_recall"))
     results = materialize(totals.join(leaders(graphs, found), "content", "left"), "vector-results")
@@ -76,7 +80,7 @@ def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Ind
     )
 
 
-def _build_graphs(work: DataFrame, index: Index) -> DataFrame:
+def _build_graphs(work: DataFrame, threshold: float, index: Index) -> DataFrame:
     """One stored row per distinct vector, with its ``shard`` and its ``neighbours`` on each layer that it is in."""
     equal = work.where("content IS NOT NULL").groupBy("space", "content")
     distinct = equal.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("own").alias("first"))
@@ -87,7 +91,8 @@ def _build_graphs(work: DataFrame, index: Index) -> DataFrame:
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("content")
-        graph = hnsw.build(_unit_vectors(shard).astype(np.float32), index.degree, index.beam)
+        cloud_cosine = np.cos(_CLOUD_ANGLE * np.arccos(threshold))
+        graph = hnsw.build(_unit_vectors(shard).astype(np.float32), index.degree, index.beam, cloud_cosine)
         neighbours = [[layer[node] for layer in graph.layers if node < len(layer)] for node in range(len(shard))]
         return shard.append_column("neighbours", pa.array(neighbours, pa.list_(pa.list_(pa.int32()))))
 
@@ -145,19 +150,21 @@ class _Searcher:
         layers = [rows[lowest[heights > layer] + layer] for layer in range(heights.max())]
         self.graph = hnsw.Graph(self.vectors.astype(np.float32), layers)
 
-    def links(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Queries and the nodes that they link with, in blocks. A query whose beam is in doubt scans the shard."""
-        nodes, cosines, in_doubt = self._candidates(queries, beam)
-        askers, columns = np.nonzero((cosines >= self.threshold - _ROUNDING) & ~in_doubt[:, None])
-        nodes = nodes[askers, columns]
-        verified = np.einsum("ij,ij->i", queries[askers], self.vectors[nodes]) >= self.threshold
-        yield askers[verified], nodes[verified]
+    def links(self, queries: np.ndarray, beam: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries and the nodes that they link with, in blocks. A query without a sure beam scans the shard."""
+        in_doubt = np.ones(len(queries), bool)
+        if beam:
+            nodes, cosines, in_doubt = self._candidates(queries, beam)
+            askers, columns = np.nonzero((cosines >= self.threshold - _ROUNDING) & ~in_doubt[:, None])
+            nodes = nodes[askers, columns]
+            verified = np.einsum("ij,ij->i", queries[askers], self.vectors[nodes]) >= self.threshold
+            yield askers[verified], nodes[verified]
         for askers in np.array_split(np.flatnonzero(in_doubt), 8):
             rows, nodes = np.nonzero(queries[askers] @ self.vectors.T >= self.threshold)
             yield askers[rows], nodes
 
-    def audit(self, queries: np.ndarray, are_first_nodes: bool, index: Index) -> tuple[int, float]:
-        """The first beam that reaches the recall against brute force, and the recall that it reaches.
+    def audit(self, queries: np.ndarray, are_first_nodes: bool, index: Index) -> tuple[int | None, float]:
+        """The first beam that reaches the recall against brute force, if any does, and the recall reached.
 
         Links may be too rare for the sampled queries to have any, so probes with borderline links are audited too.
         """
@@ -168,9 +175,11 @@ class _Searcher:
         if are_first_nodes:
             np.fill_diagonal(audited[0][1], False)
         beam = index.beam
-        while (recall := min(self._recall(*audit, beam) for audit in audited)) < min(index.recall, 1):
+        while beam <= index.widest_beam:
+            if (recall := min(self._recall(*audit, beam) for audit in audited)) >= index.recall:
+                return beam, recall
             beam *= 2
-        return beam, recall
+        return None, 1.0
 
     def _recall(self, queries: np.ndarray, linked: np.ndarray, beam: int) -> float:
         """The mean share of their links that the queries with any links find."""
@@ -184,12 +193,13 @@ class _Searcher:
     def _candidates(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The beams, and which of them are in doubt.
 
-        A cloud with as many members as a node has chosen neighbours may outgrow the beam, or have lost members to
-        pruning. A beam that does not fill up was cut off from a part of the graph.
+        A query that links with a hidden member of a cloud has the visible ones within the sum of both angles. A beam
+        that does not fill up was cut off from a part of the graph.
         """
         nodes, cosines = hnsw.search(self.graph, queries.astype(np.float32), min(beam, len(self.vectors)))
-        crowd = min(self.graph.layers[0].shape[1] // 2, nodes.shape[1])
-        return nodes, cosines, (cosines[:, crowd - 1] >= self.threshold - _ROUNDING) | (nodes[:, -1] < 0)
+        visible = min(self.graph.layers[0].shape[1] // 2, nodes.shape[1])
+        near_cloud = cosines[:, visible - 1] >= np.cos((1 + _CLOUD_ANGLE) * np.arccos(self.threshold)) - _ROUNDING
+        return nodes, cosines, near_cloud | (nodes[:, -1] < 0)
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:

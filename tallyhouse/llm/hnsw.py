@@ -19,8 +19,12 @@ class Graph(NamedTuple):
     layers: list[np.ndarray]
 
 
-def build(vectors: np.ndarray, degree: int, beam: int) -> Graph:
-    """Link each node to ``degree`` neighbours from a search of width ``beam``; it keeps up to twice as many."""
+def build(vectors: np.ndarray, degree: int, beam: int, cloud_cosine: float = np.inf) -> Graph:
+    """Link each node to ``degree`` neighbours from a search of width ``beam``; it keeps up to twice as many.
+
+    A large cloud of near copies would fill the beam of every search that passes by. So nothing links to a node that
+    already has ``degree`` others within ``cloud_cosine``: a search finds only those, and must infer the rest.
+    """
     layers, size = [], len(vectors)
     while size > 1 or not layers:
         layers.append(np.full((size, 2 * degree), -1, np.int32))
@@ -32,10 +36,12 @@ def build(vectors: np.ndarray, degree: int, beam: int) -> Graph:
         entries = np.zeros(len(nodes), np.int32)
         for layer in reversed(layers):
             members = nodes[nodes < len(layer)]
-            found, _ = _search_layer(vectors, layer, vectors[nodes], entries, beam if len(members) else 1)
+            width = max(beam, degree) if len(members) else 1
+            found, cosines = _search_layer(vectors, layer, vectors[nodes], entries, width)
             entries = found[:, 0]
             if len(members):
-                _insert(vectors, layer, members, found[: len(members)], degree)
+                hidden = cosines[: len(members), degree - 1] >= cloud_cosine
+                _insert(vectors, layer, members, found[: len(members)], hidden)
         done += len(nodes)
     return Graph(vectors, layers)
 
@@ -73,16 +79,16 @@ def _search_layer(
     return nodes, cosines
 
 
-def _insert(vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, found: np.ndarray, degree: int) -> None:
-    """Link new nodes, choosing among those ``found`` in the layer and each other, and link their neighbours back."""
+def _insert(vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, found: np.ndarray, hidden: np.ndarray) -> None:
+    """Link new nodes, choosing among those ``found`` and each other, and link back to all but the ``hidden``."""
     among = vectors[nodes] @ vectors[nodes].T
-    np.fill_diagonal(among, -np.inf)
-    companions, _ = _best(np.broadcast_to(nodes, among.shape), among, min(degree, len(nodes) - 1))
+    barred, degree = hidden | np.eye(len(nodes), dtype=bool), layer.shape[1] // 2
+    companions, _ = _best(np.where(barred, -1, nodes), np.where(barred, -np.inf, among), degree)
     chosen = _diverse(vectors, nodes, np.hstack([found, companions]), degree)
     layer[nodes, : chosen.shape[1]] = chosen
 
     # Two new nodes may have chosen each other, and a node listed twice would be found twice.
-    one_way = (chosen >= 0) & (layer[chosen] != nodes[:, None, None]).all(axis=2)
+    one_way = (chosen >= 0) & ~hidden[:, None] & (layer[chosen] != nodes[:, None, None]).all(axis=2)
     sources, targets = np.broadcast_to(nodes[:, None], chosen.shape)[one_way], chosen[one_way]
     order = np.lexsort((-np.einsum("ij,ij->i", vectors[sources], vectors[targets]), targets))
     targets, firsts, rows = np.unique(targets[order], return_index=True, return_inverse=True)

@@ -61,6 +61,20 @@ def test_a_graph_finds_most_nearest_neighbours():
     assert (hnsw.search(graph, queries, 32)[0][:, 0] == (queries @ vectors.T).argmax(axis=1)).mean() >= 0.9
 
 
+def test_a_cloud_of_half_the_vectors_does_not_trap_searches_for_the_others():
+    random = np.random.default_rng(3)
+    loners = random.normal(size=(1000, 64))
+    vectors = unit(random.permutation(np.vstack([loners, loners[0] + 0.05 * random.normal(size=(1000, 64))])))
+    graph = hnsw.build(vectors.astype(np.float32), degree=12, beam=48, cloud_cosine=0.98)
+    _, cosines = hnsw.search(graph, unit(loners[1:]).astype(np.float32), 48)
+    assert (cosines[:, 0] > 0.999).mean() >= 0.99
+
+
+def test_a_task_whose_widest_beam_fails_its_audit_is_exact(spark, clustered):
+    result = deduplicate(spark, *clustered, Index(degree=2, beam=2, widest_beam=2))
+    assert (result.n_links == links(*clustered).sum(axis=1)).all()
+
+
 def test_odd_vectors_ids_and_labels(spark):
     inf, nan = float("inf"), float("nan")
     unlinkable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -inf]]
