@@ -1,6 +1,7 @@
-"""No operator minds what else its input's columns are called."""
+"""No operator minds what else its input's columns are called, or how often a task runs."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
@@ -19,7 +20,7 @@ from tallyhouse.llm.carrying import carrying
 from tallyhouse.llm.tables import corpus_codec
 from tallyhouse.llm.texts import whole_text, word_count
 from tests.comparing import tuples
-from tests.llm.corpora import CLASHING, documents, frame, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING, by_id, documents, frame, prose, with_clashing_columns
 
 
 def judge_quality(docs):
@@ -52,6 +53,18 @@ def test_other_columns_survive_and_a_result_replaces_its_namesake(spark, result)
         assert row[result] != "stale" and result.upper() not in row
 
 
+@pytest.mark.parametrize("result", ["slot", "component_id", "shares", "removed_spans"])
+def test_operators_that_shuffle_give_the_same_rows_when_tasks_are_retried(spark, result):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    docs = frame(spark, "documents", [(n, prose(n % 5, 60), None, f"source{n % 3}") for n in range(20)])
+    clean, retried = (OPERATORS[result](rows) for rows in (docs, docs.mapInArrow(fail_once, docs.schema)))
+    assert by_id(retried, result) == by_id(clean, result)
+
+
 def test_columns_of_the_same_name_are_both_carried(spark):
     work, finish = carrying(spark.sql("SELECT 1 AS a, 2 AS b, 3 AS a"), a=F.col("b") * 10)
     result = finish(work, b=F.col("a"))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -73,5 +75,11 @@ def test_the_sample_keeps_its_clean_documents_and_its_size(spark, sample_dir):
     assert after == pytest.approx(before, rel=0.03)
 
 
+def test_columns_that_are_null_throughout_and_so_have_no_type(spark, tmp_path):
+    columns = dict.fromkeys(["lang", "source", "n_chars"], [None] * 2) | {"doc_id": [1, 2], "text": ["a text", None]}
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_an_empty_table(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
