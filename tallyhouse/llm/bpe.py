@@ -24,6 +24,8 @@ from tallyhouse.llm.carrying import carrying
 from tallyhouse.llm.merges import Merges
 from tallyhouse.llm.texts import whole_text
 
+_PIECES_AT_ONCE = 32_768
+
 # Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
@@ -207,7 +209,9 @@ def _to_bytes(token: str) -> bytes:
 def _via_distinct(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Per list, the ids of its pieces one after the other, with each distinct piece encoded once."""
     distinct = pieces.flatten().dictionary_encode()
-    gathered = encode(distinct.dictionary).take(distinct.indices)
+    starts = range(0, max(len(distinct.dictionary), 1), _PIECES_AT_ONCE)
+    encoded = pa.concat_arrays([encode(distinct.dictionary.slice(start, _PIECES_AT_ONCE)) for start in starts])
+    gathered = encoded.take(distinct.indices)
     first_pieces = offsets_of(pieces.value_lengths().to_numpy())
     return pa.ListArray.from_arrays(gathered.offsets.take(first_pieces), gathered.values)
 
