@@ -69,10 +69,11 @@ def gradients(network: Network, windows: np.ndarray, classes: np.ndarray) -> Net
         for at in range(len(windows) - 1, 0, -1):
             blame[at - 1] += blame[at] * (1 - update[at]) + (blame[at] * by_recurrent[:, at] @ backwards).sum(axis=0)
 
-        flat = (windows.size, before.shape[-1])
-        one_hot = np.eye(256, dtype=blame.dtype)[windows[order].ravel()]
-        result.inputs[direction] = one_hot.T @ (blame * by_input).reshape(3, *flat)
-        result.recurrent[direction] = before.reshape(flat).T @ (blame * by_recurrent).reshape(3, *flat)
+        units = before.shape[-1]
+        cells = (windows[order].astype(int)[:, :, None] * units + np.arange(units)).ravel()
+        for gate, slopes in enumerate(blame * by_input):
+            result.inputs[direction, gate] = np.bincount(cells, slopes.ravel(), 256 * units).reshape(256, units)
+        result.recurrent[direction] = (before.swapaxes(1, 2) @ (blame * by_recurrent)).sum(axis=1)
         result.outputs[direction] = (errors[order] @ after).sum(axis=0)
     return result
 
