@@ -25,7 +25,9 @@ from tallyhouse.sources.workspace import materialize
 
 Weights = Mapping[Source, float]
 
-_STRETCHES = """pattern array<string>, turn int, source string, source_size long, target double, laps long, rest long"""
+_STRETCHES = """
+    pattern array<string>, turn int, source string, source_size long, target double,
+    laps long, rest long, ends_supply boolean"""
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ def with_mix(docs: DataFrame, sources: Column, size: Column, recipe: Recipe) ->
 
     ``sources`` is an array of source names and ``size`` counts tokens. There is one share per source of the document,
     with that ``source``, its ``source_size`` and ``target``, and the ``copies`` taken for it. Documents are taken
-    whole, so what a pattern supplies to a source is off by at most its largest document, or half of that if it has one
-    source. Sources that overlap too much to all be served get as much as possible in total.
+    whole, so what a pattern supplies to a source may be off by about a document; if it has one source, by at most
+    half of one. Sources that overlap too much to all be served get as much as possible in total.
 
     Null is a source like any other. A document with a null array, or a size that is null or 0, is not taken. Rows with
     the same ``doc_id`` (or none), size and sources hold one ticket, and are taken or left together. Results do not
@@ -72,10 +74,11 @@ def with_mix(docs: DataFrame, sources: Column, size: Column, recipe: Recipe) ->
     work = work.withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "doc_id", "size"))
     tape = materialize(work.groupBy("pattern", "ticket").agg(F.sum("size").alias("size")), "tape")
     stretches = _plan(docs.sparkSession, _pattern_sizes(tape, recipe), recipe)
-    planned = lookup_join(work, _with_last_tickets(stretches, tape), ["pattern"], spread_by="ticket")
+    planned = lookup_join(work, _with_tickets(stretches, tape), ["pattern"], spread_by="ticket")
 
     # How often the tape has passed the document by the end of each stretch.
-    passes = "transform(stretches, s -> IF(size > 0, s.laps + IF(ticket <= s.last_ticket, 1, 0), 0))"
+    passes = """transform(stretches, s ->
+        IF(size > 0, s.laps + IF(ticket <= s.last_ticket OR ticket = s.filler, 1, 0), 0))"""
     shares = """transform(stretches, (s, at) ->
         struct(s.source, s.source_size, s.target, int(passes[at] - zeroifnull(get(passes, at - 1))) AS copies))"""
     return finish(
@@ -112,24 +115,34 @@ def _plan(spark: SparkSession, sizes: Mapping[Pattern, int], recipe: Recipe) ->
         {source: recipe.max_epochs * source_sizes[source] for source in sources},
     )
     flow = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, recipe.max_epochs)
-    stretches = [
-        (pattern, turn, source, source_sizes[source], targets[source], *divmod(end, max(sizes[pattern], 1)))
-        for pattern, supplied in flow.items()
-        for turn, (source, end) in enumerate(zip(supplied, accumulate(supplied.values()), strict=True))
-    ]
+    stretches = []
+    for pattern, supplied in flow.items():
+        ends = list(accumulate(supplied.values()))
+        for turn, (source, end) in enumerate(zip(supplied, ends, strict=True)):
+            place = *divmod(end, max(sizes[pattern], 1)), end == ends[-1]
+            stretches.append((pattern, turn, source, source_sizes[source], targets[source], *place))
     rows = pa.array(stretches, pa.struct(to_arrow_schema(StructType.fromDDL(_STRETCHES))))
     return spark.createDataFrame(pa.Table.from_struct_array(rows))
 
 
-def _with_last_tickets(stretches: DataFrame, tape: DataFrame) -> DataFrame:
-    """Per pattern its ``stretches``, each with the last ticket whose middle its unfinished lap passes."""
+def _with_tickets(stretches: DataFrame, tape: DataFrame) -> DataFrame:
+    """Per pattern its ``stretches``, each with the last ticket that its unfinished lap covers in full.
+
+    Where a pattern's supply ends, the later ticket that best fills what is left is taken as well.
+    """
     laid = with_running(tape, ["pattern", "ticket"], before=Running("sum", "size", within=["pattern"]))
-    last_tickets = (
-        lookup_join(laid, stretches.select("pattern", "turn", "rest"), ["pattern"], spread_by="ticket", how="inner")
-        .where("2 * before + size < 2 * rest")
-        .groupBy("pattern", "turn")
-        .agg(F.max("ticket").alias("last_ticket"))
+    laid = materialize(laid, "laid-tape")
+
+    def with_aggregates(known: DataFrame, condition: str, *aggregates: str) -> DataFrame:
+        tickets = lookup_join(laid, known, ["pattern"], spread_by="ticket", how="inner").where(condition)
+        found = tickets.groupBy("pattern", "turn").agg(*map(F.expr, aggregates))
+        return materialize(known.join(found, ["pattern", "turn"], "left"), "stretches")
+
+    covered = with_aggregates(stretches, "before + size <= rest", "max(ticket) AS last_ticket", "sum(size) AS covered")
+    filled = with_aggregates(
+        covered.withColumn("gap", F.expr("rest - zeroifnull(covered)")),
+        "ends_supply AND before + size > rest AND abs(size - gap) < gap",
+        "min_by(ticket, (abs(size - gap), ticket)) AS filler",
     )
-    ended = F.struct("turn", "source", "source_size", "target", "laps", "last_ticket")
-    per_pattern = stretches.join(last_tickets, ["pattern", "turn"], "left").groupBy("pattern")
-    return materialize(per_pattern.agg(F.sort_array(F.collect_list(ended)).alias("stretches")), "stretches")
+    ended = F.struct("turn", "source", "source_size", "target", "laps", "last_ticket", "filler")
+    return filled.groupBy("pattern").agg(F.sort_array(F.collect_list(ended)).alias("stretches"))

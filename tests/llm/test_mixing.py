@@ -42,6 +42,13 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, any_corpu
     assert all(abs(taken[source] - target) <= largest[source] / 2 + 1 for source, target in targets.items())
 
 
+def test_a_short_document_fills_what_long_ones_leave_of_a_target(spark):
+    docs = spark.createDataFrame(list(enumerate([1000] * 9 + [500, 300, 200])), "doc_id long, size long")
+    for seed in range(2):
+        mixed = mix(docs, F.array(F.lit("only")), F.col("size"), Recipe({"only": 1}, budget=0.03, seed=seed))
+        assert sum(row.size for row in mixed.collect()) in (200, 300)
+
+
 def test_an_excess_is_reshared_until_no_target_is_above_its_limit():
     assert share_out(100, {"a": 5, "b": 2, "c": 1, "d": 0}, {"a": 10, "b": 30, "c": 99, "d": 99}) == {
         "a": 10,
