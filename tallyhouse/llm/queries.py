@@ -91,7 +91,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that occur earlier in the corpus, and where those stood."""
-    return line_dedup.without_repeats(_documents(spark, data_dir)).drop("text")
+    return line_dedup.without_repeats(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "deduped_text AS text",
+        "removed_spans",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
+        "n_repeated_lines",
+        "passage_chars",
+    )
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def test_the_query_returns_every_row_and_its_spans_explain_its_text(spark, any_c
         texts = [doc["text"] or "" for doc in docs if doc["doc_id"] == row.doc_id]
         for start, end in reversed(row.removed_spans):
             texts = [text[:start] + text[end:] for text in texts]
-        assert row.deduped_text in texts
+        assert row.text in texts
+        assert row.removed_chars == sum(end - start for start, end in row.removed_spans) >= row.passage_chars
 
 
 @pytest.mark.usefixtures("as_if_large")
