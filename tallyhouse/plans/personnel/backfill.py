@@ -21,7 +21,7 @@ from tallyhouse.sources.versioned import VersionedTable
 
 def rebuild_master(spark: SparkSession, source_dir: str, master_path: str, skipped_path: str) -> DataFrame:
     """Build the master from all complete snapshots alone, skipping bad rows: a first load or a recovery."""
-    master = open_master(spark, master_path)
+    master = open_master(spark, master_path).pinned()
     runs = Calendar.of(read_table(spark, source_dir, "hr_extracts")).complete()
     if runs:
         people = runs.select(read_table(spark, source_dir, "hr_source"))
@@ -34,7 +34,7 @@ def rebuild_master(spark: SparkSession, source_dir: str, master_path: str, skipp
 
 def upsert_stage(spark: SparkSession, stage_path: str, master_path: str, clock: datetime) -> DataFrame:
     """Upsert a staged partial delivery. Nobody is deactivated, since absence from it means nothing."""
-    master = open_master(spark, master_path)
+    master = open_master(spark, master_path).pinned()
     staged = VersionedTable(spark, stage_path, PERSONNEL_STAGE).read()
     require_primary_key(staged, KEY)
     master.replace(upsert(master.read(), stamp_seen(staged, clock), KEY, insert_only=["created_dt"]))
@@ -48,7 +48,7 @@ def upsert_backlog(
 
     Nobody is deactivated, and known people keep their ``created_dt`` and ``advisor_id``.
     """
-    master = open_master(spark, master_path)
+    master = open_master(spark, master_path).pinned()
     sound = set_aside(read_table(spark, source_dir, "hr_source"), staging.row_rules(), skipped_path)
     incoming = stamp_seen(staging.without_advisor(staging.last_rows(staging.conform(sound))), clock)
     master.replace(upsert(master.read(), incoming, KEY, insert_only=["created_dt", "advisor_id"]))
