@@ -34,7 +34,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 34 !?",
-    "a\x00b \x1c \x85 no break wide　space \U0001f600\U0001f600 é İstanbul ΟΔΟΣ ſ",
+    "a\x00b \x1c \x85 no\u00a0break wide\u3000space \U0001f600\U0001f600 e\u0301 İstanbul ΟΔΟΣ ſ",
     "line\r\nline\r\n\n\nline\nline\n \n ",
     "again " * 300,
     "x" * 30_000,

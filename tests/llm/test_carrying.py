@@ -81,4 +81,4 @@ def test_slices_cover_every_row_in_order(spark):
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     # Deliberately corrupted for the test.
     docs = spark.sql("SELECT CAST(X'61FF2062' AS string) AS text")
-    assert tuple(docs.select(whole_text(), word_count()).first()) == ("a� b", 2)
+    assert tuple(docs.select(whole_text(), word_count()).first()) == ("a\ufffd b", 2)

@@ -33,7 +33,7 @@ def test_lines_equal_a_single_pass_with_a_set(spark):
 
 
 def test_units_are_normalised_but_offsets_are_the_original_ones(spark):
-    texts = ["Straße café", "\U0001f600 İ\n  STRASSE \t café\r\nend"]
+    texts = ["Straße café", "\U0001f600 İ\n  STRASSE \t cafe\u0301\r\nend"]
     rows = without_repeats(documents(spark, texts), Units(least_words=2)).orderBy("doc_id").collect()
     assert [(row.deduped_text, list(map(tuple, row.removed_spans))) for row in rows] == [
         (texts[0], []),
