@@ -48,7 +48,8 @@ def parse_strict(text: Column) -> Column:
     def attempt(document: Column, number: Column) -> Column:
         is_inexact = text.rlike(f"[0-9.]{{{_EXACT_DIGITS + 1}}}")
         as_sent = F.when(~is_inexact, text)
-        within_limits = F.when(is_inexact | (F.octet_length(text) > _DEEPEST), _within_limits(text))
+        may_exceed = (F.octet_length(text) > _LONGEST_KEY) | (F.regexp_count(text, F.lit(r"[\[{]")) >= _DEEPEST)
+        within_limits = F.when(is_inexact | may_exceed, _within_limits(text))
         return F.coalesce(document, let(F.when(number == 1, as_sent).otherwise(within_limits), _parse_sealed))
 
     return F.aggregate(F.lit([1, 2]), F.lit(None).cast("variant"), attempt)

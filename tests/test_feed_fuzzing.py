@@ -6,6 +6,8 @@ import re
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from tallyhouse.plans.feeds.records import with_records
 from tallyhouse.schemas import COUNTERS, FEED_PAYLOADS
 from tests.comparing import tuples
@@ -17,9 +19,9 @@ DATE = re.compile(r"\d{4}-\d\d-\d\d", re.ASCII)
 TIME = re.compile(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII)
 
 
-def damaged(draw: random.Random) -> str:
+def damaged(draw: random.Random, number: str) -> str:
     second = record(new_case='"-12.5"', total_case="2147483647", update_date='"2024-02-29T23:59:59-01:30"')
-    body = array(record(new_death="null", total_death="1.25e1", extra='[{"a": "\\""}]'), second)
+    body = array(record(new_death="null", total_death=number, extra='[{"a": "\\""}]'), second)
     for _ in range(draw.randint(1, 2)):
         place = draw.choice([0, len(body), *draw.choices(range(len(body)), k=20)])
         body = body[:place] + draw.choice(PIECES) + body[place + draw.randint(0, 1) :]
@@ -55,9 +57,10 @@ def read_body(body: str) -> tuple[str, list | None]:
     return ("array", [read_element(element) for element in value]) if isinstance(value, list) else ("not_array", None)
 
 
-def test_damaged_bodies(spark):
+@pytest.mark.parametrize(("number", "count"), [("1.25e1", 30_000), ("1.2499999999999999999999e1", 5000)])
+def test_damaged_bodies(spark, number, count):
     draw = random.Random(7)
-    bodies = [damaged(draw) for _ in range(30_000)]
+    bodies = [damaged(draw, number) for _ in range(count)]
     parsed = with_records(frame(spark, FEED_PAYLOADS, [payload(*item) for item in enumerate(bodies)]))
     found = tuples(parsed.select("payload_id", "shape", "records"))
     assert 0.2 < sum(shape == "array" for _, shape, _ in found) / len(bodies) < 0.8

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import strict_json
 from tallyhouse.functions.coercion import to_date, to_instant, to_integer
 from tallyhouse.functions.strict_json import accept_repeated_keys, json_type, parse_strict, value_of
 from tallyhouse.functions.text import fixed_width, fold_ascii, remap, wider_than
@@ -75,6 +76,11 @@ def test_only_one_strict_json_value_parses(spark):
     check(spark, lambda x: json_type(value_of(parse_strict(x), "variant")), cases)
 
 
+def test_only_a_long_and_well_formed_text_can_be_too_large(spark, monkeypatch):
+    monkeypatch.setattr(strict_json, "_SAFE_BYTES", 5)
+    check(spark, strict_json.may_be_too_large, {"[1]": False, "[1, 2, 3]": True, "[1, 2, 3": False})
+
+
 def test_dates_of_instants_are_taken_in_utc(spark):
     before_1970 = datetime(1969, 12, 31, 23, tzinfo=UTC)
     check(spark, utc_date, {at(1): day(1), at(1, 23.9999): day(1), before_1970: before_1970.date()}, "timestamp")

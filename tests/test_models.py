@@ -201,7 +201,8 @@ def test_each_rows_best_score_is_that_of_comparing_all_who_share_a_key(spark, sa
         return dict(tuples(ends.groupBy("code").max()))
 
     found = best_scores(match_candidates(master))
-    names = ", ".join(f"first_name_{first} || ' ' || last_name_{last}" for first, last in product(("en", "th"), repeat=2))
+    scripts = product(("en", "th"), repeat=2)
+    names = ", ".join(f"first_name_{first} || ' ' || last_name_{last}" for first, last in scripts)
     people = materialize(match_model.profiles(master), "profiles")
     keyed = people.selectExpr("struct(*) AS a", f"posexplode(array(idcard, login_account, {names}))")
     sharing = keyed.join(keyed.withColumnRenamed("a", "b"), ["pos", "col"]).where("a.officer_code > b.officer_code")
