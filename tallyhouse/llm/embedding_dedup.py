@@ -1,9 +1,9 @@
 """Near-duplicate vectors: one small-world graph (:mod:`tallyhouse.llm.hnsw`) per shard, and every shard queried.
 
 Equal vectors are collapsed, and the distinct ones of each label are dealt into shards of bounded size, however large
-the label. Every two shards of a label then meet in one task, where the later one's vectors query the earlier one's
-graph; as cosines are symmetric, that looks for each pair exactly once. A task returns link counts and a spanning
-forest, never its pairs.
+the label. The task that builds a shard's graph queries it with the shard's own vectors. Every two shards of a label
+then meet in one task, where the later one's vectors query the earlier one's graph; as cosines are symmetric, that
+looks for each pair exactly once. A task returns link counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm import hnsw
 from tallyhouse.llm.carrying import carrying
@@ -27,6 +28,7 @@ _ROUNDING = 1e-4
 # The radius of a cloud, as a share of the angle within which vectors link.
 _CLOUD_ANGLE = 0.5
 
+_FINDINGS = "other string, n_links long, recall double"
 _LINKABLE = """space.label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -60,14 +62,17 @@ def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Ind
     """
     if not 0 < threshold < 1 or index.degree < 2:
         raise ValueError("the threshold must lie between 0 and 1, and the degree be at least 2")
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside the tasks, which halves what is stored and shuffled.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     space = F.struct(F.col("label").alias("label"), F.size(vector).alias("dimensions"))
     work, finish = carrying(vectors, vector=vector, space=space, own=precedence(F.col("vec_id"), F.lit(0)))
     digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "space", "vector")) for half in range(2)))
     work = materialize(work.withColumn("content", F.when(F.expr(_LINKABLE), digest)), "vectors")
 
     graphs = _build_graphs(work, threshold, index)
-    found = _query_graphs(graphs, threshold, index)
+    between_shards = _query_graphs(graphs, threshold, index)
+    found = between_shards.union(graphs.select(*between_shards.columns))
     totals = found.groupBy("content").agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("audited_recall"))
     results = materialize(totals.join(leaders(graphs, found), "content", "left"), "vector-results")
     component = F.coalesce("leader", "own")["id"]
@@ -81,7 +86,7 @@ def with_near_duplicates(vectors: DataFrame, threshold: float = 0.93, index: Ind
 
 
 def _build_graphs(work: DataFrame, threshold: float, index: Index) -> DataFrame:
-    """One stored row per distinct vector, with its ``shard`` and its ``neighbours`` on each layer that it is in."""
+    """One stored row per distinct vector: its ``shard``, its ``neighbours`` per layer, and its findings there."""
     equal = work.where("content IS NOT NULL").groupBy("space", "content")
     distinct = equal.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("own").alias("first"))
     distinct = materialize(distinct, "distinct-vectors")
@@ -94,21 +99,24 @@ def _build_graphs(work: DataFrame, threshold: float, index: Index) -> DataFrame:
         cloud_cosine = np.cos(_CLOUD_ANGLE * np.arccos(threshold))
         graph = hnsw.build(_unit_vectors(shard).astype(np.float32), index.degree, index.beam, cloud_cosine)
         neighbours = [[layer[node] for layer in graph.layers if node < len(layer)] for node in range(len(shard))]
-        return shard.append_column("neighbours", pa.array(neighbours, pa.list_(pa.list_(pa.int32()))))
+        shard = shard.append_column("neighbours", pa.array(neighbours, pa.list_(pa.list_(pa.int32()))))
+        found = _meet(shard, shard, threshold, index).drop_columns("content")
+        return pa.table([*shard.columns, *found.columns], [*shard.column_names, *found.column_names])
 
-    schema = dealt.withColumn("neighbours", F.lit(None).cast("array<array<int>>")).schema
+    schema = StructType([*dealt.schema, *StructType.fromDDL(f"neighbours array<array<int>>, {_FINDINGS}")])
     return materialize(_grouped(dealt, "space", "shard").applyInArrow(build, schema), "graphs")
 
 
 def _query_graphs(graphs: DataFrame, threshold: float, index: Index) -> DataFrame:
     """Per meeting of two shards and vector: its ``n_links``, an ``other`` connected to it, and the ``recall``."""
     node = ["space", "content", "vector", "copies"]
-    indexed = graphs.selectExpr(*node, "neighbours", "shard AS host", "explode(sequence(shard, shards - 1)) AS guest")
-    asking = graphs.selectExpr(*node, "explode(sequence(0L, shard)) AS host", "shard AS guest")
+    later, earlier = "explode(sequence(shard + 1, shards - 1))", "explode(sequence(0L, shard - 1))"
+    indexed = graphs.where("shard < shards - 1").selectExpr(*node, "neighbours", "shard AS host", f"{later} AS guest")
+    asking = graphs.where("shard > 0").selectExpr(*node, f"{earlier} AS host", "shard AS guest")
     meetings = _grouped(indexed, "space", "host", "guest").cogroup(_grouped(asking, "space", "host", "guest"))
     found = meetings.applyInArrow(
         lambda host, guests: _meet(host.sort_by("content"), guests.sort_by("content"), threshold, index),
-        "content string, other string, n_links long, recall double",
+        f"content string, {_FINDINGS}",
     )
     return materialize(found, "vector-links")
 
@@ -123,7 +131,7 @@ def _meet(host: pa.Table, guests: pa.Table, threshold: float, index: Index) -> p
     copies = np.concatenate([host["copies"].to_numpy(), guests["copies"].to_numpy()])
     roots, n_links, recall = np.arange(len(contents)), np.zeros(len(contents), np.int64), 1.0
     if len(host) and len(guests):
-        is_itself = host["host"][0] == host["guest"][0]
+        is_itself = guests is host
         searcher, queries = _Searcher(host, threshold), _unit_vectors(guests)
         beam, recall = searcher.audit(queries[: index.audit_queries], is_itself, index)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -203,7 +211,7 @@ class _Searcher:
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
     return _normalised(vectors / np.abs(vectors).max(axis=1, keepdims=True))
 
 

@@ -89,6 +89,13 @@ def test_odd_vectors_ids_and_labels(spark):
     assert Counter(map(tuple, result.collect())) == expected
 
 
+def test_vectors_in_double_precision_are_not_rounded(spark):
+    above, below = ([cosine, (1 - cosine**2) ** 0.5] for cosine in (0.93 + 1e-12, 0.93 - 1e-12))
+    rows = [(1, [1.0, 0.0], "a"), (2, above, "a"), (3, [1.0, 0.0], "b"), (4, below, "b")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    assert [row.component_id for row in with_near_duplicates(vectors).orderBy("vec_id").collect()] == [1, 1, 3, 4]
+
+
 def test_the_query(spark, sample_dir, empty_corpus):
     rows = sorted(read_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     linked = links(*(np.array([row[name] for row in rows]) for name in ("embedding", "label")))
