@@ -12,7 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -30,7 +30,7 @@ _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}",
 _RESTARTING = ("message", "edit", "regenerate")
 _BATCH_ROWS, _BATCH_CHARS = 10_000, 4 << 20
 
-_PARTS = f"conv_id long, block long, part int, formatted string, loss_spans {SPANS}"
+_PARTS = f"conv_id long, block long, part int, is_whole boolean, formatted string, loss_spans {SPANS}"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -39,9 +39,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render the final messages of each conversation as ``formatted`` text, with the ``loss_spans`` of ``loss_role``.
 
-    An ordinary conversation is one row. A huge one is spread over tasks in a ``block`` per ``block_turns`` turns, and
-    a block is cut between messages into a new ``part`` whenever ``part_chars`` are reached. Its text is that of its
-    rows in the order of block (null last) and part.
+    An ordinary conversation is one row, marked ``is_whole``. A huge one is spread over tasks in a ``block`` per
+    ``block_turns`` turns, and a block is cut between messages into a new ``part`` whenever ``part_chars`` are reached.
+    Its text is that of its rows in the order of block (null last) and part.
 
     Messages are ordered by turn (null last) and ``message_id``, which may be of any sortable type. A null ``conv_id``
     or ``message_id`` is one like any other, a null text or role is empty, and events of unknown kinds are ignored. An
@@ -56,10 +56,14 @@ def format_conversations(
         F.col("seq").cast("long"),
         *(F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("kind", "role", "text")),
     )
-    order = [F.asc_nulls_last(name) if name in ("block", "turn") else name for name in log.columns]
+    order = ["conv_id", *map(F.asc_nulls_last, ("block", "is_notice", "turn")), *log.columns[3:]]
+    # One row without an event, sorted first, tells block 0 that its conversation has other blocks.
+    beyond = events.where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= block_turns))
+    notices = beyond.selectExpr("bigint(conv_id) AS conv_id", "0L AS block", "true AS is_notice").distinct()
+    noted = log.unionByName(notices, allowMissingColumns=True)
     schema = to_arrow_schema(StructType.fromDDL(_PARTS))
     render = partial(_render_blocks, loss_role=loss_role, part_chars=part_chars)
-    ordered = log.repartition("conv_id", "block").sortWithinPartitions(*order)
+    ordered = noted.repartition("conv_id", "block").sortWithinPartitions(*order)
     return ordered.mapInArrow(lambda batches: _batches(render(_rows(batches)), schema), _PARTS)
 
 
@@ -67,13 +71,18 @@ def read_back(parts: DataFrame) -> DataFrame:
     """Digests of what a trainer would see in the output of :func:`format_conversations`, one row per conversation.
 
     ``turns_sha256`` covers each parsed turn as role, line break, text, line break. ``loss_sha256`` and ``loss_chars``
-    cover the text under the loss mask, unescaped. A digest is sequential, so a conversation's parts stream through
-    one task, in constant memory.
+    cover the text under the loss mask, unescaped. Whole conversations are read where they lie. A digest is sequential,
+    so the parts of any other stream through one task, in constant memory. ``parts`` is read twice, so store it first.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    texts = ordered.select("conv_id", "formatted", "loss_spans")
-    return texts.mapInArrow(lambda batches: _batches(_digest_conversations(_rows(batches)), schema), _DIGESTS)
+
+    def digests(ordered: DataFrame) -> DataFrame:
+        texts = ordered.select("conv_id", "formatted", "loss_spans")
+        return texts.mapInArrow(lambda batches: _batches(_digest_conversations(_rows(batches)), schema), _DIGESTS)
+
+    cut = parts.where("NOT is_whole").repartition("conv_id")
+    cut = cut.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return digests(parts.where("is_whole")).union(digests(cut))
 
 
 def escape(text: str) -> str:
@@ -90,7 +99,7 @@ def _final_messages(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
     """The role and text that each message is left with."""
     for _, history in groupby(events, itemgetter(2, 3)):
         speaker, pieces, withdrawn = None, [], False
-        for (*_, kind, role, text), _ in groupby(history):
+        for (*_, kind, role, text, _), _ in groupby(history):
             if kind in _RESTARTING:
                 speaker, pieces, withdrawn = role or speaker, [text or ""], False
             elif kind == "delta":
@@ -118,9 +127,12 @@ def _render(messages: Iterable[tuple[str, str]], loss_role: str, part_chars: int
 
 
 def _render_blocks(events: Iterable[tuple], loss_role: str, part_chars: int) -> Iterator[tuple]:
-    for block, block_events in groupby(events, itemgetter(0, 1)):
-        for number, part in enumerate(_render(_final_messages(block_events), loss_role, part_chars)):
-            yield *block, number, *part
+    for (conv_id, block), block_events in groupby(events, itemgetter(0, 1)):
+        *_, is_notice = first = next(block_events)
+        messages = _final_messages(chain([first], block_events))
+        for part, (formatted, spans) in enumerate(_render(messages, loss_role, part_chars)):
+            is_whole = block == part == 0 and not is_notice and len(formatted) < part_chars
+            yield conv_id, block, part, is_whole, formatted, spans
 
 
 def _digest_conversations(parts: Iterable[tuple]) -> Iterator[tuple]:

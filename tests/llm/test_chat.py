@@ -71,6 +71,16 @@ def test_any_text_and_role_read_back_exactly_however_the_conversation_is_cut(spa
     assert tuples(chat.read_back(whole)) == tuples(chat.read_back(cut)) == [expected]
 
 
+def test_only_a_row_that_is_all_of_its_conversation_is_marked_whole(spark):
+    turns = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [0, 1, 2, 3], None: [1, 9]}
+    events = [(conv_id, n, None, 0, "message", "user", "hi") for conv_id in turns for n in turns[conv_id]]
+    parts = chat.format_conversations(log(spark, events), block_turns=4, part_chars=3 * len(turn("user", "hi")))
+    assert [row.conv_id for row in parts.where("is_whole").collect()] == [1]
+    read = chat.read_back(parts).collect()
+    assert len(read) == len(turns)
+    assert {row.conv_id: row.n_turns for row in read} == {conv_id: len(turns[conv_id]) for conv_id in turns}
+
+
 def test_an_empty_log(spark):
     assert chat.read_back(chat.format_conversations(log(spark, []))).collect() == []
 
