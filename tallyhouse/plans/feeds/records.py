@@ -4,10 +4,11 @@ A body is one strict JSON array. An element is valid if it is an object with eve
 a timestamp, and eight counters that are null or numbers, quoted or not. Other keys are ignored.
 
 A payload's elements are handled as an array inside its row. Accepting or rejecting the payload as a whole
-therefore needs no shuffle, and nothing leaves the JVM.
+therefore needs no shuffle, and nothing leaves the JVM. The expressions for this take longer to build than a
+micro-batch takes to parse, so they are built once per process.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,26 +36,13 @@ FIELDS = "map<string, string>"
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and its ``shape``: 'no_body', 'not_json', 'too_large', 'not_array' or 'array'."""
     accept_repeated_keys(payloads.sparkSession)
-    body = F.col("body")
-    shape = (
-        F.when(body.isNull(), "no_body")
-        .when(F.isnull("document"), F.when(may_be_too_large(body), "too_large").otherwise("not_json"))
-        .when(body.rlike(r"\A\s*\["), "array")
-        .otherwise("not_array")
-    )
-    return with_costly_column(payloads, "document", parse_strict(body)).withColumn("shape", shape)
+    document, shape = _document_and_shape()
+    return with_costly_column(payloads, "document", document).withColumn("shape", shape)
 
 
 def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str = "UTC") -> DataFrame:
     """:func:`with_document` and ``records``: the typed elements of an array, null for each invalid one."""
-    document = F.col("document")
-    if first_only:
-        first = F.array_compact(F.array(element_of(document, F.lit(0), "variant")))
-        objects = first.try_cast(f"array<{FIELDS}>")
-    else:
-        objects = value_of(document, f"array<{FIELDS}>")
-    records = F.transform(objects, lambda fields: _typed_record(fields, source_tz))
-    return with_costly_column(with_document(payloads), "records", records)
+    return with_costly_column(with_document(payloads), "records", _records(first_only, source_tz))
 
 
 def with_reasons(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
@@ -132,6 +120,29 @@ def as_daily_rows(rows: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+@cache
+def _document_and_shape() -> tuple[Column, Column]:
+    body = F.col("body")
+    shape = (
+        F.when(body.isNull(), "no_body")
+        .when(F.isnull("document"), F.when(may_be_too_large(body), "too_large").otherwise("not_json"))
+        .when(body.rlike(r"\A\s*\["), "array")
+        .otherwise("not_array")
+    )
+    return parse_strict(body), shape
+
+
+@cache
+def _records(first_only: bool, source_tz: str) -> Column:
+    document = F.col("document")
+    if first_only:
+        first = F.array_compact(F.array(element_of(document, F.lit(0), "variant")))
+        objects = first.try_cast(f"array<{FIELDS}>")
+    else:
+        objects = value_of(document, f"array<{FIELDS}>")
+    return F.transform(objects, lambda fields: _typed_record(fields, source_tz))
+
+
 def _typed_record(fields: Column, source_tz: str) -> Column:
     """A struct of ``txn_date``, ``counters`` and ``updated_dt``, or null if the element is not valid."""
     texts = F.array(*(fields[name] for name in COUNTERS))
