@@ -16,6 +16,8 @@ _TOKEN = rf'{_STRING}|"(?s:.*)|[-0-9][-+.0-9eE]*|[\[\]{{}}]|[^-0-9"\[\]{{}}]+'
 # What Spark's parser can take: digits that survive a double, characters of a key, levels, and bytes for certain.
 _EXACT_DIGITS, _LONGEST_KEY, _DEEPEST, _SAFE_BYTES = 15, 50_000, 1000, 16 << 20
 _LEVELS_KEPT = 100
+# Every body is searched for this. Java does that about twice as fast without a range or a quantifier.
+_LONG_NUMBER = "[0123456789.]" * (_EXACT_DIGITS + 1)
 
 # The JSON type behind each Spark type that a parsed value can have.
 _JSON_TYPES = {
@@ -46,7 +48,7 @@ def parse_strict(text: Column) -> Column:
     """
 
     def attempt(document: Column, number: Column) -> Column:
-        is_inexact = text.rlike(f"[0-9.]{{{_EXACT_DIGITS + 1}}}")
+        is_inexact = text.rlike(_LONG_NUMBER)
         as_sent = F.when(~is_inexact, text)
         may_exceed = (F.octet_length(text) > _LONGEST_KEY) | (F.regexp_count(text, F.lit(r"[\[{]")) >= _DEEPEST)
         within_limits = F.when(is_inexact | may_exceed, _within_limits(text))
