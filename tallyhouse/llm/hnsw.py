@@ -5,11 +5,16 @@ is the entry point. A layer is a matrix of each node's neighbours, padded with -
 nodes are inserted in batches.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 _LARGEST_BATCH = 512
+# A search step expands this share of the beam, so that the beam is sorted about as often however wide it is.
+_EXPANDED_SHARE = 1 / 12
+# Vector components gathered at once: few enough to stay in the processor's cache.
+_GATHERED_AT_ONCE = 1 << 16
 
 
 class Graph(NamedTuple):
@@ -35,13 +40,12 @@ def build(vectors: np.ndarray, degree: int, beam: int, cloud_cosine: float = np.
         nodes = np.arange(done, min(done + min(done, _LARGEST_BATCH), len(vectors)))
         entries = np.zeros(len(nodes), np.int32)
         for layer in reversed(layers):
-            members = nodes[nodes < len(layer)]
-            width = max(beam, degree) if len(members) else 1
-            found, cosines = _search_layer(vectors, layer, vectors[nodes], entries, width)
-            entries = found[:, 0]
-            if len(members):
-                hidden = cosines[: len(members), degree - 1] >= cloud_cosine
-                _insert(vectors, layer, members, found[: len(members)], hidden)
+            joins = nodes < len(layer)
+            entries[~joins] = _search_layer(vectors, layer, vectors[nodes[~joins]], entries[~joins], 1)[0][:, 0]
+            if joins.any():
+                found, cosines = _search_layer(vectors, layer, vectors[nodes[joins]], entries[joins], max(beam, degree))
+                entries[joins] = found[:, 0]
+                _insert(vectors, layer, nodes[joins], found, hidden=cosines[:, degree - 1] >= cloud_cosine)
         done += len(nodes)
     return Graph(vectors, layers)
 
@@ -57,28 +61,38 @@ def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np
 def _search_layer(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query expands the best node of its beam that it has not expanded yet, until there is none."""
+    """Each query expands the best nodes of its beam that it has not expanded yet, until there are none."""
     shape, active = (len(queries), beam), np.arange(len(queries))
     nodes, cosines = np.full(shape, -1, np.int32), np.full(shape, -np.inf, np.float32)
     nodes[:, 0], cosines[:, :1] = entries, _cosines(vectors, entries[:, None], queries)
-    # The last column stands for the padding.
+    # The last column stands for the padding. As a flat index, padding lands in that of the row before.
     seen, expanded = np.zeros((2, len(queries), len(layer) + 1), bool)
     seen[active, entries] = seen[:, -1] = expanded[:, -1] = True
-    chosen = entries
+    chosen, at_once = entries[:, None], math.ceil(_EXPANDED_SHARE * beam)
     while len(active):
-        expanded[active, chosen] = True
-        neighbours = layer[chosen]
-        neighbours[seen[active[:, None], neighbours]] = -1
-        seen[active[:, None], neighbours] = True
+        expanded[active[:, None], chosen] = True
+        neighbours = _visit(layer, chosen, seen, active)
         offered = np.hstack([cosines[active], _cosines(vectors, neighbours, queries[active])])
         nodes[active], cosines[active] = _best(np.hstack([nodes[active], neighbours]), offered, beam)
-        waiting = ~expanded[active[:, None], nodes[active]]
+        waiting = ~expanded.take(active[:, None] * expanded.shape[1] + nodes[active])
         unfinished = waiting.any(axis=1)
-        active = active[unfinished]
-        chosen = nodes[active, waiting[unfinished].argmax(axis=1)]
+        active, waiting = active[unfinished], waiting[unfinished]
+        places = np.argsort(~waiting, axis=1, kind="stable")[:, : min(at_once, waiting.sum(axis=1).max(initial=0))]
+        chosen = nodes[active[:, None], np.where(np.take_along_axis(waiting, places, axis=1), places, places[:, :1])]
     return nodes, cosines
 
 
+def _visit(layer: np.ndarray, chosen: np.ndarray, seen: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Per active query the unseen neighbours of its chosen nodes, each once, which are marked as seen."""
+    marks, starts, fresh = seen.reshape(-1), active[:, None] * seen.shape[1], []
+    for neighbours in layer[chosen.T]:
+        cells = starts + neighbours
+        fresh.append(neighbours | -marks.take(cells).view(np.int8))
+        marks[cells] = True
+    fresh = np.sort(np.hstack(fresh), axis=1)
+    return fresh[:, np.count_nonzero(fresh.max(axis=0) < 0) :]
+
+
 def _insert(vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, found: np.ndarray, hidden: np.ndarray) -> None:
     """Link new nodes, choosing among those ``found`` and each other, and link back to all but the ``hidden``."""
     among = vectors[nodes] @ vectors[nodes].T
@@ -115,9 +129,14 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, cou
 
 
 def _cosines(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.where(nodes >= 0, (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+    cosines = np.empty((*nodes.shape, 1), vectors.dtype)
+    step = _GATHERED_AT_ONCE // (nodes.shape[1] * vectors.shape[1] + 1) + 1
+    for start in range(0, len(nodes), step):
+        block = slice(start, start + step)
+        np.matmul(vectors.take(nodes[block], axis=0), queries[block, :, None], out=cosines[block])
+    return np.where(nodes >= 0, cosines[:, :, 0], -np.inf)
 
 
 def _best(nodes: np.ndarray, cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    picks = np.argsort(-cosines, axis=1, kind="stable")[:, :count] + nodes.shape[1] * np.arange(len(nodes))[:, None]
+    picks = np.argsort(-cosines, axis=1)[:, :count] + nodes.shape[1] * np.arange(len(nodes))[:, None]
     return nodes.take(picks), cosines.take(picks)

@@ -61,6 +61,16 @@ def test_a_graph_finds_most_nearest_neighbours():
     assert (hnsw.search(graph, queries, 32)[0][:, 0] == (queries @ vectors.T).argmax(axis=1)).mean() >= 0.9
 
 
+@pytest.mark.parametrize("count", [1, 2, 13, 700])
+def test_a_beam_lists_each_node_once_with_its_cosine_best_first(count):
+    vectors = unit(np.random.default_rng(4).normal(size=(count, 8))).astype(np.float32)
+    beams = hnsw.search(hnsw.build(vectors, degree=12, beam=48), vectors, 96)
+    for query, nodes, cosines in zip(vectors, *beams, strict=True):
+        found = nodes[nodes >= 0]
+        assert 0 < len(found) == len(set(found))
+        assert cosines[: len(found)] == pytest.approx(np.sort(vectors[found] @ query)[::-1], abs=1e-5)
+
+
 def test_a_cloud_of_half_the_vectors_does_not_trap_searches_for_the_others():
     random = np.random.default_rng(3)
     loners = random.normal(size=(1000, 64))
