@@ -15,16 +15,21 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_SIZE = 4 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session sets its own limit.
+
+    Spark's default of 64 MiB costs a task several times that outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(_SLICE_SIZE))
+
+
 def by_slice(function: Callable[..., pa.Array], returns: str, *columns: Column, size: int = _SLICE_SIZE) -> Column:
     """A column of type ``returns`` that ``function`` computes from Arrow arrays of ``columns``.
 
-    One call gets about ``size`` bytes or elements of the first column, or a single value that is larger. Unless the
-    session sets its own limit, Arrow batches are made as small: Spark's default of 64 MiB costs a task several times
-    that outside the heap.
+    One call gets about ``size`` bytes or elements of the first column, or a single value that is larger.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_LIMIT, None) is None:
-        settings.set(_BATCH_LIMIT, str(_SLICE_SIZE))
+    limit_batches(SparkSession.active())
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

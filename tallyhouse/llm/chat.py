@@ -10,7 +10,7 @@ a ``kind``, a ``role`` and a ``text``:
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.batches import limit_batches
 from tallyhouse.llm.texts import SPANS, Span
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -31,7 +32,9 @@ _RESTARTING = ("message", "edit", "regenerate")
 _BATCH_ROWS, _BATCH_CHARS = 10_000, 4 << 20
 
 _PARTS = f"conv_id long, block long, part int, is_whole boolean, formatted string, loss_spans {SPANS}"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST = "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long"
+_READ_OR_WAITING = f"""conv_id long, digest struct<{_DIGEST}>,
+    waiting struct<block long, part int, formatted string, loss_spans {SPANS}>"""
 
 
 def format_conversations(
@@ -61,28 +64,22 @@ def format_conversations(
     beyond = events.where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= block_turns))
     notices = beyond.selectExpr("bigint(conv_id) AS conv_id", "0L AS block", "true AS is_notice").distinct()
     noted = log.unionByName(notices, allowMissingColumns=True)
-    schema = to_arrow_schema(StructType.fromDDL(_PARTS))
     render = partial(_render_blocks, loss_role=loss_role, part_chars=part_chars)
-    ordered = noted.repartition("conv_id", "block").sortWithinPartitions(*order)
-    return ordered.mapInArrow(lambda batches: _batches(render(_rows(batches)), schema), _PARTS)
+    return _stream(noted.repartition("conv_id", "block").sortWithinPartitions(*order), render, _PARTS)
 
 
 def read_back(parts: DataFrame) -> DataFrame:
     """Digests of what a trainer would see in the output of :func:`format_conversations`, one row per conversation.
 
     ``turns_sha256`` covers each parsed turn as role, line break, text, line break. ``loss_sha256`` and ``loss_chars``
-    cover the text under the loss mask, unescaped. Whole conversations are read where they lie. A digest is sequential,
-    so the parts of any other stream through one task, in constant memory. ``parts`` is read twice, so store it first.
+    cover the text under the loss mask, unescaped. ``parts`` is read once, and whole conversations where they lie, so
+    only their digests are shuffled. A digest is sequential, so the parts of any other conversation stream through one
+    task, in constant memory.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-
-    def digests(ordered: DataFrame) -> DataFrame:
-        texts = ordered.select("conv_id", "formatted", "loss_spans")
-        return texts.mapInArrow(lambda batches: _batches(_digest_conversations(_rows(batches)), schema), _DIGESTS)
-
-    cut = parts.where("NOT is_whole").repartition("conv_id")
-    cut = cut.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    return digests(parts.where("is_whole")).union(digests(cut))
+    read = _stream(parts.select(StructType.fromDDL(_PARTS).names), _read_whole, _READ_OR_WAITING)
+    order = "conv_id", F.asc_nulls_last("waiting.block"), "waiting.part"
+    digests = _stream(read.repartition("conv_id").sortWithinPartitions(*order), _read_cut, f"conv_id long, {_DIGEST}")
+    return digests.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
 
 
 def escape(text: str) -> str:
@@ -135,19 +132,41 @@ def _render_blocks(events: Iterable[tuple], loss_role: str, part_chars: int) ->
             yield conv_id, block, part, is_whole, formatted, spans
 
 
-def _digest_conversations(parts: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, own_parts in groupby(parts, itemgetter(0)):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, formatted, spans in own_parts:
-            for role, text in _TURN.findall(formatted):
-                turns.update(f"{unquote(role)}\n{unescape(text)}\n".encode())
-                n_turns += 1
-            masked = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
-            loss.update(masked.encode())
-            loss_chars += len(masked)
-            formatted_chars += len(formatted)
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+def _read_whole(parts: Iterable[tuple]) -> Iterator[tuple]:
+    for conv_id, block, part, is_whole, formatted, spans in parts:
+        waiting = {"block": block, "part": part, "formatted": formatted, "loss_spans": spans}
+        yield (conv_id, _digest([waiting]), None) if is_whole else (conv_id, None, waiting)
+
+
+def _read_cut(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, digest), own_rows in groupby(rows, itemgetter(0, 1)):
+        yield conv_id, *(digest.values() if digest else _digest(map(itemgetter(2), own_rows)))
+
+
+def _digest(parts: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for formatted, spans in map(itemgetter("formatted", "loss_spans"), parts):
+        for role, text in _TURN.findall(formatted):
+            turns.update(f"{unquote(role)}\n{unescape(text)}\n".encode())
+            n_turns += 1
+        masked = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
+        loss.update(masked.encode())
+        loss_chars += len(masked)
+        formatted_chars += len(formatted)
+    return n_turns, turns.digest(), loss_chars, loss.digest(), formatted_chars
+
+
+def _stream(rows: DataFrame, step: Callable[[Iterable[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
+    """Pass each task's rows through a generator, holding one batch of bounded size at a time."""
+    limit_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+    return rows.mapInArrow(lambda batches: _batches(step(_rows(batches)), schema), returns)
+
+
+def _chars(values: Iterable[object]) -> int:
+    nested = (value.values() if isinstance(value, dict) else [value] for value in values)
+    return sum(len(value) for value in chain.from_iterable(nested) if isinstance(value, str))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -159,7 +178,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
     held, chars = [], 0
     for row in rows:
         held.append(row)
-        chars += sum(len(value) for value in row if isinstance(value, str))
+        chars += _chars(row)
         if len(held) >= _BATCH_ROWS or chars >= _BATCH_CHARS:
             yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(schema)))
             held, chars = [], 0

@@ -81,6 +81,11 @@ def test_only_a_row_that_is_all_of_its_conversation_is_marked_whole(spark):
     assert {row.conv_id: row.n_turns for row in read} == {conv_id: len(turns[conv_id]) for conv_id in turns}
 
 
+def test_reading_back_formats_each_conversation_once(spark, capsys):
+    chat.read_back(chat.format_conversations(log(spark, [(1, 0, None, 0, "message", "user", "hi")]))).explain()
+    assert capsys.readouterr().out.count("Union") == 1
+
+
 def test_an_empty_log(spark):
     assert chat.read_back(chat.format_conversations(log(spark, []))).collect() == []
 
