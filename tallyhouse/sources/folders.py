@@ -1,6 +1,7 @@
 """Listing folders and keeping one-line notes, on any file system that Spark itself can reach."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
 
 
 def _create(file_system, location, text: str) -> None:
+    if file_system.getUri().getScheme() == "file":
+        # Without its native library, Hadoop would start a process for every file and folder to set its permissions.
+        local = Path(file_system.makeQualified(location).toUri().getPath())
+        local.parent.mkdir(parents=True, exist_ok=True)
+        local.write_bytes(text.encode())
+        return
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
