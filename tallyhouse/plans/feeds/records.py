@@ -32,6 +32,16 @@ PAYLOAD_COLUMNS = ("payload_id", "source_id", "fetched_at")
 # An object's values as text, so that a number reads the same quoted or not. A JSON null reads as null.
 FIELDS = "map<string, string>"
 
+# A plain body is what a healthy source sends: objects of just the required keys, in order, with short whole numbers.
+_GAP = r"[ \t\r\n]*+"
+_PLAIN_COUNTER, _PLAIN_TIME = "(?:-?+(?:[1-9][0-9]{0,8}+|0)|null)", '"[-+0-9: TZ]{10,25}+"'
+_PLAIN_MEMBERS = ",".join(
+    f'{_GAP}"{key}":{_GAP}{_PLAIN_COUNTER if key in COUNTERS else _PLAIN_TIME}' for key in REQUIRED_KEYS
+)
+_PLAIN_OBJECT = rf"{_GAP}\{{{_PLAIN_MEMBERS}{_GAP}\}}"
+_PLAIN_BODY = rf"\A{_GAP}\[{_PLAIN_OBJECT}(?:,{_PLAIN_OBJECT})*+{_GAP}\]{_GAP}\z"
+_PLAIN_FIELDS = ", ".join(f"{key} {'int' if key in COUNTERS else 'string'}" for key in REQUIRED_KEYS)
+
 
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and its ``shape``: 'no_body', 'not_json', 'too_large', 'not_array' or 'array'."""
@@ -41,8 +51,17 @@ def with_document(payloads: DataFrame) -> DataFrame:
 
 
 def with_records(payloads: DataFrame, first_only: bool = False, source_tz: str = "UTC") -> DataFrame:
-    """:func:`with_document` and ``records``: the typed elements of an array, null for each invalid one."""
-    return with_costly_column(with_document(payloads), "records", _records(first_only, source_tz))
+    """:func:`with_document` and ``records``: the typed elements of an array, null for each invalid one.
+
+    A plain body whose records are all valid is typed as it is read, at a fraction of the cost, and gets no document.
+    """
+    accept_repeated_keys(payloads.sparkSession)
+    (document, shape), is_plain = _document_and_shape(), F.isnotnull("_plain")
+    rows = with_costly_column(payloads, "_plain", _plain_records(first_only, source_tz))
+    rows = with_costly_column(rows, "document", F.when(~is_plain, document))
+    rows = rows.withColumn("shape", F.when(is_plain, "array").otherwise(shape))
+    records = F.when(is_plain, F.col("_plain")).when(F.col("shape") == "array", _records(first_only, source_tz))
+    return with_costly_column(rows, "records", records).drop("_plain")
 
 
 def with_reasons(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
@@ -132,6 +151,23 @@ def _document_and_shape() -> tuple[Column, Column]:
     return parse_strict(body), shape
 
 
+@cache
+def _plain_records(first_only: bool, source_tz: str) -> Column:
+    """The records of a plain body if all are valid, or else null. Spark's lenient reader is exact for such a body."""
+
+    def typed(fields: Column) -> Column:
+        return F.struct(
+            to_date(fields["txn_date"]).alias("txn_date"),
+            F.array(*(fields[name] for name in COUNTERS)).alias("counters"),
+            to_instant(fields["update_date"], source_tz).alias("updated_dt"),
+        )
+
+    body = F.col("body")
+    wanted = F.concat(F.substring_index(body, "}", 1), F.lit("}]")) if first_only else body
+    read = F.transform(F.from_json(F.when(body.rlike(_PLAIN_BODY), wanted), f"array<struct<{_PLAIN_FIELDS}>>"), typed)
+    return let(read, lambda records: F.when(F.forall(records, _has_times), records))
+
+
 @cache
 def _records(first_only: bool, source_tz: str) -> Column:
     document = F.col("document")
@@ -157,7 +193,10 @@ def _typed_record(fields: Column, source_tz: str) -> Column:
 
     def if_valid(record: Column) -> Column:
         refusals = F.zip_with(F.lit(list(COUNTERS)), record["counters"], is_refused)
-        has_times = record["txn_date"].isNotNull() & record["updated_dt"].isNotNull()
-        return F.when(has_times & ~F.array_contains(refusals, True), record)
+        return F.when(_has_times(record) & ~F.array_contains(refusals, True), record)
 
     return let(converted, if_valid)
+
+
+def _has_times(record: Column) -> Column:
+    return record["txn_date"].isNotNull() & record["updated_dt"].isNotNull()

@@ -19,9 +19,12 @@ DATE = re.compile(r"\d{4}-\d\d-\d\d", re.ASCII)
 TIME = re.compile(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII)
 
 
-def damaged(draw: random.Random, number: str) -> str:
+def irregular(number: str) -> str:
     second = record(new_case='"-12.5"', total_case="2147483647", update_date='"2024-02-29T23:59:59-01:30"')
-    body = array(record(new_death="null", total_death=number, extra='[{"a": "\\""}]'), second)
+    return array(record(new_death="null", total_death=number, extra='[{"a": "\\""}]'), second)
+
+
+def damaged(draw: random.Random, body: str) -> str:
     for _ in range(draw.randint(1, 2)):
         place = draw.choice([0, len(body), *draw.choices(range(len(body)), k=20)])
         body = body[:place] + draw.choice(PIECES) + body[place + draw.randint(0, 1) :]
@@ -60,7 +63,7 @@ def read_body(body: str) -> tuple[str, list | None]:
 @pytest.mark.parametrize(("number", "count"), [("1.25e1", 30_000), ("1.2499999999999999999999e1", 5000)])
 def test_damaged_bodies(spark, number, count):
     draw = random.Random(7)
-    bodies = [damaged(draw, number) for _ in range(count)]
+    bodies = [damaged(draw, irregular(number)) for _ in range(count)]
     parsed = with_records(frame(spark, FEED_PAYLOADS, [payload(*item) for item in enumerate(bodies)]))
     found = tuples(parsed.select("payload_id", "shape", "records"))
     assert 0.2 < sum(shape == "array" for _, shape, _ in found) / len(bodies) < 0.8
@@ -68,6 +71,20 @@ def test_damaged_bodies(spark, number, count):
         assert (shape, records) == read_body(body), body
 
 
+@pytest.mark.parametrize("first_only", [False, True])
+def test_plain_bodies_and_those_just_short_of_plain(spark, first_only):
+    second = record(new_case="-0", total_case="999999999", new_death="null", update_date='"2024-02-29T23:59:59-01:30"')
+    draw, plain = random.Random(7), array(record(), second)
+    bodies = [plain, array(*[second] * 5000), *(damaged(draw, plain) for _ in range(10_000))]
+    parsed = with_records(frame(spark, FEED_PAYLOADS, [payload(*item) for item in enumerate(bodies)]), first_only)
+    found = tuples(parsed.selectExpr("payload_id", "shape", "records", "shape = 'array' AND document IS NULL AS plain"))
+    are_plain = [is_plain for *_, is_plain in found]
+    assert all(are_plain[:2]) and 100 < sum(are_plain) < sum(shape == "array" for _, shape, *_ in found)
+    for body, (_, shape, records, _) in zip(bodies, found, strict=True):
+        expected_shape, expected = read_body(body)
+        assert (shape, records) == (expected_shape, expected[:1] if first_only and expected else expected), body
+
+
 def test_bodies_beyond_the_limits_of_sparks_parser(spark):
     def deep(levels: int, inside: str = "") -> str:
         return "[" * levels + inside + "]" * levels
