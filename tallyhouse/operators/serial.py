@@ -4,14 +4,18 @@ The rows are partitioned by ranges of the sort order and each task numbers its o
 task closes the gaps between the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
-_TASK, _PLACE = "_task", "_place"
+_TASK, _PLACE, _RANGE = "_task", "_place", "_range"
+# Ranges reach their tasks by hash, so it takes several per task to even them out.
+_RANGES_PER_TASK = 8
 
 
 def with_serial_ids(rows: DataFrame, column: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
@@ -20,6 +24,26 @@ def with_serial_ids(rows: DataFrame, column: str, order_by: Sequence[str], after
     return places_as_ids(materialize(placed, "placed-rows"), column, after)
 
 
+def with_ids_by_quantiles(stored: DataFrame, column: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
+    """Like :func:`with_serial_ids`, but without storing the rows once more.
+
+    The order must be unique and start with an integer that is never null, and whose rows per value fit a task. Ranges
+    are cut at its quantiles and counted beforehand, from that column alone, so a retried task gives the same ids.
+    """
+    key, ranges = order_by[0], _RANGES_PER_TASK * shuffle_partitions(stored.sparkSession)
+    fractions = ", ".join(f"{number / ranges}D" for number in range(1, ranges))
+    cuts = stored.selectExpr(f"percentile_approx({key}, array({fractions}), {4 * ranges})").first()[0] or [0]
+    steps = _longs(1 << bit for bit in reversed(range(len(cuts).bit_length())))
+    is_beyond = f"{key} > get({_longs(cuts)}, int(at + step - 1))"
+    bisection = f"aggregate({steps}, 0L, (at, step) -> IF({is_beyond}, at + step, at))"
+    ranged = stored.withColumn(_RANGE, F.expr(bisection).cast("int"))
+
+    counts = dict(ranged.groupBy(_RANGE).count().collect())
+    starts = _longs(accumulate((counts.get(number, 0) for number in range(len(cuts))), initial=after))
+    place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order_by))
+    return ranged.withColumn(column, F.expr(f"{starts}[{_RANGE}]") + place).drop(_RANGE)
+
+
 def with_places(ranges: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The first half, for a job that stores its range-partitioned rows anyway: each task numbers its own rows."""
     places = {_TASK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
@@ -34,5 +58,9 @@ def places_as_ids(stored: DataFrame, column: str, after: int = 0) -> DataFrame:
     for task, first_place, count in sorted(tasks):
         shifts[task] = next_id - first_place
         next_id += count
-    by_task = ", ".join(f"{shifts.get(task, 0)}L" for task in range(max(shifts, default=0) + 1))
-    return stored.withColumn(column, F.expr(f"{_PLACE} + array({by_task})[{_TASK}]")).drop(_TASK, _PLACE)
+    by_task = _longs(shifts.get(task, 0) for task in range(max(shifts, default=0) + 1))
+    return stored.withColumn(column, F.expr(f"{_PLACE} + {by_task}[{_TASK}]")).drop(_TASK, _PLACE)
+
+
+def _longs(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"

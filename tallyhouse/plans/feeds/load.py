@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.strict_json import element_texts
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
-from tallyhouse.operators.serial import places_as_ids, with_places, with_serial_ids
+from tallyhouse.operators.serial import places_as_ids, with_ids_by_quantiles, with_places
 from tallyhouse.plans.daily.table import append_numbered, highest_id, open_daily
 from tallyhouse.plans.feeds import records
 from tallyhouse.plans.feeds.records import PAYLOAD_COLUMNS, as_daily_rows
@@ -169,7 +169,7 @@ def append_payloads(
         numbered = places_as_ids(accepted, "id", after=highest_id(daily))
     else:
         accepted = _store_and_report(_examined(payloads, source_tz, first_only), rejected_path, report_label)
-        numbered = with_serial_ids(accepted, "id", _ORIGIN, after=highest_id(daily))
+        numbered = with_ids_by_quantiles(accepted, "id", _ORIGIN, after=highest_id(daily))
     daily.append(numbered, label)
     return numbered
 
