@@ -28,7 +28,9 @@ from tallyhouse.llm.texts import SPANS, Span
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
-_RESTARTING = ("message", "edit", "regenerate")
+# Events are many and small, so a kind is shuffled as its place in this list.
+_KINDS = ["delete", "delta", "edit", "message", "regenerate"]
+_DELETE, _DELTA, *_RESTARTING = range(1, len(_KINDS) + 1)
 _BATCH_ROWS, _BATCH_CHARS = 10_000, 4 << 20
 
 _PARTS = f"conv_id long, block long, part int, is_whole boolean, formatted string, loss_spans {SPANS}"
@@ -57,12 +59,13 @@ def format_conversations(
         F.col("turn").cast("long"),
         "message_id",
         F.col("seq").cast("long"),
-        *(F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("kind", "role", "text")),
-    )
-    order = ["conv_id", *map(F.asc_nulls_last, ("block", "is_notice", "turn")), *log.columns[3:]]
-    # One row without an event, sorted first, tells block 0 that its conversation has other blocks.
+        F.array_position(F.lit(_KINDS), F.col("kind").cast("string")).alias("kind"),
+        *(F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("role", "text")),
+    ).where("kind > 0")
+    order = ["conv_id", F.asc_nulls_last("block"), F.isnotnull("kind"), F.asc_nulls_last("turn"), *log.columns[3:]]
+    # One row without a kind, sorted first, tells block 0 that its conversation has other blocks.
     beyond = events.where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= block_turns))
-    notices = beyond.selectExpr("bigint(conv_id) AS conv_id", "0L AS block", "true AS is_notice").distinct()
+    notices = beyond.selectExpr("bigint(conv_id) AS conv_id", "0L AS block").distinct()
     noted = log.unionByName(notices, allowMissingColumns=True)
     render = partial(_render_blocks, loss_role=loss_role, part_chars=part_chars)
     return _stream(noted.repartition("conv_id", "block").sortWithinPartitions(*order), render, _PARTS)
@@ -96,13 +99,13 @@ def _final_messages(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
     """The role and text that each message is left with."""
     for _, history in groupby(events, itemgetter(2, 3)):
         speaker, pieces, withdrawn = None, [], False
-        for (*_, kind, role, text, _), _ in groupby(history):
+        for (*_, kind, role, text), _ in groupby(history):
             if kind in _RESTARTING:
                 speaker, pieces, withdrawn = role or speaker, [text or ""], False
-            elif kind == "delta":
+            elif kind == _DELTA:
                 speaker = speaker or role
                 pieces.append(text or "")
-            elif kind == "delete":
+            elif kind == _DELETE:
                 withdrawn = True
         if pieces and not withdrawn:
             yield speaker or "", "".join(pieces)
@@ -125,10 +128,10 @@ def _render(messages: Iterable[tuple[str, str]], loss_role: str, part_chars: int
 
 def _render_blocks(events: Iterable[tuple], loss_role: str, part_chars: int) -> Iterator[tuple]:
     for (conv_id, block), block_events in groupby(events, itemgetter(0, 1)):
-        *_, is_notice = first = next(block_events)
+        *_, first_kind, _, _ = first = next(block_events)
         messages = _final_messages(chain([first], block_events))
         for part, (formatted, spans) in enumerate(_render(messages, loss_role, part_chars)):
-            is_whole = block == part == 0 and not is_notice and len(formatted) < part_chars
+            is_whole = block == part == 0 and first_kind is not None and len(formatted) < part_chars
             yield conv_id, block, part, is_whole, formatted, spans
 
 
