@@ -36,13 +36,12 @@ _OCCURRENCES = "array<struct<high: long, low: long, start: int, end: int, is_lin
 class Units:
     """How texts are cut. Units are equal if their words are, after Unicode composition and case folding.
 
-    Lines or paragraphs of fewer than ``least_words`` repeat by chance, and are left alone. Anchors are at most
+    Every line or paragraph that has a word is a unit, however short. Anchors are at most
     ``anchor_gap`` words apart, so every repeated passage of ``passage_words + anchor_gap - 1`` words is found, and
     fewer than ``anchor_gap`` of its words stay at either end. Without ``passage_words`` only whole units are compared.
     """
 
     unit: Literal["line", "paragraph"] = "line"
-    least_words: int = 8
     passage_words: int | None = 36
     anchor_gap: int = 12
 
@@ -137,7 +136,7 @@ def _stretches(normal: bytes, words: list[bytes], units: Units) -> Iterator[tupl
     first = 0
     for line in re.split(_SEPARATORS[units.unit], normal):
         count = len(line.split())
-        if count >= max(units.least_words, 1):
+        if count:
             yield first, first + count, True
         first += count
 

@@ -27,14 +27,20 @@ def test_lines_equal_a_single_pass_with_a_set(spark):
     seen, expected = set(), dict.fromkeys(range(len(texts)), "")
     for doc_id, text in enumerate(texts):
         for line in text.splitlines(keepends=True):
-            expected[doc_id] += "" if line in seen and len(line.split()) >= 8 else line
+            expected[doc_id] += "" if line in seen else line
             seen.add(line)
     assert by_id(without_repeats(documents(spark, texts), Units(passage_words=None)), "deduped_text") == expected
 
 
+def test_a_short_line_stays_only_where_it_first_occurs_and_blank_lines_are_no_repeats(spark):
+    texts = ["Home\n\nAll rights reserved.\n", "one\n\ntwo\nAll rights reserved.\nHome", "Home\nHome again\n"]
+    cleaned = by_id(without_repeats(documents(spark, texts)), "deduped_text")
+    assert cleaned == {0: texts[0], 1: "one\n\ntwo\n", 2: "Home again\n"}
+
+
 def test_units_are_normalised_but_offsets_are_the_original_ones(spark):
     texts = ["Straße café", "\U0001f600 İ\n  STRASSE \t cafe\u0301\r\nend"]
-    rows = without_repeats(documents(spark, texts), Units(least_words=2)).orderBy("doc_id").collect()
+    rows = without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(row.deduped_text, list(map(tuple, row.removed_spans))) for row in rows] == [
         (texts[0], []),
         ("\U0001f600 İ\n  end", [(6, 23)]),
@@ -43,7 +49,7 @@ def test_units_are_normalised_but_offsets_are_the_original_ones(spark):
 
 def test_paragraphs_and_a_rank_of_the_caller(spark):
     docs = documents(spark, ["a b\nc d\n\ne f\ng h", "a b c d\n \ne f\nx y"])
-    result = without_repeats(docs, Units("paragraph", least_words=2), rank=-F.col("doc_id"))
+    result = without_repeats(docs, Units("paragraph"), rank=-F.col("doc_id"))
     assert by_id(result, "deduped_text") == {0: "e f\ng h", 1: "a b c d\n \ne f\nx y"}
 
 
