@@ -1,14 +1,18 @@
 """Removing text that the corpus already has, by hashing normalised units and keeping each one's earliest occurrence.
 
 The units are lines or paragraphs. A passage pasted into the middle of a line shares no whole line with its source, so
-there is a second kind of unit: a fixed number of words from every *anchor*. Anchors are chosen by the words around
-them (Schleimer et al., "Winnowing", 2003), and so fall on the same words wherever the passage stands.
+there is a second kind of unit: the *window* of a fixed number of words that starts at each word.
+
+Shuffling a digest per word would cost many times the text, so windows are first compared in *runs*. Each window picks
+a *seed*, a shorter stretch inside it, by its own words alone (Schleimer et al., "Winnowing", 2003), and a run is the
+neighbouring windows that pick the same one. Equal windows have equal seeds. So a run that equals its seed's earliest
+is a copy as a whole, and only where the runs of a seed differ must their windows be compared one by one.
 """
 
 import re
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -28,17 +32,24 @@ from tallyhouse.sources.workspace import materialize
 
 _SEPARATORS = {"line": b"\n", "paragraph": rb"\n\s*\n"}
 _LAST_RANK = 2**63 - 1
-_OCCURRENCE = np.dtype([("high", "i8"), ("low", "i8"), ("start", "i4"), ("end", "i4"), ("is_line", "?")])
+_OCCURRENCE = np.dtype(
+    [("high", "i8"), ("low", "i8"), ("start", "i4"), ("end", "i4"), ("is_line", "?"), ("beaten", "?")]
+)
 _OCCURRENCES = "array<struct<high: long, low: long, start: int, end: int, is_line: boolean, beaten: boolean>>"
+_RUN = np.dtype([("seed", "i8"), ("digest", "i8"), ("start", "i4"), ("end", "i4"), ("mixed", "?"), ("beaten", "?")])
+_RUNS = "array<struct<seed: long, digest: long, start: int, end: int, mixed: boolean, beaten: boolean>>"
+
+# Ranges of windows: the first, the one after the last, and whether they are known to be copies.
+Ranges = list[list[int]]
 
 
 @dataclass(frozen=True)
 class Units:
     """How texts are cut. Units are equal if their words are, after Unicode composition and case folding.
 
-    Every line or paragraph that has a word is a unit, however short. Anchors are at most
-    ``anchor_gap`` words apart, so every repeated passage of ``passage_words + anchor_gap - 1`` words is found, and
-    fewer than ``anchor_gap`` of its words stay at either end. Without ``passage_words`` only whole units are compared.
+    Every line or paragraph that has a word is a unit, however short. Every repeated passage of ``passage_words`` or
+    more is removed from its first word to its last; without ``passage_words`` only whole units are compared.
+    Seeds are at most ``anchor_gap`` words apart, which affects the cost but never the result.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -54,7 +65,7 @@ def without_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
 
     Occurrences are ordered by the document's ``rank``, an integer that is ``doc_id`` by default (null last), then by
     a hash of its id and text, and then by offset. Rows equal in rank, id and text are one document and get the same
-    result. A null text is an empty one. ``docs`` is read twice, and its other columns are carried along.
+    result. A null text is an empty one. ``docs`` is read three times, and its other columns are carried along.
     """
     order = F.coalesce((F.col("doc_id") if rank is None else rank).cast("long"), F.lit(_LAST_RANK))
     work, finish = carrying(docs, text=whole_text(), rank=order, owner=F.xxhash64("doc_id", whole_text()))
@@ -84,16 +95,89 @@ def _later_occurrences(work: DataFrame, units: Units) -> DataFrame:
     unit is, its group so has one narrow row per slice, and the window streams through them. Sorting gives a retried
     task the same slices, so that it sends every occurrence where the lost one did.
     """
-    found = by_slice(partial(_occurrences, units=units), _OCCURRENCES, F.col("text"), F.col("rank"), F.col("owner"))
-    ordered = work.select("rank", "owner", "text").sortWithinPartitions("rank", "owner")
-    occurrences = ordered.select("rank", "owner", found.alias("found")).select("rank", "owner", F.inline("found"))
+    texts = work.select("rank", "owner", "text")
+    if units.passage_words:
+        texts = lookup_join(texts, _suspect_ranges(texts, units), ["rank", "owner"], spread_by="owner")
+    else:
+        texts = texts.withColumn("ranges", F.lit(None).cast("array<array<int>>"))
+    occurrences = _found_in(texts, partial(_occurrences, units=units), _OCCURRENCES)
     place = F.rank().over(Window.partitionBy("high", "low", "beaten").orderBy("rank", "owner", "start"))
     return occurrences.withColumn("place", place).where("beaten OR place > 1")
 
 
-def _occurrences(texts: pa.Array, ranks: pa.Array, owners: pa.Array, units: Units) -> pa.Array:
+def _suspect_ranges(texts: DataFrame, units: Units) -> DataFrame:
+    """Per document, the ``ranges`` of windows that are copies or need comparing. No other window decides anything."""
+    in_order = Window.partitionBy("seed", "beaten").orderBy("rank", "owner", "start")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beaten, mixed, digest = F.col("beaten"), F.col("mixed"), F.col("digest")
+    repeats_first = (F.rank().over(in_order) > 1) & (digest == F.first(digest).over(group))
+    runs_differ = F.max(mixed).over(group) | (F.min(digest).over(group) != F.max(digest).over(group))
+    suspects = (
+        _found_in(texts, partial(_runs, units=units), _RUNS)
+        .withColumns({"is_copy": F.when(beaten, ~mixed).otherwise(repeats_first), "runs_differ": runs_differ})
+        .where("is_copy OR runs_differ")
+        .groupBy("rank", "owner")
+        .agg(F.collect_set(F.array("start", "end", F.col("is_copy").cast("int"))).alias("ranges"))
+    )
+    return materialize(suspects.withColumn("ranges", by_row(_joined, "array<array<int>>", F.col("ranges"))), "ranges")
+
+
+def _found_in(texts: DataFrame, find: Callable[..., pa.Array], returns: str) -> DataFrame:
+    """A row for each item that ``find`` lists, given a slice's texts and then its other columns."""
+    found = by_slice(find, returns, F.col("text"), *map(F.col, texts.drop("text").columns))
+    ordered = texts.sortWithinPartitions("rank", "owner")
+    return ordered.select("rank", "owner", found.alias("found")).select("rank", "owner", F.inline("found"))
+
+
+def _runs(texts: pa.Array, ranks: pa.Array, owners: pa.Array, units: Units) -> pa.Array:
+    """The runs of each text. All but a seed's earliest in the slice are beaten, and carry their document instead.
+
+    A beaten run is ``mixed`` if it differs from that earliest one, which then is mixed too.
+    """
+    per_text = [_runs_of(text, units) for text in texts.to_pylist()]
+    counts, found = list(map(len, per_text)), np.concatenate(per_text)
+    rank, owner = (np.repeat(values.to_numpy(), counts) for values in (ranks, owners))
+
+    order = np.lexsort((owner, rank))
+    _, firsts, kinds = np.unique(found["seed"][order], return_index=True, return_inverse=True)
+    earliest = np.empty_like(order)
+    earliest[order] = order[firsts[kinds]]
+    beaten, differs = earliest != np.arange(len(found)), found["digest"] != found["digest"][earliest]
+    found["mixed"][differs] = found["mixed"][earliest[differs]] = True
+    found["beaten"], found["seed"][beaten] = beaten, owner[beaten]
+    return _listed(found, counts, ranks, owners)
+
+
+def _runs_of(text: str, units: Units) -> np.ndarray:
+    words = _normalised(text).split()
+    if len(words) < units.passage_words:
+        return np.zeros(0, _RUN)
+    gap = min(units.anchor_gap, units.passage_words)
+    seed_words = units.passage_words - gap + 1
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    # A ticket mixes a seed's first and last word, so that frequent words do not tie.
+    lasts = hashes[seed_words - 1 :]
+    tickets = ((hashes[: len(lasts)] * np.uint32(0x9E3779B1) + lasts) >> 16).astype(np.uint16)
+    windows = sliding_window_view(tickets, gap)
+    chosen = windows.argmin(axis=1) + np.arange(len(windows))
+    starts = np.flatnonzero(np.diff(chosen, prepend=-1)).tolist()
+    ends = [*starts[1:], len(windows)]
+
+    digests = b"".join(
+        xxhash.xxh3_64_digest(b" ".join(words[anchor : anchor + seed_words]))
+        + xxhash.xxh3_64_digest(b" ".join(words[start : end - 1 + units.passage_words]), 1)
+        for anchor, start, end in zip(chosen[starts].tolist(), starts, ends, strict=True)
+    )
+    found = np.zeros(len(starts), _RUN)
+    found["start"], found["end"] = starts, ends
+    found["seed"], found["digest"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return found
+
+
+def _occurrences(texts: pa.Array, ranks: pa.Array, owners: pa.Array, ranges: pa.Array, units: Units) -> pa.Array:
     """The units of each text. A beaten one carries its document instead of its digest, which spreads hot digests."""
-    per_text = [_units_of(text, units) for text in texts.to_pylist()]
+    pairs = zip(texts.to_pylist(), ranges.to_pylist(), strict=True)
+    per_text = [_units_of(text, suspects or [], units) for text, suspects in pairs]
     counts, found = list(map(len, per_text)), np.concatenate(per_text)
     rank, owner = (np.repeat(values.to_numpy(), counts) for values in (ranks, owners))
 
@@ -104,51 +188,57 @@ def _occurrences(texts: pa.Array, ranks: pa.Array, owners: pa.Array, units: Unit
     places, digests = keys[:3, order], keys[3:, order]
     opens_group = (digests != np.roll(digests, 1, axis=1)).any(axis=0)
     first = np.maximum.accumulate(np.where(opens_group, np.arange(len(order)), 0))
-    beaten = np.zeros(len(found), bool)
-    beaten[contested[order]] = (places != places[:, first]).any(axis=0)
+    beaten = found["beaten"]
+    beaten[contested[order]] |= (places != places[:, first]).any(axis=0)
     found["high"][beaten], found["low"][beaten] = owner[beaten], 0
+    return _listed(found, counts, ranks, owners)
 
-    # Further copies of a row add nothing to its first.
-    is_first_copy = np.zeros(len(texts), bool)
+
+def _listed(found: np.ndarray, counts: list[int], ranks: pa.Array, owners: pa.Array) -> pa.Array:
+    """The records as a list per text. Further copies of a row add nothing to its first."""
+    is_first_copy = np.zeros(len(counts), bool)
     is_first_copy[np.unique(np.stack([ranks.to_numpy(), owners.to_numpy()]), axis=1, return_index=True)[1]] = True
-    names = [*_OCCURRENCE.names, "beaten"]
-    rows = pa.StructArray.from_arrays([*(found[name].copy() for name in _OCCURRENCE.names), beaten], names)
+    rows = pa.StructArray.from_arrays([found[name].copy() for name in found.dtype.names], found.dtype.names)
     return pa.ListArray.from_arrays(offsets_of(counts * is_first_copy), rows.filter(np.repeat(is_first_copy, counts)))
 
 
-def _units_of(text: str, units: Units) -> np.ndarray:
-    normal = unicodedata.normalize("NFC", text).casefold().encode()
+def _normalised(text: str) -> bytes:
+    return unicodedata.normalize("NFC", text).casefold().encode()
+
+
+def _units_of(text: str, ranges: Ranges, units: Units) -> np.ndarray:
+    normal = _normalised(text)
     words = normal.split()
     points = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
     is_space = (points == 0x20) | (points - 0x09 <= 0x0D - 0x09)
     # Normalising changes the lengths of words but not their number, so offsets can be taken from the original.
     offsets = [*np.flatnonzero(is_space[:-1] & ~is_space[1:]).tolist(), len(text)]
 
-    stretches = list(_stretches(normal, words, units))
-    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[first:end]), kind) for first, end, kind in stretches)
-    found = np.array([(0, 0, offsets[first], offsets[end], kind) for first, end, kind in stretches], _OCCURRENCE)
+    stretches = list(_stretches(normal, ranges, units))
+    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[first:end]), kind) for first, end, kind, _ in stretches)
+    found = np.array([(0, 0, offsets[first], offsets[end], *flags) for first, end, *flags in stretches], _OCCURRENCE)
     found["high"], found["low"] = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     return found
 
 
-def _stretches(normal: bytes, words: list[bytes], units: Units) -> Iterator[tuple[int, int, bool]]:
-    """Each unit's first word, the word after its last, and whether it is a line or paragraph."""
+def _stretches(normal: bytes, ranges: Ranges, units: Units) -> Iterator[tuple[int, int, bool, bool]]:
+    """Each unit's first word, the word after its last, whether it is a line or paragraph, and whether a known copy."""
     first = 0
     for line in re.split(_SEPARATORS[units.unit], normal):
         count = len(line.split())
         if count:
-            yield first, first + count, True
+            yield first, first + count, True, False
         first += count
 
-    if units.passage_words and len(words) >= units.passage_words + units.anchor_gap - 1:
-        hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-        # A ticket mixes a passage's first and last word, so that frequent words do not tie.
-        ends = hashes[units.passage_words - 1 :]
-        tickets = ((hashes[: len(ends)] * np.uint32(0x9E3779B1) + ends) >> 16).astype(np.uint16)
-        windows = sliding_window_view(tickets, units.anchor_gap)
-        chosen = windows.argmin(axis=1) + np.arange(len(windows))
-        for anchor in chosen[np.diff(chosen, prepend=-1) > 0].tolist():
-            yield anchor, anchor + units.passage_words, False
+    for start, end, is_copy in ranges:
+        if is_copy:
+            yield start, end - 1 + units.passage_words, False, True
+        else:
+            yield from ((first, first + units.passage_words, False, False) for first in range(start, end))
+
+
+def _joined(ranges: Ranges) -> Ranges:
+    return [[*span, kind] for kind in (0, 1) for span in merged(run[:2] for run in ranges if run[2] == kind)]
 
 
 def _summarise(occurrences: list[list[int]]) -> tuple:

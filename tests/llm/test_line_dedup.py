@@ -1,4 +1,5 @@
 import random
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,9 +61,33 @@ def test_a_passage_pasted_into_a_line_is_found_and_nothing_around_it_goes(spark)
     cleaned = by_id(without_repeats(documents(spark, texts)), "deduped_text")
     assert all(cleaned[n] == texts[n] for n in [*range(30), 120])
     for n in range(30, 120):
-        left = words_of(cleaned[n])
-        assert list(filter(str.isascii, left)) == list(filter(str.isascii, words_of(texts[n])))
-        assert sum(not word.isascii() for word in left) <= 2 * 11
+        before, after = map(words_of, texts[n].split(passages[n % 30]))
+        # A word that also stands beside an earlier copy is part of what repeats.
+        earlier = [list(map(words_of, text.split(passages[n % 30]))) for text in texts[n % 30 : n : 30]]
+        lead = max(len(commonprefix([before[::-1], other[::-1]])) for other, _ in earlier)
+        tail = max(len(commonprefix([after, other])) for _, other in earlier)
+        assert words_of(cleaned[n]) == before[: len(before) - lead] + after[tail:]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("units", [Units(), Units(passage_words=9, anchor_gap=20)], ids=["default", "short"])
+def test_passages_equal_a_single_pass_over_every_window(spark, units):
+    draw, source, size = random.Random(7), prose(7, 1500).split() + ["again"] * 60, units.passage_words
+    texts = []
+    for doc_id in range(80):
+        pieces = [source[at : at + draw.randint(20, 70)] for at in draw.sample(range(len(source)), draw.randint(1, 3))]
+        pieces.insert(draw.randint(0, len(pieces)), [f"own{doc_id}"])
+        texts.append([word for piece in pieces for word in piece])
+    seen, expected = set(), {}
+    for doc_id, words in enumerate(texts):
+        repeated = set()
+        for at in range(len(words) - size + 1):
+            window = tuple(words[at : at + size])
+            repeated.update(range(at, at + size) if window in seen else ())
+            seen.add(window)
+        expected[doc_id] = [word for at, word in enumerate(words) if at not in repeated]
+    cleaned = by_id(without_repeats(documents(spark, map(" ".join, texts)), units), "deduped_text")
+    assert {doc_id: text.split() for doc_id, text in cleaned.items()} == expected
 
 
 def test_repeated_rows_are_one_document_and_null_ids_rank_last(spark):
