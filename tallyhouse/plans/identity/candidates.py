@@ -2,12 +2,15 @@
 
 Rows are candidates if they are in one *block*: they share an identifier or a full name, or their Latin names are a
 typo apart. Each row meets the next few of its block, and that exhausts a small block. In a crowded one, a row's best
-partner is one that shares more with it, so the crowd is divided anew by everything that can raise a score.
+partner is one that shares more with it, so the crowd is divided by each scored field in turn, and so is every part
+that stays crowded. Two rows of a block thus either meet, or each meets a row that has the other's missing fields and
+agrees with it at least as closely on all the rest.
 """
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup_join
@@ -17,16 +20,14 @@ from tallyhouse.sources.workspace import materialize
 _PARTNERS = 16
 _IDCARD_DIGITS = 13
 _NAMES = ("first_name_en", "last_name_en", "first_name_th", "last_name_th")
-_COMPARED = (*_NAMES, "idcard", "login_account", "department_code")
+_COMPARED = (*_NAMES, "idcard", "login_account", "faculty_code", "department_code")
 
 
 def candidate_links(people: DataFrame) -> DataFrame:
     """``officer_code``, a smaller ``other_code``, and whether that one ``leads`` a block that the two share."""
     members = materialize(_with_shared_blocks(_blocks(people)), "block-members")
-    crowds = members.where(F.col("size") > _PARTNERS + 1).select("officer_code", "block").join(people, "officer_code")
-    parts = materialize(_with_shared_blocks(_divided(crowds)), "crowd-parts")
     leading = members.selectExpr("officer_code", "leader AS other_code", "true AS leads")
-    further = _within_blocks(members.union(parts), people).withColumn("leads", F.lit(False))
+    further = _within_blocks(_with_parts(members, people), people).withColumn("leads", F.lit(False))
     codes = ("officer_code", "other_code")
     return (
         leading.union(further)
@@ -51,17 +52,73 @@ def _blocks(people: DataFrame) -> DataFrame:
     return keyed.selectExpr("officer_code", "xxhash64(kind, value) AS block")
 
 
-def _divided(crowds: DataFrame) -> DataFrame:
-    """New blocks inside each crowd: by unit, by a part of the name, by both, and by id cards two edits apart."""
-    units = ("''", "'faculty ' || faculty_code", "'department ' || department_code")
-    names = ("''", *(f"' {name} ' || {name}" for name in _NAMES))
-    traits = [f"{unit} || {name}" for unit in units for name in names][1:]
-    traits += [
-        f"left(idcard, {first}) || substr(idcard, {first + 2}, {second - first - 1}) || substr(idcard, {second + 2})"
-        for first, second in combinations(range(_IDCARD_DIGITS), 2)
+def _with_parts(members: DataFrame, people: DataFrame) -> DataFrame:
+    """The members and ``size`` of the blocks, and of the parts of crowds that agree on any choice of fields."""
+    members, is_crowded = members.select("officer_code", "block", "size"), F.col("size") > _PARTNERS + 1
+    if members.where(is_crowded).isEmpty():
+        return members
+    in_crowds = materialize(people.join(members.where(is_crowded), "officer_code", "semi"), "crowded-people")
+    fields = _traits(in_crowds)
+    labelled = (rows.withColumn("field", F.lit(at)) for at, rows in enumerate(fields))
+    traits = materialize(reduce(DataFrame.union, labelled), "traits")
+    for at in range(len(fields)):
+        crowds = members.where(is_crowded).join(traits.where(F.col("field") == at), "officer_code")
+        members = members.union(_distinct_parts(crowds.selectExpr("officer_code", "xxhash64(block, trait) AS part")))
+    return members
+
+
+def _traits(people: DataFrame) -> list[DataFrame]:
+    """Per scored field, each row's values of ``trait``. Rows share one only if they are close or the same there."""
+
+    def listed(*keys: Column) -> DataFrame:
+        traits = people.select("officer_code", F.explode(F.array_distinct(F.array(*keys))).alias("trait"))
+        return traits.where("trait IS NOT NULL")
+
+    def key(kind: str, *values: str) -> Column:
+        known = " AND ".join(f"{value} IS NOT NULL" for value in values)
+        return F.expr(f"IF({known}, xxhash64('{kind}', {', '.join(values)}), NULL)")
+
+    def without(text: str, at: int) -> str:
+        return f"overlay({text}, '', {at}, 1)"
+
+    def of_name(name: str) -> DataFrame:
+        scripts = (f"{name}_en", f"{name}_th")
+        equal = listed(key(name, *scripts), *(key(script, script) for script in scripts))
+        return equal.union(typos.where(F.col("kind").isin(*scripts)).drop("kind"))
+
+    typos, digits = _typo_traits(people), range(1, _IDCARD_DIGITS + 1)
+    # Id cards have one length, so two edits either replace two digits, or drop one and add one.
+    replaced = (key(f"idcard {a} {b}", without(without("idcard", b), a)) for a, b in combinations(digits, 2))
+    moved = (key("idcard moved", without("idcard", at)) for at in digits)
+    return [
+        listed(key("idcard", "idcard"), *replaced, *moved),
+        of_name("first_name"),
+        of_name("last_name"),
+        listed(key("faculty", "faculty_code"), key("department", "department_code")),
+        listed(key("account", "login_account")),
     ]
-    exploded = crowds.selectExpr("officer_code", "block", f"explode(array_distinct(array({', '.join(traits)}))) AS t")
-    return exploded.where("t IS NOT NULL").selectExpr("officer_code", "xxhash64(block, t) AS block")
+
+
+def _typo_traits(people: DataFrame) -> DataFrame:
+    """Each name with a blank in place of a letter or beside one. Names share such a ``trait`` within one edit."""
+    bearers = people.unpivot("officer_code", list(_NAMES), "kind", "name").where("name IS NOT NULL")
+    bearers = bearers.withColumn("first_code", F.xxhash64("name"))
+    names = distinct_names(bearers.selectExpr("first_code AS officer_code", "name").distinct())
+    places = "explode(IF(deleted = 0, sequence(1, length(name) + 1), array(deleted))) AS place"
+    blanks = filed(names).selectExpr("first_code", "text", places)
+    blanks = materialize(blanks.selectExpr("first_code", "xxhash64(text, place) AS blank"), "name-blanks")
+    found = lookup_join(bearers.drop("name"), blanks, ["first_code"], spread_by="officer_code", how="inner")
+    return found.selectExpr("officer_code", "kind", "xxhash64(kind, blank) AS trait")
+
+
+def _distinct_parts(members: DataFrame) -> DataFrame:
+    """The parts that have several members, as blocks with their ``size``. Of parts with the same members, one stays."""
+    members = materialize(members, "parts")
+    roster = [F.bit_xor(F.xxhash64(F.lit(half), "officer_code")) for half in range(2)]
+    parts = members.groupBy("part").agg(F.count("*").alias("size"), F.struct(*roster).alias("roster"))
+    distinct = parts.where("size > 1").groupBy("size", "roster").agg(F.min("part").alias("part")).drop("roster")
+    kept = lookup_join(members, materialize(distinct, "shared-parts"), ["part"], spread_by="officer_code", how="inner")
+    return materialize(kept.selectExpr("officer_code", "part AS block", "size"), "crowd-parts")
 
 
 def _with_shared_blocks(members: DataFrame) -> DataFrame:

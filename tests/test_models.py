@@ -17,6 +17,7 @@ from tallyhouse.plans.daily.forecast import forecast_last_week
 from tallyhouse.plans.daily.queries import case_curve_clusters, case_forecast
 from tallyhouse.plans.daily.trends import smoothed_cases
 from tallyhouse.plans.identity import match_model
+from tallyhouse.plans.identity.candidates import candidate_links
 from tallyhouse.plans.identity.match_model import match_candidates
 from tallyhouse.plans.identity.similar_names import similar_names
 from tallyhouse.plans.personnel.queries import personnel_leaver_risk
@@ -191,6 +192,20 @@ def test_two_namesakes_of_others_are_compared_with_each_other(spark, namesakes):
     assert max(pairs.collect(), key=lambda pair: pair.match_probability).other_code == "D7"
 
 
+def test_a_pair_with_a_typo_in_both_names_is_found_in_a_crowded_department(spark):
+    draw, staff = random.Random(9), []
+    names = [["".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(2)] for _ in range(60)]
+    # Each of the pair's names is near a crowd of its own, so only both together single the pair out.
+    for number in range(20):
+        names[number][0], names[20 + number][1] = "marina", "okafor"
+    names += [["marina", "okafor"], ["marona", "okafr"]]
+    shared = {"login_account": "none", "faculty_code": "F0", "department_code": "D0"}
+    for number, (first, last) in enumerate(names):
+        staff.append(shared | {"officer_code": f"C{number:02}", "first_name_en": first, "last_name_en": last})
+    links = candidate_links(materialize(match_model.profiles(frame(spark, PERSONNEL_MASTER, staff)), "profiles"))
+    assert ("C61", "C60") in tuples(links.select("officer_code", "other_code"))
+
+
 def test_each_rows_best_score_is_that_of_comparing_all_who_share_a_key(spark, sample_dir, monkeypatch):
     master, models = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "personnel_master"), []
     fit = match_model.fit
