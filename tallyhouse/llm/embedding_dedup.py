@@ -133,7 +133,7 @@ def _meet(host: pa.Table, guests: pa.Table, threshold: float, index: Index) -> p
     if len(host) and len(guests):
         is_itself = guests is host
         searcher, queries = _Searcher(host, threshold), _unit_vectors(guests)
-        beam, recall = searcher.audit(queries[: index.audit_queries], is_itself, index)
+        beam, recall = searcher.audit(queries, is_itself, index)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             for askers, nodes in searcher.links(queries[start : start + _QUERIES_AT_ONCE], beam):
                 askers = askers + start + (0 if is_itself else len(host))
@@ -171,17 +171,20 @@ class _Searcher:
             rows, nodes = np.nonzero(queries[askers] @ self.vectors.T >= self.threshold)
             yield askers[rows], nodes
 
-    def audit(self, queries: np.ndarray, are_first_nodes: bool, index: Index) -> tuple[int | None, float]:
+    def audit(self, queries: np.ndarray, are_nodes: bool, index: Index) -> tuple[int | None, float]:
         """The first beam that reaches the recall against brute force, if any does, and the recall reached.
 
         Links may be too rare for the sampled queries to have any, so probes with borderline links are audited too.
+        Both are drawn by seed from all positions, since the first nodes are in the upper layers and easiest to find.
         """
-        probes, random = self.vectors[: index.audit_queries], np.random.default_rng(0)
+        random = np.random.default_rng(0)
+        askers, targets = (random.permutation(len(rows))[: index.audit_queries] for rows in (queries, self.vectors))
+        queries, probes = queries[askers], self.vectors[targets]
         offsets = random.normal(size=probes.shape)
         probes = _normalised(probes + _normalised(offsets) * np.sqrt(1 - self.threshold**2))
         audited = [(asked, asked @ self.vectors.T >= self.threshold) for asked in (queries, probes)]
-        if are_first_nodes:
-            np.fill_diagonal(audited[0][1], False)
+        if are_nodes:
+            audited[0][1][np.arange(len(askers)), askers] = False
         beam = index.beam
         while beam <= index.widest_beam:
             if (recall := min(self._recall(*audit, beam) for audit in audited)) >= index.recall:

@@ -1,10 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import hnsw
-from tallyhouse.llm.embedding_dedup import Index, with_near_duplicates
+from tallyhouse.llm.embedding_dedup import Index, _meet, with_near_duplicates
 from tallyhouse.llm.queries import embedding_components
 from tests.llm.corpora import frame, read_rows, smallest_reachable
 
@@ -53,6 +54,19 @@ def test_audits_widen_a_beam_that_is_too_narrow(spark, clustered):
     assert share_found(0) < 0.9 < share_found(0.97)
 
 
+def test_an_audit_notices_that_only_the_first_nodes_can_be_found():
+    random = np.random.default_rng(5)
+    loners, twins = random.normal(size=(2, 300, 32))
+    vectors = unit(np.vstack([loners, twins, twins + 0.05 * random.normal(size=twins.shape)])).astype(np.float32)
+    layers = hnsw.build(vectors[:300], degree=12, beam=48).layers
+    # The twins link into the graph, but nothing links to them.
+    layers[0] = np.tile(layers[0], (3, 1))
+    nodes = range(len(vectors))
+    neighbours = [[layer[node] for layer in layers if node < len(layer)] for node in nodes]
+    shard = pa.table({"content": nodes, "vector": list(vectors), "copies": [1] * len(nodes), "neighbours": neighbours})
+    assert _meet(shard, shard, 0.93, Index())["n_links"].to_pylist() == [0] * 300 + [1] * 600
+
+
 def test_a_graph_finds_most_nearest_neighbours():
     points = unit(np.random.default_rng(2).normal(size=(2200, 24))).astype(np.float32)
     vectors, queries = points[:2000], points[2000:]
