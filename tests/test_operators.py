@@ -19,7 +19,7 @@ from tallyhouse.operators.constraints import (
     violations,
 )
 from tallyhouse.operators.latest import earliest_per_key, latest_per_key
-from tallyhouse.operators.lookup import lookup_join
+from tallyhouse.operators.lookup import BROADCAST_LIMIT, lookup_join
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.running import Running, with_running
 from tallyhouse.operators.serial import with_serial_ids
@@ -44,6 +44,19 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def exchanged_rows(rows, metric):
+    """Run the rows' plan, and give the row count of each shuffle or broadcast that reports ``metric``."""
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        if step.nodeName() in ("Exchange", "BroadcastExchange") and step.metrics().contains(metric):
+            counts.append(step.metrics().apply(metric).value())
+        children = [step.children().apply(at) for at in range(step.children().size())]
+        pending += [step.plan()] if step.nodeName().endswith("QueryStage") else children
+    return counts
+
+
 def test_upsert_overwrites_with_nulls_and_keeps_insert_only_columns(spark):
     schema = "a int, b int, value string, since string"
     stored = frame(spark, schema, [(1, 1, "old", None), (1, 2, "old", "then")])
@@ -100,6 +113,36 @@ def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, skewed,
     assert largest_task_share(joined) < 0.35 < 0.6 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize(("how", "limit"), [("left", 24_000), ("inner", 24_000), ("left", 3_600)])
+def test_rows_without_a_match_stay_out_of_the_shuffle_of_a_large_lookup(spark, configure, how, limit):
+    configure({BROADCAST_LIMIT: str(limit)})
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 7, 3) AS day", "string(id DIV 2) AS code")
+    lookup = rows.where("id % 10 = 0").selectExpr("day", "code", "explode(array(id, NULL)) AS found")
+    joined = lookup_join(rows, lookup, ["day", "code"], spread_by="id", how=how)
+    assert sum(exchanged_rows(joined, "shuffleRecordsWritten")) < 10_000
+    assert max(exchanged_rows(joined, "numOutputRows")) * 24 <= limit
+    assert_same(joined, rows.join(lookup, ["day", "code"], how).select(*joined.columns))
+
+
+@pytest.mark.parametrize("first_key", [0, 1])
+def test_a_filtered_join_equals_a_plain_one_whether_or_not_the_hot_key_matches(spark, configure, skewed, first_key):
+    configure({BROADCAST_LIMIT: "1000"})
+    lookup = spark.range(100).selectExpr(f"nullif(id % 50 + {first_key}, 7) AS key", "id AS found")
+    joined = lookup_join(skewed, lookup, ["key"], spread_by="id")
+    assert sum(exchanged_rows(joined, "shuffleRecordsWritten")) < 13_000
+    assert_same(joined, skewed.join(lookup, "key", "left").select(*joined.columns))
+
+
+@pytest.mark.parametrize(
+    ("key", "listed"),
+    [("-double(id)", "double(-id)"), ("('a' || id) COLLATE UTF8_LCASE", "('A' || id) COLLATE UTF8_LCASE")],
+)
+def test_a_large_lookup_matches_equal_keys_whose_bytes_differ(spark, configure, key, listed):
+    configure({BROADCAST_LIMIT: "1000"})
+    rows, lookup = spark.range(2000).selectExpr("id", f"{key} AS key"), spark.range(100).selectExpr(f"{listed} AS key")
+    assert lookup_join(rows, lookup, ["key"], spread_by="id", how="inner").count() == 100
+
+
 def test_a_lookup_needs_keys_of_the_same_type(spark, skewed):
     with pytest.raises(TypeError):
         lookup_join(skewed, frame(spark, "key int", []), ["key"], spread_by="id")
