personnel_field_changes: shuffle the wide rows once

Symptom: The change feed shuffled 438 MB for 41 MB of Parquet input.
Evidence: All 26 attributes crossed two exchanges, by date and code to pick each day's row (220 MB) and by code for the window (218 MB), with three sorts.
Fix: Partition by person once and let the pick and the window share that shuffle and its sort; hot codes, found by a scan of three columns, are still collapsed before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 289 -> 283 s, shuffle 4.42 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.91 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 176 MB; at 6 GB of input CPU 1126 -> 827 s, shuffle 26.30 -> 12.92 GB, spill 8.40 -> 0.00 GB, read 2.54 -> 5.50 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 1107 -> 176 MB; with hot keys, at 1 GB of input CPU 310 -> 316 s, shuffle 4.41 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.91 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 176 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted, quoted_list
+from tallyhouse.operators.lookup import has_hot_key
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], /, **also: Column) -> DataFrame:
@@ -17,6 +18,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
     return _one_per_key(rows, key, order_by, {"_row": F.max("_row"), **also})
 
 
+def latest_per_step(rows: DataFrame, series: Sequence[str], step: str, order_by: str) -> DataFrame:
+    """:func:`latest_per_key` for each ``step`` of a series, left partitioned by series and sorted by step.
+
+    A window over a series then needs no shuffle or sort of its own, which pays for wide rows that seldom repeat.
+    Only a hot series is collapsed before the shuffle, so that its repeats do not all meet in one task.
+    """
+    key = [*series, step]
+    if (is_hot := has_hot_key(rows, series, spread_by=order_by)) is not None:
+        rows = rows.where(~is_hot).unionByName(latest_per_key(rows.where(is_hot), key, [order_by]))
+    return latest_per_key(rows.repartition(*series), key, [order_by])
+
+
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order_by``."""
     return _one_per_key(rows, key, order_by, {"_row": F.min("_row")})

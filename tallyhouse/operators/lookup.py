@@ -57,6 +57,15 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str], spread_by: str) -> Column | None:
+    """Whether a row's key would fill about half a shuffle partition or more; ``None`` if no key would.
+
+    This is an estimate from one scan of the named columns, good for balancing work but not for deciding a result.
+    """
+    salts = _salts_per_key(_draw_keys(rows, on, spread_by), on)
+    return None if salts is None else salts > 1
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str, salts: Column | None
 ) -> DataFrame:

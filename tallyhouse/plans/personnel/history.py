@@ -1,7 +1,7 @@
 """What happened between snapshots: the changes, periods and flows that the master overwrites.
 
-Everything starts from one row per person and complete date. Repeated codes are collapsed before that
-shuffle, so a window over one person never holds more rows than there are dates.
+Everything starts from one row per person and complete date. Repeated codes are collapsed first, so a window
+over one person never holds more rows than there are dates.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import project
-from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.latest import latest_per_key, latest_per_step
 from tallyhouse.plans.personnel.runs import Calendar
-from tallyhouse.plans.personnel.staging import DAY_AND_CODE, persons
+from tallyhouse.plans.personnel.staging import DAY_AND_CODE, KEY, persons
 from tallyhouse.schemas import ATTRIBUTES
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -26,9 +26,14 @@ PLACEMENT = (
 )
 
 
-def appearances(people: DataFrame, runs: Calendar, columns: Sequence[str]) -> DataFrame:
-    """Each person's last-fetched row on each of the runs' dates, with the raw ``columns``."""
+def appearances(people: DataFrame, runs: Calendar, columns: Sequence[str], by_person: bool = False) -> DataFrame:
+    """Each person's last-fetched row on each of the runs' dates, with the raw ``columns``.
+
+    ``by_person`` spares a window over each person its shuffle, at the price of one more scan of the codes.
+    """
     rows = project(persons(runs.select(people)), [*DAY_AND_CODE, "row_seq", *columns])
+    if by_person:
+        return latest_per_step(rows, KEY, "snapshot_date", "row_seq").drop("row_seq")
     return latest_per_key(rows, DAY_AND_CODE, ["row_seq"]).drop("row_seq")
 
 
@@ -48,7 +53,8 @@ def field_changes(people: DataFrame, runs: Calendar) -> DataFrame:
     """A change feed: one row per attribute that differs from the person's previous appearance."""
     texts = ", ".join(f"CAST({name} AS string)" for name in ATTRIBUTES)
     names = ", ".join(f"'{name}'" for name in ATTRIBUTES)
-    rows = appearances(people, runs, ATTRIBUTES).selectExpr(*DAY_AND_CODE, f"array({texts}) AS new_value")
+    present = appearances(people, runs, ATTRIBUTES, by_person=True)
+    rows = present.selectExpr(*DAY_AND_CODE, f"array({texts}) AS new_value")
     paired = rows.withColumns(
         {
             "previous_date": F.lag("snapshot_date").over(_timeline()),

@@ -41,6 +41,11 @@ def test_advisors_are_joined_without_shuffling_the_people_again(spark, sample_di
     assert (down_to_people.count("SortMergeJoin"), down_to_people.count("Exchange")) == (1, 1)
 
 
+def test_field_changes_shuffle_and_sort_the_people_once(plan_of):
+    plan = plan_of("personnel_field_changes")
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("FileScan")) == (1, 1, 1)
+
+
 @pytest.mark.parametrize("name", ["feed_payload_verdicts", "feed_field_violations", "feed_valid_records"])
 def test_a_body_is_parsed_once_in_the_jvm_and_examined_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
