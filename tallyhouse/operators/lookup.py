stream_personnel_upsert: drop superseded rows before the shuffle

Symptom: The upsert shuffled 201 MB for 41 MB of Parquet input.
Evidence: A person's days lie in different files, so the map side collapsed little: 656,362 wide rows were sorted and shuffled to keep 101,064.
Fix: Pick each person's winning row from the key columns first and drop the others at the scan, with the size-limited Bloom filter that lookups use and an exact list of the few hot codes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 277 -> 357 s, shuffle 1.93 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.94 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 109 MB; at 6 GB of input CPU 1100 -> 1025 s, shuffle 11.81 -> 3.02 GB, spill 10.13 -> 0.00 GB, read 3.02 -> 5.69 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 253 -> 371 s, shuffle 1.92 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.94 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -33,7 +33,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     """
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
         raise TypeError(f"the key columns {list(on)} must have the same types on both sides")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(rows)
     if size_in_bytes(lookup) <= limit:
         joined = rows.join(F.broadcast(lookup), list(on), how)
     elif rows.isStreaming:
@@ -66,6 +66,19 @@ def has_hot_key(rows: DataFrame, on: Sequence[str], spread_by: str) -> Column |
     return None if salts is None else salts > 1
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str], keys: int) -> DataFrame | None:
+    """Every row that has one of the lookup's ``keys`` keys, and a few others, found without shuffling the rows.
+
+    Null matches null. Only a Bloom filter is broadcast; the result is ``None`` if none within the limit would help.
+    """
+    words = _words_for(keys, _most_words(lookup, on, _broadcast_limit(rows)))
+    return _split_by_filter(rows, lookup, on, words)[0] if words else None
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str, salts: Column | None
 ) -> DataFrame:
@@ -101,13 +114,13 @@ def _salts_per_key(drawn: list[int], on: Sequence[str]) -> Column | None:
 def _split_off_unmatched(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], probes: list[int], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that may have a match and those that surely have none; all rows and ``None`` if no filter pays.
-
-    Each key of the lookup sets three bits of one word, so a row that lacks one of its bits cannot match.
-    """
+    """The rows that may have a match and those that surely have none; all rows and ``None`` if no filter pays."""
     words = _filter_words(lookup, on, probes, limit)
-    if not words:
-        return rows, None
+    return _split_by_filter(rows, lookup, on, words) if words else (rows, None)
+
+
+def _split_by_filter(rows: DataFrame, lookup: DataFrame, on: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """Each key of the lookup sets three bits of one word, so a row that lacks one of its bits cannot match."""
     digest = f"xxhash64({', '.join(map(quoted, on))})"
     word = F.expr(f"pmod({digest}, {words})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
@@ -119,13 +132,22 @@ def _split_off_unmatched(
 
 def _filter_words(lookup: DataFrame, on: Sequence[str], probes: list[int], limit: int) -> int:
     """The size of a Bloom filter of at most ``limit`` bytes, or 0 if it would keep few rows out of the shuffle."""
-    most_words = limit // _BYTES_PER_WORD
-    # Under a collation, keys that are equal may have different digests.
-    if most_words < 1 or not probes or any("collate" in kind for name, kind in lookup.dtypes if name in on):
+    most_words = _most_words(lookup, on, limit)
+    if not most_words or not probes:
         return 0
     digest = F.xxhash64(*on)
     probed = F.when(digest.isin(probes), digest)
     keys, found = lookup.agg(F.approx_count_distinct(digest), F.collect_set(probed)).first()
     if sum(probe not in found for probe in probes) < _LEAST_UNMATCHED * len(probes):
         return 0
+    return _words_for(keys, most_words)
+
+
+def _most_words(lookup: DataFrame, on: Sequence[str], limit: int) -> int:
+    # Under a collation, keys that are equal may have different digests.
+    is_collated = any("collate" in kind for name, kind in lookup.dtypes if name in on)
+    return 0 if is_collated else max(limit // _BYTES_PER_WORD, 0)
+
+
+def _words_for(keys: int, most_words: int) -> int:
     return min(keys // _KEYS_PER_WORD + 1, most_words) if keys <= most_words * _MOST_KEYS_PER_WORD else 0

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallyhouse.operators.constraints import breaks_any
+from tallyhouse.operators.lookup import likely_matches
 from tallyhouse.plans.personnel import staging
 from tallyhouse.schemas import ADVISOR_SOURCE, ATTRIBUTES, DATE, HR_SOURCE, TEXT, schema_of
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.parquet import on_all_cores
 from tallyhouse.sources.versioned import VersionedTable, read_rows
+from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.runner import Inbox
 
 CHECKED_ROWS = schema_of(HR_SOURCE, advisor_id=TEXT, fits=BooleanType())
 LATEST_ROWS = schema_of(HR_SOURCE, first_seen=DATE)
 
+_PLACE = ("officer_code", "snapshot_date", "row_seq")
+# Filtering out superseded rows pays once they are a third of all rows.
+_LEAST_ROWS_PER_PERSON = 1.5
+
 
 def stage_rows(spark: SparkSession, inbox: Inbox, advisor_path: str, stage_path: str) -> DataFrame:
     """Append landed rows to a staging table with advisors, recoded campuses and whether each ``fits``."""
@@ -43,8 +50,35 @@ def upsert_people(spark: SparkSession, inbox: Inbox, people_path: str) -> DataFr
     people = VersionedTable(spark, people_path, LATEST_ROWS).pinned()
 
     def store(batch: DataFrame, label: str) -> None:
+        if people.has(label):
+            return
         candidates = batch.selectExpr("*", "snapshot_date AS first_seen").unionByName(people.read())
-        people.replace(staging.last_rows(candidates, first_seen=F.min("first_seen")), label)
+        people.replace(staging.last_rows(_contenders(candidates), first_seen=F.min("first_seen")), label)
 
     inbox.drain(staging.persons(inbox.stream(spark, HR_SOURCE)), store)
     return people.read().selectExpr("officer_code", *ATTRIBUTES, "first_seen", "snapshot_date AS last_seen")
+
+
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """Fewer rows that give each person the same last row and the same earliest ``first_seen``.
+
+    The winning places are found from the keys alone, so most superseded rows are dropped where they are read.
+    """
+    places = candidates.select(*_PLACE, "first_seen")
+    winners = materialize(staging.last_rows(places, first_seen=F.min("first_seen"), rows=F.count("*")), "winners")
+    people, rows = winners.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
+    if rows <= _LEAST_ROWS_PER_PERSON * people:
+        return candidates
+    if (likely := likely_matches(candidates, winners, _PLACE, keys=people)) is None:
+        return candidates
+
+    # Even the few losers that pass could crowd a task if their code is hot. At most two codes per partition can be.
+    is_hot = F.col("rows") > rows / (2 * shuffle_partitions(candidates.sparkSession))
+    hot = winners.where(is_hot).select(F.struct(*_PLACE).alias("winner"))
+    has_lost = (F.col("officer_code") == F.col("winner.officer_code")) & (F.struct(*_PLACE) != F.col("winner"))
+    likely = likely.join(F.broadcast(hot), has_lost, "anti")
+
+    # These rows bring each first date. Their attributes are null, so they never beat the real row of their place.
+    with_first_dates = likely.unionByName(winners.drop("rows"), allowMissingColumns=True)
+    # Hardly any repeats are left, so sorting them out before the shuffle would only cost memory.
+    return with_first_dates.repartition(*staging.KEY)
