@@ -8,7 +8,7 @@ from tallyhouse.operators.columns import ColumnMismatch
 from tallyhouse.plans.personnel.extract import load_extract_files
 from tallyhouse.schemas import INT, TEXT, schema_of
 from tallyhouse.sources.data_folder import read_table
-from tallyhouse.sources.delimited import load_delimited, write_delimited
+from tallyhouse.sources.delimited import load_delimited, read_delimited, write_delimited
 from tallyhouse.sources.versioned import VersionedTable
 from tests.comparing import assert_same, tuples
 from tests.made_up import AWKWARD_TEXTS, frame
@@ -65,3 +65,55 @@ def test_one_file_is_read_in_many_splits_even_through_quoted_line_breaks(spark,
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     assert spark.read.text(str(tmp_path / "file")).rdd.getNumPartitions() > 50
     assert_same(load_delimited(str(tmp_path / "file"), table), rows)
+
+
+@pytest.mark.parametrize("split_bytes", [50, 1_000_000])
+def test_whole_lines_are_parsed_without_a_shuffle(spark, tmp_path, configure, capsys, split_bytes):
+    texts = ("plain", 'a "quote", here', None, "", "three\n\nlines")
+    rows = frame(spark, SCHEMA, [(number, texts[number % 5], "x") for number in range(50)])
+    write_delimited(rows.coalesce(1), str(tmp_path / "file"))
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    read = read_delimited(spark, str(tmp_path / "file"), SCHEMA)
+    read.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan text"), plan.count("Window [")) == (1, 1)
+    assert "Exchange" not in plan.partition("FileScan text")[0]
+    assert_same(read, rows)
+
+
+def test_a_load_scans_its_files_once_and_keeps_nothing_for_the_next(table, tmp_path, monkeypatch):
+    file, replace = tmp_path / "file.csv", VersionedTable.replace
+
+    def change_the_file_and_replace(self, rows):
+        file.write_text("2,c,d\n")
+        replace(self, rows)
+
+    file.write_text("1,a,b\n")
+    monkeypatch.setattr(VersionedTable, "replace", change_the_file_and_replace)
+    assert tuples(load_delimited(str(file), table)) == [(1, "a", "b")]
+    assert tuples(load_delimited(str(file), table)) == [(2, "c", "d")]
+
+
+def test_a_refused_file_loads_once_it_is_mended(table, tmp_path):
+    file = tmp_path / "file.csv"
+    # This record with too few fields is made up for the test.
+    file.write_text("1,a\n")
+    with pytest.raises(ColumnMismatch):
+        load_delimited(str(file), table)
+    file.write_text("1,a,b\n")
+    assert tuples(load_delimited(str(file), table)) == [(1, "a", "b")]
+
+
+@pytest.mark.parametrize("split_bytes", [4, 13, 1_000_000])
+@pytest.mark.parametrize("before", ["", "1,a,b\n"])
+def test_a_line_inside_a_value_is_never_taken_for_a_record(table, tmp_path, configure, before, split_bytes):
+    (tmp_path / "file.csv").write_text(f'{before}2,"x\n7,y,z\nx",c\n')
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    expected = [(1, "a", "b")] * bool(before) + [(2, "x\n7,y,z\nx", "c")]
+    assert tuples(load_delimited(str(tmp_path / "file.csv"), table)) == expected
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "", None), (1, "\n", "a\nb")] * 2])
+def test_empty_null_and_repeated_rows_load_as_they_are(spark, table, tmp_path, rows):
+    write_delimited(frame(spark, SCHEMA, rows).coalesce(1), str(tmp_path / "file"))
+    assert_same(load_delimited(str(tmp_path / "file"), table), frame(spark, SCHEMA, rows))
